@@ -1,0 +1,60 @@
+"""Folders on any file system that Spark can reach."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder, addressed the way Spark's readers and writers address it."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is anything at this address."""
+        file_system, path = self._open()
+        return file_system.exists(path)
+
+    def create(self) -> "Folder":
+        """Make the folder and its parents if they are missing."""
+        file_system, path = self._open()
+        file_system.mkdirs(path)
+        return self
+
+    def create_temporary(self, name: str) -> "Folder":
+        """Make a new subfolder that is removed when the Spark application ends."""
+        child = self / name
+        if child.exists():
+            raise FileExistsError(child.uri)
+        file_system, path = child.create()._open()
+        file_system.deleteOnExit(path)
+        return child
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if it is missing."""
+        file_system, path = self._open()
+        if not file_system.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+    def mark(self, marker: str) -> None:
+        """Put an empty marker file into the folder."""
+        file_system, path = (self / marker)._open()
+        file_system.create(path).close()
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of this name."""
+        return (self / name).exists()
+
+    def is_complete(self) -> bool:
+        """Whether a Spark job has finished writing the folder."""
+        return self.has("_SUCCESS")
+
+    def _open(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

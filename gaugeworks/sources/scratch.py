@@ -1,0 +1,68 @@
+"""Intermediate data in the cluster's shared folder, where it outlives any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugeworks.errors import JobError
+from gaugeworks.sources.folders import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    uri = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if uri is None:
+        if not is_local(spark):
+            raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeworks-"))
+        uri = context.getCheckpointDir()
+    return Folder(spark, uri)
+
+
+def _new_name() -> str:
+    return f"gaugeworks_{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This cuts the lineage, and unlike ``checkpoint()`` it tells the planner the true size of the
+    rows, so the next step of an iteration picks its join strategy from facts.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark).create_temporary(_new_name())
+    rows.write.mode("append").parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+class Workspace:
+    """A new folder and database for one trial run of a job; the files go with the application."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._database = _new_name()
+        self._folder = shared_folder(spark).create_temporary(self._database)
+
+    def path(self, name: str) -> str:
+        """The address of a folder in the workspace."""
+        return (self._folder / name).uri
+
+    def table(self, name: str) -> str:
+        """The qualified name of a table in the workspace."""
+        if not self.spark.catalog.databaseExists(self._database):
+            self.spark.sql(f"CREATE DATABASE {self._database} LOCATION ?", [self.path("tables")])
+        return f"{self._database}.{name}"
+
+    def read(self, table: str) -> DataFrame:
+        """The present contents of a table, including what streams have added to it."""
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
