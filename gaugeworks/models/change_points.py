@@ -9,56 +9,46 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import HOUR, hour_of_day, period_number
+from gaugeworks.models.features import frame_median
+from gaugeworks.operators.frames import unpack
 
 # A running median over twice this many hours and one wipes out incidents of up to this length.
 _INCIDENT_HOURS = 4
 # Keeps a noiseless series from dividing by zero; a hundredth of a degree, squared.
 _NOISE_FLOOR = 1e-4
+# The terms whose sums determine a least-squares line of y on x.
+_TERMS = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
 
 
 def find_change_points(
     hours: DataFrame,
     side_hours: int = 48,
     min_level_shift: float = 1.5,
-    min_trend_change: float = 1.0,
+    min_trend: float = 1.0,
     min_strength: float = 40.0,
 ) -> DataFrame:
     """One row per change in rows of ``sensor``, ``hour_start`` and ``temp``.
 
     ``level_shift`` is the jump at ``changed_at`` in degrees, and ``trend_before`` and
-    ``trend_after`` are in degrees per day. ``kind`` is ``level`` if the jump reaches its minimum,
-    else ``trend``. ``strength`` is the F statistic of two lines against one. A change needs data for
-    three quarters of ``side_hours`` on both sides, and must be the strongest within that reach.
+    ``trend_after`` are in degrees per day. ``kind`` is ``level`` for a jump of the minimum size, and
+    otherwise ``trend`` where a drift of ``min_trend`` starts, stops or turns. ``strength`` is the F
+    statistic of two lines against one. A change needs data for three quarters of ``side_hours`` on
+    both sides, and must be the strongest within that reach.
     """
-    before, after = _fit(_around(-side_hours, -1)), _fit(_around(0, side_hours - 1))
-    across = _fit(_around(-side_hours, side_hours - 1))
-    fits = _steady_part(hours).withColumns({"before": before, "after": after, "across": across})
-
-    left_over = F.col("before.residual") + F.col("after.residual")
-    noise = F.try_divide(left_over, F.col("across.n") - 4) + _NOISE_FLOOR
-    breaks = fits.filter(F.least("before.n", "after.n") >= 0.75 * side_hours).select(
-        "sensor",
-        "hour",
-        F.col("hour_start").alias("changed_at"),
-        (F.col("after.level") - F.col("before.level")).alias("level_shift"),
-        (F.col("before.slope") * 24).alias("trend_before"),
-        (F.col("after.slope") * 24).alias("trend_after"),
-        ((F.col("across.residual") - left_over) / 2 / noise).alias("strength"),
-    )
-    trend_change = F.abs(F.col("trend_after") - F.col("trend_before"))
-    steeper_side = F.greatest(F.abs("trend_before"), F.abs("trend_after"))
-    kind = F.when(F.abs("level_shift") >= min_level_shift, "level").when(
-        F.least(trend_change, steeper_side) >= min_trend_change, "trend"
-    )
+    breaks = _try_breaks(_steady_part(hours), side_hours)
+    before, after, jump = F.col("trend_before"), F.col("trend_after"), F.col("level_shift")
+    # A slow rise that a jump takes back again is weather, not drift.
+    drift = F.when(F.abs(after) > F.abs(before), after).otherwise(before) + jump * (24 / side_hours)
+    is_trend = (F.abs(after - before) >= min_trend) & (F.abs(drift) >= min_trend)
+    kind = F.when(F.abs(jump) >= min_level_shift, "level").when(is_trend, "trend")
     standing = F.struct("strength", -F.col("hour"))
     return (
         breaks.withColumn("kind", kind)
         .filter(F.isnotnull("kind") & (F.col("strength") >= min_strength))
         .withColumn("wins", standing == F.max(standing).over(_around(-side_hours, side_hours)))
         .filter("wins")
-        .select(
-            "sensor", "changed_at", "kind", "level_shift", "trend_before", "trend_after", "strength"
-        )
+        .withColumnRenamed("hour_start", "changed_at")
+        .select("sensor", "changed_at", "kind", jump, before, after, "strength")
     )
 
 
@@ -67,34 +57,57 @@ def _around(first: int, last: int) -> WindowSpec:
 
 
 def _steady_part(hours: DataFrame) -> DataFrame:
-    """The series without its daily cycle and its short incidents."""
+    """The series without its daily cycle and short incidents as ``y``, on centered hours ``x``."""
     same_hour = Window.partitionBy("sensor", hour_of_day("hour_start"))
-    running_median = F.percentile("temp", 0.5).over(_around(-_INCIDENT_HOURS, _INCIDENT_HOURS))
     return (
         hours.withColumn("hour", period_number("hour_start", HOUR))
         .withColumn("swing", F.col("temp") - F.avg("temp").over(_around(-12, 11)))
-        .withColumn("temp", F.col("temp") - F.percentile("swing", 0.5).over(same_hour))
-        .withColumn("temp", running_median)
+        .withColumn("level", F.col("temp") - F.percentile("swing", 0.5).over(same_hour))
+        .withColumns(
+            {
+                "x": F.col("hour") - F.rint(F.avg("hour").over(Window.partitionBy("sensor"))),
+                "y": frame_median(F.col("level"), _around(-_INCIDENT_HOURS, _INCIDENT_HOURS)),
+            }
+        )
     )
 
 
-def _fit(frame: WindowSpec) -> Column:
-    """The frame's least-squares line: its slope, its level at this row, and its squared error."""
-    n, mean_hour, mean_temp, sxx, sxy, syy = (
-        aggregate.over(frame)
-        for aggregate in (
-            F.count("*"),
-            F.avg("hour"),
-            F.avg("temp"),
-            F.var_pop("hour"),
-            F.covar_pop("hour", "temp"),
-            F.var_pop("temp"),
-        )
+def _try_breaks(series: DataFrame, side_hours: int) -> DataFrame:
+    """Fit the three lines for every hour, from differences between running sums."""
+    ends = {"opening": -side_hours - 1, "middle": -1, "closing": side_hours - 1}
+    fits = series.withColumns({name: _sums_through(end) for name, end in ends.items()}).withColumns(
+        {
+            "before": _line("opening", "middle"),
+            "after": _line("middle", "closing"),
+            "across": _line("opening", "closing"),
+        }
     )
-    slope = F.try_divide(sxy, sxx)
+    left_over = F.col("before.residual") + F.col("after.residual")
+    noise = F.try_divide(F.abs(left_over), F.col("across.n") - 4) + _NOISE_FLOOR
+    verdict = F.struct(
+        (F.least("before.n", "after.n") >= 0.75 * side_hours).alias("covered"),
+        (F.col("after.level") - F.col("before.level")).alias("level_shift"),
+        (F.col("before.slope") * 24).alias("trend_before"),
+        (F.col("after.slope") * 24).alias("trend_after"),
+        F.try_divide(F.col("across.residual") - left_over, 2 * noise).alias("strength"),
+    )
+    return unpack(fits, verdict).filter("covered")
+
+
+def _sums_through(offset: int) -> Column:
+    frame = _around(Window.unboundedPreceding, offset)
+    sums = (F.zeroifnull(F.sum(F.expr(t)).over(frame)).alias(name) for name, t in _TERMS.items())
+    return F.struct(*sums)
+
+
+def _line(start: str, end: str) -> Column:
+    """The line between two running sums: its slope, its level at this row, its squared error."""
+    n, x, y, xx, xy, yy = (F.col(f"{end}.{name}") - F.col(f"{start}.{name}") for name in _TERMS)
+    covariation = xy - F.try_divide(x * y, n)
+    slope = F.try_divide(covariation, xx - F.try_divide(x * x, n))
     return F.struct(
         n.alias("n"),
         slope.alias("slope"),
-        (mean_temp + slope * (F.col("hour") - mean_hour)).alias("level"),
-        (n * (syy - slope * sxy)).alias("residual"),
+        (F.try_divide(y - slope * x, n) + slope * F.col("x")).alias("level"),
+        (yy - F.try_divide(y * y, n) - slope * covariation).alias("residual"),
     )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import DAY
@@ -20,6 +20,13 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def frame_median(value: Column, frame: WindowSpec) -> Column:
+    """The median of a short window frame, null if it is empty. Far cheaper than ``percentile``."""
+    values = F.sort_array(F.collect_list(value).over(frame))
+    last = F.size(values) - 1
+    return (F.get(values, F.shiftright(last, 1)) + F.get(values, F.shiftright(last + 1, 1))) / 2
+
+
 def linear_score(features: str, coefficients: Sequence[float], intercept: float) -> Column:
     """A fitted linear model as a plain expression over an array of features."""
     terms = (F.col(features)[index] * float(weight) for index, weight in enumerate(coefficients))

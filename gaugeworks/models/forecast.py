@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.measures import is_plausible
 from gaugeworks.functions.times import HOUR, MICROS, hour_of_day, micros_between, period_start
-from gaugeworks.models.features import clip, daily_cycle, linear_score
+from gaugeworks.models.features import clip, daily_cycle, frame_median, linear_score
 from gaugeworks.sources.scratch import materialize
 
 # The most that a room's temperature moves in an hour without an incident, in degrees.
@@ -60,9 +60,9 @@ def _examples(hours: DataFrame) -> DataFrame:
     )
     change = F.col("actual") - F.col("previous")
     same_hour = Window.partitionBy("sensor", hour_of_day("hour_start")).orderBy("hour_start")
-    usual_change = F.percentile(change, 0.5).over(same_hour.rowsBetween(-_DAYS_REMEMBERED, -1))
+    usual_change = frame_median(change, same_hour.rowsBetween(-_DAYS_REMEMBERED, -1))
     last_change = F.lag(change).over(history)
-    excess = F.col("previous") - F.percentile("actual", 0.5).over(history.rowsBetween(-3, -1))
+    excess = F.col("previous") - frame_median(F.col("actual"), history.rowsBetween(-3, -1))
     features = F.array(
         *daily_cycle("hour_start", harmonics=2),
         _ordinary(usual_change),
