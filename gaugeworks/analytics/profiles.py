@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.measures import finite_or_null, is_finite, is_hot
+from gaugeworks.functions.measures import all_vary, finite_or_null, is_finite, is_hot
 from gaugeworks.functions.times import DAY, HOUR, period_start, utc_day
 from gaugeworks.operators.order_statistics import order_statistics, position_at
 from gaugeworks.schemas import MEASURES
@@ -56,24 +56,21 @@ def correlate_measures(readings: DataFrame, min_pairs: int = 3) -> DataFrame:
 
     It is null for fewer than ``min_pairs`` rows and where either measure is constant.
     """
-
-    def correlation(a: str, b: str) -> Column:
-        pairs = F.regr_count(a, b)
-        spreads = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-        coefficient = F.nanvl(F.try_divide(F.regr_sxy(a, b), spreads), F.lit(None))
-        return F.struct(
-            F.lit(a).alias("measure_a"),
-            F.lit(b).alias("measure_b"),
-            pairs.alias("pairs"),
-            F.when(pairs >= min_pairs, coefficient).alias("correlation"),
-        )
-
+    pairs = [list(pair) for pair in combinations(MEASURES, 2)]
+    values = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
+    usable = is_finite("pair.a", "pair.b")
+    # Spelled out, because corr() fails the query when a measure is constant.
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    correlation = F.when((F.count("a") >= min_pairs) & all_vary("a", "b"), coefficient)
+    names = F.get(F.lit(pairs), "index")
     return (
         readings.filter(F.isnotnull("sensor"))
-        .withColumns({name: finite_or_null(name) for name in MEASURES})
-        .groupBy("sensor")
-        .agg(F.array(*(correlation(a, b) for a, b in combinations(MEASURES, 2))).alias("all"))
-        .select("sensor", F.inline("all"))
+        .select("sensor", F.posexplode(values).alias("index", "pair"))
+        .withColumns({side: F.when(usable, F.col("pair")[side]) for side in "ab"})
+        .groupBy("sensor", "index")
+        .agg(F.count("a").alias("pairs"), F.nanvl(correlation, F.lit(None)).alias("correlation"))
+        .withColumns({"measure_a": names[0], "measure_b": names[1]})
+        .select("sensor", "measure_a", "measure_b", "pairs", "correlation")
     )
 
 

@@ -1,6 +1,8 @@
 """Predicates and aggregates over measures, which may be null, NaN or infinite."""
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +14,9 @@ HOT_THRESHOLD = 26.0
 PLAUSIBLE_RANGES = {"temp": (-40.0, 80.0), "humidity": (0.0, 100.0), "smoke": (0.0, 1.0)}
 
 
-def is_finite(measure: str) -> Column:
-    """Neither NaN nor infinite; null for null. A range test, so that it reaches the scan."""
-    value = F.col(measure)
-    return (value > -math.inf) & (value < math.inf)
+def is_finite(*measures: str) -> Column:
+    """None is NaN or infinite; not true for null. A range test, so that it reaches the scan."""
+    return reduce(and_, ((F.col(name) > -math.inf) & (F.col(name) < math.inf) for name in measures))
 
 
 def is_above(measure: str, threshold: float) -> Column:
@@ -28,9 +29,9 @@ def is_hot(threshold: float = HOT_THRESHOLD) -> Column:
     return is_above("temp", threshold)
 
 
-def is_plausible(measure: str) -> Column:
-    """Within the measure's entry in ``PLAUSIBLE_RANGES``; null for null."""
-    return F.col(measure).between(*PLAUSIBLE_RANGES[measure])
+def is_plausible(*measures: str) -> Column:
+    """All lie within their entries in ``PLAUSIBLE_RANGES``; not true for null."""
+    return reduce(and_, (F.col(name).between(*PLAUSIBLE_RANGES[name]) for name in measures))
 
 
 def finite_or_null(measure: str) -> Column:
@@ -38,6 +39,11 @@ def finite_or_null(measure: str) -> Column:
     return F.when(is_finite(measure), F.col(measure))
 
 
+def all_vary(*measures: str) -> Column:
+    """The aggregate "none is constant". A constant's computed variance need not be exactly 0."""
+    return reduce(and_, (F.min(name) < F.max(name) for name in measures))
+
+
 def avg_and_count(measure: str = "temp") -> tuple[Column, Column]:
     """The aggregates ``avg`` and ``count``. Without values they are 0.0 and 0, not null."""
     return F.coalesce(F.avg(measure), F.lit(0.0)).alias("avg"), F.count(measure).alias("count")

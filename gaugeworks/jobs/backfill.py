@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.operators import csv_lines
-from gaugeworks.operators.frames import cached
 from gaugeworks.operators.messages import encode_messages
-from gaugeworks.sources.csv_files import number_lines, scan_lines, with_scan_position
+from gaugeworks.sources.csv_files import numbered_lines, scan_lines
 from gaugeworks.sources.topics import Topic
 
 
 @contextmanager
 def checked_files(scanned: DataFrame) -> Iterator[DataFrame]:
     """``check_lines`` for the output of ``scan_lines``, parsed once for the length of a block."""
-    parsed = csv_lines.parse_lines(with_scan_position(scanned))
-    text_if_bad = F.when(F.col("verdict") != csv_lines.GOOD, F.col("line"))
-    with cached(parsed.withColumn("line", text_if_bad)) as kept:
-        yield csv_lines.mark_headers(number_lines(kept))
+
+    def parse(lines: DataFrame) -> DataFrame:
+        text_if_bad = F.when(F.col("verdict") != csv_lines.GOOD, F.col("line"))
+        return csv_lines.parse_lines(lines).withColumn("line", text_if_bad)
+
+    with numbered_lines(scanned, parse) as lines:
+        yield csv_lines.mark_headers(lines)
 
 
 def publish_csv(

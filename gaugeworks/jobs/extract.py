@@ -1,11 +1,10 @@
 """Extract the records of saved catalog pages into a folder of Avro files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.operators import pages
-from gaugeworks.operators.frames import cached, spread
 from gaugeworks.operators.joins import lookup
 from gaugeworks.schemas import CHARACTER
 from gaugeworks.sources.avro import write_avro
@@ -27,8 +26,7 @@ def extract_catalog(responses: DataFrame, target: str, quarantine: Quarantine) -
     A rerun replaces the folder. Invalid records and unusable responses go to the quarantine; the
     counts are those of records.
     """
-    with cached(pages.check_records(spread(responses))) as checked:
-        used = pages.drop_repeated_answers(checked)
+    with pages.first_answers(responses) as used:
         quarantine.keep(pages.rejects(used))
         write_avro(pages.valid_records(used), target, CHARACTER, RECORD_NAME)
         return Counts(*used.agg(*_record_counts()).first())
@@ -51,8 +49,7 @@ def resume_extract(
     finished = before.filter(F.col("finished_in").isNotNull()).select("page")
     open_responses = lookup(responses, finished, "page", "left_anti")
 
-    with cached(pages.check_records(spread(open_responses))) as checked:
-        used = pages.drop_repeated_answers(checked)
+    with pages.first_answers(open_responses) as used:
         progress = used.groupBy("page").agg(
             F.max(F.when(F.col("usable"), run)).alias("finished_in"),
             F.max(F.when(F.col("usable"), F.col("fetch_id"))).alias("fetch_id"),
@@ -66,7 +63,7 @@ def resume_extract(
     return ledger.read()
 
 
-def _record_counts():
+def _record_counts() -> tuple[Column, Column]:
     return (
         F.count_if(pages.is_valid_record()).alias("written"),
         F.count("bad_field").alias("rejected"),

@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugeworks.errors import BadInputError
+from gaugeworks.errors import BadInputError, JobError
 from gaugeworks.functions.times import parse_instant
 from gaugeworks.jobs.quarantine import Counts, Quarantine
-from gaugeworks.operators.frames import literal_frame, unpack
-from gaugeworks.schemas import character_ddl
+from gaugeworks.operators.frames import conform, literal_frame, unpack
+from gaugeworks.schemas import CHARACTER, character_ddl
 from gaugeworks.sources.avro import read_avro
 from gaugeworks.sources.tables import Layout, Table
 
@@ -30,7 +31,7 @@ def load_catalog(spark: SparkSession, source: str, table: str, quarantine: Quara
     is as it was.
     """
     instant = F.struct(parse_instant(F.col("created")).alias("instant"))
-    records = unpack(read_avro(spark, source), instant)
+    records = unpack(_read_extract(spark, source), instant)
     readable = F.col("instant").isNotNull()
     unreadable = records.filter(~readable).drop("instant")
     rejects = quarantine.keep(unreadable.withColumn("reason", F.lit("unreadable created")))
@@ -57,3 +58,11 @@ def load_series(
             attempt = (read_avro(spark, source).count(), error.rejected, "failed")
         report.append((day, *attempt, target.read().count() if target.exists() else 0, held))
     return literal_frame(spark, report, _SERIES_DDL)
+
+
+def _read_extract(spark: SparkSession, source: str) -> DataFrame:
+    records = read_avro(spark, source)
+    missing = [f.name for f in CHARACTER if not f.nullable and f.name not in records.columns]
+    if missing:
+        raise JobError(f"the records at {source} lack the fields {', '.join(missing)}")
+    return conform(records, StructType.fromDDL(character_ddl(id="bigint")))

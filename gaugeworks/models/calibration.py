@@ -3,25 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.measures import is_finite
+from gaugeworks.functions.measures import all_vary, is_finite
 
 
 def fit_lines(
     readings: DataFrame, response: str = "smoke", predictor: str = "co", min_readings: int = 10
 ) -> DataFrame:
     """Each sensor's least-squares line of one measure on another, where both of them vary."""
-    both_vary = (F.min(response) < F.max(response)) & (F.min(predictor) < F.max(predictor))
     covariation, spread = F.regr_sxy(response, predictor), F.regr_sxx(response, predictor)
     slope = F.try_divide(covariation, spread)
     return (
-        readings.filter(F.isnotnull("sensor") & is_finite(response) & is_finite(predictor))
+        readings.filter(F.isnotnull("sensor") & is_finite(response, predictor))
         .groupBy("sensor")
         .agg(
             F.count("*").alias("readings"),
             slope.alias("slope"),
             (F.avg(response) - slope * F.avg(predictor)).alias("intercept"),
             F.try_divide(slope * covariation, F.regr_syy(response, predictor)).alias("r_squared"),
-            both_vary.alias("both_vary"),
+            all_vary(response, predictor).alias("both_vary"),
         )
         .filter(F.col("both_vary") & (F.col("readings") >= min_readings))
         .drop("both_vary")

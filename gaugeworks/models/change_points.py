@@ -30,10 +30,10 @@ def find_change_points(
     """One row per change in rows of ``sensor``, ``hour_start`` and ``temp``.
 
     ``level_shift`` is the jump at ``changed_at`` in degrees, and ``trend_before`` and
-    ``trend_after`` are in degrees per day. ``kind`` is ``level`` for a jump of the minimum size, and
-    otherwise ``trend`` where a drift of ``min_trend`` starts, stops or turns. ``strength`` is the F
-    statistic of two lines against one. A change needs data for three quarters of ``side_hours`` on
-    both sides, and must be the strongest within that reach.
+    ``trend_after`` are in degrees per day. ``kind`` is ``level`` for a jump of the minimum size,
+    and otherwise ``trend`` where a drift of ``min_trend`` starts, stops or turns. ``strength`` is
+    the F statistic of two lines against one. A change needs data for three quarters of
+    ``side_hours`` on both sides, and must be the strongest within that reach.
     """
     breaks = _try_breaks(_steady_part(hours), side_hours)
     before, after, jump = F.col("trend_before"), F.col("trend_after"), F.col("level_shift")

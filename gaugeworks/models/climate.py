@@ -14,9 +14,7 @@ _MEASURES = ("temp", "humidity", "co")
 
 def daily_profiles(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Mean temperature, humidity and carbon monoxide per sensor and UTC day."""
-    usable = readings.filter(F.isnotnull("sensor") & F.isnotnull("ts"))
-    for name in _MEASURES:
-        usable = usable.filter(is_finite(name))
+    usable = readings.filter(F.isnotnull("sensor") & F.isnotnull("ts") & is_finite(*_MEASURES))
     return (
         usable.groupBy("sensor", utc_day("ts").alias("day"))
         .agg(*(F.avg(name).alias(f"avg_{name}") for name in _MEASURES), F.count("*").alias("n"))

@@ -6,12 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import DAY
 
-
-def daily_cycle(instant: str, harmonics: int) -> list[Column]:
-    """Sines and cosines of the UTC time of day, so that midnight is no jump."""
-    angle = F.pmod(F.unix_seconds(instant), F.lit(DAY)) * (2 * math.pi / DAY)
+def daily_cycle(hour: Column, harmonics: int) -> list[Column]:
+    """Sines and cosines of the hour of the day, so that midnight is no jump."""
+    angle = hour * (2 * math.pi / 24)
     return [wave(angle * k) for k in range(1, harmonics + 1) for wave in (F.sin, F.cos)]
 
 
@@ -27,7 +25,9 @@ def frame_median(value: Column, frame: WindowSpec) -> Column:
     return (F.get(values, F.shiftright(last, 1)) + F.get(values, F.shiftright(last + 1, 1))) / 2
 
 
-def linear_score(features: str, coefficients: Sequence[float], intercept: float) -> Column:
-    """A fitted linear model as a plain expression over an array of features."""
-    terms = (F.col(features)[index] * float(weight) for index, weight in enumerate(coefficients))
+def linear_score(
+    features: Column | Sequence[Column], coefficients: Sequence[float], intercept: float
+) -> Column:
+    """A fitted linear model as a plain expression over an array column or a list of columns."""
+    terms = (features[index] * float(weight) for index, weight in enumerate(coefficients))
     return sum(terms, F.lit(float(intercept)))

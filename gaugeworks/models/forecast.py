@@ -29,7 +29,7 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 
 
 def forecast_next_hour(hours: DataFrame, train_before: datetime) -> DataFrame:
-    """Train on the hours before an instant, and predict each later hour from the hours before it."""
+    """Train on the hours before an instant, and predict each later hour from its own past."""
     examples = materialize(_examples(hours))
     is_past = F.col("hour_start") < train_before
     training = examples.filter(is_past).select(
@@ -45,7 +45,7 @@ def _fit_change(training: DataFrame) -> Column:
     if lowest == highest:
         return F.lit(lowest or 0.0)
     model = LinearRegression(solver="normal", regParam=0.01).fit(training)
-    return linear_score("features", model.coefficients, model.intercept)
+    return linear_score(F.col("features"), model.coefficients, model.intercept)
 
 
 def _examples(hours: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def _examples(hours: DataFrame) -> DataFrame:
     last_change = F.lag(change).over(history)
     excess = F.col("previous") - frame_median(F.col("actual"), history.rowsBetween(-3, -1))
     features = F.array(
-        *daily_cycle("hour_start", harmonics=2),
+        *daily_cycle(hour_of_day("hour_start"), harmonics=2),
         _ordinary(usual_change),
         _ordinary(last_change),
         excess - _ordinary(excess),

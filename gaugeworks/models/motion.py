@@ -1,54 +1,63 @@
-"""Infer room use from air, light and time of day, by logistic regression."""
+"""Infer room use from air, light and time of day, by logistic regression.
+
+Readings are counted in cells of hour, light and coarse levels of the measures, and the model is
+fitted to the cells. Their number is bounded, so the fit's passes cost the same for any archive.
+"""
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.measures import is_finite
+from gaugeworks.functions.times import hour_of_day
 from gaugeworks.models.features import clip, daily_cycle, linear_score
 from gaugeworks.schemas import MEASURES
+from gaugeworks.sources.scratch import materialize
 
-# Measures are scaled between these quantiles and clipped there.
-_RANGE_QUANTILES = [0.01, 0.99]
+# A measure's level is its distance from the mean, in steps of a third of a standard deviation and
+# up to two standard deviations.
+_STEPS_PER_DEVIATION = 3
+_MAX_DEVIATIONS = 2.0
 
 
 def predict_motion(readings: DataFrame, train_before: datetime) -> DataFrame:
     """Train on complete readings before an instant; give the later ones a ``probability``."""
-    complete = readings.dropna()
-    for name in MEASURES:
-        complete = complete.filter(is_finite(name))
+    complete = readings.dropna().filter(is_finite(*MEASURES))
     is_past = F.col("ts") < train_before
-    features, probability = _fit(complete.filter(is_past))
-    return (
-        complete.filter(~is_past)
-        .withColumn("features", features)
-        .select("sensor", "ts", "motion", probability.alias("probability"))
+    cell = {"hour": hour_of_day("ts"), **_levels(complete.filter(is_past))}
+    placed = complete.withColumns(cell)
+    cells = (
+        placed.filter(is_past)
+        .groupBy("light", *cell)
+        .agg(F.avg(F.col("motion").cast("double")).alias("label"), F.count("*").alias("weight"))
     )
-
-
-def _fit(training: DataFrame) -> tuple[Column, Column]:
-    """The feature array, and the probability as an expression of the column ``features``."""
-    label = F.col("motion").cast("double")
-    ranges = (F.percentile_approx(name, _RANGE_QUANTILES, 1000) for name in MEASURES)
-    share, *bounds = training.agg(F.avg(label), *ranges).first()
-    if share in (None, 0.0, 1.0):
-        return F.array(), F.lit(0.5 if share is None else share)
-
-    features = _features(bounds)
-    examples = training.select(array_to_vector(features).alias("features"), label.alias("label"))
-    model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(examples)
-    log_odds = linear_score("features", model.coefficients, model.intercept)
-    return features, 1 / (1 + F.exp(-log_odds))
-
-
-def _features(bounds: list[list[float]]) -> Column:
-    levels = [
-        (clip(F.col(name), low, high) - (low + high) / 2) / ((high - low) or 1.0)
-        for name, (low, high) in zip(MEASURES, bounds, strict=True)
-    ]
-    light, cycle = F.col("light").cast("double"), daily_cycle("ts", harmonics=3)
-    squares = [level * level for level in levels]
-    return F.array(light, *cycle, *(light * wave for wave in cycle), *levels, *squares)
+    probability = _fit(materialize(cells)).alias("probability")
+    return placed.filter(~is_past).select("sensor", "ts", "motion", probability)
+
+
+def _levels(training: DataFrame) -> dict[str, Column]:
+    moments = training.agg(*(F.array(F.avg(m), F.stddev_pop(m)) for m in MEASURES)).first()
+    levels = {}
+    for name, (mean, spread) in zip(MEASURES, moments, strict=True):
+        steps = F.rint((F.col(name) - (mean or 0.0)) * (_STEPS_PER_DEVIATION / (spread or 1.0)))
+        levels[name] = clip(steps / _STEPS_PER_DEVIATION, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+    return levels
+
+
+def _fit(cells: DataFrame) -> Column:
+    """The probability of motion as an expression of a cell's columns."""
+    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return F.lit(0.5 if lowest is None else lowest)
+
+    light, cycle = F.col("light").cast("double"), daily_cycle(F.col("hour"), harmonics=3)
+    levels = [F.col(name) for name in MEASURES]
+    features = [light, *cycle, *(light * c for c in cycle), *levels, *(x * x for x in levels)]
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2
+    )
+    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
+    return 1 / (1 + F.exp(-linear_score(features, model.coefficients, model.intercept)))

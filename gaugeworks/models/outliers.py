@@ -1,13 +1,11 @@
 """Each sensor's usual mix of temperature, humidity and smoke, and a reading's distance from it."""
 
-from functools import reduce
 from itertools import combinations
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.measures import is_plausible
+from gaugeworks.functions.measures import all_vary, is_plausible
 from gaugeworks.operators.joins import lookup
 from gaugeworks.sources.tables import Layout
 
@@ -22,11 +20,6 @@ MIX_MODELS = Layout(
 )
 
 
-def has_plausible_mix() -> Column:
-    """Whether all three measures are ones that a working sensor can report."""
-    return reduce(and_, map(is_plausible, MIX))
-
-
 def fit_mix_models(
     readings: DataFrame, min_readings: int = 30, min_determinant: float = 1e-6
 ) -> DataFrame:
@@ -37,13 +30,13 @@ def fit_mix_models(
     ]
     xy, xz, yz = (F.col("correlation")[index] for index in range(3))
     return (
-        readings.filter(F.isnotnull("sensor") & has_plausible_mix())
+        readings.filter(F.isnotnull("sensor") & is_plausible(*MIX))
         .groupBy("sensor")
         .agg(
             F.count("*").alias("readings"),
             F.array(*map(F.avg, MIX)).alias("mean"),
             F.array(*map(F.stddev_samp, MIX)).alias("stddev"),
-            F.array(*correlations).alias("correlation"),
+            F.when(all_vary(*MIX), F.array(*correlations)).alias("correlation"),
         )
         .withColumn("determinant", 1 + 2 * xy * xz * yz - xy * xy - xz * xz - yz * yz)
         .filter((F.col("readings") >= min_readings) & (F.col("determinant") >= min_determinant))

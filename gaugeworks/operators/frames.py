@@ -31,12 +31,12 @@ def unpack(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan out over all cores if it has fewer splits than that; else leave it alone.
+    """Share a scan out over all cores if it would keep half of them idle; else leave it alone.
 
     Text compresses so well that a single split can hold minutes of parsing work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -5,6 +5,8 @@ make them quadratic; every step goes from members to groups and back. The input
 so pass a materialized DataFrame. Each step is stored in the shared folder.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -68,19 +70,16 @@ def rank_members(memberships: DataFrame, iterations: int = 10, damping: float =
     """
     members = materialize(memberships.groupBy("id").agg(F.count("*").alias("groups")))
     even_share = 1 / max(members.count(), 1)
-    by_member, by_group = HotKeys.of(memberships, "id"), HotKeys.of(memberships, "group")
     scores = members.withColumn("score", F.lit(even_share))
-    for iteration in range(1, iterations + 1):
-        given = scores.select("id", (F.col("score") / F.col("groups")).alias("share"))
-        passed_on = by_member.join(memberships, given).groupBy("group").agg(F.avg("share"))
-        score = (1 - damping) * even_share + damping * F.sum("share")
-        scores = (
-            by_group.join(memberships, passed_on.toDF("group", "share"))
-            .groupBy("id")
-            .agg(F.count("*").alias("groups"), score.alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
-            scores = materialize(scores)
+    score = (1 - damping) * even_share + damping * F.sum("share")
+    with _steps(memberships) as (to_groups, to_members):
+        for left in reversed(range(iterations)):
+            given = scores.select("id", (F.col("score") / F.col("groups")).alias("share"))
+            passed_on = to_groups(given).groupBy("group").agg(F.avg("share").alias("share"))
+            received = to_members(passed_on).groupBy("id")
+            scores = received.agg(F.count("*").alias("groups"), score.alias("score"))
+            if left % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
     return scores
 
 
@@ -90,14 +89,24 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     Returns each reached ``id`` with its ``degrees`` of separation and ``via_id``, the lowest id one
     degree closer that it is linked to.
     """
-    by_member, by_group = HotKeys.of(memberships, "id"), HotKeys.of(memberships, "group")
     levels = [materialize(sources.select("id", F.lit(None).cast("bigint").alias("via_id")))]
-    while not levels[-1].isEmpty():
-        entered = by_member.join(memberships, levels[-1]).groupBy("group").agg(F.min("id"))
-        linked = by_group.join(memberships, entered.toDF("group", "via_id"))
-        # A link spans at most one level, so only the last two levels can be met again.
-        seen = reduce(DataFrame.union, levels[-2:])
-        reached = linked.groupBy("id").agg(F.min("via_id").alias("via_id"))
-        levels.append(materialize(reached.join(seen, "id", "left_anti")))
+    with _steps(memberships) as (to_groups, to_members):
+        while not levels[-1].isEmpty():
+            entered = to_groups(levels[-1]).groupBy("group").agg(F.min("id").alias("via_id"))
+            reached = to_members(entered).groupBy("id").agg(F.min("via_id").alias("via_id"))
+            # A link spans at most one level, so only the last two levels can be met again.
+            seen = reduce(DataFrame.union, levels[-2:])
+            levels.append(materialize(reached.join(seen, "id", "left_anti")))
     numbered = (level.withColumn("degrees", F.lit(number)) for number, level in enumerate(levels))
     return reduce(DataFrame.union, numbered)
+
+
+@contextmanager
+def _steps(memberships: DataFrame) -> Iterator[tuple[Callable, Callable]]:
+    """Joins that carry facts about members to their groups, and about groups to their members."""
+    edges = memberships.select("id", "group")
+    with (
+        HotKeys.of(edges, "id").joiner(edges) as to_groups,
+        HotKeys.of(edges, "group").joiner(edges) as to_members,
+    ):
+        yield to_groups, to_members

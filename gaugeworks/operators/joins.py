@@ -4,12 +4,16 @@ Adaptive execution splits skewed joins too, but not in stateful streams, and not
 an aggregate on the join key. Those are the cases that these helpers cover.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.operators.frames import cached
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with more rows than this is spread over SALTS tasks.
 HOT_KEY_ROWS = 100_000
@@ -26,16 +30,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if they fit; otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+@contextmanager
+def join_side(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows computed once for the joins of a block, and marked for broadcast if they fit."""
+    with cached(rows):
+        yield F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def lookup(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a batch or stream to one row per key: by broadcast if that fits, else salted."""
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
-    return _salted_join(rows, facts, [key], F.lit(LOOKUP_SALTS), how)
+    salts = F.lit(LOOKUP_SALTS)
+    return _join_salted(_salted(rows, salts), facts, [key], salts, how)
 
 
 @dataclass(frozen=True)
@@ -46,18 +53,34 @@ class HotKeys:
     hashes: Sequence[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Count the rows per key. This runs a job."""
+    def of(cls, rows: DataFrame, *keys: str, above: int | None = None) -> "HotKeys":
+        """The keys with more rows than ``above``, or than ``HOT_KEY_ROWS``. This runs a job."""
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        hot = sizes.filter(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
+        hot = sizes.filter(F.col("count") > (above or HOT_KEY_ROWS)).orderBy(F.desc("count"))
         return cls(keys, [row.hash for row in hot.take(MAX_HOT_KEYS)])
 
     def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join that spreads the rows of hot keys and repeats their facts."""
+        """Any but a right or full join, with the rows of hot keys spread and their facts copied."""
         if not self.hashes:
             return rows.join(facts, list(self.keys), how)
-        salts = F.when(F.xxhash64(*self.keys).isin(list(self.hashes)), SALTS).otherwise(1)
-        return _salted_join(rows, facts, self.keys, salts, how)
+        salts = self._salts()
+        return _join_salted(_salted(rows, salts), facts, self.keys, salts, how)
+
+    @contextmanager
+    def joiner(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """An inner join of distinct rows to changing facts, which shuffles the rows only once."""
+        keys, salts = list(self.keys), self._salts()
+        if self.hashes:
+            keys, rows = [*keys, "_salt"], rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as arranged:
+            if self.hashes:
+                yield lambda facts: _join_salted(arranged, facts, self.keys, salts, "inner")
+            else:
+                yield lambda facts: arranged.join(facts, keys)
+
+    def _salts(self) -> Column:
+        return F.when(F.xxhash64(*self.keys).isin(list(self.hashes)), SALTS).otherwise(1)
 
 
 def balanced_join(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -65,10 +88,18 @@ def balanced_join(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inn
     return HotKeys.of(rows, *keys).join(rows, facts, how)
 
 
-def _salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], salts: Column, how: str
-) -> DataFrame:
+def pairing_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """A many-to-many join. Its work is the square of a key's rows, so keys get hot early."""
+    return HotKeys.of(rows, key, above=math.isqrt(HOT_KEY_ROWS)).join(rows, others)
+
+
+def _salted(rows: DataFrame, salts: Column) -> DataFrame:
     # The partition id separates exact copies, and unlike rand() it is the same in a retried task.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+
+
+def _join_salted(
+    salted: DataFrame, facts: DataFrame, keys: Sequence[str], salts: Column, how: str
+) -> DataFrame:
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

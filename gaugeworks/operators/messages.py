@@ -15,10 +15,11 @@ from gaugeworks.schemas import FLAGS, MEASURES, MESSAGE, VALUES
 
 VALID = "valid"
 
-# The way publishers normally spell a message: keys in schema order, no escapes, no line breaks.
-# Text of this form is valid by construction and skips the slower strict parser.
+# The way publishers normally spell a message: keys in schema order, all on one line, and a sensor
+# in printable ASCII without commas or escapes. Such text is valid by construction, and its values
+# can be cut out one by one, so a query pays only for the fields it uses and needs no parser.
 _USUAL_VALUES = {
-    "sensor": r'"[^"\\\x00-\x1f]*+"',
+    "sensor": r'"[ !#-+\--\[\]-~]*+"',
     "timestamp": r"[1-9]\d{0,13}+",
     **{name: "(?:true|false)" if name in FLAGS else J.NUMBER_PATTERN for name in VALUES},
 }
@@ -40,7 +41,7 @@ def is_usual_message(text: Column) -> Column:
 
 
 def check_messages(deliveries: DataFrame) -> DataFrame:
-    """Add a ``verdict`` on each ``payload``, and its ``reading`` struct if it is valid.
+    """Add a ``verdict`` on each ``payload`` and its nine fields, to be trusted only if it is valid.
 
     The verdict is the first of these that applies:
 
@@ -50,21 +51,19 @@ def check_messages(deliveries: DataFrame) -> DataFrame:
     * ``value``: a value is null or of the wrong type, or the time is outside 1970 to 9999;
     * ``valid``.
     """
-    usual_reading = F.from_json(F.col("payload").cast("string"), MESSAGE.toNullable())
-    reading = F.when(F.col("verdict") == VALID, F.coalesce("reading", usual_reading))
-    return unpack(deliveries, _inspection()).withColumn("reading", reading)
+    inspected = unpack(_with_text(deliveries), _inspection())
+    return inspected.select(*deliveries.columns, "verdict", *_fields())
 
 
 def accepted_messages(checked: DataFrame) -> DataFrame:
     """The valid deliveries with their nine fields; ``timestamp`` is in epoch milliseconds."""
-    valid = checked.filter(F.col("verdict") == VALID).drop("payload", "verdict")
-    return unpack(valid, F.col("reading")).drop("reading")
+    return checked.filter(F.col("verdict") == VALID).drop("payload", "verdict")
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:
     """The other deliveries, with their original bytes and the verdict as ``reason``."""
     rejected = checked.filter(F.col("verdict") != VALID)
-    return rejected.drop("reading").withColumnRenamed("verdict", "reason")
+    return rejected.drop(*MESSAGE.names).withColumnRenamed("verdict", "reason")
 
 
 def decode_readings(deliveries: DataFrame, strict: bool = False) -> DataFrame:
@@ -91,9 +90,9 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
         reading = let(J.lower_keys(obj), lambda lowered: _reading(lowered, _unquoted_double))
         return _judgement(obj, reading, wrong_keys=F.lit(False))
 
-    text = F.col("payload").cast("string")
-    repaired = F.when(F.is_valid_utf8(text), let(J.parse_object(text), judge))
-    return unpack(rejected, repaired.otherwise(_bare_verdict("encoding")))
+    repaired = F.when(F.is_valid_utf8("_text"), let(J.parse_object(F.col("_text")), judge))
+    checked = unpack(_with_text(rejected), repaired.otherwise(_bare_verdict("encoding")))
+    return checked.select(*rejected.columns, "verdict", "reading.*")
 
 
 def stamp_processing_time(messages: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -106,6 +105,10 @@ def stamp_processing_time(messages: DataFrame, clock: Column | None = None) -> D
     return renamed.withColumn("processing_timestamp", stamp)
 
 
+def _with_text(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumn("_text", F.col("payload").cast("string"))
+
+
 @cache
 def _inspection() -> Column:
     """The verdict, and the reading unless the spelling is the usual one. Slow to build."""
@@ -114,14 +117,36 @@ def _inspection() -> Column:
         wrong_keys = F.sort_array(J.key_set(obj)) != F.lit(sorted(MESSAGE.names))
         return _judgement(obj, _reading(obj, J.as_double), wrong_keys)
 
-    text = F.col("payload").cast("string")
+    text = F.col("_text")
     return (
-        F.when(~F.is_valid_utf8(text), _bare_verdict("encoding"))
-        .when(is_usual_message(text), _bare_verdict(VALID))
+        F.when(is_usual_message(text), _bare_verdict(VALID))
+        .when(~F.is_valid_utf8(text), _bare_verdict("encoding"))
         .otherwise(let(J.parse_object(text), judge))
     )
 
 
+@cache
+def _fields() -> list[Column]:
+    """Each field from the parsed ``reading``, or cut out of a message in the usual spelling."""
+    is_usual = F.isnull("reading") & (F.col("verdict") == VALID)
+    return [
+        F.when(is_usual, _cut_out(name)).otherwise(F.col("reading")[name]).alias(name)
+        for name in MESSAGE.names
+    ]
+
+
+def _cut_out(name: str) -> Column:
+    text, place = F.col("_text"), MESSAGE.names.index(name)
+    if place < len(MESSAGE) // 2:
+        member = F.substring_index(text, ",", place + 1)
+    else:
+        member = F.substring_index(F.substring_index(text, ",", place - len(MESSAGE)), ",", 1)
+    if name == "sensor":
+        return F.substring_index(F.substring_index(member, '"', -2), '"', 1)
+    value = F.substring_index(F.substring_index(member, ":", -1), "}", 1)
+    return value.cast(MESSAGE[name].dataType)
+
+
 def _bare_verdict(verdict: str) -> Column:
     no_reading = F.lit(None).cast(MESSAGE.toNullable())
     return F.struct(F.lit(verdict).alias("verdict"), no_reading.alias("reading"))

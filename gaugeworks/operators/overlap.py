@@ -8,51 +8,75 @@ is a *trail*. Take the smallest crowded group that two members share: their trai
 the crowded groups they share. Members with one trail are interchangeable there, and ties go to low
 ids, so a trail's few lowest ids stand for all of it. Trails are compared instead of members, and
 the largest group, however large, has a single trail.
+
+The rare member with too many crowded groups to list, a *regular*, is counted against everyone in
+those groups directly. The two limits affect speed, never the result.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import HotKeys, balanced_join
+from gaugeworks.operators.joins import HotKeys, balanced_join, pairing_join
 from gaugeworks.sources.scratch import materialize
 
-# A group with more members than this is crowded. The value affects speed, never the result.
+# A group with more members than this is crowded.
 CROWD_SIZE = 64
+# A member of more crowded groups than this is a regular.
+LONGEST_TRAIL = 1_000
 
 
-def top_partners(memberships: DataFrame, places: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def top_partners(
+    memberships: DataFrame,
+    places: int,
+    crowd_size: int = CROWD_SIZE,
+    longest_trail: int = LONGEST_TRAIL,
+) -> DataFrame:
     """``id``, ``place``, ``other_id`` and the number of ``shared`` groups; ties go to low ids."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("members"))
     crowds = materialize(sizes.filter(F.col("members") > crowd_size))
-    by_group = HotKeys.of(memberships, "group")
-    candidates = _small_group_pairs(by_group.join(memberships, crowds, "left_anti"))
-    if not crowds.isEmpty():
-        largest_first = F.sort_array(F.collect_list(F.struct("members", "group")), asc=False)
-        lists = by_group.join(memberships, crowds).groupBy("id").agg(largest_first["group"])
-        lists = materialize(lists.toDF("id", "crowds"))
-        candidates = (
-            _with_crowds_counted(candidates, lists, HotKeys.of(memberships, "id"))
-            # One more than wanted, because a member can turn up among its own candidates.
-            .unionByName(_crowd_candidates(lists, places + 1))
-            .filter("id != other_id")
-            .groupBy("id", "other_id")
-            .agg(F.max("shared").alias("shared"))
-        )
-    return _best(candidates, "id", places).select("id", "place", "other_id", "shared")
-
-
-def _small_group_pairs(memberships: DataFrame) -> DataFrame:
+    if crowds.isEmpty():
+        return _best(_count(_small_group_meetings(memberships)), "id", places)
+
+    by_group, by_member = HotKeys.of(memberships, "group"), HotKeys.of(memberships, "id")
+    in_crowds = by_group.join(memberships, crowds)
+    regulars = materialize(in_crowds.groupBy("id").count().filter(F.col("count") > longest_trail))
+    meetings = _small_group_meetings(by_group.join(memberships, crowds, "left_anti"))
+    if not regulars.isEmpty():
+        visits = by_member.join(in_crowds, regulars).select("group", F.col("id").alias("other_id"))
+        meetings = meetings.union(_both_ways(by_group.join(in_crowds, visits)))
+        in_crowds = by_member.join(in_crowds, regulars, "left_anti")
+
+    largest_first = F.sort_array(F.collect_list(F.struct("members", "group")), asc=False)["group"]
+    lists = materialize(in_crowds.groupBy("id").agg(largest_first.alias("crowds")))
+    candidates = (
+        _with_crowds_counted(_count(meetings), lists, by_member)
+        # One more than wanted, because a member can turn up among its own candidates.
+        .union(_crowd_candidates(lists, places + 1).filter("id != other_id"))
+        .groupBy("id", "other_id")
+        .agg(F.max("shared").alias("shared"))
+    )
+    return _best(candidates, "id", places)
+
+
+def _small_group_meetings(memberships: DataFrame) -> DataFrame:
     return (
         memberships.groupBy("group")
         .agg(F.collect_list("id").alias("ids"))
         .select("ids", F.explode("ids").alias("id"))
         .select("id", F.explode("ids").alias("other_id"))
-        .filter("id != other_id")
-        .groupBy("id", "other_id")
-        .agg(F.count("*").alias("shared"))
     )
 
 
+def _both_ways(meetings: DataFrame) -> DataFrame:
+    one_way = meetings.select("group", "id", "other_id")
+    return one_way.union(meetings.select("group", "other_id", "id")).distinct().drop("group")
+
+
+def _count(meetings: DataFrame) -> DataFrame:
+    pairs = meetings.filter("id != other_id").groupBy("id", "other_id")
+    return pairs.agg(F.count("*").alias("shared"))
+
+
 def _with_crowds_counted(pairs: DataFrame, lists: DataFrame, by_member: HotKeys) -> DataFrame:
     by_partner = HotKeys(["other_id"], by_member.hashes)
     both = by_partner.join(
@@ -68,18 +92,16 @@ def _crowd_candidates(lists: DataFrame, wanted: int) -> DataFrame:
         "id", "group", F.slice("crowds", 1, F.col("index") + 1).alias("trail")
     )
     lowest_first = F.row_number().over(Window.partitionBy("trail").orderBy("id"))
-    delegates = steps.withColumn("place", lowest_first).filter(F.col("place") <= wanted)
+    delegates = materialize(steps.withColumn("place", lowest_first).filter(f"place <= {wanted}"))
     others = delegates.select("group", "trail", "id").toDF("group", "other_trail", "other_id")
-    compared = (
-        delegates.filter("place = 1")
-        .join(others, "group")
-        .withColumn("shared", F.size(F.array_intersect("trail", "other_trail")))
-        .select("trail", "other_id", "shared")
-    )
+    shared = F.size(F.array_intersect("trail", "other_trail"))
+    compared = pairing_join(delegates.filter("place = 1"), others, "group")
+    compared = compared.select("trail", "other_id", shared.alias("shared"))
     best = _best(compared, "trail", wanted)
     return balanced_join(steps, best, "trail").select("id", "other_id", "shared")
 
 
 def _best(candidates: DataFrame, key: str, places: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("shared"), "other_id"))
-    return candidates.withColumn("place", place).filter(F.col("place") <= places)
+    ranked = candidates.select(key, place.alias("place"), "other_id", "shared")
+    return ranked.filter(F.col("place") <= places)

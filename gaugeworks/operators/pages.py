@@ -4,6 +4,8 @@ A response is a row with ``fetch_id``, ``page`` and ``body``. It is *usable* if
 object whose ``results`` is an array, whatever the HTTP status was.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, reduce
 from operator import and_
 
@@ -13,8 +15,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from gaugeworks.functions import json_values as J
 from gaugeworks.functions.binding import let
-from gaugeworks.operators.frames import unpack
-from gaugeworks.operators.joins import broadcast_if_small
+from gaugeworks.operators.frames import cached, spread, unpack
+from gaugeworks.operators.joins import join_side
 from gaugeworks.schemas import CHARACTER
 
 RESULTS_KEY = "results"
@@ -57,16 +59,19 @@ def check_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_answers(checked: DataFrame) -> DataFrame:
-    """Of the usable responses for one page, keep only the one with the lowest ``fetch_id``.
+@contextmanager
+def first_answers(responses: DataFrame) -> Iterator[DataFrame]:
+    """``check_records`` without a page's usable responses after the first, by ``fetch_id``.
 
-    The choice is made on ids alone, so the records are not shuffled. Cache the input.
+    The bodies are parsed once for the length of the block. The choice is made on ids alone, so the
+    records need not be shuffled.
     """
-    first_row = F.coalesce("position", F.lit(1)) == 1
-    answers = checked.filter(F.col("usable") & first_row).select("page", "fetch_id")
-    firsts = answers.groupBy("page").agg(F.min("fetch_id").alias("fetch_id"))
-    repeats = answers.join(firsts, "fetch_id", "left_anti").select("fetch_id")
-    return checked.join(broadcast_if_small(repeats), "fetch_id", "left_anti")
+    with cached(check_records(spread(responses))) as checked:
+        first_row = F.coalesce("position", F.lit(1)) == 1
+        answers = checked.filter(F.col("usable") & first_row).select("page", "fetch_id")
+        firsts = answers.groupBy("page").agg(F.min("fetch_id").alias("fetch_id"))
+        with join_side(answers.join(firsts, "fetch_id", "left_anti").drop("page")) as repeats:
+            yield checked.join(repeats, "fetch_id", "left_anti")
 
 
 def is_valid_record() -> Column:

@@ -5,11 +5,12 @@ Candidates are found on hashes and then verified on the values, so a collision d
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import balanced_join
+from gaugeworks.operators.joins import MAX_HOT_KEYS, balanced_join, pairing_join
 from gaugeworks.sources.scratch import materialize
 
 # The ids of one value are kept in bundles of about this many, which are paired in separate tasks.
@@ -35,7 +36,8 @@ def within_one_edit(rows: DataFrame, text: str, block: Sequence[str]) -> DataFra
         .select(F.xxhash64(*block, shortened).alias("form"), "key")
         .distinct()
     )
-    candidates = _join_with_itself(forms, "form").filter("a.key < b.key")
+    alike = _as_struct(forms, "form", "a").join(_as_struct(forms, "form", "b"), "form")
+    candidates = alike.filter("a.key < b.key")
     same_block = F.struct(*(f"a.{c}" for c in block)) == F.struct(*(f"b.{c}" for c in block))
     distance = F.levenshtein(f"a.{text}", f"b.{text}", threshold=1)
     matches = _bundle_pairs(candidates, bundles).withColumn("distance", distance)
@@ -51,18 +53,19 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     Similarity Joins for Near Duplicate Detection", 2008). Only those are joined on, which keeps
     the large groups out of the join.
     """
+    memberships = memberships.filter(~F.col("id").isin(_peerless_giants(memberships, threshold)))
     sizes = memberships.groupBy("group").agg(F.count("*").alias("members"))
     rarest_first = F.sort_array(F.collect_list(F.struct("members", "group")))["group"]
     sets = balanced_join(memberships, sizes, "group").groupBy("id").agg(rarest_first.alias("set"))
     bundles = _bundle(sets.filter(F.size("set") >= min_size), ["set"])
 
-    size = F.size("set")
-    lead = F.slice("set", 1, (size - F.ceil(size * threshold - _SLACK) + 1).cast("int"))
-    leads = bundles.select("key", size.alias("size"), F.posexplode(lead).alias("index", "group"))
-    reachable = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.index") for side in "ab"))
-    needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - _SLACK
-    candidates = _join_with_itself(leads.distinct(), "group").filter(
-        (F.col("a.key") < F.col("b.key")) & (reachable >= needed)
+    # Similar sets have at least this share of the sum of their sizes in common.
+    overlap = threshold / (1 + threshold)
+    smaller, larger = _leads(bundles, 2 * overlap, "a"), _leads(bundles, threshold, "b")
+    needed = (F.col("a.size") + F.col("b.size")) * overlap - _SLACK
+    candidates = pairing_join(smaller, larger, "group").filter(
+        (F.struct("a.size", "a.key") < F.struct("b.size", "b.key"))
+        & (F.least("a.remaining", "b.remaining") >= needed)
     )
     shared = F.size(F.array_intersect("a.set", "b.set"))
     similarity = shared / (F.size("a.set") + F.size("b.set") - shared)
@@ -70,6 +73,26 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     return _id_pairs(matches.filter(F.col("similarity") >= threshold), "similarity")
 
 
+def _peerless_giants(memberships: DataFrame, threshold: float) -> list[int]:
+    """The largest sets, as far as the next smaller one is too small to be similar to them."""
+    largest = memberships.groupBy("id").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    giants = []
+    for (member, size), (_, next_size) in pairwise(largest):
+        if next_size >= size * threshold - _SLACK:
+            break
+        giants.append(member)
+    return giants
+
+
+def _leads(bundles: DataFrame, share: float, name: str) -> DataFrame:
+    """Each set's first groups: any set that has ``share`` of its groups has one of these."""
+    size = F.size("set")
+    lead = F.slice("set", 1, (size - F.ceil(size * share - _SLACK) + 1).cast("int"))
+    leads = bundles.select("key", size.alias("size"), F.posexplode(lead).alias("index", "group"))
+    remaining = (F.col("size") - F.col("index")).alias("remaining")
+    return leads.distinct().select("group", F.struct("key", "size", remaining).alias(name))
+
+
 def _bundle(rows: DataFrame, value: Sequence[str]) -> DataFrame:
     """The value columns, their hash as ``key``, and ``ids``: one row per bundle."""
     members = materialize(rows.select(*value, "id", F.xxhash64(*value).alias("key")).distinct())
@@ -81,10 +104,6 @@ def _bundle(rows: DataFrame, value: Sequence[str]) -> DataFrame:
     )
 
 
-def _join_with_itself(rows: DataFrame, key: str) -> DataFrame:
-    return _as_struct(rows, key, "a").join(_as_struct(rows, key, "b"), key)
-
-
 def _as_struct(rows: DataFrame, key: Column | str, name: str) -> DataFrame:
     return rows.select(key, F.struct(*rows.columns).alias(name))
 

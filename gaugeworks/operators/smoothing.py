@@ -58,7 +58,7 @@ def _recur(
 ) -> DataFrame:
     """Compute ``_after = kept * _before + added`` down each partition, in the given order.
 
-    ``_before`` is ``restart`` where that is not null, and the ``_after`` of the row above elsewhere.
+    ``_before`` is ``restart`` where that is not null, and else the ``_after`` of the row above.
     A task holds one Arrow batch at a time.
     """
 

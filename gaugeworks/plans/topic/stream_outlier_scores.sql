@@ -12,8 +12,8 @@ WITH plausible AS (
     FROM plausible
     WHERE message_id IS NULL
     GROUP BY sensor
-    HAVING count(*) >= 30 AND least(sd_x, sd_y, sd_z) > 0
-        AND left_y > 0 AND left_y * left_z >= 1e-6
+    HAVING count(*) >= 30 AND min(temp) < max(temp) AND min(humidity) < max(humidity)
+        AND min(smoke) < max(smoke) AND left_y > 0 AND left_y * left_z >= 1e-6
 ), scored AS (
     SELECT message_id, sensor, "timestamp", (temp - mean_x) / sd_x AS x,
         (humidity - mean_y) / sd_y - xy * x AS y, (smoke - mean_z) / sd_z - xz * x - yz * y AS z,

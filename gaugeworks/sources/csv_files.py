@@ -4,11 +4,15 @@ The files are read as plain text, because a quarantine has to show the blank and
 a CSV reader would skip. Long files are read in splits, side by side.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gaugeworks.operators.joins import broadcast_if_small
+from gaugeworks.operators.frames import cached
+from gaugeworks.operators.joins import join_side
 
 # A longer file is written in several parts, so that no task has to write all of it.
 _LINES_PER_PART = 1_000_000
@@ -26,27 +30,28 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> Dat
     )
 
 
-def with_scan_position(lines: DataFrame) -> DataFrame:
-    """Add ``scan_position``, which counts up through each split of ``scan_lines``."""
-    return lines.withColumn("scan_position", F.monotonically_increasing_id())
-
-
-def number_lines(positioned: DataFrame) -> DataFrame:
-    """Turn ``split`` and ``scan_position`` into ``line_no``, from 1 in each file.
+@contextmanager
+def numbered_lines(
+    scanned: DataFrame, prepare: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The lines of ``scan_lines`` with ``line_no``, from 1 in each file, for the length of a block.
 
-    Only one row per split is sorted, never the lines. The input is read twice and must be cached,
-    or the two scans could cut the files into different splits.
+    Only one row per split is sorted, never the lines. The lines are cached, as a second scan might
+    cut the files differently; ``prepare`` is row-by-row work to do before that, so only once.
     """
-    splits = positioned.groupBy("file", "split").agg(
-        F.count("*").alias("lines"), F.max("scan_position").alias("last_position")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-    shifts = splits.select("file", "split", (last_line_no - F.col("last_position")).alias("shift"))
-    return (
-        positioned.join(broadcast_if_small(shifts), ["file", "split"])
-        .withColumn("line_no", F.col("scan_position") + F.col("shift"))
-        .drop("split", "scan_position", "shift")
-    )
+    positioned = scanned.withColumn("_position", F.monotonically_increasing_id())
+    with cached(prepare(positioned)) as lines:
+        splits = lines.groupBy("file", "split").agg(
+            F.count("*").alias("lines"), F.max("_position").alias("last")
+        )
+        last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
+        shift = (last_line_no - F.col("last")).alias("_shift")
+        with join_side(splits.select("file", "split", shift)) as shifts:
+            yield (
+                lines.join(shifts, ["file", "split"])
+                .withColumn("line_no", F.col("_position") + F.col("_shift"))
+                .drop("split", "_position", "_shift")
+            )
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
+import atexit
 import tempfile
 import uuid
 
@@ -45,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """A new folder and database for one trial run of a job; the files go with the application."""
+    """A new folder and database for one trial run of a job. Both go when the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -60,9 +61,15 @@ class Workspace:
         """The qualified name of a table in the workspace."""
         if not self.spark.catalog.databaseExists(self._database):
             self.spark.sql(f"CREATE DATABASE {self._database} LOCATION ?", [self.path("tables")])
+            if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+                atexit.register(self.drop_tables)
         return f"{self._database}.{name}"
 
     def read(self, table: str) -> DataFrame:
         """The present contents of a table, including what streams have added to it."""
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
+
+    def drop_tables(self) -> None:
+        """Remove the workspace's own database from the catalog."""
+        self.spark.sql(f"DROP DATABASE IF EXISTS {self._database} CASCADE")

@@ -66,7 +66,8 @@ class Table:
         """The stored rows that share their first partition column with any of ``rows``."""
         column = self.layout.partition_by[0]
         partitions = [row[0] for row in rows.select(column).distinct().collect()]
-        return self.read().filter(F.col(column).isin(partitions))
+        wanted = F.col(column).isin(partitions) | (F.isnull(column) & F.lit(None in partitions))
+        return self.read().filter(wanted)
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, matched by name at every depth."""

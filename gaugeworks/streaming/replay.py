@@ -1,19 +1,32 @@
 """Play recorded deliveries through a streaming job, to reprocess them or to try the job out."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.times import MICROS, period_number
-from gaugeworks.sources.scratch import Workspace
+from gaugeworks.sources.scratch import Workspace, is_local
 from gaugeworks.sources.topics import ParquetTopic
 from gaugeworks.streaming.runtime import StreamRun, await_all
 
 StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
 
+# Some jobs hold state for every message of a micro-batch until the batch is over.
+_DELIVERIES_PER_CORE = 2_000_000
+# With the defaults, Hadoop starts several shell commands per checkpoint file on a local disk.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Replay:
     """A streaming job with a topic and a checkpoint of its own in a workspace."""
@@ -27,9 +40,9 @@ class Replay:
         """Feed the job all deliveries in publish order, then end its input.
 
         They reach the topic in waves that begin at the ``cuts``, in epoch microseconds; by default
-        there are two. The job is restarted for each wave and reads it as one micro-batch.
+        those of ``even_cuts``. The job is restarted for each wave and reads it as one micro-batch.
         """
-        cuts = even_cuts(deliveries, 2) if cuts is None else cuts
+        cuts = even_cuts(deliveries) if cuts is None else cuts
         reached = [F.col("publish_time") >= F.timestamp_micros(F.lit(cut)) for cut in cuts]
         for wave, (begun, over) in enumerate(pairwise([F.lit(True), *reached, F.lit(False)])):
             self.topic.deliver(deliveries.filter(begun & ~over))
@@ -37,15 +50,18 @@ class Replay:
 
     def run_job(self, final: bool = False) -> None:
         """Start the job from its checkpoint and wait until it has read what is on the topic."""
-        await_all(self.job(self.topic.stream(), StreamRun(self.checkpoint, final=final)))
+        with _local_tuning(self.topic.spark):
+            await_all(self.job(self.topic.stream(), StreamRun(self.checkpoint, final=final)))
 
 
-def even_cuts(deliveries: DataFrame, waves: int) -> list[int]:
-    """Cuts that divide the publish times into equally long waves."""
+def even_cuts(deliveries: DataFrame) -> list[int]:
+    """Cuts for equally long waves: two, or as many as keep a wave within the cluster's reach."""
     micros = F.unix_micros("publish_time")
-    first, last = deliveries.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
+    first, last, count = deliveries.agg(F.min(micros), F.max(micros), F.count("*")).first()
+    if count == 0:
         return []
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    waves = max(2, math.ceil(count / (cores * _DELIVERIES_PER_CORE)))
     return [first + (last - first) * wave // waves for wave in range(1, waves)]
 
 
@@ -53,3 +69,18 @@ def period_cuts(deliveries: DataFrame, seconds: int) -> list[int]:
     """Cuts that give each epoch-aligned period with deliveries its own wave."""
     periods = deliveries.select(period_number("publish_time", seconds)).distinct().collect()
     return sorted(period * seconds * MICROS for (period,) in periods)[1:]
+
+
+@contextmanager
+def _local_tuning(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, fill in the settings that the session leaves open, for one block."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeworks.functions.measures import is_plausible
 from gaugeworks.functions.times import utc_day
-from gaugeworks.models.outliers import MIX, MIX_MODELS, has_plausible_mix, score_readings
+from gaugeworks.models.outliers import MIX, MIX_MODELS, score_readings
 from gaugeworks.operators.frames import cached
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.sources.tables import Layout, Table
@@ -37,7 +38,7 @@ def start_outlier_scores(
 
     plausible = (
         decode_readings(deliveries)
-        .filter(has_plausible_mix())
+        .filter(is_plausible(*MIX))
         .select(*_MESSAGE_KEY, "sensor", "timestamp", *MIX, utc_day("publish_time").alias("day"))
     )
     return [run.each_batch("scores", plausible, score)]

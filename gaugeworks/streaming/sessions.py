@@ -45,8 +45,12 @@ class MotionSessions:
                 touched_days = _distinct_motions(motions.read_partitions_of(arrivals))
             sessions.replace_partitions(self._rule("day").find(touched_days, "timestamp"))
 
-        lit, day = F.col("light").cast("int").alias("lit"), utc_day("timestamp").alias("day")
-        moving = decode_readings(deliveries).filter("motion").select("sensor", "timestamp", lit, day)
+        moving = (
+            decode_readings(deliveries)
+            .filter("motion")
+            .select("sensor", "timestamp", F.col("light").cast("int").alias("lit"))
+            .withColumn("day", utc_day("timestamp"))
+        )
         return [run.each_batch("sessions", moving, advance)]
 
     def read(self, spark: SparkSession) -> DataFrame:

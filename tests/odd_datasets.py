@@ -106,7 +106,7 @@ def _roster(_rng):
 
 
 def _record(rng):
-    places = [{"name": name, "url": url} for name in ("Attic", "attic") for url in ("", "p/1", "p/2")]
+    places = [{"name": name, "url": url} for name in ("Den", "den") for url in ("", "p/1", "p/2")]
     number = rng.randrange(-2, 40)
     pool = [f"episode/{number // 10 * 10 + offset}" for offset in range(6)] + [f"pilot{number % 9}"]
     return character(
@@ -128,8 +128,8 @@ def _pages(rng):
     for fetch_id in rng.sample(range(100), 30):
         records = [_record(rng) for _ in range(3)] + rng.sample(invalid, 1)
         answer = {"records": records} if rng.random() < 0.5 else {"body": rng.choice(unusable)}
-        fetched = rng.randrange(2 * 3600, 4 * 3600)
-        rows.append(response(fetch_id, rng.choice([1, 2, 3, 4, 6, 9, 12]), **answer, fetched=fetched))
+        fetched, page = rng.randrange(2 * 3600, 4 * 3600), rng.choice([1, 2, 3, 4, 6, 9, 12])
+        rows.append(response(fetch_id, page, **answer, fetched=fetched))
     return [*rows, response(200, 13, [character(99)])]
 
 

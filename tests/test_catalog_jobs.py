@@ -83,7 +83,8 @@ def test_scan_retries_only_open_pages_and_feeds_the_extract(spark, work, tmp_pat
 
 def test_extract_is_replaced_by_a_rerun_but_not_by_a_strict_failure(spark, work):
     target, table = work.path("extract"), work.table("rejects")
-    extract_catalog(responses_frame(spark, [response(1, 1, [character(9)])]), target, Quarantine(table))
+    earlier = responses_frame(spark, [response(1, 1, [character(9)])])
+    extract_catalog(earlier, target, Quarantine(table))
     crawl = [
         response(1, 1, body="<html>"),
         response(3, 1, [character(5)]),
@@ -103,9 +104,8 @@ def test_extract_is_replaced_by_a_rerun_but_not_by_a_strict_failure(spark, work)
 def test_resumed_extract_writes_each_page_once(spark, work):
     outputs = target, ledger, rejects = work.path("avro"), work.table("ledger"), work.table("bad")
     early = [response(5, 1, [character(1), None]), response(6, 2)]
-    crawl = responses_frame(
-        spark, [*early, response(1, 1, [character(7)]), response(7, 2, [character(2)]), response(8, 3)]
-    )
+    late = [response(1, 1, [character(7)]), response(7, 2, [character(2)]), response(8, 3)]
+    crawl = responses_frame(spark, early + late)
     resume_extract(responses_frame(spark, early), *outputs)
     first_files = set(read_avro(spark, target).inputFiles())
     with crash_in("gaugeworks.sources.tables.Table.replace"):
@@ -133,6 +133,9 @@ def test_load_replaces_the_nested_table_unless_it_fails(spark, work):
     assert rows_of(work.read(rejects), "id", "reason") == [(2, "unreadable created")]
     with pytest.raises(BadInputError):
         load("third", [character(3), character(4, created="")], strict=True)
+    spark.range(1).write.format(AVRO).save(work.path("other"))
+    with pytest.raises(JobError, match="lack the fields name"):
+        load_catalog(spark, work.path("other"), table, Quarantine(rejects))
     created = datetime(2020, 1, 2, 3, 4, 5, 678000, UTC)
     assert work.read(table).toArrow().to_pylist() == [character(1, created=created)]
 

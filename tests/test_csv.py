@@ -77,7 +77,7 @@ def test_times_go_to_the_even_millisecond(spark):
     assert rows_of(readings, "timestamp") == [(62,), (188,), (1704067230000,)]
 
 
-@pytest.mark.parametrize(("chosen", "kept"), [(["a", "a"], ["a", "a"]), ([], [" a", "A", "a", "a"])])
+@pytest.mark.parametrize(("chosen", "kept"), [(["a"] * 2, ["a"] * 2), ([], [" a", "A", "a", "a"])])
 def test_device_filter_is_exact_and_off_without_devices(spark, chosen, kept):
     lines = [CSV_HEADER, *(csv_line(0, device=name) for name in ("a", '"a"', "A", " a"))]
     devices = literal_frame(spark, list(zip(chosen)), "sensor string")
@@ -115,7 +115,7 @@ def test_history_reaches_both_monitor_tables_once(spark, work, tmp_path):
     topic, quarantine = JsonLinesTopic(spark, work.path("topic")), Quarantine(work.table("bad"))
     monitor = Monitor(work.table("hot"), work.table("windows"), by_reading_time=True)
     for _ in range(2):
-        backfill_and_monitor(spark, str(tmp_path), topic, quarantine, monitor, work.path("progress"))
+        backfill_and_monitor(spark, str(tmp_path), topic, quarantine, monitor, work.path("saved"))
 
     assert rows_of(work.read(monitor.hot_table), "temp") == [(26.5,), (29.0,), (30.0,)]
     assert rows_of(work.read(monitor.window_table), "timestamp", "avg", "count") == [

@@ -8,7 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeworks.analytics.profiles import daily_quantiles, estimate_activity, sketch_activity
+from gaugeworks.analytics.profiles import (
+    correlate_measures,
+    daily_quantiles,
+    estimate_activity,
+    sketch_activity,
+)
 from gaugeworks.functions.times import DAY, HOUR
 from gaugeworks.models.change_points import find_change_points
 from gaugeworks.models.climate import cluster_profiles, daily_profiles
@@ -61,8 +66,8 @@ def test_forecast_beats_the_previous_hour(spark, data_dir):
 def test_forecast_does_not_see_the_future(spark):
     def forecasts(change):
         hours = hourly_means(readings_frame(spark, room("a", 4, change)))
-        predicted = forecast_next_hour(hours, at(2 * DAY))
-        return rows_of(predicted.filter(F.col("hour_start") <= at(3 * DAY)), "hour_start", "predicted")
+        early = forecast_next_hour(hours, at(2 * DAY)).filter(F.col("hour_start") <= at(3 * DAY))
+        return rows_of(early, "hour_start", "predicted")
 
     undisturbed = forecasts(lambda day: 0.0)
     assert len(undisturbed) == 25
@@ -109,6 +114,19 @@ def test_outlier_score_is_the_mahalanobis_distance(spark):
     assert [score for _, _, score in scored] == pytest.approx([*distances, *[None] * 60])
 
 
+def test_constant_measure_is_recognized_across_partitions(spark):
+    rng = random.Random(12)
+    rows = [
+        reading(n, rng.random(), str(sensor), humidity=rng.random(), smoke=sensor / 31)
+        for sensor in range(1, 30)
+        for n in range(30 + sensor)
+    ]
+    readings = readings_frame(spark, rows).repartition(5)
+    assert fit_mix_models(readings).isEmpty()
+    known = correlate_measures(readings).dropna().select("measure_a", "measure_b").distinct()
+    assert rows_of(known) == [("humidity", "temp")]
+
+
 def test_activity_estimates_merge_without_counting_twice(spark):
     def hour(number, sensors):
         return [reading(number * HOUR, 30.0 if n < 3000 else 20.0, str(n)) for n in sensors]

@@ -115,15 +115,15 @@ def test_order_statistics_are_exact_at_every_magnitude(spark):
     ]
 
 
-@pytest.mark.parametrize("crowd_size", [0, 6, 1000])
-def test_top_partners_do_not_depend_on_what_counts_as_a_crowd(spark, crowd_size):
+@pytest.mark.parametrize("limits", [(0, 1000), (6, 1000), (6, 2), (1000, 1000)])
+def test_top_partners_do_not_depend_on_what_counts_as_a_crowd_or_a_regular(spark, limits):
     groups_of = random_groups(7, members=90, groups=40, sizes=[1, 1, 2, 3, 12])
     expected = []
     for member, groups in groups_of.items():
         ranked = sorted((-len(groups & theirs), other) for other, theirs in groups_of.items())
         partners = [(other, -shared) for shared, other in ranked if shared and other != member]
         expected += [(member, place, *p) for place, p in enumerate(partners[:3], start=1)]
-    found = top_partners(memberships_frame(spark, groups_of), 3, crowd_size)
+    found = top_partners(memberships_frame(spark, groups_of), 3, *limits)
     assert rows_of(found) == sorted(expected)
 
 
@@ -131,6 +131,7 @@ def test_top_partners_do_not_depend_on_what_counts_as_a_crowd(spark, crowd_size)
 def test_all_similar_sets_are_found(spark, threshold):
     groups_of = random_groups(8, members=120, groups=14, sizes=[2, 5, 9, 30])
     groups_of |= {1000: set(range(20, 27)), **{1001 + n: set(range(20, 30)) for n in range(7)}}
+    groups_of |= {2000: set(range(500)), 2001: set(range(100)), 2002: set(range(70))}
     pairs = [
         (a, b, len(groups_of[a] & groups_of[b]) / len(groups_of[a] | groups_of[b]))
         for a, b in combinations(sorted(groups_of), 2)

@@ -27,7 +27,8 @@ def results(spark, folders, request):
     def run(name, data):
         return PLANS[name](spark, folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

@@ -27,7 +27,7 @@ def frame(spark, *rows):
 
 def failing(spark):
     value = F.when(F.col("id") == 3, F.raise_error("made-up failure")).otherwise("new")
-    return spark.range(4).select(F.lit(9).alias("key"), value.alias("value"), F.lit(1).alias("part"))
+    return spark.range(4).withColumns({"key": F.lit(9), "value": value, "part": F.lit(1)})
 
 
 def test_replace_creates_the_table_and_leaves_nothing_old(spark, work):
@@ -39,12 +39,14 @@ def test_replace_creates_the_table_and_leaves_nothing_old(spark, work):
     assert table.read().isEmpty()
 
 
-@pytest.mark.parametrize(("layout", "write"), [(FLAT, "replace"), (PARTITIONED, "replace_partitions")])
+@pytest.mark.parametrize(
+    ("layout", "write"), [(FLAT, Table.replace), (PARTITIONED, Table.replace_partitions)]
+)
 def test_failed_write_keeps_the_table_even_without_a_metastore(spark, work, layout, write):
     table = Table(spark, work.table("t"), layout).create()
-    getattr(table, write)(frame(spark, (1, "a", 1)))
+    write(table, frame(spark, (1, "a", 1)))
     with pytest.raises(Exception, match="made-up failure"):
-        getattr(table, write)(failing(spark))
+        write(table, failing(spark))
     assert rows_of(table.read()) == [(1, "a", 1)]
     spark.sql(f"DROP TABLE {table.name}")
     assert rows_of(table.create().read()) == [(1, "a", 1)]
@@ -130,3 +132,9 @@ def test_intermediate_data_goes_to_the_configured_shared_folder(spark):
     rows = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(urlsplit(file).path.startswith(urlsplit(shared).path) for file in rows.inputFiles())
+
+
+def test_workspace_takes_its_tables_out_of_the_catalog(spark, work):
+    table = Table(spark, work.table("t"), FLAT).create()
+    work.drop_tables()
+    assert not table.exists()

@@ -138,8 +138,9 @@ def test_silence_is_entered_early_and_completed_later(work):
 def test_late_motion_joins_two_sessions_across_midnight(spark, work):
     sessions = MotionSessions(work.table("motions"), work.table("sessions"))
     moving = partial(delivery, motion=True)
+    on_time = [moving(1, -1200), moving(2, 1200), moving(3, 2401)]
     late = [moving(4, DAY, taken=0), moving(5, DAY, taken=1200, light=True)]
-    play_with_crashes(work, sessions.start, [moving(1, -1200), moving(2, 1200), moving(3, 2401)], late)
+    play_with_crashes(work, sessions.start, on_time, late)
     assert rows_of(sessions.read(spark)) == [
         ("a", at(-1200), at(1200), 3, 1),
         ("a", at(2401), at(2401), 1, 0),
