@@ -1,11 +1,13 @@
 """Reports on how the sensors publish: how late, in what order and in what shape."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import json_values as J
 from gaugeworks.functions.binding import let
-from gaugeworks.functions.times import utc_day
+from gaugeworks.functions.times import MICROS, MINUTE, micros_between, period_start, utc_day
 from gaugeworks.operators.frames import spread
 from gaugeworks.operators.messages import decode_readings, is_usual_message
 from gaugeworks.operators.order_statistics import order_statistics, position_at
@@ -43,6 +45,7 @@ def publish_lag(deliveries: DataFrame) -> DataFrame:
             "p95_lag_ms": position_at(95),
             "max_lag_ms": F.col("n"),
         },
+        bands_per_octave=8,
     )
     disorder = (
         Series.over_time("sensor", "publish_time", "message_id")
@@ -53,6 +56,32 @@ def publish_lag(deliveries: DataFrame) -> DataFrame:
     return lags.drop("distinct_values").withColumnRenamed("n", "messages").join(disorder, "sensor")
 
 
+def late_share_by_wait(
+    deliveries: DataFrame, waits_seconds: Sequence[int], window_seconds: int = MINUTE
+) -> DataFrame:
+    """Per UTC day, the deliveries that would miss their window if it stayed open for each wait.
+
+    Windows follow the reading time, and a delivery misses one if it is published at or after the
+    window's end plus the wait.
+    """
+    since_start = micros_between(period_start("timestamp", window_seconds), "publish_time")
+    tallies = (
+        F.struct(
+            F.lit(wait).alias("wait_seconds"),
+            F.count_if(F.col("since_start") >= (window_seconds + wait) * MICROS).alias("late"),
+        )
+        for wait in waits_seconds
+    )
+    return (
+        decode_readings(spread(deliveries))
+        .withColumn("since_start", since_start)
+        .groupBy(utc_day("publish_time").alias("day"))
+        .agg(F.array(*tallies).alias("tallies"), F.count("*").alias("deliveries"))
+        .select("day", F.inline("tallies"), "deliveries")
+        .withColumn("late_share", F.col("late") / F.col("deliveries"))
+    )
+
+
 def key_drift(deliveries: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in each UTC day's messages, valid or not."""
     text = F.col("payload").cast("string")

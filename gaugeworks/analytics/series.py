@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.measures import HOT_THRESHOLD, is_finite, is_hot
 from gaugeworks.functions.times import DAY, HOUR, MICROS, MINUTE, micros_between, period_number
-from gaugeworks.operators.ordered import Series
+from gaugeworks.operators.ordered import Series, with_next_within
 from gaugeworks.operators.runs import RunRule
 from gaugeworks.operators.smoothing import smooth_exponentially
 
@@ -29,8 +29,8 @@ def hot_spells(
     """One row per run of hot points, with its mean and the first time it reached its peak."""
     peak = F.struct("temp", (-F.unix_micros("ts")).alias("earliness"))
     rule = RunRule(["sensor"], ["hot"], max_gap_seconds, {"temp": F.sum, "peak": F.max})
-    runs = rule.find(points.withColumns({"hot": is_hot(threshold), "peak": peak}), "ts")
-    return runs.filter("hot").select(
+    marked = points.withColumns({"hot": is_hot(threshold), "peak": peak})
+    return rule.find(marked, "ts", keep=F.col("hot")).select(
         "sensor",
         F.col("start").alias("spell_start"),
         F.col("end").alias("spell_end"),
@@ -43,9 +43,9 @@ def hot_spells(
 
 def stuck_runs(points: DataFrame, min_points: int = 6, min_seconds: int = HOUR) -> DataFrame:
     """The stretches in which a sensor kept reporting the very same temperature."""
-    runs = RunRule(["sensor"], same=["temp"]).find(points, "ts")
     lasting = micros_between("start", "end") >= min_seconds * MICROS
-    return runs.filter(lasting & (F.col("points") >= min_points)).select(
+    rule = RunRule(["sensor"], same=["temp"])
+    return rule.find(points, "ts", keep=lasting & (F.col("points") >= min_points)).select(
         "sensor", F.col("start").alias("run_start"), F.col("end").alias("run_end"), "points", "temp"
     )
 
@@ -58,11 +58,11 @@ def resample(
     gap = micros_between("ts", "next.ts")
     # A point answers for the grid times from itself up to, but not including, the next point.
     first = now + F.pmod(-now, F.lit(step))
-    last = F.when(gap <= max_gap_seconds * MICROS, now + gap - 1).otherwise(now)
+    last = F.coalesce(now + gap - 1, now)
     grid = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
     elapsed = F.col("grid") - now
     between = F.col("temp") + (F.col("next.temp") - F.col("temp")) * (elapsed / gap)
-    paired = Series.over_time("sensor", "ts").with_next(points, "ts", "temp")
+    paired = with_next_within(points, "sensor", "ts", max_gap_seconds, "temp")
     return paired.withColumn("grid", grid).select(
         "sensor",
         F.timestamp_micros("grid").alias("grid_ts"),
@@ -79,8 +79,8 @@ def time_weighted_days(
     A temperature holds until the next point, but for ``max_hold_seconds`` at most.
     """
     limit = F.timestamp_micros(F.unix_micros("ts") + max_hold_seconds * MICROS)
-    paired = Series.over_time("sensor", "ts").with_next(points, "ts")
-    holds = paired.withColumn("until", F.least("next.ts", limit))
+    paired = with_next_within(points, "sensor", "ts", max_hold_seconds)
+    holds = paired.withColumn("until", F.coalesce("next.ts", limit))
     days = F.explode(F.sequence(period_number("ts", DAY), period_number("until", DAY)))
     midnight = F.col("day") * (DAY * MICROS)
     held_from = F.greatest(F.unix_micros("ts"), midnight)

@@ -1,4 +1,4 @@
-"""Publish the loggers' CSV history to a topic as typed JSON messages."""
+"""Publish history, from the loggers' CSV files or from the archive, as typed JSON messages."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.times import MAX_EPOCH_MILLIS
 from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.operators import csv_lines
 from gaugeworks.operators.messages import encode_messages
+from gaugeworks.schemas import MESSAGE, VALUES
 from gaugeworks.sources.csv_files import numbered_lines, scan_lines
 from gaugeworks.sources.topics import Topic
 
@@ -45,3 +47,19 @@ def publish_csv(
         readings = csv_lines.keep_devices(csv_lines.good_lines(lines), devices)
         topic.publish(encode_messages(readings), segment)
         return Counts(written=readings.count(), rejected=rejects.count())
+
+
+def publish_readings(readings: DataFrame, topic: Topic, quarantine: Quarantine) -> None:
+    """Publish archived readings again, for instance to fill a new consumer with history.
+
+    Times are cut to milliseconds. A reading that cannot make a valid message, for a null or a time
+    before 1970, goes to the quarantine.
+    """
+    timed = readings.select("sensor", "ts", *VALUES, F.unix_millis("ts").alias("timestamp"))
+    reason = F.coalesce(
+        *(F.when(F.isnull(name), f"no {name}") for name in MESSAGE.names),
+        F.when(~F.col("timestamp").between(0, MAX_EPOCH_MILLIS), "time out of range"),
+    )
+    checked = timed.withColumn("reason", reason)
+    quarantine.keep(checked.filter(F.isnotnull("reason")).drop("timestamp"))
+    topic.publish(encode_messages(checked.filter(F.isnull("reason"))))

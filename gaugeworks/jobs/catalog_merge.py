@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.jobs.quarantine import Quarantine
 from gaugeworks.operators import pages
+from gaugeworks.operators.frames import spread
 from gaugeworks.operators.joins import HotKeys
 from gaugeworks.schemas import CHARACTER, character_ddl
 from gaugeworks.sources.tables import Layout, Table
@@ -28,7 +29,7 @@ def merge_crawl(responses: DataFrame, table: str, quarantine: Quarantine) -> Non
     """
     target = Table(responses.sparkSession, table, MERGED_CHARACTERS).create()
     stored = target.read().drop("action")
-    with pages.first_answers(responses) as used:
+    with pages.first_answers(spread(responses)) as used:
         quarantine.keep(pages.rejects(used))
         winners = _last_per_id(pages.valid_records(used)).to(stored.schema)
         target.replace(_merge(stored, winners))

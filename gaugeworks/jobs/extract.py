@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.operators import pages
+from gaugeworks.operators.frames import spread
 from gaugeworks.operators.joins import lookup
 from gaugeworks.schemas import CHARACTER
 from gaugeworks.sources.avro import write_avro
@@ -23,10 +24,10 @@ REJECTS_BY_RUN = Layout(
 def extract_catalog(responses: DataFrame, target: str, quarantine: Quarantine) -> Counts:
     """Write the valid records of each page's first usable response to ``target``.
 
-    A rerun replaces the folder. Invalid records and unusable responses go to the quarantine; the
-    counts are those of records.
+    A rerun replaces the folder. Invalid records and pages without a usable response go to the
+    quarantine; the counts are those of records.
     """
-    with pages.first_answers(responses) as used:
+    with pages.first_answers(spread(responses)) as used:
         quarantine.keep(pages.rejects(used))
         write_avro(pages.valid_records(used), target, CHARACTER, RECORD_NAME)
         return Counts(*used.agg(*_record_counts()).first())
@@ -47,7 +48,7 @@ def resume_extract(
     before = ledger.read()
     run = (before.agg(F.max("finished_in")).first()[0] or 0) + 1
     finished = before.filter(F.col("finished_in").isNotNull()).select("page")
-    open_responses = lookup(responses, finished, "page", "left_anti")
+    open_responses = lookup(spread(responses), finished, "page", "left_anti")
 
     with pages.first_answers(open_responses) as used:
         progress = used.groupBy("page").agg(

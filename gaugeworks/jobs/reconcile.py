@@ -11,8 +11,8 @@ from gaugeworks.operators.messages import decode_readings
 from gaugeworks.schemas import VALUES_DDL
 from gaugeworks.sources.tables import Layout, Table
 
-# In the shape of a message, ready for encode_messages.
-LOST_READINGS = Layout(f"sensor string, timestamp bigint, {VALUES_DDL}")
+# In the shape that publish_readings takes.
+LOST_READINGS = Layout(f"sensor string, ts timestamp, {VALUES_DDL}")
 DELIVERY_REPORT = Layout(
     "sensor string, day date, logged bigint, delivered bigint, lost bigint, differing bigint"
 )
@@ -36,9 +36,7 @@ def reconcile(
         with cached(_fates(sightings)) as fates:
             lost_keys = fates.filter(~F.col("delivered"))
             lost = last_logged(logged).join(lost_keys, list(READING_KEY), "left_semi")
-            Table(spark, lost_table, LOST_READINGS).replace(
-                lost.withColumn("timestamp", F.unix_millis("ts"))
-            )
+            Table(spark, lost_table, LOST_READINGS).replace(lost)
             Table(spark, report_table, DELIVERY_REPORT).replace(_report(fates))
 
 

@@ -95,7 +95,8 @@ def _merge_day(minutes: Table, additions: DataFrame, day: date) -> None:
         {"added": F.col("count"), "merged_days": F.array("published")}
     )
     merged = (
-        stored.unionByName(fresh.drop("published"))
+        stored.join(fresh, "timestamp", "left_semi")
+        .unionByName(fresh.drop("published"))
         .groupBy("month", "timestamp")
         .agg(
             *merged_avg_and_count(),
@@ -103,7 +104,7 @@ def _merge_day(minutes: Table, additions: DataFrame, day: date) -> None:
             F.sort_array(F.flatten(F.collect_list("merged_days"))).alias("merged_days"),
         )
     )
-    minutes.rewrite_partitions(merged)
+    minutes.upsert(merged, ["timestamp"])
 
 
 def _by_month(minutes: DataFrame) -> DataFrame:

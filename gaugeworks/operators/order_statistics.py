@@ -5,14 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands per doubling of a value: neighbors in one band differ by less than 0.07%.
-_BANDS_PER_OCTAVE = 1024
 # Lifts the logarithm of the smallest double above zero.
 _OCTAVE_OFFSET = 1100
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Column],
+    bands_per_octave: int = 1024,
 ) -> DataFrame:
     """The values that stand at given positions, from 1, when each group is sorted.
 
@@ -20,11 +22,12 @@ def order_statistics(
     also has ``n`` and ``distinct_values``. Values must be finite and keys not null.
 
     Equal values are counted, and the counts are summed in narrow bands of magnitude. That shows
-    which bands hold the wanted positions, and only those are sorted.
+    which bands hold the wanted positions, and only those are sorted. By default the values in a
+    band differ by less than 0.07%; values that range over many doublings do with far fewer bands.
     """
     band_keys = [*keys, "_band"]
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    counts = counts.withColumn("_band", _band(F.col(value)))
+    counts = counts.withColumn("_band", _band(F.col(value), bands_per_octave))
 
     group = Window.partitionBy(*keys)
     bands = (
@@ -58,7 +61,7 @@ def position_at(percent: int) -> Column:
     return F.expr(f"({percent} * n + 99) div 100")
 
 
-def _band(value: Column) -> Column:
+def _band(value: Column, per_octave: int) -> Column:
     """A number that never falls as the value rises."""
-    magnitude = F.floor((F.log2(F.abs(value)) + _OCTAVE_OFFSET) * _BANDS_PER_OCTAVE)
+    magnitude = F.floor((F.log2(F.abs(value)) + _OCTAVE_OFFSET) * per_octave)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)

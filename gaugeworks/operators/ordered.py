@@ -13,7 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import HOUR, period_number
+from gaugeworks.functions.times import HOUR, MICROS, micros_between, period_number
+
+# A slice of with_next_within is this many reaches long, so one row in this many is copied.
+_REACHES_PER_SLICE = 4
 
 
 @dataclass(frozen=True)
@@ -31,11 +34,20 @@ class Series:
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the given columns of the row before; null at the start."""
-        return self._with_neighbor(rows, "previous", columns, [F.asc(c) for c in self.order])
-
-    def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``next``, a struct of the given columns of the row after; null at the end."""
-        return self._with_neighbor(rows, "next", columns, [F.desc(c) for c in self.order])
+        previous = F.lag(F.struct(*columns))
+        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        marked = rows.withColumn("_slice", self.slice).withColumns(
+            {"previous": previous.over(in_slice), "_last": F.lead("_slice").over(in_slice).isNull()}
+        )
+        is_first = F.isnull("previous")
+        across_slices = previous.over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        firsts = (
+            marked.filter(is_first | F.col("_last"))
+            .withColumn("_across", across_slices)
+            .filter(is_first)
+            .select(*rows.columns, "_across")
+        )
+        return marked.filter(~is_first).select(*rows.columns, "previous").union(firsts)
 
     def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the highest non-null value up to and including each row and its ties."""
@@ -45,23 +57,6 @@ class Series:
         """Add the sum of a non-null value up to and including each row and its ties."""
         return self._with_running(rows, name, value, F.sum, lambda a, b: F.zeroifnull(a) + b)
 
-    def _with_neighbor(
-        self, rows: DataFrame, name: str, columns: Sequence[str], order: list[Column]
-    ) -> DataFrame:
-        neighbor = F.lag(F.struct(*columns))
-        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*order)
-        marked = rows.withColumn("_slice", self.slice).withColumns(
-            {name: neighbor.over(in_slice), "_is_last": F.lead("_slice").over(in_slice).isNull()}
-        )
-        is_first = F.col(name).isNull()
-        firsts = (
-            marked.filter(is_first | F.col("_is_last"))
-            .withColumn("_across", neighbor.over(Window.partitionBy(*self.keys).orderBy(*order)))
-            .filter(is_first)
-            .select(*rows.columns, F.col("_across").alias(name))
-        )
-        return marked.filter(~is_first).select(*rows.columns, name).unionByName(firsts)
-
     def _with_running(
         self,
         rows: DataFrame,
@@ -82,3 +77,25 @@ class Series:
         in_slice = aggregate("_value").over(Window.partitionBy(*slice_keys).orderBy(*self.order))
         running = combine(F.col("_carried"), in_slice)
         return sliced.join(carried, slice_keys).select(*rows.columns, running.alias(name))
+
+
+def with_next_within(
+    rows: DataFrame, key: str, time: str, reach_seconds: int, *columns: str
+) -> DataFrame:
+    """Add ``next``, the time and the given columns of the following row if that is within reach.
+
+    With a limit on the reach nothing has to be carried across cuts: the rows at the head of a
+    slice are lent to the slice before. A key's times must be distinct.
+    """
+    length, reach = reach_seconds * _REACHES_PER_SLICE, reach_seconds * MICROS
+    own = period_number(time, length)
+    at_head = F.pmod(F.unix_micros(time), F.lit(length * MICROS)) < reach
+    slices = F.when(at_head, F.array(own, own - 1)).otherwise(F.array(own))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time)
+    near = F.when(micros_between(time, f"next.{time}") <= reach, F.col("next"))
+    return (
+        rows.withColumn("_slice", F.explode(slices))
+        .withColumn("next", F.lead(F.struct(time, *columns)).over(in_slice))
+        .filter(F.col("_slice") == own)
+        .select(*rows.columns, near.alias("next"))
+    )

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from gaugeworks.functions import json_values as J
 from gaugeworks.functions.binding import let
-from gaugeworks.operators.frames import cached, spread, unpack
+from gaugeworks.operators.frames import cached, unpack
 from gaugeworks.operators.joins import join_side
 from gaugeworks.schemas import CHARACTER
 
@@ -61,17 +61,18 @@ def check_records(responses: DataFrame) -> DataFrame:
 
 @contextmanager
 def first_answers(responses: DataFrame) -> Iterator[DataFrame]:
-    """``check_records`` without a page's usable responses after the first, by ``fetch_id``.
+    """``check_records`` for one response per page: its first usable one, or else its last.
 
     The bodies are parsed once for the length of the block. The choice is made on ids alone, so the
     records need not be shuffled.
     """
-    with cached(check_records(spread(responses))) as checked:
-        first_row = F.coalesce("position", F.lit(1)) == 1
-        answers = checked.filter(F.col("usable") & first_row).select("page", "fetch_id")
-        firsts = answers.groupBy("page").agg(F.min("fetch_id").alias("fetch_id"))
-        with join_side(answers.join(firsts, "fetch_id", "left_anti").drop("page")) as repeats:
-            yield checked.join(repeats, "fetch_id", "left_anti")
+    first_usable = F.min(F.when(F.col("usable"), F.col("fetch_id")))
+    choice = F.coalesce(first_usable, F.max("fetch_id")).alias("fetch_id")
+    with cached(check_records(responses)) as checked:
+        heads = checked.filter(F.coalesce("position", F.lit(1)) == 1)
+        chosen = heads.groupBy("page").agg(choice)
+        with join_side(heads.select("fetch_id").join(chosen, "fetch_id", "left_anti")) as others:
+            yield checked.join(others, "fetch_id", "left_anti")
 
 
 def is_valid_record() -> Column:

@@ -25,8 +25,10 @@ class RunRule:
     max_gap_seconds: int | None = None
     totals: Mapping[str, Total] = field(default_factory=dict)
 
-    def find(self, points: DataFrame, time: str, slice_seconds: int = HOUR) -> DataFrame:
-        """One row per run, with ``start``, ``end``, ``points`` and the totals.
+    def find(
+        self, points: DataFrame, time: str, keep: Column | bool = True, slice_seconds: int = HOUR
+    ) -> DataFrame:
+        """One row per run that passes ``keep``, with ``start``, ``end``, ``points`` and the totals.
 
         Runs are first found within time slices, in parallel. Only those at the two ends of a slice
         can go on in another, so a series brings at most two rows per slice into one task.
@@ -48,8 +50,10 @@ class RunRule:
         )
         pieces = self._chain(spans, slice_keys, {"_opens": F.max, "_closes": F.max})
         at_edge = F.col("_opens") | F.col("_closes")
-        joined = self._chain(pieces.filter(at_edge), self.keys, {}, breaks=~F.col("_opens"))
-        return joined.union(pieces.filter(~at_edge).select(*joined.columns))
+        # The pieces at the edges meet in one lane. The others are whole, and pass through theirs.
+        lanes = pieces.filter(at_edge | keep).withColumn("_lane", F.when(~at_edge, F.col("_slice")))
+        runs = self._chain(lanes, [*self.keys, "_lane"], {}, breaks=~F.col("_opens"))
+        return runs.filter(F.lit(keep)).drop("_lane")
 
     def merge(self, pieces: DataFrame) -> DataFrame:
         """Join all the runs that were found in separate stretches of time, where they continue."""

@@ -21,35 +21,26 @@ def smooth_exponentially(rows: DataFrame, series: Series, value: str, alpha: flo
         raise ValueError("alpha must be above 0 and at most 1")
     keep = 1 - alpha
     slice_keys = [*series.keys, "_slice"]
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*series.order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rows.withColumn("_slice", series.slice).withColumn(
-        "_place", F.row_number().over(in_slice)
-    )
-    is_first = F.col("_place") == 1
+    sliced, in_slice = rows.withColumn("_slice", series.slice), Window.partitionBy(*slice_keys)
 
-    weight = alpha * F.pow(F.lit(keep), F.count("*").over(whole_slice) - F.col("_place"))
+    age = F.row_number().over(in_slice.orderBy(*map(F.desc, series.order))) - 1
     steps = (
-        placed.withColumn("_weight", weight)
+        sliced.withColumn("_age", age)
         .groupBy(*slice_keys)
         .agg(
             F.pow(F.lit(keep), F.count("*")).alias("_kept"),
-            F.sum(F.col("_weight") * F.col(value)).alias("_added"),
-            F.max(F.when(is_first, F.col(value))).alias("_first"),
+            F.sum(alpha * F.pow(F.lit(keep), "_age") * F.col(value)).alias("_added"),
+            F.max_by(value, "_age").alias("_first"),
         )
     )
     slices_in_order = Window.partitionBy(*series.keys).orderBy("_slice")
     opening = F.when(F.row_number().over(slices_in_order) == 1, F.col("_first"))
-    starts = _recur(steps, [*series.keys, "_slice"], opening, F.col("_kept"), F.col("_added"))
-    started = placed.join(starts.select(*slice_keys, F.col("_before").alias("_start")), slice_keys)
+    starts = _recur(steps, slice_keys, opening, F.col("_kept"), F.col("_added"))
 
-    smoothed = _recur(
-        started.repartition(*slice_keys),
-        [*slice_keys, *series.order],
-        F.when(is_first, F.col("_start")),
-        F.lit(keep),
-        alpha * F.col(value),
-    )
+    started = sliced.join(starts.select(*slice_keys, F.col("_before").alias("_start")), slice_keys)
+    start = F.when(F.row_number().over(in_slice.orderBy(*series.order)) == 1, F.col("_start"))
+    order = [*slice_keys, *series.order]
+    smoothed = _recur(started, order, start, F.lit(keep), alpha * F.col(value))
     return smoothed.select(*rows.columns, F.col("_after").alias("smoothed"))
 
 
@@ -59,7 +50,8 @@ def _recur(
     """Compute ``_after = kept * _before + added`` down each partition, in the given order.
 
     ``_before`` is ``restart`` where that is not null, and else the ``_after`` of the row above.
-    A task holds one Arrow batch at a time.
+    ``restart`` must be a window expression, which also brings the rows that belong together into
+    one partition. A task holds one Arrow batch at a time.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,9 +8,13 @@ from gaugeworks.functions.measures import HOT_THRESHOLD
 from gaugeworks.functions.times import DAY, HOUR, MINUTE
 from gaugeworks.jobs import window_tables
 from gaugeworks.jobs.archive import compact_archive
+from gaugeworks.jobs.backfill import publish_readings
 from gaugeworks.jobs.quarantine import Quarantine
+from gaugeworks.operators.messages import decode_readings
+from gaugeworks.schemas import MESSAGE
 from gaugeworks.sources.datasets import MESSAGES, READINGS
 from gaugeworks.sources.scratch import Workspace
+from gaugeworks.sources.topics import JsonLinesTopic
 
 
 def batch_hot_readings(
@@ -54,3 +58,11 @@ def compact_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     undated = Quarantine(work.table("undated"))
     return compact_archive(READINGS.read(spark, data_dir), work.table("archive"), undated)
+
+
+def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive's complete readings as JSON messages; the topic read back and parsed."""
+    work = Workspace(spark)
+    topic = JsonLinesTopic(spark, work.path("topic"))
+    publish_readings(READINGS.read(spark, data_dir), topic, Quarantine(work.table("incomplete")))
+    return decode_readings(topic.read(), strict=True).select(*MESSAGE.names)

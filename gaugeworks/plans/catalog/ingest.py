@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.analytics.catalog import flatten_characters, page_coverage
+from gaugeworks.analytics.catalog import crawl_outcomes, flatten_characters, page_coverage
 from gaugeworks.jobs.catalog_merge import merge_crawl, store_characters
 from gaugeworks.jobs.extract import extract_catalog, resume_extract
 from gaugeworks.jobs.history import merge_extract, rebuild_history
@@ -43,6 +43,11 @@ def page_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_coverage(saved, _crawled_range(saved))
 
 
+def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl's responses by hour, HTTP status and outcome."""
+    return crawl_outcomes(PAGES.read(spark, data_dir))
+
+
 def character_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first broken field and the unknown keys of every fetched record."""
     records = check_records(spread(PAGES.read(spark, data_dir))).filter(F.isnotnull("position"))

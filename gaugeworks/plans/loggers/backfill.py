@@ -18,6 +18,7 @@ from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.topics import JsonLinesTopic
 from gaugeworks.streaming.csv_folder import start_csv_watch
 from gaugeworks.streaming.monitor import Monitor, backfill_and_monitor
+from gaugeworks.streaming.replay import local_tuning
 from gaugeworks.streaming.runtime import StreamRun, await_all
 
 
@@ -49,7 +50,8 @@ def backfill_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = Monitor(work.table("hot"), work.table("windows"), by_reading_time=True)
     bad_lines = Quarantine(work.table("bad_lines"))
     write_csv_files(CSV_LINES.read(spark, data_dir), folder)
-    backfill_and_monitor(spark, folder, topic, bad_lines, monitor, work.path("checkpoint"))
+    with local_tuning(spark):
+        backfill_and_monitor(spark, folder, topic, bad_lines, monitor, work.path("checkpoint"))
 
     minute = period_start("timestamp", MINUTE).alias("timestamp")
     hot = work.read(monitor.hot_table).groupBy(minute).agg(F.count("*").alias("hot_count"))
@@ -62,10 +64,12 @@ def stream_csv_folder_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     work, lines = Workspace(spark), CSV_LINES.read(spark, data_dir)
     folder, topic = work.path("csv"), JsonLinesTopic(spark, work.path("topic"))
     run, ledger = StreamRun(work.path("checkpoint")), work.table("ledger")
-    in_first_wave = F.xxhash64("file_id") < 0
+    lowest, highest = lines.agg(F.min("file_id"), F.max("file_id")).fillna(0).first()
+    in_first_wave = F.col("file_id") <= (lowest + highest) // 2
     for wave in (in_first_wave, ~in_first_wave):
         write_csv_files(lines.filter(wave), folder)
-        await_all(start_csv_watch(spark, folder, run, topic, ledger, work.table("bad_lines")))
+        with local_tuning(spark):
+            await_all(start_csv_watch(spark, folder, run, topic, ledger, work.table("bad_lines")))
     return (
         work.read(ledger)
         .groupBy(file_id_of("file").alias("file_id"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.analytics import publishers
+from gaugeworks.functions.times import DAY, HOUR, MINUTE
 from gaugeworks.jobs.dead_letters import republish_repaired, split_messages
 from gaugeworks.jobs.quarantine import Quarantine
 from gaugeworks.operators.frames import spread
@@ -45,3 +46,9 @@ def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's delay, clock offset and disorder."""
     return publishers.publish_lag(MESSAGES.read(spark, data_dir))
+
+
+def window_wait_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of readings that minute windows would lose, for waits from none to two days."""
+    waits = [0, 10, MINUTE, 5 * MINUTE, HOUR, 6 * HOUR, 2 * DAY]
+    return publishers.late_share_by_wait(MESSAGES.read(spark, data_dir), waits)

@@ -1,5 +1,6 @@
 """The streaming jobs, fed with the recorded topic."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -16,7 +17,6 @@ from gaugeworks.sources.tables import Table
 from gaugeworks.streaming import intake, reading_windows, sensor_state, sites, topic_health
 from gaugeworks.streaming.monitor import Monitor
 from gaugeworks.streaming.replay import Replay, period_cuts
-from gaugeworks.streaming.runtime import StreamRun, await_all
 from gaugeworks.streaming.scoring import start_outlier_scores
 from gaugeworks.streaming.sessions import MotionSessions
 
@@ -46,17 +46,17 @@ def monitor_restart_after_stop(
 def processing_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message with the time at which the stream processed it."""
     work = Workspace(spark)
-    run, table = StreamRun(work.path("checkpoint")), work.table("stamped")
-    await_all(intake.start_stamping(MESSAGES.stream(spark, data_dir), run, table))
+    table = work.table("stamped")
+    Replay(work, partial(intake.start_stamping, table=table)).feed(MESSAGES.stream(spark, data_dir))
     return work.read(table)
 
 
 def messages_to_avro_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic as Avro with 32-bit measures; the archive read back."""
     work = Workspace(spark)
-    run, target = StreamRun(work.path("checkpoint")), work.path("archive")
-    deliveries = MESSAGES.stream(spark, data_dir)
-    await_all(intake.start_avro_archive(deliveries, run, target, work.table("rejects")))
+    target = work.path("archive")
+    job = partial(intake.start_avro_archive, target=target, quarantine_table=work.table("rejects"))
+    Replay(work, job).feed(MESSAGES.stream(spark, data_dir))
     return read_avro(spark, target)
 
 
@@ -147,12 +147,12 @@ def stream_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     models, scores = work.table("models"), work.table("scores")
     Table(spark, models, MIX_MODELS).replace(fit_mix_models(READINGS.read(spark, data_dir)))
-    run = StreamRun(work.path("checkpoint"))
-    await_all(start_outlier_scores(MESSAGES.stream(spark, data_dir), run, models, scores))
+    job = partial(start_outlier_scores, model_table=models, table=scores)
+    Replay(work, job).feed(MESSAGES.stream(spark, data_dir))
     return work.read(scores).select("message_id", "sensor", "timestamp", "score", "is_outlier")
 
 
-def _replay_into_table(work: Workspace, data_dir: str, start_job) -> DataFrame:
+def _replay_into_table(work: Workspace, data_dir: str, start_job: Callable) -> DataFrame:
     table = work.table("result")
     Replay(work, partial(start_job, table=table)).play(MESSAGES.read(work.spark, data_dir))
     return work.read(table)

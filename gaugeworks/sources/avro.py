@@ -1,11 +1,14 @@
 """Folders of Avro container files."""
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from gaugeworks.errors import JobError
 from gaugeworks.operators.frames import conform
+from gaugeworks.sources.folders import Folder
 
 # The short name "avro" needs an extra package; the class itself ships with Spark.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -48,6 +51,12 @@ def read_avro(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_avro(rows: DataFrame, location: str, schema: StructType, record_name: str) -> None:
-    """Write rows under a declared schema, in place of what an earlier run wrote there."""
+    """Write rows under a declared schema, in place of what an earlier run wrote there.
+
+    A location that holds anything else is refused, so that a mistyped address destroys nothing.
+    """
+    for name in Folder(rows.sparkSession, location).names():
+        if not re.fullmatch(r"_SUCCESS|_temporary|part-.*\.avro", name):
+            raise JobError(f"{location} holds {name}, which is not part of an Avro extract")
     writer = conform(rows, schema).write.format(AVRO).mode("overwrite")
     writer.option("avroSchema", avro_schema(schema, record_name)).save(location)

@@ -99,24 +99,18 @@ class Table:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
         self.conformed(rows).write.insertInto(self.name, overwrite=True)
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """Like ``replace_partitions``, for rows that are derived from the table itself.
-
-        Spark swaps partitions one by one, so a crash in between would destroy the input that a
-        second attempt needs. The rows are therefore saved first, and ``create`` finishes the swap.
-        """
-        arranged = self.conformed(rows).hint("rebalance", *self.layout.partition_by)
-        arranged.write.mode("overwrite").parquet(self._pending.uri)
-        self._apply_pending()
-
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows that share their keys with a change, and add the other changes.
 
-        The keys must determine the partition. Only partitions with changes are rewritten.
+        The keys must determine the partition, and only partitions with changes are rewritten. Spark
+        swaps them one by one, so a crash in between would destroy rows that a second attempt needs.
+        The merged partitions are therefore saved first, and ``create`` can finish the swap.
         """
         with cached(self.conformed(changes)) as changes:
             kept = self.read_partitions_of(changes).join(changes, list(keys), "left_anti")
-            self.rewrite_partitions(kept.unionByName(changes))
+            merged = kept.unionByName(changes).hint("rebalance", *self.layout.partition_by)
+            merged.write.mode("overwrite").parquet(self._pending.uri)
+        self._apply_pending()
 
     @cached_property
     def _home(self) -> Folder:

@@ -50,8 +50,12 @@ class Replay:
 
     def run_job(self, final: bool = False) -> None:
         """Start the job from its checkpoint and wait until it has read what is on the topic."""
-        with _local_tuning(self.topic.spark):
-            await_all(self.job(self.topic.stream(), StreamRun(self.checkpoint, final=final)))
+        self.feed(self.topic.stream(), final)
+
+    def feed(self, stream: DataFrame, final: bool = True) -> None:
+        """Run the job on a stream as it is, which spares the copy where order does not matter."""
+        with local_tuning(stream.sparkSession):
+            await_all(self.job(stream, StreamRun(self.checkpoint, final=final)))
 
 
 def even_cuts(deliveries: DataFrame) -> list[int]:
@@ -72,7 +76,7 @@ def period_cuts(deliveries: DataFrame, seconds: int) -> list[int]:
 
 
 @contextmanager
-def _local_tuning(spark: SparkSession) -> Iterator[None]:
+def local_tuning(spark: SparkSession) -> Iterator[None]:
     """On a single machine, fill in the settings that the session leaves open, for one block."""
     cores = spark.sparkContext.defaultParallelism
     settings = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores} if is_local(spark) else {}

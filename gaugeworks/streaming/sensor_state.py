@@ -83,7 +83,7 @@ def start_heat_alerts(
 
     def advance(batch: MicroBatch) -> None:
         before = state.before(batch)
-        with cached(_alert_changes(batch.rows, before)) as changes:
+        with cached(_changes(batch.rows, before)) as found, cached(_numbered(found)) as changes:
             batch.append_once(alerts, changes)
             last = F.max(F.struct(*before.columns[1:])).alias("last")
             after = before.union(changes.select(*before.columns)).groupBy("sensor").agg(last)
@@ -97,7 +97,7 @@ def start_heat_alerts(
     return [run.each_batch("alerts", deciding, advance)]
 
 
-def _alert_changes(deciding: DataFrame, last_changes: DataFrame) -> DataFrame:
+def _changes(deciding: DataFrame, last_changes: DataFrame) -> DataFrame:
     """The changes in one batch, given each sensor's last change before it."""
     series = Series.over_time("sensor", "publish_time", "message_id")
     position = F.struct(*series.order)
@@ -105,7 +105,11 @@ def _alert_changes(deciding: DataFrame, last_changes: DataFrame) -> DataFrame:
     placed = lookup(deciding.distinct(), last_changes.select("sensor", last), "sensor", "left")
     unseen = placed.filter(F.isnull("last") | (position > F.col("last.position")))
     was_hot = F.coalesce("previous.hot", "last.hot", F.lit(False))
-    changes = series.with_previous(unseen, "hot").filter(F.col("hot") != was_hot)
+    return series.with_previous(unseen, "hot").filter(F.col("hot") != was_hot)
+
+
+def _numbered(changes: DataFrame) -> DataFrame:
+    series = Series.over_time("sensor", "publish_time", "message_id")
     counted = series.with_running_sum(changes, "raised", F.col("hot").cast("bigint"))
     return counted.withColumns(
         {

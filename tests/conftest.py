@@ -4,6 +4,7 @@ import pytest
 
 from gaugeworks.session import build_session
 from gaugeworks.sources.scratch import Workspace
+from gaugeworks.streaming.replay import local_tuning
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -13,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # Nothing here runs long enough to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         # Far from UTC and off the full hour, so that any use of the session zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -21,7 +24,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with local_tuning(session):
+        yield session
 
 
 @pytest.fixture

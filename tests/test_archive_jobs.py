@@ -18,7 +18,6 @@ from tests.samples import (
     csv_line,
     deliveries_frame,
     delivery,
-    millis,
     reading,
     readings_frame,
     rows_of,
@@ -78,7 +77,7 @@ def test_lost_readings_are_stored_once_in_their_corrected_form(spark, work):
     archive, topic = readings_frame(spark, [reading(1, None)]), [delivery(1, 9, taken=2)]
     lost, report = work.table("lost"), work.table("report")
     reconcile(lines, archive, deliveries_frame(spark, topic), lost, report)
-    assert rows_of(work.read(lost), "timestamp", "temp") == [(millis(3), 6.0)]
+    assert rows_of(work.read(lost), "ts", "temp") == [(at(3), 6.0)]
     assert rows_of(work.read(report)) == [("a", date(2025, 3, 31), 3, 2, 1, 1)]
 
 

@@ -90,11 +90,13 @@ def test_extract_is_replaced_by_a_rerun_but_not_by_a_strict_failure(spark, work)
         response(3, 1, [character(5)]),
         response(2, 1, [character(1), {"id": "~x"}]),
         response(4, 2, [character(1)]),
+        response(5, 3),
+        response(6, 3, body="<html>"),
     ]
     assert extract_catalog(responses_frame(spark, crawl), target, Quarantine(table)) == Counts(2, 1)
     assert rows_of(work.read(table)) == [
-        (1, 1, None, "unusable response", "<html>"),
         (1, 2, 2, "invalid id", '{"id":"~x"}'),
+        (3, 6, None, "unusable response", "<html>"),
     ]
     with pytest.raises(BadInputError):
         extract_catalog(responses_frame(spark, crawl[:1]), target, Quarantine(table, strict=True))

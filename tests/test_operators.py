@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.operators import graphs, joins, similarity
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.order_statistics import order_statistics, position_at
-from gaugeworks.operators.ordered import Series
+from gaugeworks.operators.ordered import Series, with_next_within
 from gaugeworks.operators.overlap import top_partners
 from gaugeworks.operators.runs import RunRule
 from gaugeworks.operators.smoothing import smooth_exponentially
@@ -69,12 +69,13 @@ def test_hot_key_is_spread_over_tasks(spark, configure):
 
 def test_neighbors_and_running_totals_cross_slices(spark, points):
     series, frame = Series.over_time("sensor", "ts"), points_frame(spark, points)
-    frame = series.with_next(series.with_previous(frame, "ts"), "ts")
+    frame = with_next_within(series.with_previous(frame, "ts"), "sensor", "ts", 900)
     frame = series.with_running_sum(frame, "total", F.col("temp"))
     times = [ts for _, ts, _ in points]
+    near = [b if (b - a).total_seconds() <= 900 else None for a, b in zip(times, times[1:])]
     totals = accumulate(temp for _, _, temp in points)
     assert rows_of(frame, "ts", "previous.ts", "next.ts", "total") == list(
-        zip(times, [None, *times], [*times[1:], None], totals)
+        zip(times, [None, *times], [*near, None], totals)
     )
 
 

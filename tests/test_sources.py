@@ -101,6 +101,13 @@ def test_avro_files_carry_the_declared_schema(spark, tmp_path):
     assert declared["fields"][4] == {"name": "type", "type": ["null", "string"]}
 
 
+def test_avro_is_not_written_over_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(JobError, match="notes.txt"):
+        write_avro(characters_frame(spark, []), str(tmp_path), CHARACTER, "Character")
+    assert (tmp_path / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("kind", ["", "parquet:"])
 def test_folder_topic_appends_but_takes_a_segment_once(spark, work, kind):
     topic = open_topic(spark, kind + work.path("topic"))
