@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.measures import is_finite, is_hot
+from gaugeworks.functions.measures import avg_and_count, is_finite, is_hot, merged_avg_and_count
 from gaugeworks.functions.times import MINUTE, millis_between, period_start, utc_day
-from gaugeworks.operators.joins import balanced_join
+from gaugeworks.operators.joins import balanced_join, lookup
 from gaugeworks.operators.order_statistics import order_statistics
 from gaugeworks.operators.ordered import Series
 from gaugeworks.operators.roster import with_known_site
@@ -20,20 +20,22 @@ def hot_in_context(readings: DataFrame) -> DataFrame:
     counted = readings.filter(F.isnotnull("ts") & is_finite("temp")).select(
         "sensor", "ts", "temp", period_start("ts", MINUTE).alias("window_start")
     )
-    windows = counted.groupBy("window_start").agg(
-        F.avg("temp").alias("window_avg"), F.count("*").alias("window_count")
-    )
-    # Whatever is hotter than a hot reading is hot too, so the ranks need no other rows.
-    hot = counted.filter(is_hot())
-    levels = hot.groupBy("window_start", "temp").count().withColumn("coolness", -F.col("temp"))
+    # One row per minute and hot temperature, and one for the rest of the minute.
+    coolness = F.when(is_hot(), -F.col("temp")).alias("coolness")
+    levels = materialize(counted.groupBy("window_start", coolness).agg(*avg_and_count()))
+    windows = levels.groupBy("window_start").agg(*merged_avg_and_count())
+    windows = windows.toDF("window_start", "window_avg", "window_count")
+
     by_heat = Series(["window_start"], ["coolness"], F.rint(F.col("coolness") * _SLICES_PER_DEGREE))
-    ranks = (
-        by_heat.with_running_sum(levels, "as_hot", F.col("count"))
-        .withColumn("heat_rank", F.col("as_hot") - F.col("count") + 1)
-        .join(windows, "window_start")
+    ranks = by_heat.with_running_sum(levels.dropna(subset="coolness"), "as_hot", F.col("count"))
+    ranks = ranks.select(
+        "window_start",
+        (-F.col("coolness")).alias("temp"),
+        (F.col("as_hot") - F.col("count") + 1).alias("heat_rank"),
     )
-    return balanced_join(hot, ranks, "window_start", "temp").select(
-        *hot.columns, "window_avg", "window_count", "heat_rank"
+    context = lookup(ranks, windows, "window_start")
+    return balanced_join(counted.filter(is_hot()), context, "window_start", "temp").select(
+        *counted.columns, "window_avg", "window_count", "heat_rank"
     )
 
 

@@ -22,7 +22,7 @@ from gaugeworks.jobs.refresh import CatalogRefresh
 from gaugeworks.jobs.scan import read_responses, scan_pages
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.plans.index import all_plans
-from gaugeworks.session import build_session
+from gaugeworks.session import build_session, local_tuning
 from gaugeworks.sources.paged_api import PageRange
 from gaugeworks.sources.tables import Table
 from gaugeworks.sources.topics import open_topic
@@ -215,7 +215,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         spark = SparkSession.getActiveSession() or build_session(f"gaugeworks {args.command}")
-        args.action(spark, args)
+        with local_tuning(spark):
+            args.action(spark, args)
     except (JobError, PySparkException) as error:
         print(f"{args.command} failed: {error}", file=sys.stderr)
         return 1

@@ -48,7 +48,7 @@ def resume_extract(
     before = ledger.read()
     run = (before.agg(F.max("finished_in")).first()[0] or 0) + 1
     finished = before.filter(F.col("finished_in").isNotNull()).select("page")
-    open_responses = lookup(spread(responses), finished, "page", "left_anti")
+    open_responses = lookup(spread(responses), finished, "page", how="left_anti")
 
     with pages.first_answers(open_responses) as used:
         progress = used.groupBy("page").agg(

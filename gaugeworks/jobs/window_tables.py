@@ -89,22 +89,19 @@ def _new_minutes(messages: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def _merge_day(minutes: Table, additions: DataFrame, day: date) -> None:
-    stored = minutes.read_partitions_of(additions)
-    already_merged = stored.filter(F.array_contains("merged_days", day))
-    fresh = additions.join(already_merged, "timestamp", "left_anti").withColumns(
-        {"added": F.col("count"), "merged_days": F.array("published")}
-    )
-    merged = (
-        stored.join(fresh, "timestamp", "left_semi")
-        .unionByName(fresh.drop("published"))
-        .groupBy("month", "timestamp")
-        .agg(
-            *merged_avg_and_count(),
-            F.sum("added").alias("added"),
-            F.sort_array(F.flatten(F.collect_list("merged_days"))).alias("merged_days"),
-        )
-    )
-    minutes.upsert(merged, ["timestamp"])
+    old = F.struct("avg", "count", "added", "merged_days").alias("old")
+    stored = minutes.read_partitions_of(additions).select("timestamp", old)
+    old_days = F.coalesce("old.merged_days", F.array())
+    count = F.col("count") + F.zeroifnull("old.count")
+    total = F.col("avg") * F.col("count") + F.zeroifnull(F.col("old.avg") * F.col("old.count"))
+    merged = {
+        "avg": total / count,
+        "count": count,
+        "added": F.col("count") + F.zeroifnull("old.added"),
+        "merged_days": F.array_append(old_days, day),
+    }
+    fresh = additions.join(stored, "timestamp", "left").filter(~F.array_contains(old_days, day))
+    minutes.upsert(fresh.withColumns(merged), ["timestamp"])
 
 
 def _by_month(minutes: DataFrame) -> DataFrame:

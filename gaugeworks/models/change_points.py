@@ -37,9 +37,10 @@ def find_change_points(
     """
     breaks = _try_breaks(_steady_part(hours), side_hours)
     before, after, jump = F.col("trend_before"), F.col("trend_after"), F.col("level_shift")
+    steeper = F.when(F.abs(after) > F.abs(before), after).otherwise(before)
     # A slow rise that a jump takes back again is weather, not drift.
-    drift = F.when(F.abs(after) > F.abs(before), after).otherwise(before) + jump * (24 / side_hours)
-    is_trend = (F.abs(after - before) >= min_trend) & (F.abs(drift) >= min_trend)
+    drift = F.least(F.abs(steeper), F.abs(steeper + jump * (24 / side_hours)))
+    is_trend = F.least(F.abs(after - before), drift) >= min_trend
     kind = F.when(F.abs(jump) >= min_level_shift, "level").when(is_trend, "trend")
     standing = F.struct("strength", -F.col("hour"))
     return (

@@ -54,7 +54,7 @@ def score_readings(
     products = x * y * (xz * yz - xy) + x * z * (xy * yz - xz) + y * z * (xy * xz - yz)
     score = (squares + 2 * products) / F.col("determinant")
     return (
-        lookup(readings, models, "sensor", "left")
+        lookup(readings, models, "sensor", how="left")
         .select(*readings.columns, score.alias("score"))
         .withColumn("is_outlier", F.col("score") > limit)
     )

@@ -60,7 +60,7 @@ def keep_devices(readings: DataFrame, devices: DataFrame | None) -> DataFrame:
     """The readings whose ``sensor`` is exactly one in ``devices``; all if none is chosen."""
     if devices is None or devices.isEmpty():
         return readings
-    chosen = lookup(readings, devices.select("sensor"), "sensor", "left_semi")
+    chosen = lookup(readings, devices.select("sensor"), "sensor", how="left_semi")
     return chosen.select(*readings.columns)
 
 

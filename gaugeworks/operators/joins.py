@@ -20,8 +20,8 @@ HOT_KEY_ROWS = 100_000
 SALTS = 256
 # Only the largest keys are spread. Any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-# Copies of a lookup table that is too large to broadcast.
-LOOKUP_SALTS = 32
+# Copies of a stream's lookup table that is too large to broadcast.
+STREAM_SALTS = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -37,12 +37,17 @@ def join_side(rows: DataFrame) -> Iterator[DataFrame]:
         yield F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def lookup(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a batch or stream to one row per key: by broadcast if that fits, else salted."""
+def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join a batch or stream to one row per key: by broadcast if that fits, else salted.
+
+    The facts are read twice. A stream's hot keys cannot be known, so all of its keys are salted.
+    """
     if fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), key, how)
-    salts = F.lit(LOOKUP_SALTS)
-    return _join_salted(_salted(rows, salts), facts, [key], salts, how)
+        return rows.join(F.broadcast(facts), list(keys), how)
+    if not rows.isStreaming:
+        return balanced_join(rows, facts, *keys, how=how)
+    salts = F.lit(STREAM_SALTS)
+    return _join_salted(_salted(rows, salts), facts, keys, salts, how)
 
 
 @dataclass(frozen=True)

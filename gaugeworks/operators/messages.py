@@ -19,7 +19,7 @@ VALID = "valid"
 # in printable ASCII without commas or escapes. Such text is valid by construction, and its values
 # can be cut out one by one, so a query pays only for the fields it uses and needs no parser.
 _USUAL_VALUES = {
-    "sensor": r'"[ !#-+\--\[\]-~]*+"',
+    "sensor": r'"[\p{Print}&&[^",\\]]*+"',
     "timestamp": r"[1-9]\d{0,13}+",
     **{name: "(?:true|false)" if name in FLAGS else J.NUMBER_PATTERN for name in VALUES},
 }
@@ -136,6 +136,7 @@ def _fields() -> list[Column]:
 
 
 def _cut_out(name: str) -> Column:
+    """A field of a usual message, found by counting commas from the nearer end."""
     text, place = F.col("_text"), MESSAGE.names.index(name)
     if place < len(MESSAGE) // 2:
         member = F.substring_index(text, ",", place + 1)

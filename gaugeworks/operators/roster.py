@@ -9,7 +9,7 @@ UNASSIGNED = "unassigned"
 
 def with_site(readings: DataFrame, roster: DataFrame) -> DataFrame:
     """Add ``site``; it is ``unassigned`` where the roster names none."""
-    return lookup(readings, _sites(roster), "sensor", "left").fillna({"site": UNASSIGNED})
+    return lookup(readings, _sites(roster), "sensor", how="left").fillna({"site": UNASSIGNED})
 
 
 def with_known_site(readings: DataFrame, roster: DataFrame) -> DataFrame:

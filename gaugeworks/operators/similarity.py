@@ -74,7 +74,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
 
 
 def _peerless_giants(memberships: DataFrame, threshold: float) -> list[int]:
-    """The largest sets, as far as the next smaller one is too small to be similar to them."""
+    """The ids whose sets are too much larger than all others to have a match. None is built."""
     largest = memberships.groupBy("id").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     giants = []
     for (member, size), (_, next_size) in pairwise(largest):

@@ -89,7 +89,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly sketches; the active and hot sensors per hour, per day and overall."""
+    """Store hourly sketches, and estimate active and hot sensors per hour, day and overall."""
     table = Table(spark, Workspace(spark).table("sketches"), profiles.ACTIVITY_SKETCHES)
     table.replace(profiles.sketch_activity(READINGS.read(spark, data_dir)))
     return profiles.estimate_activity(table.read())

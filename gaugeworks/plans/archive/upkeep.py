@@ -20,7 +20,7 @@ from gaugeworks.sources.topics import JsonLinesTopic
 def batch_hot_readings(
     spark: SparkSession, data_dir: str, threshold: float = HOT_THRESHOLD
 ) -> DataFrame:
-    """Rebuild the hot table from the archive; that table."""
+    """Rebuild the hot table from the archive and return it."""
     work = Workspace(spark)
     table = work.table("hot")
     window_tables.rebuild_hot_table(READINGS.read(spark, data_dir), table, threshold)
@@ -33,7 +33,7 @@ def batch_minute_avg_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the minute table; quarter hours, hours and days derived from it alone."""
+    """Store the minute table, and derive quarter hours, hours and days from it alone."""
     work = Workspace(spark)
     table = work.table("minutes")
     window_tables.store_minutes(READINGS.read(spark, data_dir), table)
@@ -41,7 +41,7 @@ def window_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_messages_into_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the minute table and merge in each day of messages; the table, with actions."""
+    """Merge each day of messages into the minute table, and return each row with its action."""
     work, archive = Workspace(spark), READINGS.read(spark, data_dir)
     table = work.table("minutes")
     window_tables.store_minutes(archive, table)
@@ -54,14 +54,14 @@ def merge_messages_into_windows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compact_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive into one folder per day without exact repeats; the manifest."""
+    """Rewrite the archive by day without exact repeats, and return a manifest of the days."""
     work = Workspace(spark)
     undated = Quarantine(work.table("undated"))
     return compact_archive(READINGS.read(spark, data_dir), work.table("archive"), undated)
 
 
 def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive's complete readings as JSON messages; the topic read back and parsed."""
+    """Publish the archive's complete readings as messages and return the topic, parsed again."""
     work = Workspace(spark)
     topic = JsonLinesTopic(spark, work.path("topic"))
     publish_readings(READINGS.read(spark, data_dir), topic, Quarantine(work.table("incomplete")))

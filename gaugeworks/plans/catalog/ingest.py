@@ -26,7 +26,7 @@ CRAWL_INTERRUPTED_AT = datetime(2025, 3, 31, 3, tzinfo=UTC)
 
 
 def paged_scan_with_retries(spark: SparkSession, data_dir: str, attempts: int = 3) -> DataFrame:
-    """Scan all pages with retries, against the saved crawl; the outcome of each page."""
+    """Scan all pages with retries, answered from the saved crawl, and return their outcomes."""
     saved = PAGES.read(spark, data_dir)
     return scan_pages(
         spark,
@@ -55,7 +55,7 @@ def character_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_pages_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the saved pages to Avro; the folder read back."""
+    """Extract the saved pages to Avro and return the records read back from there."""
     work = Workspace(spark)
     target = work.path("extract")
     extract_catalog(PAGES.read(spark, data_dir), target, Quarantine(work.table("rejects")))
@@ -65,7 +65,7 @@ def extract_pages_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_resume_after_stop(
     spark: SparkSession, data_dir: str, stop: datetime = CRAWL_INTERRUPTED_AT
 ) -> DataFrame:
-    """Extract what was fetched before ``stop``, then resume with the rest; the page ledger."""
+    """Extract the pages fetched before a stop, resume with the rest, and return the ledger."""
     work, saved = Workspace(spark), PAGES.read(spark, data_dir)
     outputs = work.path("extract"), work.table("ledger"), work.table("rejects")
     resume_extract(saved.filter(F.col("fetched_at") < stop), *outputs)
@@ -73,7 +73,7 @@ def extract_resume_after_stop(
 
 
 def load_avro_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the staged extract as Avro and load it; the character table."""
+    """Land the staged extract as Avro, load it, and return the character table."""
     work = Workspace(spark)
     source, table = work.path("extract"), work.table("characters")
     CHARACTERS.read(spark, data_dir).write.format(AVRO).save(source)
@@ -82,7 +82,7 @@ def load_avro_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_then_load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the restartable refresh from saved pages to the table; the character table."""
+    """Run the restartable refresh from saved pages through Avro, and return the table."""
     work = Workspace(spark)
     table = work.table("characters")
     CatalogRefresh(spark, PAGES.location(data_dir), work.path("extract"), table).run("refresh")
@@ -90,7 +90,7 @@ def extract_then_load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_refresh_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each earlier extract as Avro and load them in turn, all or nothing; the attempts."""
+    """Load the earlier extracts in turn, each all or nothing, and report on every attempt."""
     work, snapshots = Workspace(spark), SNAPSHOTS.read(spark, data_dir)
     staging = work.path("extracts")
     snapshots.write.format(AVRO).partitionBy("snapshot_date").save(staging)
@@ -99,7 +99,7 @@ def strict_refresh_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the saved crawl into the staged characters; the table, with each row's action."""
+    """Merge the crawl into the staged characters by id, and return each row with its action."""
     work = Workspace(spark)
     table = work.table("characters")
     store_characters(CHARACTERS.read(spark, data_dir), table)
@@ -108,7 +108,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def character_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history of the earlier extracts and merge in the newest; the history table."""
+    """Build the history of status and location, merge in the newest extract, and return it."""
     work, snapshots = Workspace(spark), SNAPSHOTS.read(spark, data_dir)
     table = work.table("history")
     newest = snapshots.agg(F.max("snapshot_date")).first()[0]

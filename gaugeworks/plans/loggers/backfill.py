@@ -12,13 +12,13 @@ from gaugeworks.operators.csv_lines import check_lines, good_lines, keep_devices
 from gaugeworks.operators.frames import spread
 from gaugeworks.operators.messages import accepted_messages, check_messages
 from gaugeworks.schemas import MESSAGE
+from gaugeworks.session import local_tuning
 from gaugeworks.sources.csv_files import file_id_of, write_csv_files
 from gaugeworks.sources.datasets import CSV_LINES, MESSAGES, READINGS, ROSTER
 from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.topics import JsonLinesTopic
 from gaugeworks.streaming.csv_folder import start_csv_watch
 from gaugeworks.streaming.monitor import Monitor, backfill_and_monitor
-from gaugeworks.streaming.replay import local_tuning
 from gaugeworks.streaming.runtime import StreamRun, await_all
 
 
@@ -35,7 +35,7 @@ def csv_device_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the CSV files as JSON messages; the topic read back and parsed."""
+    """Publish the CSV files as JSON messages and return the topic, parsed again."""
     work = Workspace(spark)
     folder, topic = work.path("csv"), JsonLinesTopic(spark, work.path("topic"))
     write_csv_files(CSV_LINES.read(spark, data_dir), folder)
@@ -44,7 +44,7 @@ def backfill_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the CSV files and monitor the topic; each window with its rows in the hot table."""
+    """Send the CSV files through topic and monitor, and return each minute's figures."""
     work = Workspace(spark)
     folder, topic = work.path("csv"), JsonLinesTopic(spark, work.path("topic"))
     monitor = Monitor(work.table("hot"), work.table("windows"), by_reading_time=True)
@@ -60,7 +60,7 @@ def backfill_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_csv_folder_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder that gets the files in two waves, with a restart between; the file ledger."""
+    """Watch a folder that gets the files in two waves, and return the ledger of files."""
     work, lines = Workspace(spark), CSV_LINES.read(spark, data_dir)
     folder, topic = work.path("csv"), JsonLinesTopic(spark, work.path("topic"))
     run, ledger = StreamRun(work.path("checkpoint")), work.table("ledger")
@@ -83,7 +83,7 @@ def stream_csv_folder_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_backfill_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive and upsert the CSV history into it; the table, with each row's action."""
+    """Upsert the CSV history into the archive, and return each row with its action."""
     work = Workspace(spark)
     table = work.table("archive")
     store_readings(READINGS.read(spark, data_dir), table)
@@ -92,7 +92,7 @@ def merge_backfill_into_archive(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reconcile_csv_with_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the logged readings that never arrived; the counts per sensor and day."""
+    """Store the logged readings that never arrived, and return counts per sensor and day."""
     work = Workspace(spark)
     report = work.table("report")
     inputs = (dataset.read(spark, data_dir) for dataset in (CSV_LINES, READINGS, MESSAGES))

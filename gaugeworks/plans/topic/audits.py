@@ -15,7 +15,7 @@ from gaugeworks.sources.topics import JsonLinesTopic
 
 
 def message_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store accepted and rejected messages apart; each message's deliveries and verdict."""
+    """Store accepted and rejected messages apart, and return the verdict on each."""
     work = Workspace(spark)
     accepted, rejected = work.table("accepted"), work.table("rejected")
     split_messages(MESSAGES.read(spark, data_dir), accepted, Quarantine(rejected))
@@ -30,7 +30,7 @@ def message_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the rejected messages and publish them again; the repaired messages."""
+    """Repair the rejected messages, publish them again, and return those that were repaired."""
     work = Workspace(spark)
     topic, repaired = JsonLinesTopic(spark, work.path("topic")), work.table("repaired")
     rejected = rejected_messages(check_messages(spread(MESSAGES.read(spark, data_dir))))

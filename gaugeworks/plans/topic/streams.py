@@ -24,7 +24,7 @@ MONITOR_STOPPED_AT = datetime(2025, 3, 31, 12, 0, 30, tzinfo=UTC)
 
 
 def monitor_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the temperature monitor; the hot table and the window table together."""
+    """Run the temperature monitor, and return its hot table and window table together."""
     work = Workspace(spark)
     monitor = Monitor(work.table("hot"), work.table("windows"), work.table("rejects"))
     Replay(work, monitor.start).play(MESSAGES.read(spark, data_dir))
@@ -34,7 +34,7 @@ def monitor_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_restart_after_stop(
     spark: SparkSession, data_dir: str, stop: datetime = MONITOR_STOPPED_AT
 ) -> DataFrame:
-    """Stop the monitor inside a window and restart it twice, once with no news; both tables."""
+    """Stop the monitor inside a window, restart it twice, and return both of its tables."""
     work = Workspace(spark)
     monitor = Monitor(work.table("hot"), work.table("windows"), work.table("rejects"))
     replay = Replay(work, monitor.start)
@@ -52,7 +52,7 @@ def processing_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_to_avro_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the topic as Avro with 32-bit measures; the archive read back."""
+    """Archive the topic as Avro with 32-bit measures, and return the archive."""
     work = Workspace(spark)
     target = work.path("archive")
     job = partial(intake.start_avro_archive, target=target, quarantine_table=work.table("rejects"))
@@ -143,7 +143,7 @@ def stream_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each sensor's usual air from the archive; each live message's distance from it."""
+    """Learn each sensor's usual air from the archive, and score the live messages against it."""
     work = Workspace(spark)
     models, scores = work.table("models"), work.table("scores")
     Table(spark, models, MIX_MODELS).replace(fit_mix_models(READINGS.read(spark, data_dir)))

@@ -1,6 +1,7 @@
 """A Spark session with settings that suit these jobs. The jobs also run on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,37 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
+# With the defaults, Hadoop starts several shell commands per checkpoint file on a local disk.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The master is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def local_tuning(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, fill in the settings that the session leaves open, for one block."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -15,7 +15,7 @@ from gaugeworks.operators.frames import cached
 from gaugeworks.operators.joins import join_side
 
 # A longer file is written in several parts, so that no task has to write all of it.
-_LINES_PER_PART = 1_000_000
+_LINES_PER_PART = 250_000
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:

@@ -7,16 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.errors import JobError
+from gaugeworks.session import is_local
 from gaugeworks.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from gaugeworks.errors import JobError
 from gaugeworks.operators.frames import cached
+from gaugeworks.operators.joins import lookup
 from gaugeworks.sources.folders import Folder
 
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
@@ -85,6 +86,8 @@ class Table:
         """
         if self.layout.partition_by:
             raise ValueError(f"{self.name} is partitioned; use replace_partitions")
+        if self._version(0).has("_spark_metadata"):
+            raise JobError(f"a stream appends to table {self.name}; replace another table")
         existed = self.exists()
         if existed:
             self._check_layout()
@@ -107,7 +110,8 @@ class Table:
         The merged partitions are therefore saved first, and ``create`` can finish the swap.
         """
         with cached(self.conformed(changes)) as changes:
-            kept = self.read_partitions_of(changes).join(changes, list(keys), "left_anti")
+            stored = self.read_partitions_of(changes)
+            kept = lookup(stored, changes.select(*keys), *keys, how="left_anti")
             merged = kept.unionByName(changes).hint("rebalance", *self.layout.partition_by)
             merged.write.mode("overwrite").parquet(self._pending.uri)
         self._apply_pending()

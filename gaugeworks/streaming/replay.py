@@ -1,16 +1,16 @@
 """Play recorded deliveries through a streaming job, to reprocess them or to try the job out."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.times import MICROS, period_number
-from gaugeworks.sources.scratch import Workspace, is_local
+from gaugeworks.session import local_tuning
+from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.topics import ParquetTopic
 from gaugeworks.streaming.runtime import StreamRun, await_all
 
@@ -18,14 +18,6 @@ StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
 
 # Some jobs hold state for every message of a micro-batch until the batch is over.
 _DELIVERIES_PER_CORE = 2_000_000
-# With the defaults, Hadoop starts several shell commands per checkpoint file on a local disk.
-_LOCAL_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
 
 
 class Replay:
@@ -73,18 +65,3 @@ def period_cuts(deliveries: DataFrame, seconds: int) -> list[int]:
     """Cuts that give each epoch-aligned period with deliveries its own wave."""
     periods = deliveries.select(period_number("publish_time", seconds)).distinct().collect()
     return sorted(period * seconds * MICROS for (period,) in periods)[1:]
-
-
-@contextmanager
-def local_tuning(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, fill in the settings that the session leaves open, for one block."""
-    cores = spark.sparkContext.defaultParallelism
-    settings = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeworks.errors import JobError
 from gaugeworks.functions.times import MAX_EPOCH_MILLIS, MINUTE
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.sources.folders import Folder
@@ -75,8 +76,14 @@ class StreamRun:
         return writer.trigger(**trigger)
 
     def append(self, name: str, rows: DataFrame, table: str, layout: Layout) -> StreamingQuery:
-        """Append a stream to a table exactly once, creating the table if it is missing."""
+        """Append a stream to a table exactly once, creating the table if it is missing.
+
+        Spark ties such a table to one checkpoint. Under another it would skip batches and hide the
+        rows already there, so a new checkpoint is refused a table that has rows.
+        """
         target = Table(rows.sparkSession, table, layout).create()
+        if not Folder(rows.sparkSession, self.checkpoint).has(name) and target.read().inputFiles():
+            raise JobError(f"table {table} was not filled from checkpoint {self.checkpoint}")
         return self.writer(name, target.conformed(rows)).format("parquet").toTable(table)
 
     def upsert(

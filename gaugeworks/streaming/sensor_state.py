@@ -102,7 +102,7 @@ def _changes(deciding: DataFrame, last_changes: DataFrame) -> DataFrame:
     series = Series.over_time("sensor", "publish_time", "message_id")
     position = F.struct(*series.order)
     last = F.struct(position.alias("position"), "hot", "alert_no").alias("last")
-    placed = lookup(deciding.distinct(), last_changes.select("sensor", last), "sensor", "left")
+    placed = lookup(deciding.distinct(), last_changes.select("sensor", last), "sensor", how="left")
     unseen = placed.filter(F.isnull("last") | (position > F.col("last.position")))
     was_hot = F.coalesce("previous.hot", "last.hot", F.lit(False))
     return series.with_previous(unseen, "hot").filter(F.col("hot") != was_hot)

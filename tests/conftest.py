@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from gaugeworks.session import build_session
+from gaugeworks.session import build_session, local_tuning
 from gaugeworks.sources.scratch import Workspace
-from gaugeworks.streaming.replay import local_tuning
 
 pytest.register_assert_rewrite("tests.comparing")
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import accumulate, combinations, groupby
 
 import pytest
@@ -14,8 +15,10 @@ from gaugeworks.operators.ordered import Series, with_next_within
 from gaugeworks.operators.overlap import top_partners
 from gaugeworks.operators.runs import RunRule
 from gaugeworks.operators.smoothing import smooth_exponentially
+from gaugeworks.streaming.replay import Replay
+from gaugeworks.streaming.sites import start_site_averages
 from tests.comparing import assert_same_rows
-from tests.samples import at, rows_of
+from tests.samples import at, deliveries_frame, delivery, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -55,8 +58,15 @@ def test_salted_joins_give_the_rows_of_a_plain_join(spark, how):
     rows = literal_frame(spark, [[key] for key in ["a"] * 50 + ["b", "c", None] * 2], "key string")
     facts = literal_frame(spark, [("a", 1), ("b", 2), ("z", 3)], "key string, fact int")
     plain = rows_of(rows.join(facts, "key", how))
-    assert rows_of(joins.lookup(rows, facts, "key", how)) == plain
-    assert rows_of(joins.balanced_join(rows, facts, "key", how=how)) == plain
+    assert rows_of(joins.lookup(rows, facts, "key", how=how)) == plain
+
+
+def test_stream_is_joined_to_a_roster_that_is_too_large_to_broadcast(spark, work):
+    roster = literal_frame(spark, [("a", "hall")], "sensor string, site string")
+    job = partial(start_site_averages, roster=roster, table=work.table("t"), length="5 minutes")
+    rows = [delivery(n, 0, sensor="a" if n else "b") for n in range(50)]
+    Replay(work, job).play(deliveries_frame(spark, rows), cuts=[])
+    assert rows_of(work.read(work.table("t")), "site", "count") == [("hall", 49), ("unassigned", 1)]
 
 
 def test_hot_key_is_spread_over_tasks(spark, configure):

@@ -9,7 +9,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugeworks.errors import JobError
 from gaugeworks.functions.times import DAY, HOUR
+from gaugeworks.jobs.window_tables import rebuild_hot_table
 from gaugeworks.sources.avro import read_avro
 from gaugeworks.streaming import intake, reading_windows, sensor_state, topic_health
 from gaugeworks.streaming.monitor import Monitor
@@ -17,7 +19,7 @@ from gaugeworks.streaming.replay import Replay
 from gaugeworks.streaming.runtime import StreamRun
 from gaugeworks.streaming.sessions import MotionSessions
 from tests.crashes import forget_last_batch
-from tests.samples import at, deliveries_frame, delivery, millis, rows_of
+from tests.samples import at, deliveries_frame, delivery, millis, readings_frame, rows_of
 
 
 def play_with_crashes(work, job, *waves):
@@ -52,6 +54,16 @@ def test_running_monitor_holds_back_the_open_window(spark, work):
     assert rows_of(work.read(monitor.window_table)) == [(20.0, at(0), 1)]
 
 
+def test_streamed_table_is_refused_to_other_writers(spark, work):
+    monitor = Monitor(work.table("hot"), work.table("windows"))
+    replay = Replay(work, monitor.start)
+    replay.play(deliveries_frame(spark, [delivery(1, 0, 30.0)]), cuts=[])
+    with pytest.raises(JobError, match="not filled from checkpoint"):
+        monitor.start(replay.topic.stream(), StreamRun(work.path("new")))
+    with pytest.raises(JobError, match="a stream appends"):
+        rebuild_hot_table(readings_frame(spark, []), monitor.hot_table)
+
+
 def test_strict_monitor_stops_at_an_invalid_message(spark, work):
     monitor = Monitor(work.table("hot"), work.table("windows"))
     deliveries = deliveries_frame(spark, [delivery(1, 0, 30.0), (2, at(1), b"{}")])
