@@ -26,11 +26,21 @@ from gaugeworks.session import build_session, local_tuning
 from gaugeworks.sources.paged_api import PageRange
 from gaugeworks.sources.tables import Table
 from gaugeworks.sources.topics import open_topic
+from gaugeworks.streaming import intake, sensor_state, topic_health
 from gaugeworks.streaming.csv_folder import start_csv_watch
-from gaugeworks.streaming.intake import REJECTED_MESSAGES
 from gaugeworks.streaming.monitor import Monitor, backfill_and_monitor
 from gaugeworks.streaming.runtime import StreamRun, await_all
 
+# The streaming jobs that need nothing but a topic and one table.
+_STREAM_JOBS = {
+    "chatty-sensors": topic_health.start_chatty_sensors,
+    "heat-alerts": sensor_state.start_heat_alerts,
+    "latest-readings": sensor_state.start_latest_readings,
+    "silences": sensor_state.start_silence_alerts,
+    "stamped-readings": intake.start_stamping,
+    "traffic": topic_health.start_traffic_counts,
+}
+
 # What each argument means, the same in every subcommand that takes it.
 _ARGUMENTS = {
     "base_url": {"help": "address that a page number is appended to"},
@@ -41,6 +51,7 @@ _ARGUMENTS = {
     "topic": {"help": "FOLDER of JSON lines, parquet:FOLDER or kafka://SERVERS/NAME"},
     "hot_table": {"help": "table for the readings above the threshold"},
     "window_table": {"help": "table for the average and count per window"},
+    "job": {"choices": _STREAM_JOBS, "help": "what to keep in the table"},
     "plan": {"help": "name of a plan; the command 'plans' lists them"},
     "data_dir": {"help": "folder that holds the recorded datasets"},
     "--pages": {"type": int, "required": True, "help": "number of the last page"},
@@ -153,6 +164,13 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     await_all(monitor.start(open_topic(spark, args.topic).stream(), run))
 
 
+@_command("job topic table --checkpoint --interval --wait-seconds --final")
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of alerts, sensor states or traffic figures up to date from a topic."""
+    run = StreamRun(args.checkpoint, args.interval, args.wait_seconds, args.final)
+    await_all(_STREAM_JOBS[args.job](open_topic(spark, args.topic).stream(), run, args.table))
+
+
 @_command("source topic hot_table window_table --checkpoint --quarantine --strict")
 def _backfill_and_monitor(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV files and fill the hot and window tables from them, by reading time."""
@@ -164,7 +182,7 @@ def _backfill_and_monitor(spark: SparkSession, args: Namespace) -> None:
 @_command("table topic --ledger --quarantine")
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Repair the messages in a stream's quarantine table and publish them again."""
-    rejected = Table(spark, args.table, REJECTED_MESSAGES).create().read()
+    rejected = Table(spark, args.table, intake.REJECTED_MESSAGES).create().read()
     topic = open_topic(spark, args.topic)
     republish_repaired(rejected, topic, args.ledger, Quarantine(args.quarantine))
 
@@ -217,7 +235,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark = SparkSession.getActiveSession() or build_session(f"gaugeworks {args.command}")
         with local_tuning(spark):
             args.action(spark, args)
-    except (JobError, PySparkException) as error:
+    except (JobError, PySparkException, ValueError) as error:
         print(f"{args.command} failed: {error}", file=sys.stderr)
         return 1
     return 0

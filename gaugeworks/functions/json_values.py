@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.binding import let
 
 NUMBER_PATTERN = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+STRING_PATTERN = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 _TAG = "~"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'

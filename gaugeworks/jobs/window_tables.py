@@ -13,10 +13,11 @@ from gaugeworks.functions.measures import (
     merged_avg_and_count,
 )
 from gaugeworks.functions.times import MINUTE, period_start, utc_day, utc_month
-from gaugeworks.operators.frames import cached, spread
+from gaugeworks.operators.frames import spread
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.operators.windows import hot_readings, window_averages
 from gaugeworks.schemas import VALUES_DDL
+from gaugeworks.sources.scratch import materialize
 from gaugeworks.sources.tables import Layout, Table
 
 HOT_TABLE = Layout(f"{VALUES_DDL}, timestamp timestamp, sensor string")
@@ -65,16 +66,11 @@ def merge_messages(deliveries: DataFrame, archive: DataFrame, table: str) -> Non
     """
     minutes = Table(deliveries.sparkSession, table, MINUTE_TABLE).create()
     readings = decode_readings(spread(deliveries)).filter(is_finite("temp"))
-    messages = readings.select(
-        "message_id",
-        "publish_time",
-        "sensor",
-        F.col("timestamp").alias("ts"),
-        "temp",
-    ).distinct()
-    with cached(messages), cached(_new_minutes(messages, archive)) as additions:
-        for (day,) in sorted(additions.select("published").distinct().collect()):
-            _merge_day(minutes, additions.filter(F.col("published") == day), day)
+    ts = F.col("timestamp").alias("ts")
+    messages = readings.select("message_id", "publish_time", "sensor", ts, "temp").distinct()
+    additions = materialize(_new_minutes(materialize(messages), archive))
+    for (day,) in sorted(additions.select("published").distinct().collect()):
+        _merge_day(minutes, additions.filter(F.col("published") == day), day)
 
 
 def _new_minutes(messages: DataFrame, archive: DataFrame) -> DataFrame:

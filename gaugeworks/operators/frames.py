@@ -11,10 +11,15 @@ from pyspark.sql.types import StructType
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of a block. Spark recomputes what a lost executor held."""
+def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. Spark recomputes what a lost executor held.
+
+    Use ``fill`` if the block's first query reads the rows twice; both reads might compute them.
+    """
     rows.persist()
     try:
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
@@ -31,12 +36,12 @@ def unpack(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan out over all cores if it would keep half of them idle; else leave it alone.
+    """Share a small scan out evenly over all cores. One with more splits than cores is left alone.
 
-    Text compresses so well that a single split can hold minutes of parsing work.
+    Text compresses so well that a single Parquet row group can hold minutes of parsing work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

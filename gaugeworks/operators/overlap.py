@@ -59,6 +59,7 @@ def top_partners(
 
 
 def _small_group_meetings(memberships: DataFrame) -> DataFrame:
+    """One row for each time two members meet; at most ``crowd_size`` rows per membership."""
     return (
         memberships.groupBy("group")
         .agg(F.collect_list("id").alias("ids"))
@@ -68,6 +69,7 @@ def _small_group_meetings(memberships: DataFrame) -> DataFrame:
 
 
 def _both_ways(meetings: DataFrame) -> DataFrame:
+    """Meetings as either member sees them. Two regulars have already met both ways."""
     one_way = meetings.select("group", "id", "other_id")
     return one_way.union(meetings.select("group", "other_id", "id")).distinct().drop("group")
 
@@ -78,6 +80,7 @@ def _count(meetings: DataFrame) -> DataFrame:
 
 
 def _with_crowds_counted(pairs: DataFrame, lists: DataFrame, by_member: HotKeys) -> DataFrame:
+    """Add the crowded groups that each pair shares to its count."""
     by_partner = HotKeys(["other_id"], by_member.hashes)
     both = by_partner.join(
         by_member.join(pairs, lists, "left"), lists.toDF("other_id", "other_crowds"), "left"
@@ -87,7 +90,7 @@ def _with_crowds_counted(pairs: DataFrame, lists: DataFrame, by_member: HotKeys)
 
 
 def _crowd_candidates(lists: DataFrame, wanted: int) -> DataFrame:
-    """Each member's best partners by crowded groups alone, among others whose count is too low."""
+    """Partners by crowded groups alone. A member's best ones are there with their full count."""
     steps = lists.select("*", F.posexplode("crowds").alias("index", "group")).select(
         "id", "group", F.slice("crowds", 1, F.col("index") + 1).alias("trail")
     )

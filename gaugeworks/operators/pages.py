@@ -40,13 +40,16 @@ def check_records(responses: DataFrame) -> DataFrame:
 
     An unusable or empty response gives a single row with a null position.
     """
-    opened = responses.select("fetch_id", "page", "body", let(_results(), J.as_array).alias("all"))
-    usable = F.col("all").isNotNull()
+    opened = responses.select("fetch_id", "page", "body", _items().alias("items"))
+    usable = F.col("items").isNotNull()
     flagged = opened.withColumns({"usable": usable, "body": F.when(~usable, F.col("body"))})
-    elements = flagged.select("*", F.posexplode_outer("all").alias("index", "element"))
-    parsed = elements.withColumn("object", J.as_object(F.col("element")))
-    checked = unpack(parsed.withColumn("record", _record()), _findings())
-    content = F.when(F.col("bad_field").isNotNull(), J.to_text(F.col("element")))
+    parsed = (
+        flagged.select("*", F.posexplode_outer("items").alias("index", "item"))
+        .withColumn("object", J.as_object(F.col("item.element")))
+        .withColumn("record", F.coalesce("item.record", _record()))
+    )
+    checked = unpack(parsed, _findings())
+    content = F.when(F.col("bad_field").isNotNull(), J.to_text(F.col("item.element")))
     return checked.select(
         "fetch_id",
         "page",
@@ -68,7 +71,7 @@ def first_answers(responses: DataFrame) -> Iterator[DataFrame]:
     """
     first_usable = F.min(F.when(F.col("usable"), F.col("fetch_id")))
     choice = F.coalesce(first_usable, F.max("fetch_id")).alias("fetch_id")
-    with cached(check_records(responses)) as checked:
+    with cached(check_records(responses), fill=True) as checked:
         heads = checked.filter(F.coalesce("position", F.lit(1)) == 1)
         chosen = heads.groupBy("page").agg(choice)
         with join_side(heads.select("fetch_id").join(chosen, "fetch_id", "left_anti")) as others:
@@ -98,6 +101,50 @@ def _results() -> Column:
     return let(J.parse_object(F.col("body")), lambda obj: J.member(obj, RESULTS_KEY))
 
 
+@cache
+def _items() -> Column:
+    """The results as structs that hold either a valid ``record`` or an ``element`` to be checked.
+
+    A page in the API's usual spelling is valid by construction and is read in a single pass.
+    """
+    record_type = CHARACTER.toNullable()
+    page_type = StructType().add(RESULTS_KEY, ArrayType(record_type))
+    is_usual = F.col("body").rlike(_usual_page_pattern())
+    no_record, no_element = F.lit(None).cast(record_type), F.lit(None).cast("string")
+
+    def item(record: Column, element: Column) -> Column:
+        return F.struct(record.alias("record"), element.alias("element"))
+
+    records, elements = F.from_json("body", page_type)[RESULTS_KEY], let(_results(), J.as_array)
+    return F.when(is_usual, F.transform(records, lambda r: item(r, no_element))).otherwise(
+        F.transform(elements, lambda element: item(no_record, element))
+    )
+
+
+def _usual_page_pattern() -> str:
+    """A flat ``info`` object and then records with exactly the schema's keys, in its order."""
+    scalar = f"(?:{J.STRING_PATTERN}|{J.NUMBER_PATTERN}|null)"
+    info = _listed(f"{J.STRING_PATTERN}: ?+{scalar}")
+    results = _usual_pattern(ArrayType(CHARACTER))
+    return rf'\A\{{"info": ?+\{{{info}\}}, ?+"{RESULTS_KEY}": ?+{results}\}}\z'
+
+
+def _usual_pattern(data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        members = ""
+        for field in data_type:
+            key, value = f'{members and ", ?+"}"{field.name}": ?+', _usual_pattern(field.dataType)
+            members += f"(?:{key}(?:{value}|null))?+" if field.nullable else key + value
+        return rf"\{{{members}\}}"
+    if isinstance(data_type, ArrayType):
+        return rf"\[{_listed(_usual_pattern(data_type.elementType))}\]"
+    return J.STRING_PATTERN if isinstance(data_type, StringType) else r"[1-9]\d{0,8}+"
+
+
+def _listed(pattern: str) -> str:
+    return f"(?:{pattern}(?:, ?+{pattern})*+)?+"
+
+
 @cache
 def _record() -> Column:
     return _typed_fields(F.col("object"), CHARACTER)
@@ -106,7 +153,8 @@ def _record() -> Column:
 @cache
 def _findings() -> Column:
     obj, record = F.col("object"), F.col("record")
-    bad_field = F.when(F.col("index").isNull(), None).when(obj.isNull(), "record")
+    nothing_to_check = F.isnull("index") | F.isnotnull("item.record")
+    bad_field = F.when(nothing_to_check, None).when(obj.isNull(), "record")
     for field in CHARACTER:
         broken = record[field.name].isNull()
         if field.nullable:

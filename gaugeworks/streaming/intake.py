@@ -11,7 +11,7 @@ from gaugeworks.schemas import ARCHIVED_MESSAGE, VALUES, VALUES_DDL
 from gaugeworks.sources.avro import AVRO, avro_schema
 from gaugeworks.sources.tables import Layout, Table
 from gaugeworks.sources.topics import DELIVERY_DDL
-from gaugeworks.streaming.runtime import MicroBatch, StreamRun
+from gaugeworks.streaming.runtime import MicroBatch, StreamRun, all_or_none
 
 REJECTED_MESSAGES = Layout(f"{DELIVERY_DDL}, reason string")
 STAMPED_READINGS = Layout(
@@ -47,8 +47,11 @@ def start_avro_archive(
     """Append every valid delivery to a folder of Avro files, exactly once."""
     records = conform(messages.decode_readings(deliveries), ARCHIVED_MESSAGE)
     writer = run.writer("archive", records).format(AVRO)
-    archive = writer.option("avroSchema", avro_schema(ARCHIVED_MESSAGE, "Reading")).start(target)
-    return [archive, *start_quarantine(deliveries, run, quarantine_table)]
+    writer = writer.option("avroSchema", avro_schema(ARCHIVED_MESSAGE, "Reading"))
+    with all_or_none() as queries:
+        queries.append(writer.start(target))
+        queries += start_quarantine(deliveries, run, quarantine_table)
+    return queries
 
 
 def start_deduplication(

@@ -17,7 +17,7 @@ from gaugeworks.sources.tables import Layout
 from gaugeworks.sources.topics import Topic
 from gaugeworks.streaming.intake import start_quarantine
 from gaugeworks.streaming.reading_windows import start_corrected_windows
-from gaugeworks.streaming.runtime import StreamRun, await_all
+from gaugeworks.streaming.runtime import StreamRun, all_or_none, await_all
 
 WINDOW_TABLE = Layout("avg double, timestamp timestamp, count bigint")
 
@@ -44,18 +44,24 @@ class Monitor:
     def start(self, deliveries: DataFrame, run: StreamRun) -> list[StreamingQuery]:
         """Start one query per table. Each commits on its own, so the tables can briefly differ."""
         strict = self.quarantine_table is None
-        readings = decode_readings(deliveries, strict)
-        hot = hot_readings(readings, self.threshold)
-        queries = [run.append("hot", hot, self.hot_table, HOT_TABLE)]
-        if not strict:
-            queries += start_quarantine(deliveries, run, self.quarantine_table)
+        hot = hot_readings(decode_readings(deliveries, strict), self.threshold)
+        with all_or_none() as queries:
+            queries += self._start_windows(deliveries, run, strict)
+            queries.append(run.append("hot", hot, self.hot_table, HOT_TABLE))
+            if not strict:
+                queries += start_quarantine(deliveries, run, self.quarantine_table)
+        return queries
+
+    def _start_windows(
+        self, deliveries: DataFrame, run: StreamRun, strict: bool
+    ) -> list[StreamingQuery]:
         if self.by_reading_time:
-            return queries + start_corrected_windows(
+            return start_corrected_windows(
                 deliveries, run, self.window_table, self.window_seconds, self.threshold, strict
             )
-        clocked = decode_readings(run.clocked(deliveries), strict)
-        windows = window_averages(clocked, "publish_time", self.window_seconds)
-        return [*queries, run.append("windows", windows, self.window_table, WINDOW_TABLE)]
+        readings = decode_readings(run.clocked(deliveries), strict)
+        windows = window_averages(readings, "publish_time", self.window_seconds)
+        return [run.append("windows", windows, self.window_table, WINDOW_TABLE)]
 
 
 def backfill_and_monitor(

@@ -10,7 +10,7 @@ from gaugeworks.operators.messages import decode_readings
 from gaugeworks.operators.windows import window_averages
 from gaugeworks.schemas import VALUES_DDL
 from gaugeworks.sources.tables import Layout
-from gaugeworks.streaming.runtime import StreamRun
+from gaugeworks.streaming.runtime import StreamRun, all_or_none
 
 _WINDOW_DDL = "timestamp timestamp, avg double, count bigint"
 CORRECTED_WINDOWS = Layout(f"{_WINDOW_DDL}, hot_count bigint, month date", ("month",))
@@ -53,10 +53,10 @@ def start_punctual_windows(
     on_time = readings.withColumn("temp", F.when(~is_late, F.col("temp")))
     late_count = F.count_if(is_late).alias("late_count")
     windows = window_averages(on_time, "timestamp", window_seconds, late_count)
-    return [
-        _upsert_windows(windows.filter(F.col("count") > 0), run, table, PUNCTUAL_WINDOWS),
-        run.append("late", readings.filter(is_late), late_table, DIVERTED_READINGS),
-    ]
+    with all_or_none() as queries:
+        queries.append(_upsert_windows(windows.filter("count > 0"), run, table, PUNCTUAL_WINDOWS))
+        queries.append(run.append("late", readings.filter(is_late), late_table, DIVERTED_READINGS))
+    return queries
 
 
 def start_watermarked_windows(
@@ -77,10 +77,11 @@ def start_watermarked_windows(
     is_ahead = micros_between("publish_time", "timestamp") > max_lead_seconds * MICROS
     trusted = readings.filter(~is_ahead).withWatermark("timestamp", f"{run.wait_seconds} seconds")
     windows = window_averages(trusted, "timestamp", window_seconds)
-    return [
-        run.append("windows", windows, table, CLOSED_WINDOWS),
-        run.append("ahead", readings.filter(is_ahead), ahead_table, DIVERTED_READINGS),
-    ]
+    ahead = readings.filter(is_ahead)
+    with all_or_none() as queries:
+        queries.append(run.append("windows", windows, table, CLOSED_WINDOWS))
+        queries.append(run.append("ahead", ahead, ahead_table, DIVERTED_READINGS))
+    return queries
 
 
 def _upsert_windows(

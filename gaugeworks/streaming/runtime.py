@@ -1,6 +1,7 @@
 """What all streaming jobs share: saved progress, the topic's clock, and sinks safe to replay."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -133,12 +134,21 @@ class CarriedState:
         return f"{self.run.checkpoint}/carried/{number % 2}"
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+@contextmanager
+def all_or_none() -> Iterator[list[StreamingQuery]]:
+    """A list for the queries that a block starts. They are stopped again if the block fails."""
+    queries = []
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
+        yield queries
+    except BaseException:
         for query in queries:
             query.stop()
+        raise
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    with all_or_none() as running:
+        running += queries
+        while running:
+            running[:] = [query for query in running if not query.awaitTermination(timeout=1)]

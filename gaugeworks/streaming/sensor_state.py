@@ -83,7 +83,8 @@ def start_heat_alerts(
 
     def advance(batch: MicroBatch) -> None:
         before = state.before(batch)
-        with cached(_changes(batch.rows, before)) as found, cached(_numbered(found)) as changes:
+        found = _changes(batch.rows, before)
+        with cached(found, fill=True), cached(_numbered(found)) as changes:
             batch.append_once(alerts, changes)
             last = F.max(F.struct(*before.columns[1:])).alias("last")
             after = before.union(changes.select(*before.columns)).groupBy("sensor").agg(last)

@@ -1,6 +1,7 @@
 """From pages to the character table. All responses, the broken ones too, are made up."""
 
 import json
+import random
 from datetime import UTC, date, datetime
 
 import pytest
@@ -44,6 +45,24 @@ def test_first_broken_field_and_extra_keys_are_named(spark):
     ]
 
 
+def test_usual_and_other_spellings_of_a_page_give_the_same_rows(spark):
+    rng = random.Random(13)
+    records = [character(1, name='"Ær"\n\\🦋', type=None), without(character(2, episode=[]), "type")]
+    usual = json.dumps({"info": {"next": None, "pages": 2}, "results": records})
+    bodies = [usual]
+    for place in rng.choices(range(len(usual)), k=1500):
+        scrap = rng.choice(['"', ",", "\\", "\n", "0", "9" * 9, "]", "}", "null", ""])
+        bodies.append(usual[:place] + scrap + usual[place + rng.choice([0, 1]) :])
+
+    def checked(padding):
+        rows = [response(n, 1, body=padding + body) for n, body in enumerate(bodies)]
+        return check_records(responses_frame(spark, rows)).drop("content").toArrow().to_pylist()
+
+    as_served = checked("")
+    assert as_served == checked(" ")
+    assert [row["record"] for row in as_served[:2]] == [r | {"type": None} for r in records]
+
+
 def test_only_one_object_with_an_array_of_results_is_usable(spark):
     bodies = {
         '{"results": [null, NaN, [1, 2]]}': 3,

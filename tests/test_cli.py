@@ -37,6 +37,13 @@ def test_csv_files_and_repaired_messages_reach_the_monitor(spark, work, tmp_path
     assert sum(count for (count,) in rows_of(work.read(windows), "count")) == 3
 
 
+def test_single_table_stream(spark, work, tmp_path):
+    (tmp_path / "messages.jsonl").write_bytes(payload(9, 30.0) + b"\n" + payload(1, 20.0))
+    table = work.table("latest")
+    assert run(f"stream latest-readings {tmp_path} {table} --checkpoint {work.path('c')}") == 0
+    assert rows_of(work.read(table), "temp", "is_hot") == [(30.0, True)]
+
+
 def test_plans_are_listed_and_run_by_name(spark, work, test_data, capsys):
     assert run("plans") == 0
     assert "catalog_census" in capsys.readouterr().out
