@@ -7,7 +7,7 @@ from gaugeworks.operators import graphs
 from gaugeworks.operators.joins import balanced_join
 from gaugeworks.operators.overlap import top_partners
 from gaugeworks.operators.similarity import similar_sets, within_one_edit
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 
 def episode_bridge(characters: DataFrame) -> DataFrame:

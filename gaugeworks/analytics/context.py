@@ -9,7 +9,7 @@ from gaugeworks.operators.joins import balanced_join, lookup
 from gaugeworks.operators.order_statistics import order_statistics
 from gaugeworks.operators.ordered import Series
 from gaugeworks.operators.roster import with_known_site
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 # The distinct temperatures of one minute are ranked in slices of a hundredth of a degree.
 _SLICES_PER_DEGREE = 100

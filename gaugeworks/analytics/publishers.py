@@ -13,7 +13,7 @@ from gaugeworks.operators.messages import decode_readings, is_usual_message
 from gaugeworks.operators.order_statistics import order_statistics, position_at
 from gaugeworks.operators.ordered import Series
 from gaugeworks.schemas import FLAGS, MEASURES
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 # The keys of a message and the JSON type that each should have.
 EXPECTED_TYPES = {

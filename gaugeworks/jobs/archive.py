@@ -10,7 +10,7 @@ from gaugeworks.jobs.quarantine import Quarantine
 from gaugeworks.operators import csv_lines
 from gaugeworks.operators.frames import cached, spread
 from gaugeworks.schemas import VALUES, VALUES_DDL
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 from gaugeworks.sources.tables import Layout, Table
 
 READING_KEY = ("sensor", "ts")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.errors import JobError
+from gaugeworks.folders import Folder
 from gaugeworks.jobs.extract import extract_catalog
 from gaugeworks.jobs.load import load_catalog
 from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.jobs.scan import read_responses
 from gaugeworks.operators.frames import literal_frame
-from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.tables import Layout, Table
 
 STAGE_LOG = Layout(

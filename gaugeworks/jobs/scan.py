@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.errors import JobError
+from gaugeworks.folders import Folder
 from gaugeworks.operators.pages import count_records
-from gaugeworks.sources.folders import Folder
 from gaugeworks.sources.paged_api import PageRange, Transport, http_transport
 
 _SAVED_DDL = "page bigint, url string, fetch_id bigint, body string, records int"

@@ -17,7 +17,7 @@ from gaugeworks.operators.frames import spread
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.operators.windows import hot_readings, window_averages
 from gaugeworks.schemas import VALUES_DDL
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 from gaugeworks.sources.tables import Layout, Table
 
 HOT_TABLE = Layout(f"{VALUES_DDL}, timestamp timestamp, sensor string")

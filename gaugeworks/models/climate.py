@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.measures import is_finite
 from gaugeworks.functions.times import utc_day
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 _MEASURES = ("temp", "humidity", "co")
 

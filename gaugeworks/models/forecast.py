@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.measures import is_plausible
 from gaugeworks.functions.times import HOUR, MICROS, hour_of_day, micros_between, period_start
 from gaugeworks.models.features import clip, daily_cycle, frame_median, linear_score
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 # The most that a room's temperature moves in an hour without an incident, in degrees.
 _ORDINARY_CHANGE = 1.0

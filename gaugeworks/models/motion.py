@@ -15,7 +15,7 @@ from gaugeworks.functions.measures import is_finite
 from gaugeworks.functions.times import hour_of_day
 from gaugeworks.models.features import clip, daily_cycle, linear_score
 from gaugeworks.schemas import MEASURES
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 # A measure's level is its distance from the mean, in steps of a third of a standard deviation and
 # up to two standard deviations.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.joins import HotKeys, balanced_join
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 # Iterations of the ranking that are planned together before the scores are stored.
 _ITERATIONS_PER_CHECKPOINT = 2

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.joins import HotKeys, balanced_join, pairing_join
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 # A group with more members than this is crowded.
 CROWD_SIZE = 64

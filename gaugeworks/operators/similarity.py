@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.joins import MAX_HOT_KEYS, balanced_join, pairing_join
-from gaugeworks.sources.scratch import materialize
+from gaugeworks.scratch import materialize
 
 # The ids of one value are kept in bundles of about this many, which are paired in separate tasks.
-_IDS_PER_BUNDLE = 256
+IDS_PER_BUNDLE = 256
 # Keeps a product such as 0.7 * 10 from landing a hair above the whole number it stands for.
 _SLACK = 1e-9
 
@@ -96,7 +96,7 @@ def _leads(bundles: DataFrame, share: float, name: str) -> DataFrame:
 def _bundle(rows: DataFrame, value: Sequence[str]) -> DataFrame:
     """The value columns, their hash as ``key``, and ``ids``: one row per bundle."""
     members = materialize(rows.select(*value, "id", F.xxhash64(*value).alias("key")).distinct())
-    bundle = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / _IDS_PER_BUNDLE))
+    bundle = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / IDS_PER_BUNDLE))
     return materialize(
         balanced_join(members, members.groupBy("key").count(), "key")
         .groupBy("key", *value, bundle.alias("bundle"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.analytics import context, profiles, series, summaries
+from gaugeworks.scratch import Workspace
 from gaugeworks.sources.datasets import READINGS, ROSTER
-from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.tables import Table
 
 

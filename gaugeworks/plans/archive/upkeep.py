@@ -12,8 +12,8 @@ from gaugeworks.jobs.backfill import publish_readings
 from gaugeworks.jobs.quarantine import Quarantine
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.schemas import MESSAGE
+from gaugeworks.scratch import Workspace
 from gaugeworks.sources.datasets import MESSAGES, READINGS
-from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.topics import JsonLinesTopic
 
 

@@ -16,10 +16,10 @@ from gaugeworks.jobs.scan import scan_pages
 from gaugeworks.operators.frames import spread
 from gaugeworks.operators.pages import check_records
 from gaugeworks.operators.snapshots import snapshot_dates
+from gaugeworks.scratch import Workspace
 from gaugeworks.sources.avro import AVRO, read_avro
 from gaugeworks.sources.datasets import CHARACTERS, PAGES, SNAPSHOTS
 from gaugeworks.sources.paged_api import PageRange, recorded_transport
-from gaugeworks.sources.scratch import Workspace
 
 CATALOG_URL = "https://catalog.example/api/character?page="
 CRAWL_INTERRUPTED_AT = datetime(2025, 3, 31, 3, tzinfo=UTC)

@@ -12,10 +12,10 @@ from gaugeworks.operators.csv_lines import check_lines, good_lines, keep_devices
 from gaugeworks.operators.frames import spread
 from gaugeworks.operators.messages import accepted_messages, check_messages
 from gaugeworks.schemas import MESSAGE
+from gaugeworks.scratch import Workspace
 from gaugeworks.session import local_tuning
 from gaugeworks.sources.csv_files import file_id_of, write_csv_files
 from gaugeworks.sources.datasets import CSV_LINES, MESSAGES, READINGS, ROSTER
-from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.topics import JsonLinesTopic
 from gaugeworks.streaming.csv_folder import start_csv_watch
 from gaugeworks.streaming.monitor import Monitor, backfill_and_monitor

@@ -9,8 +9,8 @@ from gaugeworks.jobs.dead_letters import republish_repaired, split_messages
 from gaugeworks.jobs.quarantine import Quarantine
 from gaugeworks.operators.frames import spread
 from gaugeworks.operators.messages import VALID, check_messages, rejected_messages
+from gaugeworks.scratch import Workspace
 from gaugeworks.sources.datasets import MESSAGES
-from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.topics import JsonLinesTopic
 
 

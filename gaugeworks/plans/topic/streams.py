@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.times import HOUR, MICROS, MINUTE
 from gaugeworks.models.outliers import MIX_MODELS, fit_mix_models
 from gaugeworks.schemas import VALUES
+from gaugeworks.scratch import Workspace
 from gaugeworks.sources.avro import read_avro
 from gaugeworks.sources.datasets import MESSAGES, READINGS, ROSTER
-from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.tables import Table
 from gaugeworks.streaming import intake, reading_windows, sensor_state, sites, topic_health
 from gaugeworks.streaming.monitor import Monitor

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.errors import JobError
+from gaugeworks.folders import Folder
 from gaugeworks.session import is_local
-from gaugeworks.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

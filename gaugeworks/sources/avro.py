@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from gaugeworks.errors import JobError
+from gaugeworks.folders import Folder
 from gaugeworks.operators.frames import conform
-from gaugeworks.sources.folders import Folder
 
 # The short name "avro" needs an extra package; the class itself ships with Spark.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.errors import JobError
+from gaugeworks.folders import Folder
 from gaugeworks.operators.frames import cached
 from gaugeworks.operators.joins import lookup
-from gaugeworks.sources.folders import Folder
 
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
 _APPLIED = "_APPLIED"

@@ -13,7 +13,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.sources.folders import Folder
+from gaugeworks.folders import Folder
 
 DELIVERY_DDL = "message_id bigint, publish_time timestamp, payload binary"
 

@@ -70,8 +70,8 @@ def start_deduplication(
         first = F.min(F.struct("publish_time", "message_id", *VALUES)).alias("first")
         grouped = batch.rows.groupBy(*_READING_KEY).agg(first, F.count("*").alias("copies"))
         day = utc_day("timestamp").alias("day")
-        with cached(grouped.select(*_READING_KEY, "first.*", "copies", day)) as arrivals:
-            known = batch.earlier_rows(unique, near=arrivals)
+        arrivals = grouped.select(*_READING_KEY, "first.*", "copies", day)
+        with cached(arrivals), batch.known_keys(unique, arrivals, _READING_KEY) as known:
             batch.append_once(later_copies, arrivals.join(known, _READING_KEY, "left_semi"))
             batch.append_once(unique, arrivals.join(known, _READING_KEY, "left_anti"))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.times import MICROS, period_number
+from gaugeworks.scratch import Workspace
 from gaugeworks.session import local_tuning
-from gaugeworks.sources.scratch import Workspace
 from gaugeworks.sources.topics import ParquetTopic
 from gaugeworks.streaming.runtime import StreamRun, await_all
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeworks.errors import JobError
+from gaugeworks.folders import Folder
 from gaugeworks.functions.times import MAX_EPOCH_MILLIS, MINUTE
 from gaugeworks.operators.frames import literal_frame
-from gaugeworks.sources.folders import Folder
+from gaugeworks.operators.joins import join_side, lookup
 from gaugeworks.sources.tables import Layout, Table
 
 
@@ -28,9 +29,16 @@ class MicroBatch:
         """Add rows to a table partitioned by ``batch``, in place of those of an earlier attempt."""
         table.replace_partitions(rows.withColumn("batch", F.lit(self.tag)))
 
-    def earlier_rows(self, table: Table, near: DataFrame) -> DataFrame:
-        """What other batches added to the partitions that the rows of ``near`` fall into."""
-        return table.read_partitions_of(near).filter(F.col("batch") != self.tag)
+    @contextmanager
+    def known_keys(self, table: Table, arrivals: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
+        """The keys of the arrivals that other batches have already added to such a table.
+
+        Only the key columns of the arrivals' partitions are read, and only once.
+        """
+        earlier = table.read_partitions_of(arrivals).filter(F.col("batch") != self.tag)
+        known = lookup(earlier.select(keys), arrivals.select(keys), *keys, how="left_semi")
+        with join_side(known) as side:
+            yield side
 
 
 @dataclass(frozen=True)

@@ -31,8 +31,8 @@ def start_outlier_scores(
     scores = Table(deliveries.sparkSession, table, OUTLIER_SCORES).create()
 
     def score(batch: MicroBatch) -> None:
-        with cached(batch.rows.distinct()) as arrivals:
-            scored_before = batch.earlier_rows(scores, near=arrivals)
+        arrivals = batch.rows.distinct()
+        with cached(arrivals), batch.known_keys(scores, arrivals, _MESSAGE_KEY) as scored_before:
             unseen = arrivals.join(scored_before, _MESSAGE_KEY, "left_anti")
             batch.append_once(scores, score_readings(unseen, models.read()))
 

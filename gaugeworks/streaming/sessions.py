@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions.times import MINUTE, utc_day
+from gaugeworks.functions.times import DAY, MINUTE, period_number
 from gaugeworks.operators.frames import cached
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.operators.runs import RunRule
@@ -14,10 +14,11 @@ from gaugeworks.sources.tables import Layout, Table
 from gaugeworks.streaming.runtime import MicroBatch, StreamRun
 
 MOTIONS = Layout(
-    "sensor string, timestamp timestamp, lit int, day date, batch string", ("day", "batch")
+    "sensor string, timestamp timestamp, lit int, period bigint, batch string", ("period", "batch")
 )
-DAILY_SESSIONS = Layout(
-    "sensor string, start timestamp, end timestamp, points bigint, lit bigint, day date", ("day",)
+SESSION_PIECES = Layout(
+    "sensor string, start timestamp, end timestamp, points bigint, lit bigint, period bigint",
+    ("period",),
 )
 
 
@@ -26,36 +27,38 @@ class MotionSessions:
     """Motion readings at most ``max_gap_seconds`` apart, by the sensor's clock, form a session.
 
     A reading may extend or join sessions however late it comes, which Spark's session windows
-    cannot allow without keeping every session in memory. So the motions are stored by day, and a
-    batch works out anew the sessions of just the days it touches.
+    cannot allow without keeping every session in memory. So the motions are stored by period, and
+    a batch works out anew the sessions of just the periods it touches. A busy topic does better
+    with periods of an hour.
     """
 
     motion_table: str
     session_table: str
     max_gap_seconds: int = 20 * MINUTE
+    period_seconds: int = DAY
 
     def start(self, deliveries: DataFrame, run: StreamRun) -> list[StreamingQuery]:
-        """Keep both tables up to date. The session table cuts sessions at midnight."""
+        """Keep both tables up to date. The session table cuts sessions between periods."""
         motions = Table(deliveries.sparkSession, self.motion_table, MOTIONS).create()
-        sessions = Table(deliveries.sparkSession, self.session_table, DAILY_SESSIONS).create()
+        sessions = Table(deliveries.sparkSession, self.session_table, SESSION_PIECES).create()
 
         def advance(batch: MicroBatch) -> None:
             with cached(_distinct_motions(batch.rows)) as arrivals:
                 batch.append_once(motions, arrivals)
-                touched_days = _distinct_motions(motions.read_partitions_of(arrivals))
-            sessions.replace_partitions(self._rule("day").find(touched_days, "timestamp"))
+                touched = _distinct_motions(motions.read_partitions_of(arrivals))
+            sessions.replace_partitions(self._rule("period").find(touched, "timestamp"))
 
         moving = (
             decode_readings(deliveries)
             .filter("motion")
             .select("sensor", "timestamp", F.col("light").cast("int").alias("lit"))
-            .withColumn("day", utc_day("timestamp"))
+            .withColumn("period", period_number("timestamp", self.period_seconds))
         )
         return [run.each_batch("sessions", moving, advance)]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The sessions so far, joined across midnight."""
-        pieces = Table(spark, self.session_table, DAILY_SESSIONS).read()
+        """The sessions so far, joined across periods."""
+        pieces = Table(spark, self.session_table, SESSION_PIECES).read()
         return (
             self._rule()
             .merge(pieces)
@@ -73,4 +76,4 @@ class MotionSessions:
 
 
 def _distinct_motions(motions: DataFrame) -> DataFrame:
-    return motions.groupBy("sensor", "timestamp", "day").agg(F.max("lit").alias("lit"))
+    return motions.groupBy("sensor", "timestamp", "period").agg(F.max("lit").alias("lit"))

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
+from gaugeworks.scratch import Workspace
 from gaugeworks.session import build_session, local_tuning
-from gaugeworks.sources.scratch import Workspace
 
 pytest.register_assert_rewrite("tests.comparing")
 

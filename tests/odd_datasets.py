@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -33,7 +34,10 @@ def write_datasets(folder, empty=False):
         rng.shuffle(rows)
         schema = to_arrow_schema(StructType.fromDDL(dataset.ddl))
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        pq.write_table(table, dataset.location(folder), write_statistics=False)
+        location = Path(dataset.location(folder))
+        location.mkdir()
+        for name, part in (("a", table[:20]), ("b", table[20:])):
+            pq.write_table(part, location / f"{name}.parquet", write_statistics=False)
     return str(folder)
 
 

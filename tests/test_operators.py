@@ -27,7 +27,7 @@ def everything_is_large(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(similarity, "_IDS_PER_BUNDLE", 2)
+    monkeypatch.setattr(similarity, "IDS_PER_BUNDLE", 2)
 
 
 @pytest.fixture

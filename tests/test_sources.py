@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from gaugeworks.errors import JobError
 from gaugeworks.operators.frames import conform, literal_frame
 from gaugeworks.schemas import CHARACTER
+from gaugeworks.scratch import materialize
 from gaugeworks.sources.avro import read_avro, write_avro
-from gaugeworks.sources.scratch import materialize
 from gaugeworks.sources.tables import Layout, Table
 from gaugeworks.sources.topics import JsonLinesTopic, KafkaTopic, kafka_deliveries, open_topic
 from tests.crashes import crash_in
