@@ -42,10 +42,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
-    def mark(self, marker: str) -> None:
-        """Put an empty marker file into the folder."""
-        file_system, path = (self / marker)._open()
-        file_system.create(path).close()
+    def put(self, name: str, content: bytes = b"") -> None:
+        """Write a small file into the folder."""
+        file_system, path = (self / name)._open()
+        stream = file_system.create(path)
+        stream.write(content)
+        stream.close()
+
+    def size_of(self, name: str) -> int:
+        """The bytes in one of the folder's files; 0 if it is missing."""
+        file_system, path = (self / name)._open()
+        return file_system.getFileStatus(path).getLen() if file_system.exists(path) else 0
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""

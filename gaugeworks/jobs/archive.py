@@ -41,7 +41,10 @@ def compact_archive(
     # Counted up front, because the readings may come from the very folders that are replaced.
     rows_in = materialize(dated.groupBy("day").agg(F.count("*").alias("rows_in")))
     compacted = dated.distinct().hint("rebalance", "day").sortWithinPartitions("day", *READING_KEY)
-    archive.replace_partitions(compacted)
+    if set(readings.inputFiles()).isdisjoint(archive.read().inputFiles()):
+        archive.replace_partitions(compacted)
+    else:
+        archive.rewrite_partitions(compacted)
     written = (
         archive.read_partitions_of(rows_in)
         .groupBy("day")

@@ -44,7 +44,7 @@ def scan_pages(
         requests = saved.filter(F.col("records").isNull()).select("page", "url")
         if requests.isEmpty():
             break
-    Folder(spark, target).mark("_SUCCESS")
+    Folder(spark, target).put("_SUCCESS")
     return (
         read_responses(spark, target)
         .groupBy("page")

@@ -6,6 +6,7 @@ A first line ``-- uses: a, b`` brings in the files ``a.sql`` and ``b.sql`` as na
 """
 
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from importlib import import_module
@@ -20,8 +21,8 @@ _HERE = Path(__file__).parent
 
 def all_plans() -> dict[str, Plan]:
     """The public functions of the modules in the subpackages, by name."""
-    paths = sorted(_HERE.glob("*/[a-z]*.py"))
-    modules = [import_module(f"{__package__}.{path.parent.name}.{path.stem}") for path in paths]
+    found = pkgutil.walk_packages(import_module(__package__).__path__, f"{__package__}.")
+    modules = [import_module(module.name) for module in found if module.name != __name__]
     return {
         name: plan
         for module in modules

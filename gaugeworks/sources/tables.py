@@ -15,7 +15,8 @@ from gaugeworks.operators.frames import cached
 from gaugeworks.operators.joins import lookup
 
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
-_APPLIED = "_APPLIED"
+# A file that has content exactly while saved partitions are waiting to be swapped in.
+_SWAP_DUE = "_SWAP_DUE"
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class Table:
         else:
             self._register()
         if self.layout.partition_by:
-            self._apply_pending()
+            self._finish_swap()
         return self
 
     def read(self) -> DataFrame:
@@ -102,19 +103,26 @@ class Table:
         """Replace the partitions that ``rows`` fall into and leave the others alone."""
         self.conformed(rows).write.insertInto(self.name, overwrite=True)
 
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """Like ``replace_partitions``, for rows that are derived from the table itself.
+
+        Spark swaps partitions one by one, so a crash in between would destroy the input that a
+        second attempt needs. The rows are therefore saved first, and ``create`` finishes the swap.
+        """
+        self.conformed(rows).write.mode("overwrite").parquet(self._pending.uri)
+        self._home.put(_SWAP_DUE, b"yes")
+        self._finish_swap()
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows that share their keys with a change, and add the other changes.
 
-        The keys must determine the partition, and only partitions with changes are rewritten. Spark
-        swaps them one by one, so a crash in between would destroy rows that a second attempt needs.
-        The merged partitions are therefore saved first, and ``create`` can finish the swap.
+        The keys must determine the partition. Only partitions with changes are rewritten.
         """
         with cached(self.conformed(changes)) as changes:
             stored = self.read_partitions_of(changes)
             kept = lookup(stored, changes.select(*keys), *keys, how="left_anti")
-            merged = kept.unionByName(changes).hint("rebalance", *self.layout.partition_by)
-            merged.write.mode("overwrite").parquet(self._pending.uri)
-        self._apply_pending()
+            merged = kept.unionByName(changes)
+            self.rewrite_partitions(merged.hint("rebalance", *self.layout.partition_by))
 
     @cached_property
     def _home(self) -> Folder:
@@ -155,7 +163,7 @@ class Table:
             if _DYNAMIC_OVERWRITE.lower() not in definition.lower():
                 raise JobError(f"table {self.name} lacks the option {_DYNAMIC_OVERWRITE}")
 
-    def _apply_pending(self) -> None:
-        if self._pending.is_complete() and not self._pending.has(_APPLIED):
+    def _finish_swap(self) -> None:
+        if self._home.size_of(_SWAP_DUE):
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._pending.uri))
-            self._pending.mark(_APPLIED)
+            self._home.put(_SWAP_DUE)
