@@ -3,7 +3,9 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -29,7 +31,7 @@ from gaugeworks.sources.topics import open_topic
 from gaugeworks.streaming import intake, sensor_state, topic_health
 from gaugeworks.streaming.csv_folder import start_csv_watch
 from gaugeworks.streaming.monitor import Monitor, backfill_and_monitor
-from gaugeworks.streaming.runtime import StreamRun, await_all
+from gaugeworks.streaming.runtime import StreamJob, StreamRun, await_all
 
 # The streaming jobs that need nothing but a topic and one table.
 _STREAM_JOBS = {
@@ -160,15 +162,13 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
         args.threshold,
         args.by_reading_time,
     )
-    run = StreamRun(args.checkpoint, args.interval, args.wait_seconds, args.final)
-    await_all(monitor.start(open_topic(spark, args.topic).stream(), run))
+    _follow_topic(spark, args, monitor.start)
 
 
 @_command("job topic table --checkpoint --interval --wait-seconds --final")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of alerts, sensor states or traffic figures up to date from a topic."""
-    run = StreamRun(args.checkpoint, args.interval, args.wait_seconds, args.final)
-    await_all(_STREAM_JOBS[args.job](open_topic(spark, args.topic).stream(), run, args.table))
+    _follow_topic(spark, args, partial(_STREAM_JOBS[args.job], table=args.table))
 
 
 @_command("source topic hot_table window_table --checkpoint --quarantine --strict")
@@ -211,6 +211,15 @@ def _quarantine(args: Namespace) -> Quarantine:
     return Quarantine(args.quarantine, args.strict)
 
 
+def _follow_topic(spark: SparkSession, args: Namespace, job: StreamJob) -> None:
+    run = StreamRun(args.checkpoint, args.interval, args.wait_seconds, args.final)
+    deliveries = open_topic(spark, args.topic).stream()
+    await_all(job(deliveries, replace(run, final=False)))
+    # Only now, so that a rate-limited topic has been read to its end before the windows close.
+    if run.final:
+        await_all(job(deliveries, run))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gaugeworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

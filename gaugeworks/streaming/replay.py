@@ -1,20 +1,17 @@
 """Play recorded deliveries through a streaming job, to reprocess them or to try the job out."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.times import MICROS, period_number
 from gaugeworks.scratch import Workspace
 from gaugeworks.session import local_tuning
 from gaugeworks.sources.topics import ParquetTopic
-from gaugeworks.streaming.runtime import StreamRun, await_all
-
-StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
+from gaugeworks.streaming.runtime import StreamJob, StreamRun, await_all
 
 # Some jobs hold state for every message of a micro-batch until the batch is over.
 _DELIVERIES_PER_CORE = 2_000_000

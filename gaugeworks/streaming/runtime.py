@@ -64,7 +64,11 @@ class StreamRun:
             raise ValueError("a final run cannot have a trigger interval")
 
     def clocked(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries with a watermark on ``publish_time``."""
+        """The deliveries with a watermark on ``publish_time``.
+
+        Only a row can move a watermark. The end of the input is therefore signalled by one row from
+        a side folder, dated at the end of time, which is dropped again once it has been seen.
+        """
         spark = deliveries.sparkSession
         end_of_time = F.timestamp_millis(F.lit(MAX_EPOCH_MILLIS))
         signals = (Folder(spark, self.checkpoint) / "end_of_input").create()
@@ -115,6 +119,9 @@ class StreamRun:
         return self.writer(name, rows).foreachBatch(call).start()
 
 
+StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
+
+
 @dataclass(frozen=True)
 class CarriedState:
     """Rows that each micro-batch leaves for the next, kept in the job's checkpoint.

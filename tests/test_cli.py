@@ -1,7 +1,19 @@
 import json
 
+import pytest
+
 from gaugeworks.cli import main
-from tests.samples import CSV_HEADER, character, csv_line, payload, rows_of
+from tests.samples import (
+    CSV_HEADER,
+    character,
+    csv_line,
+    payload,
+    reading,
+    readings_frame,
+    response,
+    responses_frame,
+    rows_of,
+)
 
 
 def run(command):
@@ -37,6 +49,29 @@ def test_csv_files_and_repaired_messages_reach_the_monitor(spark, work, tmp_path
     assert sum(count for (count,) in rows_of(work.read(windows), "count")) == 3
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "extract {pages} {folder}",
+        "resume-extract {pages} {folder} --ledger {table}",
+        "merge-crawl {pages} {table}",
+        "watch-csv {csv} {folder} --ledger {table} --checkpoint {folder}-progress",
+        "backfill-and-monitor {csv} {folder} {table}_hot {table} --checkpoint {folder}-progress",
+        "compact {readings} {table} --day 2025-03-31",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_job_quarantines_its_one_bad_row(spark, work, tmp_path, command):
+    paths = {name: work.path(name) for name in ("pages", "readings", "folder")}
+    responses_frame(spark, [response(1, 1, [character(1), None])]).write.parquet(paths["pages"])
+    readings_frame(spark, [reading(0), reading(None)]).write.parquet(paths["readings"])
+    (tmp_path / "log.csv").write_text(f"{CSV_HEADER}\n\n{csv_line(0)}")
+
+    filled_in = command.format(csv=tmp_path, table=work.table("t"), **paths)
+    assert run(f"{filled_in} --quarantine {work.table('bad')}") == 0
+    assert work.read(work.table("bad")).count() == 1
+
+
 def test_single_table_stream(spark, work, tmp_path):
     (tmp_path / "messages.jsonl").write_bytes(payload(9, 30.0) + b"\n" + payload(1, 20.0))
     table = work.table("latest")

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from gaugeworks.errors import JobError
 from gaugeworks.functions.times import DAY, HOUR
 from gaugeworks.jobs.window_tables import rebuild_hot_table
+from gaugeworks.scratch import Workspace
 from gaugeworks.sources.avro import read_avro
 from gaugeworks.streaming import intake, reading_windows, sensor_state, topic_health
 from gaugeworks.streaming.monitor import Monitor
@@ -113,6 +114,14 @@ def test_repeats_are_recognized_across_batches(work):
     assert rows_of(readings, "message_id", "temp", "copies") == [(3, 20.0, 1), (5, 22.0, 4)]
 
 
+def test_second_stream_adds_to_the_unique_readings_of_the_first(spark, work):
+    unique, copies = work.table("unique"), work.table("copies")
+    job = partial(intake.start_deduplication, table=unique, copies_table=copies)
+    for rows in ([delivery(1, 0)], [delivery(2, 5, taken=0), delivery(3, 5)]):
+        Replay(Workspace(spark), job).play(deliveries_frame(spark, rows), cuts=[])
+    assert rows_of(work.read(unique), "message_id") == [(1,), (3,)]
+
+
 def test_heat_alerts_follow_the_state_machine(work):
     rng = random.Random(3)
     temps = [24.0, 25.0, 25.5, 26.0, 26.5, math.nan]
