@@ -62,6 +62,11 @@ class Folder:
         """Whether a Spark job has finished writing the folder."""
         return self.has("_SUCCESS")
 
+    def mark_complete(self) -> None:
+        """Note that the folder is finished. Spark does so itself unless a cluster turns it off."""
+        if not self.is_complete():
+            self.put("_SUCCESS")
+
     def _open(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

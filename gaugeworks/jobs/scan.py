@@ -40,11 +40,12 @@ def scan_pages(
             shared_out = requests.repartition(connections or spark.sparkContext.defaultParallelism)
             answers = transport(shared_out.withColumn("attempt", F.lit(attempt)), timeout_seconds)
             count_records(answers).drop("attempt").write.mode("overwrite").parquet(folder.uri)
+            folder.mark_complete()
         saved = spark.read.schema(_SAVED_DDL).parquet(folder.uri)
         requests = saved.filter(F.col("records").isNull()).select("page", "url")
         if requests.isEmpty():
             break
-    Folder(spark, target).put("_SUCCESS")
+    Folder(spark, target).mark_complete()
     return (
         read_responses(spark, target)
         .groupBy("page")

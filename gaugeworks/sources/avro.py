@@ -55,8 +55,10 @@ def write_avro(rows: DataFrame, location: str, schema: StructType, record_name:
 
     A location that holds anything else is refused, so that a mistyped address destroys nothing.
     """
-    for name in Folder(rows.sparkSession, location).names():
+    folder = Folder(rows.sparkSession, location)
+    for name in folder.names():
         if not re.fullmatch(r"[_.].*|part-.*\.avro", name):
             raise JobError(f"{location} holds {name}, which is not part of an Avro extract")
     writer = conform(rows, schema).write.format(AVRO).mode("overwrite")
     writer.option("avroSchema", avro_schema(schema, record_name)).save(location)
+    folder.mark_complete()

@@ -66,10 +66,11 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their first partition column with any of ``rows``."""
-        column = self.layout.partition_by[0]
+        # Read first: refreshing the table empties any cache of rows that are derived from it.
+        stored, column = self.read(), self.layout.partition_by[0]
         partitions = [row[0] for row in rows.select(column).distinct().collect()]
         wanted = F.col(column).isin(partitions) | (F.isnull(column) & F.lit(None in partitions))
-        return self.read().filter(wanted)
+        return stored.filter(wanted)
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, matched by name at every depth."""
@@ -94,6 +95,7 @@ class Table:
             self._check_layout()
         version = self._version(max(self._version_numbers(), default=0) + 1)
         self.conformed(rows).write.parquet(version.uri)
+        version.mark_complete()
         if existed:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", [version.uri])
         else:

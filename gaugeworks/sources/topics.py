@@ -51,6 +51,7 @@ class _FolderTopic(Topic):
         folder = self._segment(segment)
         if not folder.is_complete():
             self._write(messages, folder.uri)
+            folder.mark_complete()
 
     def _segment(self, name: str | None) -> Folder:
         return Folder(self.spark, self.location) / f"segment-{name or uuid.uuid4().hex}"

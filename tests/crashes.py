@@ -25,3 +25,9 @@ def forget_last_batch(checkpoint):
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def lose_cached_blocks(spark):
+    """As if every executor had been replaced: cached DataFrames have to be computed again."""
+    for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)

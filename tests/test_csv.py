@@ -16,12 +16,13 @@ from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.operators.csv_lines import check_lines, good_lines, keep_devices
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.messages import decode_readings
+from gaugeworks.sources.csv_files import numbered_lines, scan_lines
 from gaugeworks.sources.topics import JsonLinesTopic
 from gaugeworks.streaming.csv_folder import start_csv_watch
 from gaugeworks.streaming.monitor import Monitor, backfill_and_monitor
 from gaugeworks.streaming.runtime import StreamRun, await_all
 from tests.comparing import assert_same_rows
-from tests.crashes import forget_last_batch
+from tests.crashes import forget_last_batch, lose_cached_blocks
 from tests.samples import CSV_HEADER, at, csv_line, rows_of
 
 
@@ -101,6 +102,15 @@ def test_bad_lines_keep_their_numbers_across_splits(spark, work, tmp_path, confi
     assert decode_readings(topic.read()).count() == 295
 
 
+def test_line_numbers_survive_the_loss_of_the_cache(spark, tmp_path, configure):
+    (tmp_path / "a.csv").write_text("\n".join(str(number) for number in range(1, 501)))
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    with numbered_lines(scan_lines(spark.read, str(tmp_path)), lambda lines: lines) as lines:
+        lose_cached_blocks(spark)
+        configure("spark.sql.files.maxPartitionBytes", "700")
+        assert rows_of(lines, "line_no", "line") == [(n, str(n)) for n in range(1, 501)]
+
+
 def test_strict_backfill_publishes_nothing(spark, work, tmp_path):
     (tmp_path / "a.csv").write_text(f"{CSV_HEADER}\n{csv_line(0)}\nbroken\n")
     topic = JsonLinesTopic(spark, work.path("topic"))
