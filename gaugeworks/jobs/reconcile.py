@@ -8,6 +8,7 @@ from gaugeworks.jobs.archive import READING_KEY, last_logged, logged_readings
 from gaugeworks.operators.csv_lines import check_lines
 from gaugeworks.operators.frames import cached, spread
 from gaugeworks.operators.messages import decode_readings
+from gaugeworks.operators.pruning import covering_days
 from gaugeworks.schemas import VALUES_DDL
 from gaugeworks.sources.tables import Layout, Table
 
@@ -30,9 +31,9 @@ def reconcile(
     spark = lines.sparkSession
     published = decode_readings(spread(deliveries)).withColumnRenamed("timestamp", "ts")
     with cached(logged_readings(check_lines(spread(lines)))) as logged:
-        days = [row.day for row in logged.select("day").distinct().collect()]
         arrived = _sightings(archive, logged=False).union(_sightings(published, logged=False))
-        sightings = _sightings(logged, logged=True).union(arrived.filter(utc_day("ts").isin(days)))
+        nearby = arrived.filter(covering_days(logged, "ts"))
+        sightings = _sightings(logged, logged=True).union(nearby)
         with cached(_fates(sightings)) as fates:
             lost_keys = fates.filter(~F.col("delivered"))
             lost = last_logged(logged).join(lost_keys, list(READING_KEY), "left_semi")

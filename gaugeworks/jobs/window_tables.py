@@ -15,6 +15,7 @@ from gaugeworks.functions.measures import (
 from gaugeworks.functions.times import MINUTE, period_start, utc_day, utc_month
 from gaugeworks.operators.frames import spread
 from gaugeworks.operators.messages import decode_readings
+from gaugeworks.operators.pruning import covering_days
 from gaugeworks.operators.windows import hot_readings, window_averages
 from gaugeworks.schemas import VALUES_DDL
 from gaugeworks.scratch import materialize
@@ -74,8 +75,7 @@ def merge_messages(deliveries: DataFrame, archive: DataFrame, table: str) -> Non
 
 
 def _new_minutes(messages: DataFrame, archive: DataFrame) -> DataFrame:
-    days = [row[0] for row in messages.select(utc_day("ts")).distinct().collect()]
-    archived = archive.filter(utc_day("ts").isin(days)).select("sensor", "ts").distinct()
+    archived = archive.filter(covering_days(messages, "ts")).select("sensor", "ts").distinct()
     published = utc_day("publish_time").alias("published")
     return _by_month(
         messages.join(archived, ["sensor", "ts"], "left_anti")

@@ -109,24 +109,23 @@ def _items() -> Column:
     """
     record_type = CHARACTER.toNullable()
     page_type = StructType().add(RESULTS_KEY, ArrayType(record_type))
-    is_usual = F.col("body").rlike(_usual_page_pattern())
     no_record, no_element = F.lit(None).cast(record_type), F.lit(None).cast("string")
 
     def item(record: Column, element: Column) -> Column:
         return F.struct(record.alias("record"), element.alias("element"))
 
     records, elements = F.from_json("body", page_type)[RESULTS_KEY], let(_results(), J.as_array)
-    return F.when(is_usual, F.transform(records, lambda r: item(r, no_element))).otherwise(
+    return F.when(_is_usual_page(), F.transform(records, lambda r: item(r, no_element))).otherwise(
         F.transform(elements, lambda element: item(no_record, element))
     )
 
 
-def _usual_page_pattern() -> str:
+def _is_usual_page() -> Column:
     """A flat ``info`` object and then records with exactly the schema's keys, in its order."""
     scalar = f"(?:{J.STRING_PATTERN}|{J.NUMBER_PATTERN}|null)"
     info = _listed(f"{J.STRING_PATTERN}: ?+{scalar}")
     results = _usual_pattern(ArrayType(CHARACTER))
-    return rf'\A\{{"info": ?+\{{{info}\}}, ?+"{RESULTS_KEY}": ?+{results}\}}\z'
+    return F.col("body").rlike(rf'\A\{{"info": ?+\{{{info}\}}, ?+"{RESULTS_KEY}": ?+{results}\}}\z')
 
 
 def _usual_pattern(data_type: DataType) -> str:

@@ -7,9 +7,11 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # Spark's default encoding of timestamps has no statistics that a scan could skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every Column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The default of 100 generated classes is fewer than one run of a streaming job needs.
+    # Some streaming jobs generate more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }

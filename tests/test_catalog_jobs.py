@@ -67,6 +67,7 @@ def test_only_one_object_with_an_array_of_results_is_usable(spark):
     bodies = {
         '{"results": [null, NaN, [1, 2]]}': 3,
         '{"results": 1, "results": []}': 0,
+        '{"info": {"results": 5}, "results": []}': 0,
         '{"results": [], "results": 1}': None,
         '{"results": "[]"}': None,
         '{"results": []} trailing': None,
