@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -35,6 +37,17 @@ class Folder:
         file_system.deleteOnExit(path)
         return child
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator["Folder"]:
+        """Make a new subfolder that is removed at the end of the block."""
+        child = self.create_temporary(name)
+        try:
+            yield child
+        finally:
+            file_system, path = child._open()
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is missing."""
         file_system, path = self._open()

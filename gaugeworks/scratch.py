@@ -3,6 +3,8 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from gaugeworks.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -35,10 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and unlike ``checkpoint()`` it tells the planner the true size of the
     rows, so the next step of an iteration picks its join strategy from facts.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark).create_temporary(_new_name())
+    return _written(rows, shared_folder(rows.sparkSession).create_temporary(_new_name()))
+
+
+@contextmanager
+def interim_store(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the steps of one computation, whose files go when the block ends."""
+    with shared_folder(spark).temporary(_new_name()) as folder:
+        yield lambda rows: _written(rows, folder / _new_name())
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
 class Workspace:
