@@ -62,6 +62,26 @@ class Folder:
         stream.write(content)
         stream.close()
 
+    def get(self, name: str) -> bytes:
+        """Read a small file of the folder."""
+        file_system, path = (self / name)._open()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def hidden_sibling(self, suffix: str) -> "Folder":
+        """A folder beside this one and named after it, which Spark's readers pass over."""
+        parent, slash, name = self.uri.rstrip("/").rpartition("/")
+        return Folder(self.spark, f"{parent}{slash}.{name}.{suffix}")
+
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder, or a file, an address that is still free."""
+        file_system, path = self._open()
+        if target.exists() or not file_system.rename(path, target._open()[1]):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
     def size_of(self, name: str) -> int:
         """The bytes in one of the folder's files; 0 if it is missing."""
         file_system, path = (self / name)._open()

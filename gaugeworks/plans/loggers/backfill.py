@@ -70,16 +70,8 @@ def stream_csv_folder_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         write_csv_files(lines.filter(wave), folder)
         with local_tuning(spark):
             await_all(start_csv_watch(spark, folder, run, topic, ledger, work.table("bad_lines")))
-    return (
-        work.read(ledger)
-        .groupBy(file_id_of("file").alias("file_id"))
-        .agg(
-            F.sum("published").alias("published"),
-            F.sum("rejected").alias("rejected"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
-    )
+    file_id = file_id_of("file").alias("file_id")
+    return work.read(ledger).select(file_id, "published", "rejected", "first_ts", "last_ts")
 
 
 def merge_backfill_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,23 @@ from gaugeworks.operators.frames import cached
 from gaugeworks.operators.joins import join_side
 
 # A longer file is written in several parts, so that no task has to write all of it.
-_LINES_PER_PART = 250_000
+LINES_PER_PART = 250_000
+_PART = r"/first_line=(\d+)/[^/]+$"
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """``file``, ``split`` and ``line`` for every line under a location, ended by LF or CRLF."""
+    """``file``, ``first_line``, ``split`` and ``line`` for every line, ended by LF or CRLF.
+
+    A long file may come in parts, as ``FILE/first_line=N/ANY_NAME``. They count as one ``FILE``.
+    """
     text = reader.text(location, lineSep="\n", recursiveFileLookup=True)
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    path = F.col("_metadata.file_path")
+    first_line = F.regexp_extract(path, _PART, 1).try_cast("bigint")
     return text.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.regexp_replace(path, _PART, "").alias("file"),
+        F.coalesce(first_line, F.lit(1)).alias("first_line"),
         F.col("_metadata.file_block_start").alias("split"),
         line.alias("line"),
     )
@@ -41,40 +48,33 @@ def numbered_lines(
     """
     positioned = scanned.withColumn("_position", F.monotonically_increasing_id())
     with cached(prepare(positioned)) as lines:
-        splits = lines.groupBy("file", "split").agg(
+        split = ["file", "first_line", "split"]
+        splits = lines.groupBy(*split).agg(
             F.count("*").alias("lines"), F.max("_position").alias("last")
         )
-        last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-        shift = (last_line_no - F.col("last")).alias("_shift")
-        with join_side(splits.select("file", "split", shift)) as shifts:
+        in_part = F.sum("lines").over(Window.partitionBy("file", "first_line").orderBy("split"))
+        shift = (F.col("first_line") - 1 + in_part - F.col("last")).alias("_shift")
+        with join_side(splits.select(*split, shift)) as shifts:
             yield (
-                lines.join(shifts, ["file", "split"])
+                lines.join(shifts, split)
                 .withColumn("line_no", F.col("_position") + F.col("_shift"))
-                .drop("split", "_position", "_shift")
+                .drop("first_line", "split", "_position", "_shift")
             )
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:
-    """Add rows of ``file_id``, ``line_no`` and ``line`` to a folder as the files they came from.
-
-    Readers drop the first line of a file, so a part that lacks line 1 opens with an empty line.
-    """
-    parts = lines.withColumn("part", F.expr(f"line_no div {_LINES_PER_PART}"))
-    is_header = F.col("line_no") == 1
-    headers = parts.groupBy("file_id", "part").agg(
-        F.max(F.when(is_header, F.col("line")).otherwise("")).alias("line")
-    )
+    """Add rows of ``file_id``, ``line_no`` and ``line`` to a folder as the files they came from."""
+    part = Window.partitionBy("file_id", F.expr(f"(line_no - 1) div {LINES_PER_PART}"))
     (
-        headers.unionByName(parts.filter(~is_header), allowMissingColumns=True)
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
+        lines.withColumn("first_line", F.min("line_no").over(part))
+        .sortWithinPartitions("file_id", "first_line", "line_no")
         .drop("line_no")
         .write.mode("append")
-        .partitionBy("file_id", "part")
+        .partitionBy("file_id", "first_line")
         .text(folder, lineSep="\r\n")
     )
 
 
 def file_id_of(file: str) -> Column:
-    """The ``file_id`` in the path of a file from ``write_csv_files``."""
-    return F.regexp_extract(file, r"/file_id=(-?\d+)/part=", 1).cast("bigint")
+    """The ``file_id`` in the name that ``scan_lines`` gives to a file from ``write_csv_files``."""
+    return F.regexp_extract(file, r"/file_id=(-?\d+)$", 1).cast("bigint")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from gaugeworks.folders import Folder
 
 DELIVERY_DDL = "message_id bigint, publish_time timestamp, payload binary"
+# By default a file stream passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class Topic(ABC):
@@ -41,7 +43,7 @@ class _FolderTopic(Topic):
     location: str
 
     def stream(self) -> DataFrame:
-        return self._open(self.spark.readStream)
+        return self._open(self.spark.readStream.options(**ANY_FILE_AGE))
 
     def read(self) -> DataFrame:
         """The deliveries so far."""

@@ -9,7 +9,7 @@ from gaugeworks.operators.csv_lines import GOOD, HEADER, bad_lines, good_lines
 from gaugeworks.operators.messages import encode_messages
 from gaugeworks.sources.csv_files import scan_lines
 from gaugeworks.sources.tables import Layout, Table
-from gaugeworks.sources.topics import Topic
+from gaugeworks.sources.topics import ANY_FILE_AGE, Topic
 from gaugeworks.streaming.runtime import MicroBatch, StreamRun
 
 FILE_LEDGER = Layout(
@@ -43,8 +43,8 @@ def start_csv_watch(
             batch.append_once(quarantine, bad_lines(lines))
             batch.append_once(ledger, _ledger_entries(lines))
 
-    # A logger may upload weeks late with the files' own dates, which Spark skips by default.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    # A logger may upload weeks late with the files' own dates.
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     return [run.each_batch("files", scan_lines(reader, folder), publish)]
 
 
