@@ -46,7 +46,8 @@ def publish_csv(
         rejects = quarantine.keep(bad)
         readings = csv_lines.keep_devices(csv_lines.good_lines(lines), devices)
         topic.publish(encode_messages(readings), segment)
-        return Counts(written=readings.count(), rejected=rejects.count())
+        read = lines.filter(F.col("verdict") != csv_lines.HEADER).count()
+        return Counts(read, written=readings.count(), rejected=rejects.count())
 
 
 def publish_readings(readings: DataFrame, topic: Topic, quarantine: Quarantine) -> None:

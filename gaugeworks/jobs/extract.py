@@ -1,11 +1,13 @@
 """Extract the records of saved catalog pages into a folder of Avro files."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.operators import pages
-from gaugeworks.operators.frames import spread
+from gaugeworks.operators.frames import counted, literal_frame, spread
 from gaugeworks.operators.joins import lookup
 from gaugeworks.schemas import CHARACTER
 from gaugeworks.sources.avro import write_avro
@@ -19,18 +21,27 @@ PAGE_LEDGER = Layout(
 REJECTS_BY_RUN = Layout(
     "page bigint, fetch_id bigint, position int, reason string, content string, run int", ("run",)
 )
+FINISHED_RUNS = Layout("run int")
 
 
-def extract_catalog(responses: DataFrame, target: str, quarantine: Quarantine) -> Counts:
+def extract_catalog(
+    responses: DataFrame,
+    target: str,
+    quarantine: Quarantine,
+    on_the_way: Callable[[DataFrame], DataFrame] = lambda records: records,
+) -> Counts:
     """Write the valid records of each page's first usable response to ``target``.
 
-    A rerun replaces the folder. Invalid records and pages without a usable response go to the
-    quarantine; the counts are those of records.
+    A rerun replaces the folder, or raises and leaves it as it was. Invalid records and pages
+    without a usable response go to the quarantine; the counts are those of records. ``on_the_way``
+    is a last step of the caller's own, such as masking a field.
     """
     with pages.first_answers(spread(responses)) as used:
         quarantine.keep(pages.rejects(used))
-        write_avro(pages.valid_records(used), target, CHARACTER, RECORD_NAME)
-        return Counts(*used.agg(*_record_counts()).first())
+        records, written = counted(on_the_way(pages.valid_records(used)))
+        write_avro(records, target, CHARACTER, RECORD_NAME)
+        read, rejected = used.agg(F.count("position"), F.count("bad_field")).first()
+        return Counts(read, written(), rejected)
 
 
 def resume_extract(
@@ -40,13 +51,16 @@ def resume_extract(
 
     Each run writes the subfolder ``run=N`` of the target and then swaps in a new ledger. A run that
     dies before the swap has finished nothing: the next one takes the same number and writes over
-    its files, so every page is extracted exactly once.
+    its files, so every page is extracted exactly once. A run that finds nothing to do counts too;
+    the runs are listed in a table named after the ledger, with ``_runs``.
     """
     spark = responses.sparkSession
     ledger = Table(spark, ledger_table, PAGE_LEDGER).create()
     quarantine = Table(spark, quarantine_table, REJECTS_BY_RUN).create()
+    runs = Table(spark, f"{ledger_table}_runs", FINISHED_RUNS).create()
     before = ledger.read()
-    run = (before.agg(F.max("finished_in")).first()[0] or 0) + 1
+    # The ledger knows of a run that died between the swap and being listed.
+    run = (runs.read().union(before.select("finished_in")).agg(F.max("run")).first()[0] or 0) + 1
     finished = before.filter(F.col("finished_in").isNotNull()).select("page")
     open_responses = lookup(spread(responses), finished, "page", how="left_anti")
 
@@ -54,18 +68,13 @@ def resume_extract(
         progress = used.groupBy("page").agg(
             F.max(F.when(F.col("usable"), run)).alias("finished_in"),
             F.max(F.when(F.col("usable"), F.col("fetch_id"))).alias("fetch_id"),
-            *_record_counts(),
+            F.count_if(pages.is_valid_record()).alias("written"),
+            F.count("bad_field").alias("rejected"),
         )
         answered = used.filter("usable")
         if not answered.isEmpty():
             write_avro(pages.valid_records(answered), f"{target}/run={run}", CHARACTER, RECORD_NAME)
             quarantine.replace_partitions(pages.rejects(answered).withColumn("run", F.lit(run)))
         ledger.replace(before.join(progress, "page", "left_anti").unionByName(progress))
+    runs.append(literal_frame(spark, [(run,)], FINISHED_RUNS.ddl))
     return ledger.read()
-
-
-def _record_counts() -> tuple[Column, Column]:
-    return (
-        F.count_if(pages.is_valid_record()).alias("written"),
-        F.count("bad_field").alias("rejected"),
-    )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.errors import BadInputError, JobError
 from gaugeworks.functions.times import parse_instant
 from gaugeworks.jobs.quarantine import Counts, Quarantine
-from gaugeworks.operators.frames import conform, literal_frame, unpack
+from gaugeworks.operators.frames import conform, counted, literal_frame, unpack
 from gaugeworks.schemas import CHARACTER, character_ddl
 from gaugeworks.sources.avro import read_avro
 from gaugeworks.sources.tables import Layout, Table
@@ -36,8 +36,9 @@ def load_catalog(spark: SparkSession, source: str, table: str, quarantine: Quara
     unreadable = records.filter(~readable).drop("instant")
     rejects = quarantine.keep(unreadable.withColumn("reason", F.lit("unreadable created")))
     target = Table(spark, table, CHARACTER_TABLE)
+    records, read = counted(records)
     target.replace(records.filter(readable).withColumn("created", F.col("instant")))
-    return Counts(written=target.read().count(), rejected=rejects.count())
+    return Counts(read(), written=target.read().count(), rejected=rejects.count())
 
 
 def load_series(

@@ -10,16 +10,12 @@ from gaugeworks.sources.tables import Layout, Table
 
 @dataclass(frozen=True)
 class Counts:
-    """What became of a job's input rows."""
+    """What became of a job's input rows. Each is measured on its own, so a loss would show."""
 
+    read: int
     written: int
     rejected: int
 
-    @property
-    def read(self) -> int:
-        """Every row read is either written or rejected."""
-        return self.written + self.rejected
-
 
 @dataclass(frozen=True)
 class Quarantine:

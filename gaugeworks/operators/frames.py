@@ -1,10 +1,10 @@
 """Small tools for shaping DataFrames and for steering how often they are computed."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,12 @@ def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells how many passed in the first action on them."""
+    seen = Observation()
+    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]
+
+
 def unpack(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of an expensive struct as columns, computing it once per row.
 

@@ -24,7 +24,7 @@ RESULTS_KEY = "results"
 
 def count_records(responses: DataFrame) -> DataFrame:
     """Add ``records``, the length of the results array; null if the response is unusable."""
-    return unpack(responses, F.struct(J.array_length(_results()).alias("records")))
+    return unpack(responses.drop("records"), F.struct(J.array_length(_results()).alias("records")))
 
 
 def check_records(responses: DataFrame) -> DataFrame:

@@ -47,18 +47,32 @@ def _declare(data_type: DataType, name: str, nullable: bool) -> object:
 
 def read_avro(spark: SparkSession, location: str) -> DataFrame:
     """Read a file or folder by the schema that the files carry."""
-    return spark.read.format(AVRO).load(location)
+    folder = Folder(spark, location)
+    outgoing = folder.hidden_sibling("outgoing")
+    interrupted = not folder.exists() and outgoing.exists()
+    return spark.read.format(AVRO).load(f"{outgoing.uri}/*.avro" if interrupted else location)
 
 
 def write_avro(rows: DataFrame, location: str, schema: StructType, record_name: str) -> None:
     """Write rows under a declared schema, in place of what an earlier run wrote there.
 
-    A location that holds anything else is refused, so that a mistyped address destroys nothing.
+    The rows go to a standby folder beside the location, and the two change places once they are
+    all written. So a failed run leaves the old extract whole, and a finished one keeps it on
+    standby until the next. A location that holds anything else is refused.
     """
     folder = Folder(rows.sparkSession, location)
     for name in folder.names():
         if not re.fullmatch(r"[_.].*|part-.*\.avro", name):
             raise JobError(f"{location} holds {name}, which is not part of an Avro extract")
+    standby, outgoing = folder.hidden_sibling("standby"), folder.hidden_sibling("outgoing")
+    if outgoing.exists():
+        # An earlier run died while the folders were changing places.
+        outgoing.move_to(standby if folder.exists() else folder)
     writer = conform(rows, schema).write.format(AVRO).mode("overwrite")
-    writer.option("avroSchema", avro_schema(schema, record_name)).save(location)
-    folder.mark_complete()
+    writer.option("avroSchema", avro_schema(schema, record_name)).save(standby.uri)
+    standby.mark_complete()
+    if folder.exists():
+        folder.move_to(outgoing)
+    standby.move_to(folder)
+    if outgoing.exists():
+        outgoing.move_to(standby)

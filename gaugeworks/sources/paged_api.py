@@ -1,11 +1,13 @@
 """The pages of an API, and ways to have requests for them answered.
 
 A transport takes requests, rows of ``page``, ``url`` and ``attempt``, and returns each with a
-``fetch_id`` and a ``body``. The body is null if the request got no answer.
+``fetch_id``, ``fetched_at``, ``http_status`` and ``body``. The last two are null without an answer.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -13,6 +15,8 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeworks import __version__
 
@@ -21,6 +25,7 @@ Transport = Callable[[DataFrame, float], DataFrame]
 _HEADERS = {"Accept": "application/json", "User-Agent": f"gaugeworks/{__version__}"}
 # Bodies are handed to Spark in groups of this many, so that a task holds few at a time.
 _BODIES_PER_BATCH = 32
+_ANSWER_DDL = "fetched_at timestamp, http_status int, body string"
 
 
 @dataclass(frozen=True)
@@ -38,34 +43,38 @@ class PageRange:
 
 def http_transport(requests: DataFrame, timeout_seconds: float) -> DataFrame:
     """Fetch on the executors, one request at a time per task."""
+    # The attempt goes above the page number, so a page's ids rise from one attempt to the next.
+    fetch_id = F.shiftleft(F.col("attempt").cast("bigint"), 48) + F.col("page")
+    numbered = requests.withColumn("fetch_id", fetch_id)
+    answered = StructType.fromDDL(f"{numbered.schema.toNullable().toDDL()}, {_ANSWER_DDL}")
 
-    def fetch(url: str) -> str | None:
-        try:
+    def fetch(url: str) -> dict:
+        answer = {"fetched_at": datetime.now(UTC)}
+        with suppress(OSError, HTTPException, UnicodeDecodeError):
             try:
                 response = urlopen(Request(url, headers=_HEADERS), timeout=timeout_seconds)
             except HTTPError as error_page:
                 response = error_page
             with response:
-                return response.read().decode("utf-8")
-        except (OSError, HTTPException, UnicodeDecodeError):
-            return None
+                answer["http_status"] = response.status
+                answer["body"] = response.read().decode("utf-8")
+        return answer
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for offset in range(0, batch.num_rows, _BODIES_PER_BATCH):
-                part = batch.slice(offset, _BODIES_PER_BATCH)
-                bodies = [fetch(url) for url in part["url"].to_pylist()]
-                yield part.append_column("body", pa.array(bodies, pa.string()))
+                part = batch.slice(offset, _BODIES_PER_BATCH).to_pylist()
+                rows = [request | fetch(request["url"]) for request in part]
+                yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(answered))
 
-    # The attempt goes above the page number, so a page's ids rise from one attempt to the next.
-    fetch_id = F.shiftleft(F.col("attempt").cast("bigint"), 48) + F.col("page")
-    numbered = requests.withColumn("fetch_id", fetch_id)
-    return numbered.mapInArrow(fetch_all, f"{numbered.schema.toNullable().toDDL()}, body string")
+    return numbered.mapInArrow(fetch_all, answered)
 
 
 def recorded_transport(responses: DataFrame, attempts: int) -> Transport:
     """Answer from a saved crawl: a page's nth request gets its nth response by ``fetch_id``."""
     attempt = F.row_number().over(Window.partitionBy("page").orderBy("fetch_id"))
-    answers = responses.select("page", attempt.alias("attempt"), "fetch_id", "body")
+    answers = responses.select(
+        "page", attempt.alias("attempt"), "fetch_id", "fetched_at", "http_status", "body"
+    )
     reachable = answers.filter(F.col("attempt") <= attempts)
     return lambda requests, _timeout: requests.join(reachable, ["page", "attempt"], "left")

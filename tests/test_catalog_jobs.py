@@ -5,8 +5,12 @@ import random
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from gaugeworks.analytics.catalog import crawl_outcomes, page_coverage
 from gaugeworks.errors import BadInputError, JobError
+from gaugeworks.folders import Folder
 from gaugeworks.jobs.catalog_merge import merge_crawl, store_characters
 from gaugeworks.jobs.extract import extract_catalog, resume_extract
 from gaugeworks.jobs.history import merge_extract
@@ -99,6 +103,45 @@ def test_scan_retries_only_open_pages_and_feeds_the_extract(spark, work, tmp_pat
     assert rows_of(outcomes, "page", "attempts", "records") == [(1, 1, 1), (2, 2, 2), (3, 3, None)]
     extract_catalog(read_responses(spark, saved), work.path("avro"), Quarantine(work.table("bad")))
     assert rows_of(read_avro(spark, work.path("avro")), "id") == [(1,), (2,), (3,)]
+    health = crawl_outcomes(read_responses(spark, saved)).filter("hour_start IS NOT NULL")
+    by_outcome = rows_of(health.groupBy("outcome").sum("responses"))
+    assert by_outcome == [("no answer", 3), ("records", 2), ("unusable", 1)]
+    assert page_coverage(read_responses(spark, saved), pages).count() == 3
+
+
+def extract_ids(work, *ids, **options):
+    crawl = responses_frame(work.spark, [response(1, 1, [character(number) for number in ids])])
+    return extract_catalog(crawl, work.path("avro"), Quarantine(work.table("bad")), **options)
+
+
+def test_extract_survives_a_failed_write_and_a_crash_in_the_swap(spark, work):
+    def stored():
+        return rows_of(read_avro(spark, work.path("avro")), "id")
+
+    extract_ids(work, 1)
+    with pytest.raises(PySparkException, match="disk full"):
+        broken = F.raise_error("disk full").cast("string")
+        extract_ids(work, 2, on_the_way=lambda records: records.withColumn("name", broken))
+    assert stored() == [(1,)]
+    landing = Folder(spark, work.path("avro"))
+    landing.move_to(landing.hidden_sibling("outgoing"))
+    assert stored() == [(1,)]
+    extract_ids(work, 3)
+    assert stored() == [(3,)]
+    assert extract_ids(work) == Counts(0, 0, 0)
+    assert stored() == []
+
+
+def test_counts_show_records_that_were_lost_on_the_way(work):
+    assert extract_ids(work, 1, 2, on_the_way=lambda rows: rows.filter("id = 1")) == Counts(2, 1, 0)
+
+
+def test_run_that_finishes_nothing_still_takes_a_number(spark, work):
+    outputs = work.path("avro"), work.table("ledger"), work.table("bad")
+    crawl = responses_frame(spark, [response(5, 1, [character(1)])])
+    assert resume_extract(crawl.limit(0), *outputs).isEmpty()
+    for _ in range(2):
+        assert rows_of(resume_extract(crawl, *outputs)) == [(1, 2, 5, 1, 0)]
 
 
 def test_extract_is_replaced_by_a_rerun_but_not_by_a_strict_failure(spark, work):
@@ -113,7 +156,8 @@ def test_extract_is_replaced_by_a_rerun_but_not_by_a_strict_failure(spark, work)
         response(5, 3),
         response(6, 3, body="<html>"),
     ]
-    assert extract_catalog(responses_frame(spark, crawl), target, Quarantine(table)) == Counts(2, 1)
+    counts = extract_catalog(responses_frame(spark, crawl), target, Quarantine(table))
+    assert counts == Counts(read=3, written=2, rejected=1)
     assert rows_of(work.read(table)) == [
         (1, 2, 2, "invalid id", '{"id":"~x"}'),
         (3, 6, None, "unusable response", "<html>"),
@@ -151,7 +195,7 @@ def test_load_replaces_the_nested_table_unless_it_fails(spark, work):
         return load_catalog(spark, work.path(name), table, Quarantine(rejects, strict))
 
     load("first", [character(8), character(9)], strict=True)
-    assert load("second", [character(1), character(2, created="soon")], False) == Counts(1, 1)
+    assert load("second", [character(1), character(2, created="soon")], False) == Counts(2, 1, 1)
     assert rows_of(work.read(rejects), "id", "reason") == [(2, "unreadable created")]
     with pytest.raises(BadInputError):
         load("third", [character(3), character(4, created="")], strict=True)

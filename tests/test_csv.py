@@ -16,7 +16,8 @@ from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.operators.csv_lines import check_lines, good_lines, keep_devices
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.messages import decode_readings
-from gaugeworks.sources.csv_files import numbered_lines, scan_lines
+from gaugeworks.sources import csv_files
+from gaugeworks.sources.csv_files import file_id_of, numbered_lines, scan_lines, write_csv_files
 from gaugeworks.sources.topics import JsonLinesTopic
 from gaugeworks.streaming.csv_folder import start_csv_watch
 from gaugeworks.streaming.monitor import Monitor, backfill_and_monitor
@@ -93,7 +94,7 @@ def test_bad_lines_keep_their_numbers_across_splits(spark, work, tmp_path, confi
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{CSV_HEADER}\nbroken\n".encode()))
     topic, quarantine = JsonLinesTopic(spark, work.path("topic")), Quarantine(work.table("bad"))
 
-    assert publish_csv(spark, str(tmp_path), topic, quarantine) == Counts(written=295, rejected=5)
+    assert publish_csv(spark, str(tmp_path), topic, quarantine) == Counts(300, 295, 5)
     rejects = rows_of(work.read(quarantine.table), "file", "line_no", "line")
     assert [(Path(file).name, number, line) for file, number, line in rejects] == [
         *(("long.csv", number, "") for number in (71, 141, 211, 281)),
@@ -154,3 +155,17 @@ def test_watched_files_are_published_once_despite_a_crash(spark, work, tmp_path)
         (0, 0, None, None),
         (2, 1, at(1), at(5)),
     ]
+
+
+def test_file_written_in_parts_has_one_ledger_row_and_true_line_numbers(spark, work):
+    broken = csv_files.LINES_PER_PART + 5
+    line = F.when(F.col("id") == broken, "broken").otherwise(csv_line(0)).alias("line")
+    lines = spark.range(1, broken + 2).select(F.lit(7).alias("file_id"), F.col("id"), line)
+    write_csv_files(lines.withColumnRenamed("id", "line_no"), work.path("csv"))
+    topic, run = JsonLinesTopic(spark, work.path("topic")), StreamRun(work.path("progress"))
+    ledger, bad = work.table("ledger"), work.table("bad")
+    await_all(start_csv_watch(spark, work.path("csv"), run, topic, ledger, bad))
+
+    assert len(spark.read.text(work.path("csv")).inputFiles()) == 2
+    assert rows_of(work.read(bad), file_id_of("file"), "line_no") == [(7, broken)]
+    assert rows_of(work.read(ledger), "published", "rejected") == [(broken - 1, 1)]
