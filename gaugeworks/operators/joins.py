@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.frames import cached
+from gaugeworks.session import shuffle_tasks
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with more rows than this is spread over SALTS tasks.
@@ -77,7 +78,7 @@ class HotKeys:
         keys, salts = list(self.keys), self._salts()
         if self.hashes:
             keys, rows = [*keys, "_salt"], rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows.sparkSession)
         with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as arranged:
             if self.hashes:
                 yield lambda facts: _join_salted(arranged, facts, self.keys, salts, "inner")

@@ -33,23 +33,29 @@ def _new_name() -> str:
     return f"gaugeworks_{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder within the shared one, which goes when the application ends."""
+    return shared_folder(spark).create_temporary(_new_name())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, and unlike ``checkpoint()`` it tells the planner the true size of the
     rows, so the next step of an iteration picks its join strategy from facts.
     """
-    return _written(rows, shared_folder(rows.sparkSession).create_temporary(_new_name()))
+    return store_at(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def interim_store(spark: SparkSession) -> Iterator[Store]:
     """A ``materialize`` for the steps of one computation, whose files go when the block ends."""
     with shared_folder(spark).temporary(_new_name()) as folder:
-        yield lambda rows: _written(rows, folder / _new_name())
+        yield lambda rows: store_at(rows, folder / _new_name())
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+def store_at(rows: DataFrame, folder: Folder) -> DataFrame:
+    """``materialize`` into a given folder that is still empty."""
     rows.write.mode("append").parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 

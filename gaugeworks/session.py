@@ -1,8 +1,10 @@
 """A Spark session with settings that suit these jobs. The jobs also run on any other session."""
 
+import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -36,11 +38,26 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@contextmanager
-def local_tuning(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, fill in the settings that the session leaves open, for one block."""
+def local_tuning(spark: SparkSession) -> AbstractContextManager[None]:
+    """On a single machine, fill in the settings that suit one, for one block."""
     cores = spark.sparkContext.defaultParallelism
     settings = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+    return defaults(spark, settings)
+
+
+def send_with_jobs(module: str) -> None:
+    """Have a module's task functions travel with their jobs, so executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The tasks of a shuffle. Naming them keeps Spark from merging small but costly partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in those of the settings that the session leaves open, for one block."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
