@@ -81,6 +81,8 @@ class _Encoder:
         for token in self._added_tokens:
             for row in np.flatnonzero(pc.match_substring(texts, token)):
                 cuts[text_edges[row] : text_edges[row + 1]] = False
+        # White space that ends a text is not ahead of the next text's first word.
+        cuts[text_edges - 1] = False
         cuts[text_edges] = True
         chunk_edges = np.flatnonzero(cuts)
         chunks = _cut(pa.py_buffer(data), chunk_edges).dictionary_encode()
