@@ -34,25 +34,38 @@ class LabelModel:
         """Fit to patterns of 0/1 ``votes``, each seen ``counts`` times. Unknown ``labels`` are NaN.
 
         Known labels anchor the meaning of the classes, so together they weigh at least as much as
-        the rest. Without any, the classes start from the patterns in which several voters fire.
+        the rest. The others start in class 1 if several voters fire. Voters who echo each other
+        can make that a bad start, so a few counts are tried and the likeliest model is taken.
         """
         known = ~np.isnan(labels)
         labelled, unlabelled = counts[known].sum(), counts[~known].sum()
         discount = min(labelled / unlabelled, 1) if labelled and unlabelled else 1
         weights = counts * np.where(known, 1, discount)
-        toxic = votes.sum(axis=1) >= 2
-        for _ in range(_ITERATIONS):
-            toxic = np.where(known, labels, toxic)
-            model = cls._most_likely(votes, np.stack([1 - toxic, toxic]) * weights)
-            toxic = model.posterior(votes)
-        return model
+
+        def climb(toxic: np.ndarray) -> "LabelModel":
+            for _ in range(_ITERATIONS):
+                toxic = np.where(known, labels, toxic)
+                model = cls._most_likely(votes, np.stack([1 - toxic, toxic]) * weights)
+                toxic = model.posterior(votes)
+            return model
+
+        def likelihood(model: "LabelModel") -> float:
+            clean, toxic = model._log_joint(votes)
+            as_labelled = np.where(labels == 1, toxic, clean)
+            return weights @ np.where(known, as_labelled, np.logaddexp(clean, toxic))
+
+        return max((climb(votes.sum(axis=1) >= firing) for firing in (2, 3, 4)), key=likelihood)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of votes."""
+        clean, toxic = self._log_joint(votes)
+        return sigmoid(toxic - clean)
+
+    def _log_joint(self, votes: np.ndarray) -> np.ndarray:
         voters = np.arange(len(self.parents))
         firing = self.given[:, votes[:, self.parents].astype(int), voters]
-        clean, toxic = np.log(np.where(votes, firing, 1 - firing)).sum(axis=2)
-        return sigmoid(toxic - clean + np.log(self.prevalence / (1 - self.prevalence)))
+        priors = np.log([[1 - self.prevalence], [self.prevalence]])
+        return priors + np.log(np.where(votes, firing, 1 - firing)).sum(axis=2)
 
     @classmethod
     def _most_likely(cls, votes: np.ndarray, mass: np.ndarray) -> "LabelModel":

@@ -1,6 +1,6 @@
 """Count terms in texts, and mine the terms that mark one class of documents.
 
-A term is a lower-case word, or a stem of four to six characters followed by ``*``.
+A term is a lower-case word, or a stem of four to seven characters followed by ``*``.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugeworks.llm.batches import Batches, small_slices
 from gaugeworks.scratch import interim_store
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _USE_DDL = "term string, unmarked bigint, doc_id bigint, context string"
 
 
@@ -65,20 +65,23 @@ class Words:
 def mine_terms(examples: DataFrame, min_precision: float, most: int) -> list[str]:
     """The terms that best tell the ``marked`` of some ``doc_id`` and ``text`` rows, best first.
 
-    A term's uses in marked texts count once per distinct preceding word, so a text that was copied
-    many times does not bring in all its vocabulary. A term must beat chance by a likelihood ratio
-    that allows for the number of terms tried.
+    Uses of a term after the same word count once, so a text that was copied many times does not
+    bring in all its vocabulary. A term must beat chance by a likelihood ratio that allows for the
+    number of terms tried.
     """
     with interim_store(examples.sparkSession) as store:
-        uses = store(examples.select("doc_id", "text", "marked").mapInArrow(_uses, _USE_DDL))
-        unmarked = uses.groupBy("term").agg(F.sum("unmarked").alias("unmarked"))
-        marked = uses.dropna(subset="doc_id").groupBy("term").agg(
-            F.count("*").alias("uses"),
-            F.count_distinct("context").alias("support"),
-            (F.min("doc_id") < F.max("doc_id")).alias("in_several"),
+        uses = examples.select("doc_id", "text", "marked").mapInArrow(_uses, _USE_DDL)
+        terms = store(
+            uses.groupBy("term").agg(
+                F.sum("unmarked").alias("unmarked"),
+                F.count("doc_id").alias("marked"),
+                F.count_distinct("context").alias("support"),
+                (F.min("doc_id") < F.max("doc_id")).alias("in_several"),
+            )
         )
-        terms = store(marked.filter("in_several AND support > 2").join(unmarked, "term"))
-        marked_uses, unmarked_uses = uses.agg(F.count("doc_id"), F.sum("unmarked")).first()
+        tried = F.col("in_several") & (F.col("support") > 2)
+        totals = terms.agg(F.sum("marked"), F.sum("unmarked"), F.count_if(tried))
+        marked_uses, unmarked_uses, trials = totals.first()
         if not (marked_uses and unmarked_uses):
             return []
         chance = marked_uses / (marked_uses + unmarked_uses)
@@ -86,8 +89,8 @@ def mine_terms(examples: DataFrame, min_precision: float, most: int) -> list[str
         precision = support / (support + against)
         evidence = support * F.log(precision / chance)
         evidence += F.zeroifnull(against * F.log((1 - precision) / (1 - chance)))
-        precise = terms.filter(precision >= max(min_precision, chance))
-        telling = precise.filter(evidence > math.log(terms.count() + 1))
+        precise = terms.filter(tried & (precision >= max(min_precision, chance)))
+        telling = precise.filter(evidence > math.log(trials + 1))
         return [row.term for row in telling.orderBy(evidence.desc(), "term").take(most)]
 
 
@@ -96,9 +99,10 @@ def _uses(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in small_slices(batches):
         words = Words(batch["text"])
         in_marked = batch["marked"].to_numpy(zero_copy_only=False)[words.rows]
-        unmarked = np.bincount(words.codes[~in_marked], minlength=len(words.vocabulary))
-        ids = batch["doc_id"].take(words.rows[in_marked])
         before = np.where(np.diff(words.rows, prepend=-1), words.codes, np.roll(words.codes, 1))
+        pairs = pc.unique((words.codes.astype(np.int64) << 32 | before)[~in_marked]).to_numpy()
+        unmarked = np.bincount(pairs >> 32, minlength=len(words.vocabulary))
+        ids = batch["doc_id"].take(words.rows[in_marked])
         contexts = words.vocabulary.take(before[in_marked])
         for terms in words.terms():
             summed = pa.table({"term": terms, "n": unmarked}).group_by("term", use_threads=False)

@@ -67,7 +67,7 @@ class Voters:
         votes = np.column_stack([hits >= 2, percent >= 0.5, by_lexicon > 0, *found])
         # Capped, so that the number of hits in a very long text cannot outweigh their rarity.
         amounts = [np.log1p(np.minimum(amount, 4)) for amount in (hits, percent)]
-        features = np.column_stack([np.ones(len(text)), *amounts, *found, by_term > 0])
+        features = np.column_stack([np.ones(len(text)), *amounts, hits >= 2, *found, by_term > 0])
         return votes.astype(float), features
 
 
@@ -115,7 +115,7 @@ def train(
     with interim_store(docs.sparkSession) as store:
         labels = store(known_labels(labels, "toxic"))
         examples = lookup(docs, sample_of(labels, "doc_id", training_documents), "doc_id")
-        mined = mine_terms(examples.withColumn("marked", F.col("label") == 1), 0.95, _MINED_TERMS)
+        mined = mine_terms(examples.withColumn("marked", F.col("label") == 1), 0.8, _MINED_TERMS)
         shares = {f"mined_{n}": mined[n::_MINED_LEXICONS] for n in range(_MINED_LEXICONS)}
         voters = Voters({**lexicons, **shares}, patterns)
         label_model = _fit_label_model(_vote(docs, voters).join(labels, "doc_id", "left"), voters)
