@@ -3,9 +3,6 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
+from gaugeworks.session import send_with_jobs
 
-from pyspark import cloudpickle
-
-# Task functions travel with their jobs, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_jobs(__name__)

@@ -20,6 +20,7 @@ from gaugeworks.llm.batches import Batches, small_slices
 from gaugeworks.llm.corpus import texts
 from gaugeworks.operators.joins import lookup
 from gaugeworks.scratch import Store, interim_store, materialize
+from gaugeworks.session import shuffle_tasks
 
 ASCII_SPACE = b" \t\n\v\f\r"
 
@@ -57,7 +58,7 @@ def _settle(spilled: DataFrame, bucket_bytes: int, store: Store, level: int = 0)
     """The final verdict on every spilled record. Only those that lead a group hold its content."""
     leaders = spilled.filter("doc_id = keep_id")
     size = F.sum(F.octet_length("content") + _RECORD_OVERHEAD)
-    tasks = int(spilled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(spilled.sparkSession)
     # Buckets are half full on average, and several go to a task so that the tasks come out even.
     buckets = max(math.ceil(2 * (leaders.agg(size).first()[0] or 0) / bucket_bytes), 8 * tasks)
     leaders = leaders.withColumn("bucket", F.pmod(F.xxhash64("digest", F.lit(level)), buckets))

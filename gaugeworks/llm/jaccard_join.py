@@ -34,6 +34,7 @@ from gaugeworks.llm.shingles import (
 from gaugeworks.operators.graphs import connected_components
 from gaugeworks.operators.joins import lookup
 from gaugeworks.scratch import Store, interim_store, materialize
+from gaugeworks.session import shuffle_tasks
 
 _SET_DDL = "doc_id bigint, digest binary, size bigint, tokens binary"
 _TOKEN_BYTES = 4
@@ -189,7 +190,7 @@ class ChosenPathJoin:
         # Most buckets hold one set. They are dropped before any tokens are shuffled.
         company = F.count("*").over(Window.partitionBy("path"))
         shared = small.withColumn("company", company).filter("company > 1").drop("company")
-        buckets = shared.join(sets, "doc_id").repartition(_tasks(sets), "path")
+        buckets = shared.join(sets, "doc_id").repartition(shuffle_tasks(sets.sparkSession), "path")
         buckets = buckets.sortWithinPartitions("path", "doc_id")
         find_hubs = partial(_find_hubs, self._least_agreement())
         return buckets.mapInArrow(find_hubs, "doc_id bigint, hub bigint")
@@ -213,7 +214,7 @@ class ChosenPathJoin:
     def _compare(self, visits: DataFrame) -> DataFrame:
         """Per set and tile: the documents it ``links`` to, and the ``first`` set it is chained to."""
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        tiles = visits.withColumns(tile).repartition(_tasks(visits), *tile)
+        tiles = visits.withColumns(tile).repartition(shuffle_tasks(visits.sparkSession), *tile)
         tiles = tiles.sortWithinPartitions(*tile, "doc_id")
         compare_tiles = partial(_compare_tiles, self.words, self.threshold)
         return tiles.mapInArrow(compare_tiles, "doc_id bigint, links bigint, first bigint")
@@ -265,8 +266,3 @@ def _compare_tiles(words: int, threshold: float, batches: Batches) -> Iterator[p
 
 def _token(position: Column) -> Column:
     return F.substring("tokens", position * _TOKEN_BYTES + 1, _TOKEN_BYTES)
-
-
-def _tasks(rows: DataFrame) -> int:
-    """A fixed task count, for work that is heavier than the size of its rows suggests to Spark."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gaugeworks.llm.corpus import WORD, texts
 from gaugeworks.operators.joins import lookup
 from gaugeworks.scratch import interim_store, materialize
+from gaugeworks.session import shuffle_tasks
 
 _TOLERANCE = 1e-9
 
@@ -120,7 +121,7 @@ def _fly_shards(undecided: DataFrame, seed: int, level: int) -> DataFrame:
         return shard.assign(copies=certain + chances).drop(columns="shard")
 
     shard = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(level)), F.col("shards"))
-    tasks = int(undecided.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(undecided.sparkSession)
     dealt = undecided.withColumn("shard", shard).repartition(tasks, "source", "shard")
     return dealt.groupBy("source", "shard").applyInPandas(fly_shard, undecided.schema)
 
