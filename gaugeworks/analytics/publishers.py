@@ -48,7 +48,7 @@ def publish_lag(deliveries: DataFrame) -> DataFrame:
         bands_per_octave=8,
     )
     disorder = (
-        Series.over_time("sensor", "publish_time", "message_id")
+        Series.by_volume(messages, "sensor", "publish_time", "message_id")
         .with_running_max(messages, "latest", F.col("timestamp"))
         .groupBy("sensor")
         .agg(F.count_if(F.col("timestamp") < F.col("latest")).alias("out_of_order"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import utc_day
+from gaugeworks.functions.times import DAY, utc_day
 from gaugeworks.jobs.archive import READING_KEY, last_logged, logged_readings
 from gaugeworks.operators.csv_lines import check_lines
 from gaugeworks.operators.frames import cached, spread
 from gaugeworks.operators.messages import decode_readings
-from gaugeworks.operators.pruning import covering_days
+from gaugeworks.operators.pruning import covering_periods
 from gaugeworks.schemas import VALUES_DDL
 from gaugeworks.sources.tables import Layout, Table
 
@@ -32,7 +32,7 @@ def reconcile(
     published = decode_readings(spread(deliveries)).withColumnRenamed("timestamp", "ts")
     with cached(logged_readings(check_lines(spread(lines)))) as logged:
         arrived = _sightings(archive, logged=False).union(_sightings(published, logged=False))
-        nearby = arrived.filter(covering_days(logged, "ts"))
+        nearby = arrived.filter(covering_periods(logged, "ts", DAY))
         sightings = _sightings(logged, logged=True).union(nearby)
         with cached(_fates(sightings)) as fates:
             lost_keys = fates.filter(~F.col("delivered"))

@@ -12,16 +12,17 @@ from gaugeworks.functions.measures import (
     is_finite,
     merged_avg_and_count,
 )
-from gaugeworks.functions.times import MINUTE, period_start, utc_day, utc_month
+from gaugeworks.functions.times import DAY, MINUTE, period_start, utc_day, utc_month
 from gaugeworks.operators.frames import spread
 from gaugeworks.operators.messages import decode_readings
-from gaugeworks.operators.pruning import covering_days
+from gaugeworks.operators.pruning import covering_periods
 from gaugeworks.operators.windows import hot_readings, window_averages
 from gaugeworks.schemas import VALUES_DDL
 from gaugeworks.scratch import materialize
 from gaugeworks.sources.tables import Layout, Table
 
 HOT_TABLE = Layout(f"{VALUES_DDL}, timestamp timestamp, sensor string")
+DAILY_WINDOWS = Layout("timestamp timestamp, avg double, count bigint, day date", ("day",))
 # added counts the merged messages, and merged_days names the days on which they were published.
 MINUTE_TABLE = Layout(
     "timestamp timestamp, avg double, count bigint, added bigint, merged_days array<date>, "
@@ -36,6 +37,18 @@ def rebuild_hot_table(archive: DataFrame, table: str, threshold: float = HOT_THR
     Table(archive.sparkSession, table, HOT_TABLE).replace(hot)
 
 
+def daily_windows(archive: DataFrame) -> DataFrame:
+    """The monitor's minutes from the archive, over all non-null temperatures, with their ``day``."""
+    windows = window_averages(archive.filter(F.isnotnull("temp")), "ts")
+    return windows.withColumn("day", utc_day("timestamp")).hint("rebalance", "day")
+
+
+def rebuild_window_table(archive: DataFrame, table: str) -> None:
+    """Store ``daily_windows``, replacing the days covered."""
+    target = Table(archive.sparkSession, table, DAILY_WINDOWS).create()
+    target.replace_partitions(daily_windows(archive))
+
+
 def store_minutes(archive: DataFrame, table: str) -> None:
     """Store the mean and count of finite temperatures per minute, replacing the months covered."""
     minutes = window_averages(archive.filter(is_finite("temp")), "ts").withColumns(
@@ -75,7 +88,7 @@ def merge_messages(deliveries: DataFrame, archive: DataFrame, table: str) -> Non
 
 
 def _new_minutes(messages: DataFrame, archive: DataFrame) -> DataFrame:
-    archived = archive.filter(covering_days(messages, "ts")).select("sensor", "ts").distinct()
+    archived = archive.filter(covering_periods(messages, "ts", DAY)).select("sensor", "ts").distinct()
     published = utc_day("publish_time").alias("published")
     return _by_month(
         messages.join(archived, ["sensor", "ts"], "left_anti")

@@ -66,6 +66,11 @@ def rejected_messages(checked: DataFrame) -> DataFrame:
     return rejected.drop(*MESSAGE.names).withColumnRenamed("verdict", "reason")
 
 
+def as_readings(checked: DataFrame) -> DataFrame:
+    """Like ``accepted_messages``, with ``timestamp`` as an instant."""
+    return accepted_messages(checked).withColumn("timestamp", F.timestamp_millis("timestamp"))
+
+
 def decode_readings(deliveries: DataFrame, strict: bool = False) -> DataFrame:
     """The valid deliveries with their nine fields; ``timestamp`` is an instant.
 
@@ -76,7 +81,7 @@ def decode_readings(deliveries: DataFrame, strict: bool = False) -> DataFrame:
         complaint = F.format_string("message %s is invalid: %s", "message_id", "verdict")
         verdict = F.when(F.col("verdict") == VALID, VALID).otherwise(F.raise_error(complaint))
         checked = checked.withColumn("verdict", verdict)
-    return accepted_messages(checked).withColumn("timestamp", F.timestamp_millis("timestamp"))
+    return as_readings(checked)
 
 
 def repair_messages(rejected: DataFrame) -> DataFrame:

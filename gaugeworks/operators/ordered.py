@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import HOUR, MICROS, micros_between, period_number
+from gaugeworks.operators.joins import HotKeys
 
 # A slice of with_next_within is this many reaches long, so one row in this many is copied.
 _REACHES_PER_SLICE = 4
+# In microseconds, from a minute down. Each divides the one before.
+_FINER_SLICES = (60 * MICROS, MICROS, 10_000, 100, 1)
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,22 @@ class Series:
         """One series per key in time order, in slices of the given length."""
         return cls([key], [time, *tie_breakers], period_number(time, seconds))
 
+    @classmethod
+    def by_volume(cls, rows: DataFrame, key: str, time: str, *tie_breakers: str) -> "Series":
+        """Like ``over_time``, but a slice with too many rows is cut finer, again and again.
+
+        This runs one job, and one more per refinement. Rows with one instant stay together.
+        """
+        micros = F.unix_micros(time)
+        start = micros - F.pmod(micros, F.lit(HOUR * MICROS))
+        for length in _FINER_SLICES:
+            crowded = HotKeys.of(rows.select(key, start.alias("start")), key, "start").hashes
+            if not crowded:
+                break
+            finer = micros - F.pmod(micros, F.lit(length))
+            start = F.when(F.xxhash64(key, start).isin(crowded), finer).otherwise(start)
+        return cls([key], [time, *tie_breakers], start)
+
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of the given columns of the row before; null at the start."""
         previous = F.lag(F.struct(*columns))

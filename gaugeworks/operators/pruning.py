@@ -1,28 +1,28 @@
-"""Keep a long archive from being read in full when only a few of its days matter."""
+"""Keep a long table from being read in full when only a few stretches of time matter."""
 
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.times import DAY, period_number
+from gaugeworks.functions.times import period_number
 
 _MAX_RANGES = 16
 
 
-def covering_days(rows: DataFrame, time: str) -> Column:
-    """A test of the column ``time`` that passes at least every UTC day on which ``rows`` have one.
+def covering_periods(rows: DataFrame, time: str, seconds: int) -> Column:
+    """A test of the column ``time`` that passes at least every period in which ``rows`` have one.
 
     The test is a few ranges, which Parquet can check against its statistics. One range would not
     do, since a single clock that is stuck in 1970 would stretch it over the whole archive.
     """
-    days = sorted(day for (day,) in rows.select(period_number(time, DAY)).distinct().collect())
-    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    periods = sorted(n for (n,) in rows.select(period_number(time, seconds)).distinct().collect())
+    gaps = [(before, after) for before, after in pairwise(periods) if after - before > 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
-    firsts = days[:1] + [after for _, after in widest]
-    lasts = [before for before, _ in widest] + days[-1:]
+    firsts = periods[:1] + [after for _, after in widest]
+    lasts = [before for before, _ in widest] + periods[-1:]
     covered = F.lit(False)
     for first, last in zip(firsts, lasts, strict=True):
-        start, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (first, last + 1))
+        start, end = (F.timestamp_seconds(F.lit(period * seconds)) for period in (first, last + 1))
         covered |= (F.col(time) >= start) & (F.col(time) < end)
     return covered

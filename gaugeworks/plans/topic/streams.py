@@ -1,8 +1,8 @@
 """The streaming jobs, fed with the recorded topic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.times import HOUR, MICROS, MINUTE
 from gaugeworks.models.outliers import MIX_MODELS, fit_mix_models
 from gaugeworks.schemas import VALUES
-from gaugeworks.scratch import Workspace
+from gaugeworks.scratch import Workspace, materialize
 from gaugeworks.sources.avro import read_avro
 from gaugeworks.sources.datasets import MESSAGES, READINGS, ROSTER
 from gaugeworks.sources.tables import Table
@@ -21,6 +21,7 @@ from gaugeworks.streaming.scoring import start_outlier_scores
 from gaugeworks.streaming.sessions import MotionSessions
 
 MONITOR_STOPPED_AT = datetime(2025, 3, 31, 12, 0, 30, tzinfo=UTC)
+CLOCK_HALTS = (MONITOR_STOPPED_AT, datetime(2025, 4, 1, 13, 15, tzinfo=UTC))
 
 
 def monitor_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,22 @@ def monitor_restart_after_stop(
     return _monitor_tables(work, monitor, "temp")
 
 
+def monitor_quiet_topic(
+    spark: SparkSession, data_dir: str, halts: Sequence[datetime] = CLOCK_HALTS
+) -> DataFrame:
+    """The monitor's window table at each halt of a topic's clock, and once it has gone quiet."""
+    work, deliveries = Workspace(spark), MESSAGES.read(spark, data_dir)
+    monitor = Monitor(work.table("hot"), work.table("windows"), work.table("rejects"))
+    instants = [int(halt.timestamp() * MICROS) for halt in halts]
+    last_published = deliveries.agg(F.max(F.unix_micros("publish_time"))).first()[0] or 0
+    instants.append(max([*instants, last_published]) + 5 * MINUTE * MICROS)
+    views = [
+        materialize(work.read(monitor.window_table).withColumn("halt", F.lit(halt)))
+        for halt in Replay(work, monitor.start).play_with_halts(deliveries, instants)
+    ]
+    return reduce(DataFrame.union, views).select("halt", "timestamp", "avg", "count")
+
+
 def processing_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message with the time at which the stream processed it."""
     work = Workspace(spark)
@@ -120,7 +137,7 @@ def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a sensor published nothing for over half an hour."""
     job = sensor_state.start_silence_alerts
-    return _replay_into_table(Workspace(spark), data_dir, job).drop("month")
+    return _replay_into_table(Workspace(spark), data_dir, job).drop("batch")
 
 
 def stream_motion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

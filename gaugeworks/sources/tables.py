@@ -80,6 +80,21 @@ class Table:
         """Add rows."""
         self.conformed(rows).write.insertInto(self.name)
 
+    def append_once(self, rows: DataFrame, tag: str) -> None:
+        """Add rows, unless rows were added under this tag before.
+
+        They are saved under the tag first and then moved into the table. An attempt after a crash
+        moves what is still there, and the emptied folder remains as the record of the tag.
+        """
+        saved = self._appended / tag
+        if not saved.is_complete():
+            writer = self.conformed(rows).write.partitionBy(*self.layout.partition_by)
+            writer.parquet(saved.uri, mode="overwrite")
+            saved.mark_complete()
+        _move_parts(saved, self._current_version())
+        if self.layout.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace all contents of an unpartitioned table, creating it if it is missing.
 
@@ -88,7 +103,7 @@ class Table:
         """
         if self.layout.partition_by:
             raise ValueError(f"{self.name} is partitioned; use replace_partitions")
-        if self._version(0).has("_spark_metadata"):
+        if self._version(0).has("_spark_metadata") or self._appended.exists():
             raise JobError(f"a stream appends to table {self.name}; replace another table")
         existed = self.exists()
         if existed:
@@ -115,6 +130,15 @@ class Table:
         self._home.put(_SWAP_DUE, b"yes")
         self._finish_swap()
 
+    def clear_partitions_of(self, rows: DataFrame) -> None:
+        """Delete the stored rows that share their only partition column with any of ``rows``."""
+        (column,) = self.layout.partition_by
+        nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
+        for (value,) in rows.select(F.col(column).cast("string")).distinct().collect():
+            partition = f"PARTITION ({column} = {'NULL' if value is None else repr(value)})"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows that share their keys with a change, and add the other changes.
 
@@ -137,15 +161,22 @@ class Table:
     def _pending(self) -> Folder:
         return self._home / "pending"
 
+    @property
+    def _appended(self) -> Folder:
+        return self._home / "appended"
+
     def _version(self, number: int) -> Folder:
         return self._home / f"v{number}"
 
     def _version_numbers(self) -> list[int]:
         return sorted(int(name[1:]) for name in self._home.names() if re.fullmatch(r"v\d+", name))
 
-    def _register(self) -> None:
+    def _current_version(self) -> Folder:
         versions = [self._version(number) for number in reversed(self._version_numbers())]
-        location = next(filter(Folder.is_complete, versions), None) or self._version(0).create()
+        return next(filter(Folder.is_complete, versions), None) or self._version(0).create()
+
+    def _register(self) -> None:
+        versions, location = self._version_numbers(), self._current_version()
         partition_by = ", ".join(self.layout.partition_by)
         partitioning = f"OPTIONS ({_DYNAMIC_OVERWRITE}) PARTITIONED BY ({partition_by})"
         self.spark.sql(
@@ -169,3 +200,11 @@ class Table:
         if self._home.size_of(_SWAP_DUE):
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._pending.uri))
             self._home.put(_SWAP_DUE)
+
+
+def _move_parts(source: Folder, target: Folder) -> None:
+    for name in source.names():
+        if "=" in name:
+            _move_parts(source / name, target / name)
+        elif name.startswith("part-"):
+            (source / name).move_to(target.create() / name)

@@ -18,6 +18,7 @@ from gaugeworks.folders import Folder
 DELIVERY_DDL = "message_id bigint, publish_time timestamp, payload binary"
 # By default a file stream passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_HASHED = "hashed"
 
 
 class Topic(ABC):
@@ -37,13 +38,17 @@ class Topic(ABC):
 
 @dataclass(frozen=True)
 class _FolderTopic(Topic):
-    """A folder with one subfolder, called a segment, for each act of publishing."""
+    """A folder with one subfolder, called a segment, for each act of publishing.
+
+    ``options`` go to Spark's file stream; ``maxBytesPerTrigger`` bounds a micro-batch.
+    """
 
     spark: SparkSession
     location: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
-        return self._open(self.spark.readStream.options(**ANY_FILE_AGE))
+        return self._open(self.spark.readStream.options(**{**ANY_FILE_AGE, **self.options}))
 
     def read(self) -> DataFrame:
         """The deliveries so far."""
@@ -74,12 +79,14 @@ class _FolderTopic(Topic):
 class JsonLinesTopic(_FolderTopic):
     """Text files with one message per line, published when their file was written.
 
-    Lines carry no id, so equal lines of one file count as deliveries of one message.
+    Lines carry no id and are given a hash. So equal lines of one file count as deliveries of one
+    message, and ids say nothing about order; see ``ids_follow_order``.
     """
 
     def _deliveries(self, reader) -> DataFrame:
+        message_id = F.xxhash64("_metadata.file_path", "value")
         return reader.text(self.location).select(
-            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+            message_id.alias("message_id", metadata={_HASHED: True}),
             F.col("_metadata.file_modification_time").alias("publish_time"),
             F.col("value").cast("binary").alias("payload"),
         )
@@ -99,8 +106,10 @@ class ParquetTopic(_FolderTopic):
         return reader.schema(DELIVERY_DDL).parquet(self.location)
 
     def _write(self, messages: DataFrame, segment_uri: str) -> None:
+        # Each segment counts on from its own place among 2**62, far from any other's.
+        first_id = F.shiftrightunsigned(F.xxhash64(F.lit(segment_uri)), 2)
         deliveries = messages.select(
-            F.monotonically_increasing_id().alias("message_id"),
+            (first_id + F.monotonically_increasing_id()).alias("message_id"),
             F.current_timestamp().alias("publish_time"),
             "payload",
         )
@@ -137,11 +146,21 @@ def kafka_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def ids_follow_order(deliveries: DataFrame) -> bool:
+    """Whether, of two messages with one publish time, the later has the higher id."""
+    return _HASHED not in deliveries.schema["message_id"].metadata
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://servers/name?option=value``, ``parquet:FOLDER`` or ``FOLDER``."""
-    if address.startswith("kafka://"):
-        url = urlsplit(address)
-        return KafkaTopic(spark, url.netloc, url.path.lstrip("/"), dict(parse_qsl(url.query)))
-    if address.startswith("parquet:"):
-        return ParquetTopic(spark, address.removeprefix("parquet:"))
-    return JsonLinesTopic(spark, address)
+    """The topic at ``kafka://SERVERS/NAME``, ``parquet:FOLDER`` or ``FOLDER``.
+
+    Options for Spark's reader may follow, as in ``FOLDER?maxBytesPerTrigger=1000000``.
+    """
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if place.startswith("kafka://"):
+        url = urlsplit(place)
+        return KafkaTopic(spark, url.netloc, url.path.lstrip("/"), options)
+    if place.startswith("parquet:"):
+        return ParquetTopic(spark, place.removeprefix("parquet:"), options)
+    return JsonLinesTopic(spark, place, options)

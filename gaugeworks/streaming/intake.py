@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions.times import utc_day
+from gaugeworks.functions.times import HOUR, period_number
 from gaugeworks.operators import messages
 from gaugeworks.operators.frames import cached, conform
 from gaugeworks.schemas import ARCHIVED_MESSAGE, VALUES, VALUES_DDL
@@ -20,8 +20,8 @@ STAMPED_READINGS = Layout(
 )
 UNIQUE_READINGS = Layout(
     f"sensor string, timestamp timestamp, message_id bigint, {VALUES_DDL}, copies bigint, "
-    "day date, batch string",
-    ("day", "batch"),
+    "hour bigint, batch string",
+    ("hour", "batch"),
 )
 LATER_COPIES = Layout("sensor string, timestamp timestamp, copies bigint, batch string", ("batch",))
 
@@ -60,7 +60,7 @@ def start_deduplication(
     """Keep a table with the first message of each reading, that is of each sensor and time.
 
     A repeat is recognized however late it comes, because the table itself is the memory: a batch
-    looks up the keys of the days that it touches. Stored rows are never rewritten. Copies that
+    looks up the keys of the minutes that it touches. Stored rows are never rewritten. Copies that
     arrive in later batches are counted in ``copies_table``; see ``with_all_copies``.
     """
     unique = Table(deliveries.sparkSession, table, UNIQUE_READINGS).create()
@@ -69,11 +69,12 @@ def start_deduplication(
     def store(batch: MicroBatch) -> None:
         first = F.min(F.struct("publish_time", "message_id", *VALUES)).alias("first")
         grouped = batch.rows.groupBy(*_READING_KEY).agg(first, F.count("*").alias("copies"))
-        day = utc_day("timestamp").alias("day")
-        arrivals = grouped.select(*_READING_KEY, "first.*", "copies", day)
+        hour = period_number("timestamp", HOUR).alias("hour")
+        arrivals = grouped.select(*_READING_KEY, "first.*", "copies", hour)
         with cached(arrivals), batch.known_keys(unique, arrivals, _READING_KEY) as known:
             batch.append_once(later_copies, arrivals.join(known, _READING_KEY, "left_semi"))
-            batch.append_once(unique, arrivals.join(known, _READING_KEY, "left_anti"))
+            unseen = arrivals.join(known, _READING_KEY, "left_anti")
+            batch.append_once(unique, unseen.hint("rebalance", "hour"))
 
     return [run.each_batch("unique", messages.decode_readings(deliveries), store)]
 

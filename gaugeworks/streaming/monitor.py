@@ -2,25 +2,39 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions.measures import HOT_THRESHOLD
-from gaugeworks.functions.times import MINUTE
+from gaugeworks.errors import JobError
+from gaugeworks.functions.measures import HOT_THRESHOLD, is_hot, merged_avg_and_count
+from gaugeworks.functions.times import MICROS, MINUTE, utc_month
 from gaugeworks.jobs.backfill import publish_csv
 from gaugeworks.jobs.quarantine import Counts, Quarantine
 from gaugeworks.jobs.window_tables import HOT_TABLE
-from gaugeworks.operators.messages import decode_readings
+from gaugeworks.operators import messages
+from gaugeworks.operators.frames import cached
 from gaugeworks.operators.windows import hot_readings, window_averages
 from gaugeworks.sources.tables import Layout
 from gaugeworks.sources.topics import Topic
-from gaugeworks.streaming.intake import start_quarantine
-from gaugeworks.streaming.reading_windows import start_corrected_windows
-from gaugeworks.streaming.runtime import StreamRun, all_or_none, await_all
+from gaugeworks.streaming.intake import REJECTED_MESSAGES
+from gaugeworks.streaming.reading_windows import CORRECTED_WINDOWS
+from gaugeworks.streaming.runtime import (
+    END_OF_TIME,
+    INPUT_AFTER_END,
+    CarriedState,
+    MicroBatch,
+    StreamRun,
+    await_all,
+)
 
 WINDOW_TABLE = Layout("avg double, timestamp timestamp, count bigint")
 
+_QUERY = "monitor"
+_TOTALS_DDL = "timestamp timestamp, avg double, count bigint, hot_count bigint, changed boolean"
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -42,26 +56,66 @@ class Monitor:
     by_reading_time: bool = False
 
     def start(self, deliveries: DataFrame, run: StreamRun) -> list[StreamingQuery]:
-        """Start one query per table. Each commits on its own, so the tables can briefly differ."""
-        strict = self.quarantine_table is None
-        hot = hot_readings(decode_readings(deliveries, strict), self.threshold)
-        with all_or_none() as queries:
-            queries += self._start_windows(deliveries, run, strict)
-            queries.append(run.append("hot", hot, self.hot_table, HOT_TABLE))
-            if not strict:
-                queries += start_quarantine(deliveries, run, self.quarantine_table)
-        return queries
-
-    def _start_windows(
-        self, deliveries: DataFrame, run: StreamRun, strict: bool
-    ) -> list[StreamingQuery]:
-        if self.by_reading_time:
-            return start_corrected_windows(
-                deliveries, run, self.window_table, self.window_seconds, self.threshold, strict
-            )
-        readings = decode_readings(run.clocked(deliveries), strict)
-        windows = window_averages(readings, "publish_time", self.window_seconds)
-        return [run.append("windows", windows, self.window_table, WINDOW_TABLE)]
+        """Start one query, which reads and validates each message once for all three tables."""
+        open_table = partial(run.own_table, deliveries.sparkSession, _QUERY)
+        hot = open_table(self.hot_table, HOT_TABLE)
+        layout = CORRECTED_WINDOWS if self.by_reading_time else WINDOW_TABLE
+        windows = open_table(self.window_table, layout)
+        quarantine = self.quarantine_table and open_table(self.quarantine_table, REJECTED_MESSAGES)
+        state = CarriedState(run, _TOTALS_DDL)
+
+        def advance(batch: MicroBatch) -> None:
+            with cached(batch.rows) as rows:
+                seen = _survey(rows, run.wait_seconds)
+                was, now = state.advance_clock(batch, seen.by_messages, seen.by_ticks)
+                if seen.deliveries and was == END_OF_TIME and not self.by_reading_time:
+                    raise JobError(INPUT_AFTER_END)
+                if seen.first_invalid and not quarantine:
+                    raise JobError("message {} is invalid: {}".format(*seen.first_invalid))
+                checked = rows.filter(F.isnull("tick"))
+                readings = messages.as_readings(checked)
+                if seen.first_invalid:
+                    quarantine.append_once(messages.rejected_messages(checked), batch.tag)
+                if seen.deliveries:
+                    hot.append_once(hot_readings(readings, self.threshold), batch.tag)
+                totals = self._add_up(state.before(batch), readings)
+                if self.by_reading_time:
+                    changed = state.save(batch, totals).filter("changed")
+                    windows.upsert(changed.withColumn("month", utc_month("timestamp")), ["timestamp"])
+                else:
+                    end = F.unix_micros("timestamp") + self.window_seconds * MICROS
+                    open_until_now = state.save(batch, totals.filter(end > was))
+                    windows.append_once(open_until_now.filter(end <= now), batch.tag)
+
+        checked = messages.check_messages(deliveries)
+        kept_payload = F.when(F.col("verdict") != messages.VALID, F.col("payload"))
+        stream = run.with_ticks(checked.withColumn("payload", kept_payload))
+        return [run.each_batch(_QUERY, stream, advance)]
+
+    def _add_up(self, totals: DataFrame, readings: DataFrame) -> DataFrame:
+        """One row per window, so the state grows with the calendar at most, never with traffic."""
+        time = "timestamp" if self.by_reading_time else "publish_time"
+        hot_count = F.count_if(is_hot(self.threshold)).alias("hot_count")
+        added = window_averages(readings, time, self.window_seconds, hot_count)
+        both = added.withColumn("changed", F.lit(True)).unionByName(
+            totals.withColumn("changed", F.lit(False))
+        )
+        return both.groupBy("timestamp").agg(
+            *merged_avg_and_count(),
+            F.sum("hot_count").alias("hot_count"),
+            F.bool_or("changed").alias("changed"),
+        )
+
+
+def _survey(rows: DataFrame, wait_seconds: int) -> Row:
+    """What a batch holds, and how far its messages and its ticks move the clock."""
+    invalid = F.when(F.col("verdict") != messages.VALID, F.struct("message_id", "verdict"))
+    return rows.agg(
+        F.count("verdict").alias("deliveries"),
+        F.min(invalid).alias("first_invalid"),
+        (F.max(F.unix_micros("publish_time")) - wait_seconds * MICROS).alias("by_messages"),
+        F.max("tick").alias("by_ticks"),
+    ).first()
 
 
 def backfill_and_monitor(

@@ -1,7 +1,7 @@
 """Play recorded deliveries through a streaming job, to reprocess them or to try the job out."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -32,10 +32,21 @@ class Replay:
         those of ``even_cuts``. The job is restarted for each wave and reads it as one micro-batch.
         """
         cuts = even_cuts(deliveries) if cuts is None else cuts
-        reached = [F.col("publish_time") >= F.timestamp_micros(F.lit(cut)) for cut in cuts]
-        for wave, (begun, over) in enumerate(pairwise([F.lit(True), *reached, F.lit(False)])):
-            self.topic.deliver(deliveries.filter(begun & ~over))
-            self.run_job(final=wave == len(cuts))
+        for number, wave in enumerate(_waves(deliveries, cuts)):
+            self.topic.deliver(wave)
+            self.run_job(final=number == len(cuts))
+
+    def play_with_halts(self, deliveries: DataFrame, halts: Sequence[int]) -> Iterator[int]:
+        """Feed the job up to each halt, set the topic's clock there, and yield the halt's number.
+
+        The input is not ended, so the job could go on.
+        """
+        for number, (halt, wave) in enumerate(zip(halts, _waves(deliveries, halts)), start=1):
+            self.topic.deliver(wave)
+            self.run_job()
+            StreamRun(self.checkpoint).tick(deliveries.sparkSession, halt)
+            self.run_job()
+            yield number
 
     def run_job(self, final: bool = False) -> None:
         """Start the job from its checkpoint and wait until it has read what is on the topic."""
@@ -47,6 +58,12 @@ class Replay:
             await_all(self.job(stream, StreamRun(self.checkpoint, final=final)))
 
 
+def _waves(deliveries: DataFrame, cuts: Sequence[int]) -> Iterator[DataFrame]:
+    reached = [F.col("publish_time") >= F.timestamp_micros(F.lit(cut)) for cut in cuts]
+    for begun, over in pairwise([F.lit(True), *reached, F.lit(False)]):
+        yield deliveries.filter(begun & ~over)
+
+
 def even_cuts(deliveries: DataFrame) -> list[int]:
     """Cuts for equally long waves: two, or as many as keep a wave within the cluster's reach."""
     micros = F.unix_micros("publish_time")

@@ -1,20 +1,31 @@
 """What all streaming jobs share: saved progress, the topic's clock, and sinks safe to replay."""
 
+import json
+import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeworks.errors import JobError
 from gaugeworks.folders import Folder
-from gaugeworks.functions.times import MAX_EPOCH_MILLIS, MINUTE
+from gaugeworks.functions.times import MAX_EPOCH_MILLIS, MICROS, MINUTE
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.joins import join_side, lookup
+from gaugeworks.operators.pruning import covering_periods
+from gaugeworks.session import defaults
 from gaugeworks.sources.tables import Layout, Table
 
+# The topic's clock, in epoch microseconds, once the input has been declared finished.
+END_OF_TIME = MAX_EPOCH_MILLIS * 1000
+INPUT_AFTER_END = "messages arrived after a final run had closed all windows; use a new checkpoint"
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -29,16 +40,17 @@ class MicroBatch:
         """Add rows to a table partitioned by ``batch``, in place of those of an earlier attempt."""
         table.replace_partitions(rows.withColumn("batch", F.lit(self.tag)))
 
-    @contextmanager
-    def known_keys(self, table: Table, arrivals: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
-        """The keys of the arrivals that other batches have already added to such a table.
+    def earlier_rows(self, table: Table, arrivals: DataFrame, time: str) -> DataFrame:
+        """What other batches have added to such a table around the times of the arrivals."""
+        nearby = table.read_partitions_of(arrivals).filter(covering_periods(arrivals, time, MINUTE))
+        return nearby.filter(F.col("batch") != self.tag)
 
-        Only the key columns of the arrivals' partitions are read, and only once.
-        """
-        earlier = table.read_partitions_of(arrivals).filter(F.col("batch") != self.tag)
-        known = lookup(earlier.select(keys), arrivals.select(keys), *keys, how="left_semi")
-        with join_side(known) as side:
-            yield side
+    def known_keys(
+        self, table: Table, arrivals: DataFrame, keys: list[str]
+    ) -> AbstractContextManager[DataFrame]:
+        """The keys of the arrivals that are among those rows. The last key must be the time."""
+        earlier = self.earlier_rows(table, arrivals, keys[-1])
+        return join_side(lookup(earlier.select(keys), arrivals.select(keys), *keys, how="left_semi"))
 
 
 @dataclass(frozen=True)
@@ -49,9 +61,11 @@ class StreamRun:
     ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it takes what
     has arrived and ends.
 
-    A window by publish time closes once a message ``wait_seconds`` past its end has been read.
-    ``final`` declares that nothing more will come, which closes the remaining windows. A final run
-    must take its input in one batch, so drain a rate-limited source with a normal run first.
+    A window by publish time closes once the topic's clock reaches its end. The clock runs
+    ``wait_seconds`` behind the newest message, and ``tick`` moves it while the topic is quiet.
+    ``final`` declares that nothing more will come, which closes the remaining windows; later input
+    is an error. A final run must take its input in one batch, so drain a rate-limited source with a
+    normal run first.
     """
 
     checkpoint: str
@@ -63,25 +77,65 @@ class StreamRun:
         if self.final and self.interval:
             raise ValueError("a final run cannot have a trigger interval")
 
+    def tick(self, spark: SparkSession, micros: int) -> None:
+        """Declare that all messages published before an instant have arrived."""
+        clock, name = self._clock(spark), str(micros)
+        if not clock.has(name):
+            clock.put(f"_{name}", name.encode())
+            (clock / f"_{name}").move_to(clock / name)
+
+    def tick_while_idle(
+        self, spark: SparkSession, queries: Sequence[StreamingQuery], every_seconds: float
+    ) -> None:
+        """Until a query ends, move the clock along whenever all have run out of messages."""
+        with _supervised(queries):
+            while True:
+                quiet_since = time.time()
+                for query in queries:
+                    query.processAllAvailable()
+                if not all(query.isActive for query in queries):
+                    return
+                self.tick(spark, int((quiet_since - self.wait_seconds) * MICROS))
+                time.sleep(every_seconds)
+
+    def with_ticks(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries, and among them rows that hold nothing but a ``tick`` in microseconds."""
+        spark = deliveries.sparkSession
+        if self.final:
+            self.tick(spark, END_OF_TIME)
+        ticks = spark.readStream.text(self._clock(spark).uri)
+        ticks = ticks.select(F.col("value").cast("bigint").alias("tick"))
+        return deliveries.unionByName(ticks, allowMissingColumns=True)
+
     def clocked(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries with a watermark on ``publish_time``.
+        """The deliveries with the topic's clock as a watermark on ``publish_time``.
 
-        Only a row can move a watermark. The end of the input is therefore signalled by one row from
-        a side folder, dated at the end of time, which is dropped again once it has been seen.
+        Only a row can move a watermark, so ticks pose as deliveries until it has seen them.
         """
-        spark = deliveries.sparkSession
-        end_of_time = F.timestamp_millis(F.lit(MAX_EPOCH_MILLIS))
-        signals = (Folder(spark, self.checkpoint) / "end_of_input").create()
-        if self.final and not signals.is_complete():
-            signal = spark.range(1, numPartitions=1).select(end_of_time.alias("publish_time"))
-            signal.write.mode("append").parquet(signals.uri)
-        end = spark.readStream.schema("publish_time timestamp").parquet(signals.uri)
+        published = F.col("publish_time")
+        if self._watermark_is_at_the_end(deliveries.sparkSession):
+            published = F.when(published.isNotNull(), F.raise_error(INPUT_AFTER_END))
+        ahead = F.timestamp_micros(F.col("tick") + self.wait_seconds * MICROS)
         return (
-            deliveries.unionByName(end, allowMissingColumns=True)
+            self.with_ticks(deliveries)
+            .withColumn("publish_time", F.coalesce(published, ahead))
             .withWatermark("publish_time", f"{self.wait_seconds} seconds")
-            .filter(F.col("publish_time") < end_of_time)
+            # Naming the watermarked column keeps Spark from filtering before the watermark.
+            .filter(F.isnull("tick") | F.isnull("publish_time"))
+            .drop("tick")
         )
 
+    def own_table(self, spark: SparkSession, name: str, table: str, layout: Layout) -> Table:
+        """Open or create a table that the query ``name`` appends to.
+
+        Such a table belongs to one checkpoint. Another would skip or repeat rows, so a new
+        checkpoint is refused a table that has any.
+        """
+        target = Table(spark, table, layout).create()
+        if not Folder(spark, self.checkpoint).has(name) and target.read().inputFiles():
+            raise JobError(f"table {table} was not filled from checkpoint {self.checkpoint}")
+        return target
+
     def writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A writer that saves its progress under ``name`` in the job's checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -89,14 +143,8 @@ class StreamRun:
         return writer.trigger(**trigger)
 
     def append(self, name: str, rows: DataFrame, table: str, layout: Layout) -> StreamingQuery:
-        """Append a stream to a table exactly once, creating the table if it is missing.
-
-        Spark ties such a table to one checkpoint. Under another it would skip batches and hide the
-        rows already there, so a new checkpoint is refused a table that has rows.
-        """
-        target = Table(rows.sparkSession, table, layout).create()
-        if not Folder(rows.sparkSession, self.checkpoint).has(name) and target.read().inputFiles():
-            raise JobError(f"table {table} was not filled from checkpoint {self.checkpoint}")
+        """Append a stream to a table of its own exactly once."""
+        target = self.own_table(rows.sparkSession, name, table, layout)
         return self.writer(name, target.conformed(rows)).format("parquet").toTable(table)
 
     def upsert(
@@ -118,6 +166,21 @@ class StreamRun:
 
         return self.writer(name, rows).foreachBatch(call).start()
 
+    def _clock(self, spark: SparkSession) -> Folder:
+        return (Folder(spark, self.checkpoint) / "ticks").create()
+
+    def _watermark_is_at_the_end(self, spark: SparkSession) -> bool:
+        """Whether some query's last finished batch has seen the tick of a final run."""
+        if not self._clock(spark).has(str(END_OF_TIME)):
+            return False
+        checkpoint = Folder(spark, self.checkpoint)
+        for commits in (checkpoint / name / "commits" for name in checkpoint.names()):
+            if last := max(filter(str.isdigit, commits.names()), key=int, default=None):
+                noted = json.loads(commits.get(last).splitlines()[-1])
+                if noted["nextBatchWatermarkMs"] >= MAX_EPOCH_MILLIS:
+                    return True
+        return False
+
 
 StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
 
@@ -141,14 +204,28 @@ class CarriedState:
             return literal_frame(spark, [], self.ddl)
         return spark.read.schema(self.ddl).parquet(self._slot(batch.number - 1))
 
-    def save(self, batch: MicroBatch, rows: DataFrame) -> None:
-        """Leave the whole state for the next batch."""
+    def save(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
+        """Leave the whole state for the next batch, and return it as stored."""
         rows.write.mode("overwrite").parquet(self._slot(batch.number))
+        return rows.sparkSession.read.schema(self.ddl).parquet(self._slot(batch.number))
+
+    def advance_clock(self, batch: MicroBatch, *instants: int | None) -> tuple[int, int]:
+        """Move a clock to the latest of some epoch microseconds. Returns it before and after."""
+        slots = Folder(batch.rows.sparkSession, self.run.checkpoint) / "carried"
+        before = int(slots.get(f"clock-{(batch.number - 1) % 2}")) if batch.number else -END_OF_TIME
+        after = max(instant for instant in (before, *instants) if instant is not None)
+        slots.put(f"clock-{batch.number % 2}", str(after).encode())
+        return before, after
 
     def _slot(self, number: int) -> str:
         return f"{self.run.checkpoint}/carried/{number % 2}"
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started in this block keep their state in RocksDB, unless the session has chosen."""
+    return defaults(spark, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB})
+
+
 @contextmanager
 def all_or_none() -> Iterator[list[StreamingQuery]]:
     """A list for the queries that a block starts. They are stopped again if the block fails."""
@@ -163,7 +240,20 @@ def all_or_none() -> Iterator[list[StreamingQuery]]:
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    with all_or_none() as running:
-        running += queries
+    with _supervised(queries):
+        running = list(queries)
         while running:
-            running[:] = [query for query in running if not query.awaitTermination(timeout=1)]
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
+@contextmanager
+def _supervised(queries: Sequence[StreamingQuery]) -> Iterator[None]:
+    with all_or_none() as watched:
+        watched += queries
+        try:
+            yield
+        except StreamingQueryException as error:
+            # The text goes on to list the plan, which may hold these words without having met them.
+            if INPUT_AFTER_END in str(error).partition("=== Streaming Query ===")[0]:
+                raise JobError(INPUT_AFTER_END) from error
+            raise

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.measures import is_plausible
-from gaugeworks.functions.times import utc_day
+from gaugeworks.functions.times import HOUR, period_number
 from gaugeworks.models.outliers import MIX, MIX_MODELS, score_readings
 from gaugeworks.operators.frames import cached
 from gaugeworks.operators.messages import decode_readings
@@ -13,8 +13,8 @@ from gaugeworks.streaming.runtime import MicroBatch, StreamRun
 
 OUTLIER_SCORES = Layout(
     "message_id bigint, publish_time timestamp, sensor string, timestamp timestamp, score double, "
-    "is_outlier boolean, day date, batch string",
-    ("day", "batch"),
+    "is_outlier boolean, hour bigint, batch string",
+    ("hour", "batch"),
 )
 
 _MESSAGE_KEY = ["message_id", "publish_time"]
@@ -34,11 +34,13 @@ def start_outlier_scores(
         arrivals = batch.rows.distinct()
         with cached(arrivals), batch.known_keys(scores, arrivals, _MESSAGE_KEY) as scored_before:
             unseen = arrivals.join(scored_before, _MESSAGE_KEY, "left_anti")
-            batch.append_once(scores, score_readings(unseen, models.read()))
+            scored = score_readings(unseen, models.read())
+            batch.append_once(scores, scored.hint("rebalance", "hour"))
 
     plausible = (
         decode_readings(deliveries)
         .filter(is_plausible(*MIX))
-        .select(*_MESSAGE_KEY, "sensor", "timestamp", *MIX, utc_day("publish_time").alias("day"))
+        .select(*_MESSAGE_KEY, "sensor", "timestamp", *MIX)
+        .withColumn("hour", period_number("publish_time", HOUR))
     )
     return [run.each_batch("scores", plausible, score)]

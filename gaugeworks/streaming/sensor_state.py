@@ -12,7 +12,6 @@ from gaugeworks.functions.times import (
     micros_between,
     millis_between,
     period_number,
-    utc_month,
 )
 from gaugeworks.operators.frames import cached
 from gaugeworks.operators.joins import lookup
@@ -20,12 +19,12 @@ from gaugeworks.operators.messages import decode_readings
 from gaugeworks.operators.ordered import Series
 from gaugeworks.schemas import VALUES, VALUES_DDL
 from gaugeworks.sources.tables import Layout, Table
+from gaugeworks.sources.topics import ids_follow_order
 from gaugeworks.streaming.runtime import CarriedState, MicroBatch, StreamRun
 
 # An alert is cleared at or below this temperature; the gap to the hot threshold stops flapping.
 CALM_THRESHOLD = 25.0
 
-_SHARDS = 4
 LATEST_READINGS = Layout(
     f"sensor string, message_id bigint, timestamp timestamp, {VALUES_DDL}, is_hot boolean, "
     "shard int",
@@ -36,22 +35,27 @@ HEAT_ALERTS = Layout(
     "alert_no bigint, batch string",
     ("batch",),
 )
+_ORDER = ("publish_time", "tie_breaker", "message_id")
 _LAST_CHANGE_DDL = (
-    "sensor string, publish_time timestamp, message_id bigint, hot boolean, alert_no bigint"
+    "sensor string, publish_time timestamp, tie_breaker bigint, message_id bigint, hot boolean, "
+    "alert_no bigint"
 )
 SILENCES = Layout(
-    "sensor string, last_heard timestamp, resumed_at timestamp, silent_ms bigint, month date",
-    ("month",),
+    "sensor string, last_heard timestamp, resumed_at timestamp, silent_ms bigint, batch string",
+    ("batch",),
 )
+# The partition of the silences that have not ended, the only one that is ever rewritten.
+_STILL_OPEN = "open"
 
 
 def start_latest_readings(
-    deliveries: DataFrame, run: StreamRun, table: str, max_lead_seconds: int = DAY
+    deliveries: DataFrame, run: StreamRun, table: str, max_lead_seconds: int = DAY, shards: int = 4
 ) -> list[StreamingQuery]:
     """Keep a table with each sensor's newest reading by its own clock.
 
     A reading dated over ``max_lead_seconds`` after its publication is ignored, since it would hide
-    all true readings until that date.
+    all true readings until that date. A batch rewrites the ``shards`` of the sensors that it has
+    heard from, so a fleet that reports rarely wants many. Keep their number for the table's life.
     """
     newest = F.max(F.struct("timestamp", "message_id", *VALUES))
     latest = (
@@ -60,7 +64,7 @@ def start_latest_readings(
         .groupBy("sensor")
         .agg(newest.alias("newest"))
         .select("sensor", "newest.*")
-        .withColumns({"is_hot": is_hot(), "shard": F.pmod(F.hash("sensor"), F.lit(_SHARDS))})
+        .withColumns({"is_hot": is_hot(), "shard": F.pmod(F.hash("sensor"), F.lit(shards))})
     )
     return [run.upsert("latest", latest, table, LATEST_READINGS, ["sensor"])]
 
@@ -77,40 +81,44 @@ def start_heat_alerts(
     A temperature between the two thresholds changes nothing, and any other decides the state by
     itself. So a change is a deciding message that differs from the deciding message before it,
     which can be found without walking through a sensor's messages in one task.
+
+    Messages with one publish time go by id, or by their reading time if ids have no order.
     """
     alerts = Table(deliveries.sparkSession, table, HEAT_ALERTS).create()
     state = CarriedState(run, _LAST_CHANGE_DDL)
 
     def advance(batch: MicroBatch) -> None:
         before = state.before(batch)
-        found = _changes(batch.rows, before)
-        with cached(found, fill=True), cached(_numbered(found)) as changes:
-            batch.append_once(alerts, changes)
-            last = F.max(F.struct(*before.columns[1:])).alias("last")
-            after = before.union(changes.select(*before.columns)).groupBy("sensor").agg(last)
-            state.save(batch, after.select("sensor", "last.*"))
-
+        with cached(batch.rows.distinct()) as deciding:
+            series = Series.by_volume(deciding, "sensor", *_ORDER)
+            found = _changes(deciding, before, series)
+            with cached(found, fill=True), cached(_numbered(found, series)) as changes:
+                batch.append_once(alerts, changes)
+                last = F.max(F.struct(*before.columns[1:])).alias("last")
+                after = before.union(changes.select(*before.columns)).groupBy("sensor").agg(last)
+                state.save(batch, after.select("sensor", "last.*"))
+
+    tie_breaker = F.lit(0) if ids_follow_order(deliveries) else F.unix_micros("timestamp")
     deciding = (
         decode_readings(deliveries)
-        .select("sensor", "publish_time", "message_id", "temp", is_hot(raise_above).alias("hot"))
+        .withColumn("tie_breaker", tie_breaker.cast("bigint"))
+        .select("sensor", *_ORDER, "temp", is_hot(raise_above).alias("hot"))
         .filter(F.col("hot") | (F.col("temp") <= clear_at))
     )
     return [run.each_batch("alerts", deciding, advance)]
 
 
-def _changes(deciding: DataFrame, last_changes: DataFrame) -> DataFrame:
+def _changes(deciding: DataFrame, last_changes: DataFrame, series: Series) -> DataFrame:
     """The changes in one batch, given each sensor's last change before it."""
-    series = Series.over_time("sensor", "publish_time", "message_id")
     position = F.struct(*series.order)
     last = F.struct(position.alias("position"), "hot", "alert_no").alias("last")
-    placed = lookup(deciding.distinct(), last_changes.select("sensor", last), "sensor", how="left")
+    placed = lookup(deciding, last_changes.select("sensor", last), "sensor", how="left")
     unseen = placed.filter(F.isnull("last") | (position > F.col("last.position")))
     was_hot = F.coalesce("previous.hot", "last.hot", F.lit(False))
     return series.with_previous(unseen, "hot").filter(F.col("hot") != was_hot)
 
 
-def _numbered(changes: DataFrame) -> DataFrame:
-    series = Series.over_time("sensor", "publish_time", "message_id")
+def _numbered(changes: DataFrame, series: Series) -> DataFrame:
     counted = series.with_running_sum(changes, "raised", F.col("hot").cast("bigint"))
     return counted.withColumns(
         {
@@ -139,8 +147,11 @@ def start_silence_alerts(
             .select("sensor", "last_heard", "heard")
             .union(state.before(batch).withColumn("heard", F.col("last_heard")))
         )
-        with cached(spans):
-            silences.upsert(_silences(spans, max_gap_seconds), ["sensor", "last_heard"])
+        partition = F.when(F.isnull("resumed_at"), _STILL_OPEN).otherwise(batch.tag)
+        with cached(spans), cached(_silences(spans, max_gap_seconds)) as found:
+            silences.replace_partitions(found.withColumn("batch", partition))
+            if found.filter(F.isnull("resumed_at")).isEmpty():
+                silences.clear_partitions_of(silences.read().filter(F.col("batch") == _STILL_OPEN))
             state.save(batch, spans.groupBy("sensor").agg(F.max("last_heard").alias("last_heard")))
 
     heard = decode_readings(deliveries).select("sensor", "publish_time")
@@ -159,5 +170,4 @@ def _silences(spans: DataFrame, max_gap_seconds: int) -> DataFrame:
         )
         .filter(micros_between("last_heard", until) > max_gap_seconds * MICROS)
         .withColumn("silent_ms", millis_between("last_heard", until))
-        .withColumn("month", utc_month("last_heard"))
     )

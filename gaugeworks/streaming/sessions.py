@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions.times import DAY, MINUTE, period_number
+from gaugeworks.functions.times import HOUR, MINUTE, period_number
 from gaugeworks.operators.frames import cached
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.operators.runs import RunRule
@@ -28,14 +28,13 @@ class MotionSessions:
 
     A reading may extend or join sessions however late it comes, which Spark's session windows
     cannot allow without keeping every session in memory. So the motions are stored by period, and
-    a batch works out anew the sessions of just the periods it touches. A busy topic does better
-    with periods of an hour.
+    a batch works out anew the sessions of just the periods it touches.
     """
 
     motion_table: str
     session_table: str
     max_gap_seconds: int = 20 * MINUTE
-    period_seconds: int = DAY
+    period_seconds: int = HOUR
 
     def start(self, deliveries: DataFrame, run: StreamRun) -> list[StreamingQuery]:
         """Keep both tables up to date. The session table cuts sessions between periods."""
@@ -44,9 +43,10 @@ class MotionSessions:
 
         def advance(batch: MicroBatch) -> None:
             with cached(_distinct_motions(batch.rows)) as arrivals:
-                batch.append_once(motions, arrivals)
+                batch.append_once(motions, arrivals.hint("rebalance", "period"))
                 touched = _distinct_motions(motions.read_partitions_of(arrivals))
-            sessions.replace_partitions(self._rule("period").find(touched, "timestamp"))
+            pieces = self._rule("period").find(touched, "timestamp")
+            sessions.replace_partitions(pieces.hint("rebalance", "period"))
 
         moving = (
             decode_readings(deliveries)

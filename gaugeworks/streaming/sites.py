@@ -8,7 +8,7 @@ from gaugeworks.functions.measures import avg_and_count, is_above, is_finite, is
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.operators.roster import with_known_site, with_site
 from gaugeworks.sources.tables import Layout
-from gaugeworks.streaming.runtime import StreamRun
+from gaugeworks.streaming.runtime import StreamRun, state_on_disk
 
 SMOKE_THRESHOLD = 0.04
 
@@ -80,4 +80,5 @@ def start_fire_warnings(
         .filter("smoky_count > 0 AND hot_count > 0")
         .withColumn("minute_start", F.expr("recent.end - INTERVAL 1 MINUTE"))
     )
-    return [run.append("warnings", warnings, table, FIRE_WARNINGS)]
+    with state_on_disk(deliveries.sparkSession):
+        return [run.append("warnings", warnings, table, FIRE_WARNINGS)]

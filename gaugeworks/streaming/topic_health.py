@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeworks.functions.times import MINUTE
 from gaugeworks.operators.messages import VALID, check_messages, decode_readings
 from gaugeworks.sources.tables import Layout
-from gaugeworks.streaming.runtime import StreamRun
+from gaugeworks.streaming.runtime import StreamRun, state_on_disk
 
 TRAFFIC = Layout(
     "minute_start timestamp, deliveries bigint, messages bigint, invalid bigint, "
@@ -41,7 +41,8 @@ def start_traffic_counts(deliveries: DataFrame, run: StreamRun, table: str) -> l
         F.sum("bytes").alias("payload_bytes"),
     )
     traffic = per_minute.withColumn("minute_start", F.col("window.start"))
-    return [run.append("traffic", traffic, table, TRAFFIC)]
+    with state_on_disk(deliveries.sparkSession):
+        return [run.append("traffic", traffic, table, TRAFFIC)]
 
 
 def with_silent_minutes(traffic: DataFrame) -> DataFrame:

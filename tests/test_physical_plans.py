@@ -7,7 +7,7 @@ from gaugeworks.functions.times import DAY
 from gaugeworks.operators.csv_lines import check_lines, good_lines
 from gaugeworks.operators.messages import decode_readings, encode_messages
 from gaugeworks.operators.pages import check_records, valid_records
-from gaugeworks.operators.pruning import covering_days
+from gaugeworks.operators.pruning import covering_periods
 from gaugeworks.operators.windows import hot_readings
 from gaugeworks.plans.archive import reports, upkeep
 from gaugeworks.sources.datasets import CSV_LINES, MESSAGES, PAGES, READINGS
@@ -44,7 +44,7 @@ def test_hot_threshold_reaches_the_scan(spark, data_dir, explain):
 def test_day_ranges_reach_the_scan_and_lose_no_day(spark, data_dir, explain):
     days = [0, 1, -20_000, *(number * number for number in range(2, 40))]
     wanted = readings_frame(spark, [reading(day * DAY + s) for day in days for s in (0, DAY - 1)])
-    covered = covering_days(wanted, "ts")
+    covered = covering_periods(wanted, "ts", DAY)
     assert wanted.filter(~covered).isEmpty()
     assert readings_frame(spark, [reading(-1), reading(1500 * DAY)]).filter(covered).isEmpty()
     assert "GreaterThanOrEqual(ts," in explain(READINGS.read(spark, data_dir).filter(covered))

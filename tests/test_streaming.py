@@ -1,8 +1,11 @@
 """Streaming jobs across batches, restarts and crashes. The broken messages are made up."""
 
 import math
+import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
@@ -10,17 +13,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeworks.errors import JobError
-from gaugeworks.functions.times import DAY, HOUR
+from gaugeworks.functions.times import DAY, HOUR, MICROS
 from gaugeworks.jobs.window_tables import rebuild_hot_table
+from gaugeworks.models.outliers import MIX_MODELS
 from gaugeworks.scratch import Workspace
 from gaugeworks.sources.avro import read_avro
-from gaugeworks.streaming import intake, reading_windows, sensor_state, topic_health
+from gaugeworks.sources.tables import Table
+from gaugeworks.sources.topics import JsonLinesTopic
+from gaugeworks.streaming import intake, reading_windows, sensor_state, sites, topic_health
 from gaugeworks.streaming.monitor import Monitor
 from gaugeworks.streaming.replay import Replay
-from gaugeworks.streaming.runtime import StreamRun
+from gaugeworks.streaming.runtime import MicroBatch, StreamRun
+from gaugeworks.streaming.scoring import start_outlier_scores
 from gaugeworks.streaming.sessions import MotionSessions
 from tests.crashes import forget_last_batch
-from tests.samples import at, deliveries_frame, delivery, millis, readings_frame, rows_of
+from tests.samples import at, deliveries_frame, delivery, millis, payload, readings_frame, rows_of
 
 
 def play_with_crashes(work, job, *waves):
@@ -150,7 +157,7 @@ def test_silence_is_entered_early_and_completed_later(work):
         [delivery(1, 0), delivery(2, 200, sensor="b"), delivery(3, 2000, sensor="b")],
         [delivery(4, 4000)],
     )
-    assert rows_of(work.read(table).drop("month")) == [
+    assert rows_of(work.read(table).drop("batch")) == [
         ("a", at(0), at(4000), 4_000_000),
         ("b", at(2000), None, 2_000_000),
     ]
@@ -196,3 +203,111 @@ def test_chatty_sensors_are_found_among_more_sensors_than_the_sketch_holds(spark
     assert rows_of(work.read(table), "sensor", "hour_total") == [("", 10_000), ("loud", 10_000)]
     counts = dict(rows_of(work.read(table), "sensor", "estimated_count"))
     assert counts == pytest.approx({"": 500, "loud": 3000}, abs=100)
+
+
+def test_clock_closes_windows_on_a_quiet_topic_and_the_monitor_goes_on(spark, work):
+    monitor = Monitor(work.table("hot"), work.table("windows"), work.table("bad"))
+    deliveries = deliveries_frame(spark, [delivery(1, 5), delivery(2, 70), delivery(3, 100, 30.0)])
+    halts = [millis(seconds) * 1000 for seconds in (59, 90, 120)]
+    replay = Replay(work, monitor.start).play_with_halts(deliveries, halts)
+    first, second = (20.0, at(0), 1), (25.0, at(60), 2)
+    assert [rows_of(work.read(monitor.window_table)) for _ in replay] == [[], [first], [first, second]]
+
+
+def test_running_monitor_closes_the_last_window_when_idle(spark, work):
+    monitor = Monitor(work.table("hot"), work.table("windows"), work.table("bad"))
+    replay = Replay(work, monitor.start)
+    replay.topic.deliver(deliveries_frame(spark, [delivery(1, 0)]))
+    run = StreamRun(replay.checkpoint, "200 milliseconds")
+    (query,) = monitor.start(replay.topic.stream(), run)
+    with ThreadPoolExecutor() as pool:
+        pool.submit(run.tick_while_idle, spark, [query], 1)
+        deadline = time.monotonic() + 120
+        while work.read(monitor.window_table).isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        query.stop()
+    assert rows_of(work.read(monitor.window_table)) == [(20.0, at(0), 1)]
+
+
+@pytest.mark.parametrize("kind", ["monitor", "watermarked"])
+def test_input_after_a_final_run_is_refused(spark, work, kind):
+    monitor = Monitor(work.table("hot"), work.table("t"), work.table("bad")).start
+    chatty = partial(topic_health.start_chatty_sensors, table=work.table("t"))
+    replay = Replay(work, monitor if kind == "monitor" else chatty)
+    replay.play(deliveries_frame(spark, [delivery(1, 0)]), cuts=[])
+    replay.run_job(final=True)
+    replay.topic.deliver(deliveries_frame(spark, [delivery(2, DAY)]))
+    with pytest.raises(JobError, match="after a final run"):
+        replay.run_job(final=True)
+    assert work.read(work.table("t")).count() == 1
+
+
+def test_topic_file_dated_a_month_back_is_still_read(spark, work, tmp_path):
+    monitor = Monitor(work.table("hot"), work.table("windows"), work.table("bad"))
+    for days_back in (0, 30):
+        file = tmp_path / f"{days_back}.jsonl"
+        file.write_bytes(payload(temp=30.0 + days_back))
+        os.utime(file, (at(-days_back * DAY).timestamp(),) * 2)
+        Replay(work, monitor.start).feed(JsonLinesTopic(spark, str(tmp_path)).stream(), final=False)
+    assert rows_of(work.read(monitor.hot_table), "temp") == [(30.0,), (60.0,)]
+
+
+def test_lines_of_one_file_raise_and_clear_one_alert(spark, work, tmp_path):
+    lines = [payload(second, 30.0 if second < 20 else 20.0) for second in range(40)]
+    (tmp_path / "messages.jsonl").write_bytes(b"\n".join(lines))
+    job = partial(sensor_state.start_heat_alerts, table=work.table("alerts"))
+    Replay(work, job).feed(JsonLinesTopic(spark, str(tmp_path)).stream())
+    assert rows_of(work.read(work.table("alerts")), "change") == [("cleared",), ("raised",)]
+
+
+def test_traffic_of_several_publishes_is_counted_once_the_clock_has_passed(spark, work):
+    replay = Replay(work, partial(topic_health.start_traffic_counts, table=work.table("t")))
+    for _ in range(3):
+        replay.topic.publish(deliveries_frame(spark, [delivery(n, n) for n in range(5)]))
+    replay.run_job()
+    forget_last_batch(replay.checkpoint)
+    StreamRun(replay.checkpoint).tick(spark, int(time.time() + 61) * MICROS)
+    replay.run_job()
+    assert rows_of(work.read(work.table("t")).groupBy().sum("deliveries", "messages")) == [(15, 15)]
+
+
+@pytest.mark.parametrize(
+    ("start", "columns", "expected"),
+    [
+        (sensor_state.start_latest_readings, ["message_id"], [(2,)]),
+        (sites.start_site_averages, ["avg", "count"], [(25.0, 4)] * 3),
+        (sites.start_fire_warnings, ["minute_start", "smoky_count", "hot_count"], [(at(60), 1, 2)]),
+        (start_outlier_scores, ["message_id"], [(1,), (2,), (3,)]),
+    ],
+)
+def test_replayed_batches_count_once(spark, work, start, columns, expected):
+    job = partial(start, table=work.table("t"))
+    if start is start_outlier_scores:
+        job = partial(job, model_table=Table(spark, work.table("models"), MIX_MODELS).create().name)
+    elif start is not sensor_state.start_latest_readings:
+        job = partial(job, roster=spark.sql("SELECT 'a' AS sensor, 'hall' AS site"))
+    smoky = delivery(2, 70, 20.0, smoke=0.5)
+    play_with_crashes(work, job, [delivery(1, 0, 30.0), smoky], [smoky, delivery(3, 80, 30.0, 1)])
+    assert rows_of(work.read(work.table("t")), *columns) == expected
+
+
+def test_silence_that_has_ended_leaves_no_open_row(spark, work):
+    job = partial(sensor_state.start_silence_alerts, table=work.table("t"))
+    rows = [delivery(1, 0), delivery(2, 2000, sensor="b"), delivery(3, 2100)]
+    Replay(work, job).play(deliveries_frame(spark, rows), [millis(2050) * 1000])
+    assert rows_of(work.read(work.table("t")), "sensor", "resumed_at") == [("a", at(2100))]
+
+
+def test_batch_looks_at_no_more_stored_keys_as_the_day_goes_on(spark, work, monkeypatch):
+    looked_at, earlier_rows = [], MicroBatch.earlier_rows
+
+    def counting(*arguments):
+        rows = earlier_rows(*arguments)
+        looked_at.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(MicroBatch, "earlier_rows", counting)
+    job = partial(intake.start_deduplication, table=work.table("t"), copies_table=work.table("c"))
+    deliveries = deliveries_frame(spark, [delivery(n, 20 * n) for n in range(600)])
+    Replay(work, job).play(deliveries, [millis(2400 * n + 30) * 1000 for n in range(1, 5)])
+    assert looked_at == [0, 2, 2, 2, 2]
