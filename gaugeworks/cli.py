@@ -17,10 +17,12 @@ from gaugeworks.jobs.archive import compact_archive
 from gaugeworks.jobs.backfill import publish_csv
 from gaugeworks.jobs.catalog_merge import merge_crawl
 from gaugeworks.jobs.dead_letters import republish_repaired
+from gaugeworks.jobs.erasure import Erasure
 from gaugeworks.jobs.extract import extract_catalog, resume_extract
 from gaugeworks.jobs.load import load_catalog
 from gaugeworks.jobs.quarantine import Quarantine
 from gaugeworks.jobs.refresh import CatalogRefresh
+from gaugeworks.jobs.retention import ArchiveRetention
 from gaugeworks.jobs.scan import read_responses, scan_pages
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.plans.index import all_plans
@@ -53,6 +55,9 @@ _ARGUMENTS = {
     "topic": {"help": "FOLDER of JSON lines, parquet:FOLDER or kafka://SERVERS/NAME"},
     "hot_table": {"help": "table for the readings above the threshold"},
     "window_table": {"help": "table for the average and count per window"},
+    "summary_table": {"help": "table for the daily summaries of expired readings"},
+    "published_on": {"type": date.fromisoformat, "help": "UTC day whose messages are taken in"},
+    "roster": {"help": "Parquet file or folder that lists the sensors to keep"},
     "job": {"choices": _STREAM_JOBS, "help": "what to keep in the table"},
     "plan": {"help": "name of a plan; the command 'plans' lists them"},
     "data_dir": {"help": "folder that holds the recorded datasets"},
@@ -69,6 +74,8 @@ _ARGUMENTS = {
     "--checkpoint": {"required": True, "help": "shared folder for the job's progress"},
     "--interval": {"help": "keep running, e.g. '1 minute'; else stop when the input is read"},
     "--wait-seconds": {"type": int, "default": MINUTE, "help": "time to hold a window open"},
+    "--idle-seconds": {"type": float, "help": "how often a quiet topic's clock is moved along"},
+    "--retention-days": {"type": int, "default": 3, "help": "days for which readings are kept"},
     "--final": {"action": "store_true", "help": "the input has ended: close the last windows"},
     "--window-seconds": {"type": int, "default": MINUTE, "help": "window length"},
     "--threshold": {"type": float, "default": HOT_THRESHOLD, "help": "hot above this"},
@@ -150,7 +157,7 @@ def _watch_csv(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "topic hot_table window_table --checkpoint --quarantine --strict --window-seconds --threshold "
-    "--by-reading-time --interval --wait-seconds --final"
+    "--by-reading-time --interval --wait-seconds --idle-seconds --final"
 )
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Turn a topic into a table of hot readings and a table of window averages."""
@@ -165,7 +172,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     _follow_topic(spark, args, monitor.start)
 
 
-@_command("job topic table --checkpoint --interval --wait-seconds --final")
+@_command("job topic table --checkpoint --interval --wait-seconds --idle-seconds --final")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of alerts, sensor states or traffic figures up to date from a topic."""
     _follow_topic(spark, args, partial(_STREAM_JOBS[args.job], table=args.table))
@@ -194,6 +201,20 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_archive(readings, args.table, _quarantine(args), args.day).orderBy("day").show()
 
 
+@_command("source table summary_table published_on --quarantine --retention-days")
+def _roll_archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive a day of Parquet deliveries, and replace expired readings by daily summaries."""
+    upkeep = ArchiveRetention(args.table, args.summary_table, args.quarantine, args.retention_days)
+    upkeep.run(spark.read.parquet(args.source, recursiveFileLookup=True), args.published_on)
+
+
+@_command("roster table hot_table window_table")
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Erase the sensors that are not on a roster from the archive and the tables built from it."""
+    erasure = Erasure(args.table, args.hot_table, args.window_table)
+    erasure.erase_unlisted(spark.read.parquet(args.roster))
+
+
 @_command("plan data_dir --output")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a plan on the recorded datasets."""
@@ -214,7 +235,10 @@ def _quarantine(args: Namespace) -> Quarantine:
 def _follow_topic(spark: SparkSession, args: Namespace, job: StreamJob) -> None:
     run = StreamRun(args.checkpoint, args.interval, args.wait_seconds, args.final)
     deliveries = open_topic(spark, args.topic).stream()
-    await_all(job(deliveries, replace(run, final=False)))
+    queries = job(deliveries, replace(run, final=False))
+    if run.interval and args.idle_seconds:
+        run.tick_while_idle(spark, queries, args.idle_seconds)
+    await_all(queries)
     # Only now, so that a rate-limited topic has been read to its end before the windows close.
     if run.final:
         await_all(job(deliveries, run))

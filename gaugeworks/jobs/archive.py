@@ -22,7 +22,7 @@ ARCHIVE = Layout(f"sensor string, ts timestamp, {VALUES_DDL}, action string, day
 def store_readings(readings: DataFrame, table: str) -> None:
     """Put readings into the archive as they are, replacing the days that they fall on."""
     archive = Table(readings.sparkSession, table, ARCHIVE).create()
-    archive.replace_partitions(_as_archived(readings))
+    archive.replace_partitions(as_archived(readings).hint("rebalance", "day"))
 
 
 def compact_archive(
@@ -35,7 +35,7 @@ def compact_archive(
     """
     archive = Table(readings.sparkSession, table, ARCHIVE).create()
     quarantine.keep(readings.filter(F.isnull("ts")).withColumn("reason", F.lit("no time")))
-    dated = _as_archived(readings.filter(F.isnotnull("ts")))
+    dated = as_archived(readings.filter(F.isnotnull("ts")))
     if days is not None:
         dated = dated.filter(F.col("day").isin(days))
     # Counted up front, because the readings may come from the very folders that are replaced.
@@ -90,6 +90,7 @@ def last_logged(logged: DataFrame) -> DataFrame:
     return placed.filter("place = 1").drop("place")
 
 
-def _as_archived(readings: DataFrame) -> DataFrame:
+def as_archived(readings: DataFrame) -> DataFrame:
+    """Readings with the archive's columns."""
     action, day = F.lit("kept").alias("action"), utc_day("ts").alias("day")
     return readings.select(*READING_KEY, *VALUES, action, day)

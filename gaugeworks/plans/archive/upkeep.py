@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from gaugeworks.analytics.summaries import labeled_windows
 from gaugeworks.functions.measures import HOT_THRESHOLD
-from gaugeworks.functions.times import DAY, HOUR, MINUTE
+from gaugeworks.functions.times import DAY, HOUR, MINUTE, period_start, utc_day
 from gaugeworks.jobs import window_tables
-from gaugeworks.jobs.archive import compact_archive
+from gaugeworks.jobs.archive import compact_archive, store_readings
 from gaugeworks.jobs.backfill import publish_readings
+from gaugeworks.jobs.erasure import Erasure
 from gaugeworks.jobs.quarantine import Quarantine
+from gaugeworks.jobs.retention import ArchiveRetention
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.schemas import MESSAGE
 from gaugeworks.scratch import Workspace
-from gaugeworks.sources.datasets import MESSAGES, READINGS
+from gaugeworks.sources.datasets import MESSAGES, READINGS, ROSTER
 from gaugeworks.sources.topics import JsonLinesTopic
 
 
@@ -60,6 +62,47 @@ def compact_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_archive(READINGS.read(spark, data_dir), work.table("archive"), undated)
 
 
+def roll_archive_with_retention(
+    spark: SparkSession, data_dir: str, retention_days: int = 3
+) -> DataFrame:
+    """Run the nightly upkeep for each day of messages, and return every sensor's days by tier."""
+    work = Workspace(spark)
+    readings, deliveries = READINGS.read(spark, data_dir), MESSAGES.read(spark, data_dir)
+    upkeep = ArchiveRetention(*map(work.table, ["archive", "summary", "rejects"]), retention_days)
+    reason = F.when(F.isnull("sensor"), "no sensor").when(F.isnull("ts"), "no time")
+    incomplete = readings.withColumn("reason", reason).dropna(subset="reason")
+    Quarantine(work.table("incomplete")).keep(incomplete)
+    store_readings(readings.dropna(subset=["sensor", "ts"]), upkeep.archive_table)
+    for (day,) in sorted(deliveries.select(utc_day("publish_time")).distinct().collect()):
+        upkeep.run(deliveries, day)
+    figures = ("readings", "temps", "avg_temp", "min_temp", "max_temp")
+    return upkeep.read(spark).select("sensor", "day", "tier", *figures)
+
+
+def purge_unlisted_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the sensors that are not on the roster, and return what is left of each minute."""
+    work, readings = Workspace(spark), READINGS.read(spark, data_dir)
+    archive, hot, windows = map(work.table, ["archive", "hot", "windows"])
+    store_readings(readings, archive)
+    window_tables.rebuild_hot_table(readings, hot)
+    window_tables.rebuild_window_table(readings, windows)
+    Erasure(archive, hot, windows).erase_unlisted(ROSTER.read(spark, data_dir))
+
+    def per_minute(rows: DataFrame, time: str, name: str) -> DataFrame:
+        minutes = rows.dropna(subset=time).groupBy(period_start(time, MINUTE).alias("timestamp"))
+        return minutes.agg(F.count("*").alias(name))
+
+    minutes = (
+        per_minute(readings, "ts", "original")
+        .join(per_minute(work.read(archive), "ts", "archive_rows"), "timestamp", "left")
+        .join(per_minute(work.read(hot), "timestamp", "hot_rows"), "timestamp", "left")
+        .join(work.read(windows), "timestamp", "left")
+        .fillna(0, ["archive_rows", "hot_rows", "count"])
+    )
+    erased = (F.col("original") - F.col("archive_rows")).alias("erased")
+    return minutes.select("timestamp", erased, "archive_rows", "hot_rows", "avg", "count")
+
+
 def republish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive's complete readings as messages and return the topic, parsed again."""
     work = Workspace(spark)

@@ -1,12 +1,16 @@
 import math
 from datetime import date
 
+import pytest
+
 from gaugeworks.functions.times import DAY
 from gaugeworks.jobs import window_tables
 from gaugeworks.jobs.archive import compact_archive, merge_csv_history, store_readings
 from gaugeworks.jobs.dead_letters import republish_repaired
+from gaugeworks.jobs.erasure import Erasure
 from gaugeworks.jobs.quarantine import Quarantine
 from gaugeworks.jobs.reconcile import reconcile
+from gaugeworks.jobs.retention import ArchiveRetention
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.sources.datasets import CSV_LINES
@@ -87,3 +91,46 @@ def test_repaired_messages_reach_the_topic_as_valid_ones(spark, work):
     republish_repaired(letters, topic, work.table("repaired"), quarantine)
     assert rows_of(decode_readings(topic.read(), strict=True), "temp") == [(27.5,)]
     assert rows_of(work.read(quarantine.table), "payload") == [(b"\xff",)]
+
+
+@pytest.mark.parametrize("step", ["folders.Folder.move_to", "sources.tables.Table.clear_partitions_of"])
+def test_stopped_upkeep_loses_and_doubles_no_reading(spark, work, step):
+    upkeep = ArchiveRetention(*map(work.table, ["archive", "summary", "bad"]), retention_days=1)
+    stored = [reading(-1, 10.0), reading(-2, math.nan), reading(-3, 20.0)]
+    store_readings(readings_frame(spark, stored), upkeep.archive_table)
+    late, broken = delivery(2, DAY, 60.0, taken=-9), (4, at(5), b"made up")
+    deliveries = deliveries_frame(spark, [delivery(1, 0), late, late, delivery(3, DAY), broken])
+    days = date(2025, 3, 30), date(2025, 3, 31), date(2025, 4, 1)
+    for day in days[1:]:
+        with crash_in(f"gaugeworks.{step}"):
+            upkeep.run(deliveries, day)
+        upkeep.run(deliveries, day)
+    upkeep.run(deliveries, days[1])
+
+    assert rows_of(upkeep.read(spark), "day", "tier", "readings", "temps", "avg_temp") == [
+        (days[0], "summary", 4, 3, 30.0),
+        (days[1], "summary", 1, 1, 20.0),
+        (days[2], "archive", 1, 1, 20.0),
+    ]
+    assert rows_of(work.read(upkeep.quarantine_table), "message_id") == [(4,)]
+
+
+def test_stopped_erasure_is_finished_and_then_changes_nothing(spark, work):
+    tables = archive, hot, windows = [work.table(name) for name in ("archive", "hot", "windows")]
+    unlisted = [reading(0, math.nan, "A"), reading(DAY, 40.0, "A"), reading(None, 40.0, "A")]
+    readings = readings_frame(spark, [reading(1, 30.0), reading(2, 20.0, None), *unlisted])
+    store_readings(readings, archive)
+    window_tables.rebuild_hot_table(readings, hot)
+    window_tables.rebuild_window_table(readings, windows)
+    erasure, roster = Erasure(*tables), literal_frame(spark, [["a"]], "sensor string")
+    with crash_in("gaugeworks.sources.tables.Table.clear_partitions_of"):
+        erasure.erase_unlisted(roster)
+    erasure.erase_unlisted(roster)
+    files = [sorted(work.read(table).inputFiles()) for table in tables]
+    erasure.erase_unlisted(roster)
+
+    assert rows_of(work.read(archive), "sensor") == [("a",), (None,)]
+    assert rows_of(work.read(hot), "temp") == [(30.0,)]
+    assert rows_of(work.read(windows).drop("day")) == [(at(0), 25.0, 2)]
+    assert files == [sorted(work.read(table).inputFiles()) for table in tables]
+    assert spark.read.parquet(work.path("tables/archive/v0")).count() == 2
