@@ -33,18 +33,22 @@ def all_plans() -> dict[str, Plan]:
 
 def expected_sql(plan: Plan) -> str | None:
     """One DuckDB statement for the plan's result, over views named after the datasets."""
-    if _sql(plan.__name__) is None:
-        return None
-    parts = (f"{name} AS MATERIALIZED (\n{_sql(name)})" for name in _with_uses(plan.__name__))
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {plan.__name__}"
+    sql = _sql(plan.__name__)
+    return sql and with_subqueries(sql)
+
+
+def with_subqueries(sql: str) -> str:
+    """A statement together with the files that its first line says it uses."""
+    parts = [f"{name} AS MATERIALIZED (\n{_sql(name)})" for name in _uses(sql)]
+    return "WITH " + ",\n".join([*parts, f"result AS (\n{sql})"]) + "\nSELECT * FROM result"
 
 
 def _sql(name: str) -> str | None:
     return next((path.read_text(encoding="utf-8") for path in _HERE.glob(f"*/{name}.sql")), None)
 
 
-def _with_uses(name: str) -> list[str]:
-    """The name, after the names of all the files that it depends on."""
-    uses = re.match(r"-- uses: (.+)", _sql(name))
-    needed = [n for used in uses[1].split(", ") for n in _with_uses(used)] if uses else []
-    return list(dict.fromkeys([*needed, name]))
+def _uses(sql: str) -> list[str]:
+    """The names of all the files that a statement depends on, each after those that it needs."""
+    uses = re.match(r"-- uses: (.+)", sql)
+    direct = uses[1].split(", ") if uses else []
+    return list(dict.fromkeys(name for used in direct for name in [*_uses(_sql(used)), used]))

@@ -35,7 +35,7 @@ def work(spark):
 @pytest.fixture(scope="session")
 def test_data():
     """The folder that holds the recorded datasets, in one subfolder per size."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Every plan against its SQL: on recorded data, on awkward rows and on no rows at all."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,9 +13,8 @@ PLANS = all_plans()
 
 
 @pytest.fixture(scope="module")
-def folders(spark, test_data, tmp_path_factory):
+def folders(tmp_path_factory):
     return {
-        "recorded": f"{test_data}/sf0.001",
         "odd": write_datasets(tmp_path_factory.mktemp("odd")),
         "empty": write_datasets(tmp_path_factory.mktemp("empty"), empty=True),
     }
@@ -25,7 +25,8 @@ def results(spark, folders, request):
     """The selected cases, started ahead of their tests: on so few rows a plan mostly waits."""
 
     def run(name, data):
-        return PLANS[name](spark, folders[data]).toArrow()
+        data_dir = folders.get(data) or f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+        return PLANS[name](spark, data_dir).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
