@@ -7,13 +7,12 @@ so pass a materialized DataFrame. Each step is stored in the shared folder.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.joins import HotKeys, balanced_join
-from gaugeworks.scratch import materialize
+from gaugeworks.scratch import materialize, scratch_folder, store_at
 
 # Iterations of the ranking that are planned together before the scores are stored.
 _ITERATIONS_PER_CHECKPOINT = 2
@@ -87,18 +86,30 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search from the ids in ``sources``, to any depth.
 
     Returns each reached ``id`` with its ``degrees`` of separation and ``via_id``, the lowest id one
-    degree closer that it is linked to.
+    degree closer that it is linked to. Each time half of the members have been left behind, their
+    rows are dropped from the graph.
     """
-    levels = [materialize(sources.select("id", F.lit(None).cast("bigint").alias("via_id")))]
-    with _steps(memberships) as (to_groups, to_members):
-        while not levels[-1].isEmpty():
-            entered = to_groups(levels[-1]).groupBy("group").agg(F.min("id").alias("via_id"))
-            reached = to_members(entered).groupBy("id").agg(F.min("via_id").alias("via_id"))
-            # A link spans at most one level, so only the last two levels can be met again.
-            seen = reduce(DataFrame.union, levels[-2:])
-            levels.append(materialize(reached.join(seen, "id", "left_anti")))
-    numbered = (level.withColumn("degrees", F.lit(number)) for number, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
+    spark = memberships.sparkSession
+    levels, degrees = scratch_folder(spark), 0
+    start = sources.select("id", F.lit(None).cast("bigint").alias("via_id"))
+    previous = frontier = store_at(start, levels / "degrees=0")
+    found = frontier.count()
+    while True:
+        until_shrinking = memberships.select("id").distinct().count() / 2
+        with _steps(memberships) as (to_groups, to_members):
+            while found and until_shrinking >= 0:
+                entered = to_groups(frontier).groupBy("group").agg(F.min("id").alias("via_id"))
+                reached = to_members(entered).groupBy("id").agg(F.min("via_id").alias("via_id"))
+                # A link spans at most one level, so only the last two levels can be met again.
+                fresh = reached.join(previous.union(frontier), "id", "left_anti")
+                degrees, until_shrinking = degrees + 1, until_shrinking - found
+                previous, frontier = frontier, store_at(fresh, levels / f"degrees={degrees}")
+                found = frontier.count()
+        visited = spark.read.schema("id bigint, via_id bigint, degrees int").parquet(levels.uri)
+        if not found:
+            return visited
+        behind = visited.filter(F.col("degrees") < degrees)
+        memberships = materialize(balanced_join(memberships, behind, "id", how="left_anti"))
 
 
 @contextmanager

@@ -9,8 +9,12 @@ the crowded groups they share. Members with one trail are interchangeable there,
 ids, so a trail's few lowest ids stand for all of it. Trails are compared instead of members, and
 the largest group, however large, has a single trail.
 
+Many overlapping crowds make many trails. So members of only a few crowded groups meet each other in
+another way, at a cost linear in their number: each lists every subset of its groups, and the few
+lowest ids under a subset are candidates for all who listed it.
+
 The rare member with too many crowded groups to list, a *regular*, is counted against everyone in
-those groups directly. The two limits affect speed, never the result.
+those groups directly. The limits affect speed, never the result.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,11 +22,14 @@ from pyspark.sql import functions as F
 
 from gaugeworks.operators.joins import HotKeys, balanced_join, pairing_join
 from gaugeworks.scratch import materialize
+from gaugeworks.session import shuffle_tasks
 
 # A group with more members than this is crowded.
 CROWD_SIZE = 64
 # A member of more crowded groups than this is a regular.
 LONGEST_TRAIL = 1_000
+# A member of at most this many crowded groups lists their subsets.
+FEW_CROWDS = 10
 
 
 def top_partners(
@@ -30,10 +37,12 @@ def top_partners(
     places: int,
     crowd_size: int = CROWD_SIZE,
     longest_trail: int = LONGEST_TRAIL,
+    few_crowds: int = FEW_CROWDS,
 ) -> DataFrame:
     """``id``, ``place``, ``other_id`` and the number of ``shared`` groups; ties go to low ids."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("members"))
-    crowds = materialize(sizes.filter(F.col("members") > crowd_size))
+    crowds = sizes.filter(F.col("members") > crowd_size)
+    crowds = materialize(crowds.withColumn("number", F.monotonically_increasing_id()))
     if crowds.isEmpty():
         return _best(_count(_small_group_meetings(memberships)), "id", places)
 
@@ -46,12 +55,16 @@ def top_partners(
         meetings = meetings.union(_both_ways(by_group.join(in_crowds, visits)))
         in_crowds = by_member.join(in_crowds, regulars, "left_anti")
 
-    largest_first = F.sort_array(F.collect_list(F.struct("members", "group")), asc=False)["group"]
+    largest_first = F.sort_array(F.collect_list(F.struct("members", "number")), asc=False)["number"]
     lists = materialize(in_crowds.groupBy("id").agg(largest_first.alias("crowds")))
+    few, many = (lists.filter((F.size("crowds") <= few_crowds) == is_few) for is_few in (True, False))
+    # One more than wanted, because a member can turn up among its own candidates.
+    by_crowds = _subset_candidates(few, places + 1)
+    if not many.isEmpty():
+        by_crowds = by_crowds.union(_trail_candidates(few, many, places + 1))
     candidates = (
         _with_crowds_counted(_count(meetings), lists, by_member)
-        # One more than wanted, because a member can turn up among its own candidates.
-        .union(_crowd_candidates(lists, places + 1).filter("id != other_id"))
+        .union(by_crowds.filter("id != other_id"))
         .groupBy("id", "other_id")
         .agg(F.max("shared").alias("shared"))
     )
@@ -89,18 +102,34 @@ def _with_crowds_counted(pairs: DataFrame, lists: DataFrame, by_member: HotKeys)
     return both.select("id", "other_id", (F.col("shared") + in_common).alias("shared"))
 
 
-def _crowd_candidates(lists: DataFrame, wanted: int) -> DataFrame:
+def _subset_candidates(lists: DataFrame, wanted: int) -> DataFrame:
     """Partners by crowded groups alone. A member's best ones are there with their full count."""
-    steps = lists.select("*", F.posexplode("crowds").alias("index", "group")).select(
-        "id", "group", F.slice("crowds", 1, F.col("index") + 1).alias("trail")
-    )
+    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(crowds)) - 1"))
+    subset = F.filter("crowds", lambda _, index: F.bit_get("mask", index) == 1).alias("subset")
+    spread_out = lists.repartition(shuffle_tasks(lists.sparkSession), "id")
+    listed = spread_out.withColumn("mask", F.explode(masks)).select("id", subset)
+    lowest_first = F.row_number().over(Window.partitionBy("subset").orderBy("id"))
+    lowest = listed.withColumn("place", lowest_first).filter(f"place <= {wanted}")
+    offered = lowest.groupBy("subset").agg(F.collect_list("id").alias("others"))
+    met = balanced_join(listed, offered.filter(F.size("others") > 1), "subset")
+    return met.select("id", F.explode("others").alias("other_id"), F.size("subset").alias("shared"))
+
+
+def _trail_candidates(few: DataFrame, many: DataFrame, wanted: int) -> DataFrame:
+    """The same for the pairs in which at least one member has many crowded groups."""
+    lists = few.withColumn("many", F.lit(False)).union(many.withColumn("many", F.lit(True)))
+    trail = F.struct("many", F.slice("crowds", 1, F.col("index") + 1).alias("groups"))
+    steps = lists.select("*", F.posexplode("crowds").alias("index", "group"))
+    steps = steps.select("id", "group", trail.alias("trail"))
     lowest_first = F.row_number().over(Window.partitionBy("trail").orderBy("id"))
     delegates = materialize(steps.withColumn("place", lowest_first).filter(f"place <= {wanted}"))
+    seekers = delegates.filter("place = 1")
     others = delegates.select("group", "trail", "id").toDF("group", "other_trail", "other_id")
-    shared = F.size(F.array_intersect("trail", "other_trail"))
-    compared = pairing_join(delegates.filter("place = 1"), others, "group")
-    compared = compared.select("trail", "other_id", shared.alias("shared"))
-    best = _best(compared, "trail", wanted)
+    compared = pairing_join(seekers.filter("trail.many"), others, "group").union(
+        pairing_join(seekers.filter("NOT trail.many"), others.filter("other_trail.many"), "group")
+    )
+    shared = F.size(F.array_intersect("trail.groups", "other_trail.groups"))
+    best = _best(compared.select("trail", "other_id", shared.alias("shared")), "trail", wanted)
     return balanced_join(steps, best, "trail").select("id", "other_id", "shared")
 
 

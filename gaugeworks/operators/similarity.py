@@ -4,12 +4,14 @@ Ids with the very same value are bundled first, so copies cost nothing until the
 Candidates are found on hashes and then verified on the values, so a collision does no harm.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.joins import MAX_HOT_KEYS, balanced_join, pairing_join
 from gaugeworks.scratch import materialize
 
@@ -17,6 +19,10 @@ from gaugeworks.scratch import materialize
 IDS_PER_BUNDLE = 256
 # Keeps a product such as 0.7 * 10 from landing a hair above the whole number it stands for.
 _SLACK = 1e-9
+# Sets up to this size meet on several groups at once, in at most so many combinations per width.
+_SMALL_SET = 32
+_MOST_SIGNATURES = 128
+_WIDTHS = (4, 3, 2)
 
 
 def within_one_edit(rows: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
@@ -36,7 +42,7 @@ def within_one_edit(rows: DataFrame, text: str, block: Sequence[str]) -> DataFra
         .select(F.xxhash64(*block, shortened).alias("form"), "key")
         .distinct()
     )
-    alike = _as_struct(forms, "form", "a").join(_as_struct(forms, "form", "b"), "form")
+    alike = pairing_join(_as_struct(forms, "form", "a"), _as_struct(forms, "form", "b"), "form")
     candidates = alike.filter("a.key < b.key")
     same_block = F.struct(*(f"a.{c}" for c in block)) == F.struct(*(f"b.{c}" for c in block))
     distance = F.levenshtein(f"a.{text}", f"b.{text}", threshold=1)
@@ -49,28 +55,34 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     """``id_a``, ``id_b`` and the Jaccard ``similarity`` of their groups, from the threshold up.
 
     The input is distinct rows of ``id`` and ``group``. With all sets ordered rarest group first,
-    two similar sets must share one of their first few groups (Xiao and others, "Efficient
-    Similarity Joins for Near Duplicate Detection", 2008). Only those are joined on, which keeps
-    the large groups out of the join.
+    two similar sets must share one of their first few groups, two of the first few and one more,
+    and so on (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). Small sets meet on up
+    to four groups at once, which keeps strangers apart even if no single group is rare.
     """
     memberships = memberships.filter(~F.col("id").isin(_peerless_giants(memberships, threshold)))
     sizes = memberships.groupBy("group").agg(F.count("*").alias("members"))
     rarest_first = F.sort_array(F.collect_list(F.struct("members", "group")))["group"]
     sets = balanced_join(memberships, sizes, "group").groupBy("id").agg(rarest_first.alias("set"))
     bundles = _bundle(sets.filter(F.size("set") >= min_size), ["set"])
+    candidates = candidate_sets(bundles.select("key", "set").distinct(), threshold)
+    shared = F.size(F.array_intersect("a.set", "b.set"))
+    similarity = shared / (F.size("a.set") + F.size("b.set") - shared)
+    matches = _bundle_pairs(candidates, bundles).withColumn("similarity", similarity)
+    return _id_pairs(matches.filter(F.col("similarity") >= threshold), "similarity")
 
+
+def candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """From rows of ``key`` and ordered ``set``, pairs ``a`` and ``b`` that hold all similar ones."""
     # Similar sets have at least this share of the sum of their sizes in common.
     overlap = threshold / (1 + threshold)
-    smaller, larger = _leads(bundles, 2 * overlap, "a"), _leads(bundles, threshold, "b")
+    # The smaller set of a pair decides on how many groups the two meet.
+    smaller = _signatures(sets, threshold, share=2 * overlap, least_partner=1, name="a")
+    larger = _signatures(sets, threshold, share=threshold, least_partner=threshold, name="b")
     needed = (F.col("a.size") + F.col("b.size")) * overlap - _SLACK
-    candidates = pairing_join(smaller, larger, "group").filter(
+    return pairing_join(smaller, larger, "signature").filter(
         (F.struct("a.size", "a.key") < F.struct("b.size", "b.key"))
         & (F.least("a.remaining", "b.remaining") >= needed)
     )
-    shared = F.size(F.array_intersect("a.set", "b.set"))
-    similarity = shared / (F.size("a.set") + F.size("b.set") - shared)
-    matches = _bundle_pairs(candidates, bundles).withColumn("similarity", similarity)
-    return _id_pairs(matches.filter(F.col("similarity") >= threshold), "similarity")
 
 
 def _peerless_giants(memberships: DataFrame, threshold: float) -> list[int]:
@@ -84,13 +96,42 @@ def _peerless_giants(memberships: DataFrame, threshold: float) -> list[int]:
     return giants
 
 
-def _leads(bundles: DataFrame, share: float, name: str) -> DataFrame:
-    """Each set's first groups: any set that has ``share`` of its groups has one of these."""
-    size = F.size("set")
-    lead = F.slice("set", 1, (size - F.ceil(size * share - _SLACK) + 1).cast("int"))
-    leads = bundles.select("key", size.alias("size"), F.posexplode(lead).alias("index", "group"))
-    remaining = (F.col("size") - F.col("index")).alias("remaining")
-    return leads.distinct().select("group", F.struct("key", "size", remaining).alias(name))
+def _signatures(
+    sets: DataFrame, threshold: float, share: float, least_partner: float, name: str
+) -> DataFrame:
+    """Combinations of each set's first groups. Any set with ``share`` of its groups has one.
+
+    They come in the widths of all sizes from ``least_partner`` times the set's own up to its own.
+    """
+    picks = []
+    for size in range(1, int(_SMALL_SET / least_partner + _SLACK) + 1):
+        partners = range(_at_least(size * least_partner), size + 1)
+        widths = {_width(partner, threshold) for partner in partners}
+        spare = size - _at_least(size * share)
+        picks.append((size, [c for w in widths for c in combinations(range(spare + w), w)]))
+    by_size = literal_frame(sets.sparkSession, picks, "size int, picks array<array<int>>")
+    size = F.col("size")
+    singles = F.sequence(F.lit(0), (size - F.ceil(size * share - _SLACK)).cast("int"))
+    pick = F.explode(F.coalesce("picks", F.transform(singles, lambda index: F.array(index))))
+    sized = sets.withColumn("size", F.size("set")).join(F.broadcast(by_size), "size", "left")
+    return sized.withColumn("pick", pick).select(
+        F.xxhash64(F.transform("pick", lambda index: F.col("set")[index])).alias("signature"),
+        F.struct("key", size, (size - F.col("pick")[0]).alias("remaining")).alias(name),
+    )
+
+
+def _width(size: int, threshold: float) -> int:
+    """On how many groups at once a set meets the sets that are no smaller."""
+    largest = int(size / threshold + _SLACK)
+    spare = largest - _at_least(largest * threshold)
+    for width in _WIDTHS if size <= _SMALL_SET else ():
+        if width <= size * threshold and math.comb(spare + width, width) <= _MOST_SIGNATURES:
+            return width
+    return 1
+
+
+def _at_least(amount: float) -> int:
+    return math.ceil(amount - _SLACK)
 
 
 def _bundle(rows: DataFrame, value: Sequence[str]) -> DataFrame:

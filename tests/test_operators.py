@@ -126,7 +126,7 @@ def test_order_statistics_are_exact_at_every_magnitude(spark):
     ]
 
 
-@pytest.mark.parametrize("limits", [(0, 1000), (6, 1000), (6, 2), (1000, 1000)])
+@pytest.mark.parametrize("limits", [(0, 1000), (6, 1000, 0), (6, 4, 2), (1000, 1000)])
 def test_top_partners_do_not_depend_on_what_counts_as_a_crowd_or_a_regular(spark, limits):
     groups_of = random_groups(7, members=90, groups=40, sizes=[1, 1, 2, 3, 12])
     expected = []
@@ -207,3 +207,29 @@ def test_rank_splits_scores_among_groups_and_members(spark):
         }
     found = graphs.rank_members(memberships_frame(spark, groups_of), iterations=3)
     assert_same_rows(rows_of(found, "id", "score"), scores.items())
+
+
+def test_crowded_hour_is_cut_finer_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    points = [("a", at(second), 1.0) for second in [n / 10 for n in range(900)] + [3000, 9000]]
+    frame = points_frame(spark, points)
+    series = Series.by_volume(frame, "sensor", "ts")
+    assert max(count for _, count in frame.groupBy(series.slice).count().collect()) <= 50
+    totals = series.with_running_sum(frame, "total", F.col("temp"))
+    assert rows_of(totals, "ts", "total") == [(p[1], n) for n, p in enumerate(points, start=1)]
+
+
+def test_sets_without_a_rare_group_still_meet_few_strangers(spark, monkeypatch):
+    monkeypatch.undo()
+    rng = random.Random(14)
+    sets = [(key, sorted(rng.sample(range(50), 8))) for key in range(1000)]
+    frame = literal_frame(spark, sets, "key bigint, set array<int>")
+    assert similarity.candidate_sets(frame, 0.7).count() < 3000
+
+
+def test_distances_along_a_chain_come_from_one_scan(spark, monkeypatch):
+    monkeypatch.undo()
+    chain = memberships_frame(spark, {member: {member, member + 1} for member in range(7)})
+    found = graphs.distances(chain, literal_frame(spark, [[0]], "id bigint"))
+    assert rows_of(found, "id", "degrees") == [(member, member) for member in range(7)]
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
