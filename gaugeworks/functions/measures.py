@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 HOT_THRESHOLD = 26.0
 
 # What a working room sensor can report. Fault codes such as 85, -127 and 255 lie outside.
-PLAUSIBLE_RANGES = {"temp": (-40.0, 80.0), "humidity": (0.0, 100.0), "smoke": (0.0, 1.0)}
+PLAUSIBLE_RANGES = {
+    "temp": (-40.0, 80.0),
+    "humidity": (0.0, 100.0),
+    **dict.fromkeys(["co", "lpg", "smoke"], (0.0, 1.0)),
+}
 
 
 def is_finite(*measures: str) -> Column:

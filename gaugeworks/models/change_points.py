@@ -1,114 +1,165 @@
-"""Find the hours at which a sensor's temperature takes on a new level or trend for good.
+"""Find the hours at which a sensor's measure takes on a new level or trend for good.
 
-The work is done on hourly means, so a sensor's series is as long as the calendar, whatever its
-rate. The daily cycle is subtracted and a running median removes short incidents. Every hour is then
-tried as a break: one line through the days around it is set against one line on either side.
+The work is done on hourly means, four weeks of one sensor at a time, so no task grows with a
+sensor's rate or history. Such a series is modelled as a line and a daily cycle, plus weather that
+wanders and returns, plus noise. Short incidents are set aside. A step and a bend are then tried at
+every hour, and the one that explains most is added to the model, until none explains enough.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+import math
+from collections.abc import Sequence
 
-from gaugeworks.functions.times import HOUR, hour_of_day, period_number
-from gaugeworks.models.features import frame_median
-from gaugeworks.operators.frames import unpack
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A running median over twice this many hours and one wipes out incidents of up to this length.
-_INCIDENT_HOURS = 4
-# Keeps a noiseless series from dividing by zero; a hundredth of a degree, squared.
-_NOISE_FLOOR = 1e-4
-# The terms whose sums determine a least-squares line of y on x.
-_TERMS = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+from gaugeworks.functions.measures import is_plausible
+from gaugeworks.functions.times import HOUR, period_number, period_start
+from gaugeworks.session import send_with_jobs, shuffle_tasks
+
+send_with_jobs(__name__)
+
+_FINDINGS = ("hour", "kind", "level_shift", "trend_before", "trend_after", "strength")
+_CHANGE_DDL = (
+    "sensor string, measure string, hour bigint, kind string, level_shift double, "
+    "trend_before double, trend_after double, strength double"
+)
+_BLOCK_HOURS = 28 * 24
+# A block also sees this much of its neighbors, so that a change at its edge has two sides.
+_MARGIN_HOURS = 7 * 24
+# A running median over twice this many hours and one shows up incidents of up to this length.
+_INCIDENT_HOURS = 6
+# What has not lasted this long, or has so little before it, cannot be told from an incident.
+_LASTING_HOURS = 2 * _INCIDENT_HOURS
+# The line and the daily cycle alone take eight coefficients.
+_FEWEST_HOURS = 24
+# The standard deviation of normal noise, in median absolute deviations.
+_MAD_TO_SIGMA = 1.4826
+
+
+def hourly_levels(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The mean plausible value of each measure per ``sensor`` and ``hour_start``."""
+    hours = readings.dropna(subset=["sensor", "ts"]).groupBy(
+        "sensor", period_start("ts", HOUR).alias("hour_start")
+    )
+    return hours.agg(*(F.avg(F.when(is_plausible(m), F.col(m))).alias(m) for m in measures))
 
 
 def find_change_points(
-    hours: DataFrame,
-    side_hours: int = 48,
-    min_level_shift: float = 1.5,
-    min_trend: float = 1.0,
-    min_strength: float = 40.0,
+    hours: DataFrame, measures: Sequence[str] = ("temp",), min_strength: float = 20.0
 ) -> DataFrame:
-    """One row per change in rows of ``sensor``, ``hour_start`` and ``temp``.
+    """One row per change in rows of ``sensor``, ``hour_start`` and the measures.
 
-    ``level_shift`` is the jump at ``changed_at`` in degrees, and ``trend_before`` and
-    ``trend_after`` are in degrees per day. ``kind`` is ``level`` for a jump of the minimum size,
-    and otherwise ``trend`` where a drift of ``min_trend`` starts, stops or turns. ``strength`` is
-    the F statistic of two lines against one. A change needs data for three quarters of
-    ``side_hours`` on both sides, and must be the strongest within that reach.
+    ``kind`` is ``level`` for a jump of ``level_shift`` at ``changed_at``, or ``trend`` where a drift
+    starts, stops or turns. ``trend_before`` and ``trend_after`` are per day. ``strength`` is the
+    square of the change's size in standard errors, by the sensor's own weather and noise. So
+    neither the measure's unit nor the sensor's rate of reporting matters.
     """
-    breaks = _try_breaks(_steady_part(hours), side_hours)
-    before, after, jump = F.col("trend_before"), F.col("trend_after"), F.col("level_shift")
-    steeper = F.when(F.abs(after) > F.abs(before), after).otherwise(before)
-    # A slow rise that a jump takes back again is weather, not drift.
-    drift = F.least(F.abs(steeper), F.abs(steeper + jump * (24 / side_hours)))
-    is_trend = F.least(F.abs(after - before), drift) >= min_trend
-    kind = F.when(F.abs(jump) >= min_level_shift, "level").when(is_trend, "trend")
-    standing = F.struct("strength", -F.col("hour"))
-    return (
-        breaks.withColumn("kind", kind)
-        .filter(F.isnotnull("kind") & (F.col("strength") >= min_strength))
-        .withColumn("wins", standing == F.max(standing).over(_around(-side_hours, side_hours)))
-        .filter("wins")
-        .withColumnRenamed("hour_start", "changed_at")
-        .select("sensor", "changed_at", "kind", jump, before, after, "strength")
-    )
-
-
-def _around(first: int, last: int) -> WindowSpec:
-    return Window.partitionBy("sensor").orderBy("hour").rangeBetween(first, last)
-
 
-def _steady_part(hours: DataFrame) -> DataFrame:
-    """The series without its daily cycle and short incidents as ``y``, on centered hours ``x``."""
-    same_hour = Window.partitionBy("sensor", hour_of_day("hour_start"))
+    def search(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        sensor, number = key
+        found = []
+        for measure in measures:
+            series = block.set_index("hour")[measure].dropna().sort_index()
+            found += [(sensor, measure, *change) for change in changes_in(series, min_strength)]
+        changes = pd.DataFrame(found, columns=["sensor", "measure", *_FINDINGS])
+        return changes[changes["hour"] // _BLOCK_HOURS == number]
+
+    hour = period_number("hour_start", HOUR)
+    reach = (F.floor((hour + side * _MARGIN_HOURS) / _BLOCK_HOURS) for side in (-1, 1))
+    block = F.explode(F.sequence(*reach)).alias("block")
+    changed_at = F.timestamp_seconds(F.col("hour") * HOUR).alias("changed_at")
     return (
-        hours.withColumn("hour", period_number("hour_start", HOUR))
-        .withColumn("swing", F.col("temp") - F.avg("temp").over(_around(-12, 11)))
-        .withColumn("level", F.col("temp") - F.percentile("swing", 0.5).over(same_hour))
-        .withColumns(
-            {
-                "x": F.col("hour") - F.rint(F.avg("hour").over(Window.partitionBy("sensor"))),
-                "y": frame_median(F.col("level"), _around(-_INCIDENT_HOURS, _INCIDENT_HOURS)),
-            }
-        )
+        hours.select("sensor", hour.alias("hour"), *measures, block)
+        .repartition(shuffle_tasks(hours.sparkSession), "sensor", "block")
+        .groupBy("sensor", "block")
+        .applyInPandas(search, _CHANGE_DDL)
+        .select("sensor", "measure", changed_at, *_FINDINGS[1:])
     )
 
 
-def _try_breaks(series: DataFrame, side_hours: int) -> DataFrame:
-    """Fit the three lines for every hour, from differences between running sums."""
-    ends = {"opening": -side_hours - 1, "middle": -1, "closing": side_hours - 1}
-    fits = series.withColumns({name: _sums_through(end) for name, end in ends.items()}).withColumns(
-        {
-            "before": _line("opening", "middle"),
-            "after": _line("middle", "closing"),
-            "across": _line("opening", "closing"),
-        }
-    )
-    left_over = F.col("before.residual") + F.col("after.residual")
-    noise = F.try_divide(F.abs(left_over), F.col("across.n") - 4) + _NOISE_FLOOR
-    verdict = F.struct(
-        (F.least("before.n", "after.n") >= 0.75 * side_hours).alias("covered"),
-        (F.col("after.level") - F.col("before.level")).alias("level_shift"),
-        (F.col("before.slope") * 24).alias("trend_before"),
-        (F.col("after.slope") * 24).alias("trend_after"),
-        F.try_divide(F.col("across.residual") - left_over, 2 * noise).alias("strength"),
-    )
-    return unpack(fits, verdict).filter("covered")
-
-
-def _sums_through(offset: int) -> Column:
-    frame = _around(Window.unboundedPreceding, offset)
-    sums = (F.zeroifnull(F.sum(F.expr(t)).over(frame)).alias(name) for name, t in _TERMS.items())
-    return F.struct(*sums)
-
-
-def _line(start: str, end: str) -> Column:
-    """The line between two running sums: its slope, its level at this row, its squared error."""
-    n, x, y, xx, xy, yy = (F.col(f"{end}.{name}") - F.col(f"{start}.{name}") for name in _TERMS)
-    covariation = xy - F.try_divide(x * y, n)
-    slope = F.try_divide(covariation, xx - F.try_divide(x * x, n))
-    return F.struct(
-        n.alias("n"),
-        slope.alias("slope"),
-        (F.try_divide(y - slope * x, n) + slope * F.col("x")).alias("level"),
-        (yy - F.try_divide(y * y, n) - slope * covariation).alias("residual"),
-    )
+def changes_in(series: pd.Series, min_strength: float) -> list[tuple]:
+    """The changes in one block of values, indexed by their rising hour numbers."""
+    if len(series) < _FEWEST_HOURS or series.min() == series.max():
+        return []
+    series, noise, weather = _without_incidents(series)
+    hours = series.index.to_numpy()
+    days = (hours - hours[0]) / 24
+    tried = hours[(hours - hours[0] >= _LASTING_HOURS) & (hours[-1] - hours >= _LASTING_HOURS)]
+    since = (hours[:, None] - tried) / 24
+    # The weather forgets all but 1/e of itself in a day.
+    covariance = weather * np.exp(-np.abs(days[:, None] - days)) + noise * np.eye(len(days))
+    whiten = np.linalg.inv(np.linalg.cholesky(covariance))
+    values = whiten @ series.to_numpy()
+    usual = whiten @ np.column_stack([days, np.ones(len(days)), _daily_waves(hours)])
+    shapes = whiten @ np.column_stack([since >= 0, np.maximum(since, 0)])
+
+    strengths = _choose(values, usual, shapes, min_strength)
+    chosen = sorted(strengths, key=lambda shape: shape % len(tried))
+    fit = np.linalg.lstsq(np.column_stack([usual, shapes[:, chosen]]), values, rcond=None)[0]
+    changes, trend = [], fit[0]
+    for shape, size in zip(chosen, fit[usual.shape[1] :]):
+        is_bend, at = divmod(shape, len(tried))
+        kind, shift, turn = ("trend", 0.0, size) if is_bend else ("level", size, 0.0)
+        changes.append((tried[at], kind, shift, trend, trend + turn, strengths[shape]))
+        trend += turn
+    return changes
+
+
+def _choose(
+    values: np.ndarray, usual: np.ndarray, shapes: np.ndarray, min_strength: float
+) -> dict[int, float]:
+    """The columns of ``shapes`` that are worth adding to a least-squares fit, with their gains."""
+
+    def best_beside(others: list[int]) -> dict[int, float]:
+        basis = np.linalg.qr(np.column_stack([usual, shapes[:, others]]))[0]
+        residual, new = values - basis @ (basis.T @ values), shapes - basis @ (basis.T @ shapes)
+        gains = (residual @ new) ** 2 / ((new**2).sum(axis=0) + 1e-9 * (shapes**2).sum(axis=0))
+        best = gains.max(initial=0)
+        # A series that is rougher than its model gets a stricter test.
+        strength = best / max((residual @ residual - best) / len(values), 1)
+        return {int(gains.argmax()): strength} if strength >= min_strength else {}
+
+    chosen: dict[int, float] = {}
+    for _ in range(len(values) // _LASTING_HOURS):
+        if not (added := best_beside(list(chosen))):
+            break
+        chosen |= added
+        # A change that was placed without knowing of the others may now move, or be needless.
+        for shape in list(chosen):
+            del chosen[shape]
+            chosen |= best_beside(list(chosen))
+    return chosen
+
+
+def _without_incidents(series: pd.Series) -> tuple[pd.Series, float, float]:
+    """The series less its short outliers, and the variances of its noise and of its weather.
+
+    All three rest on medians, which the changes themselves hardly move.
+    """
+    hours = series.index.to_numpy()
+    grid = series.reindex(range(hours[0], hours[-1] + 1))
+    swing, waves = (grid - grid.rolling(24, 1, center=True).mean()).dropna(), _daily_waves(hours)
+    cycle = np.zeros(len(hours))
+    for _ in range(4):
+        bounded = np.clip(swing - cycle, *np.quantile(swing - cycle, [0.1, 0.9]))
+        cycle += waves @ np.linalg.lstsq(waves, bounded, rcond=None)[0]
+    level = (series - cycle).reindex(grid.index)
+    noise = max(_spread(level.dropna().diff()) ** 2 / 2, 1e-4 * series.var())
+    # What changes from day to day in the same way for days on end is drift, not weather.
+    unsteady = level.diff(24) - level.diff(24).rolling(3 * 24, 1, center=True).median()
+    weather = max(_spread(unsteady) ** 2 / 2 - noise, noise / 2) / (1 - math.exp(-1))
+    median = level.rolling(2 * _INCIDENT_HOURS + 1, 1, center=True).median()
+    excess = (level - median).dropna().abs()
+    return series[excess <= max(3 * math.sqrt(noise), excess.median())], noise, weather
+
+
+def _daily_waves(hours: np.ndarray) -> np.ndarray:
+    angles = np.outer(hours % 24 * (2 * math.pi / 24), [1, 2, 3])
+    return np.column_stack([np.sin(angles), np.cos(angles)])
+
+
+def _spread(values: pd.Series) -> float:
+    values = values.dropna()
+    return _MAD_TO_SIGMA * (values - values.median()).abs().median() if len(values) else 0.0

@@ -1,14 +1,16 @@
 """Models fitted to the archived readings."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.models.calibration import fit_lines
-from gaugeworks.models.change_points import find_change_points
+from gaugeworks.models.change_points import find_change_points, hourly_levels
 from gaugeworks.models.climate import cluster_profiles, daily_profiles
 from gaugeworks.models.forecast import forecast_next_hour, hourly_means
 from gaugeworks.models.motion import predict_motion
+from gaugeworks.schemas import MEASURES
 from gaugeworks.sources.datasets import READINGS
 
 # Readings from this instant on are held out of training and are the ones predicted.
@@ -39,6 +41,8 @@ def motion_classifier(
     return predict_motion(READINGS.read(spark, data_dir), train_before)
 
 
-def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours at which a sensor's level or trend shifted for good."""
-    return find_change_points(hourly_means(READINGS.read(spark, data_dir)))
+def sensor_change_points(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The hours at which a sensor's level or trend shifted for good, in any of its measures."""
+    return find_change_points(hourly_levels(READINGS.read(spark, data_dir), measures), measures)

@@ -14,13 +14,14 @@ from gaugeworks.analytics.profiles import (
     estimate_activity,
     sketch_activity,
 )
-from gaugeworks.functions.times import DAY, HOUR
+from gaugeworks.functions.times import DAY, HOUR, period_number
 from gaugeworks.models.change_points import find_change_points
 from gaugeworks.models.climate import cluster_profiles, daily_profiles
 from gaugeworks.models.forecast import forecast_next_hour, hourly_means
 from gaugeworks.models.motion import predict_motion
 from gaugeworks.models.outliers import fit_mix_models, score_readings
 from gaugeworks.plans.archive import learning
+from gaugeworks.sources.datasets import READINGS
 from tests.comparing import assert_same_rows
 from tests.samples import at, reading, readings_frame, rows_of
 
@@ -152,3 +153,16 @@ def test_quantile_estimates_are_within_a_point_of_rank(spark):
     found = rows_of(estimates, "percentile", "value_count", "estimate")
     assert [(p, count) for p, count, _ in found] == [(p, 20_000) for p in (5, 25, 50, 75, 95, 99)]
     assert all(abs(100 * (temps <= estimate).mean() - p) <= 1 for p, _, estimate in found)
+
+
+@pytest.mark.parametrize(("days_before_end", "every_hours"), [(6, 1), (1, 1), (4, 2)])
+def test_planted_steps_are_dated_within_six_hours(spark, data_dir, days_before_end, every_hours):
+    stepped_at = at(-days_before_end * DAY)
+    hours = hourly_means(READINGS.read(spark, data_dir))
+    regular = hours.groupBy("sensor").count().filter("count > 160").select("sensor")
+    kept = hours.join(regular, "sensor").filter(period_number("hour_start", HOUR) % every_hours == 0)
+    step = F.when(F.col("hour_start") >= stepped_at, 5.0).otherwise(0.0)
+    found = rows_of(find_change_points(kept.withColumn("temp", F.col("temp") + step)), "changed_at")
+    hits = sum(abs(changed_at - stepped_at).total_seconds() <= 6 * HOUR for (changed_at,) in found)
+    assert hits >= 0.9 * regular.count() > 0
+    assert len(found) - hits <= 0.15 * regular.count()
