@@ -212,7 +212,7 @@ class ChosenPathJoin:
         return store(lookup(members, reach, "hub").drop("hub").distinct())
 
     def _compare(self, visits: DataFrame) -> DataFrame:
-        """Per set and tile: the documents it ``links`` to, and the ``first`` set it is chained to."""
+        """Per set and tile: its ``links`` to documents, and the ``first`` set of its chain."""
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         tiles = visits.withColumns(tile).repartition(shuffle_tasks(visits.sparkSession), *tile)
         tiles = tiles.sortWithinPartitions(*tile, "doc_id")

@@ -140,7 +140,7 @@ def _join(
     prefix_words = sorted({word for word, *_ in prefixes})
     hopeful = blocks.filter(F.exists("words", lambda word: word.isin(prefix_words)))
     hopeful = unpack(hopeful, F.struct(F.array_intersect(F.lit(order), "words").alias("ordered")))
-    probes = hopeful.select("doc_id", "block", "ordered", F.posexplode("ordered").alias("at", "word"))
+    probes = hopeful.select("*", F.posexplode("ordered").alias("at", "word"))
     size = F.size("ordered")
     long_enough = size >= F.col("needed")
     in_prefix = F.col("at") <= size - F.col("needed")
@@ -151,4 +151,5 @@ def _join(
     pairs = pairs.agg(most_shared.alias("most_shared")).filter("most_shared >= needed")
     shared = F.size(F.array_intersect("ordered", "wanted"))
     verified = lookup(pairs, wholes, "template").filter(shared >= F.col("needed"))
-    return verified.select("doc_id", "block", "label", (shared / F.size("wanted")).alias("containment"))
+    share = (shared / F.size("wanted")).alias("containment")
+    return verified.select("doc_id", "block", "label", share)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.tokens import ID_BYTES, Vocabulary
 from gaugeworks.scratch import interim_store, materialize
+from gaugeworks.session import shuffle_tasks
 
 # A bin is a list of piece lengths; pieces of one length are interchangeable.
 Bin = list[int]
@@ -120,7 +121,7 @@ def _repack(placed: DataFrame, capacity: int, shards: int, deal: int) -> DataFra
 
     dealt = placed.withColumn("_shard", F.pmod(F.xxhash64("sequence_id", F.lit(deal)), shards))
     # The rows are few but costly, so Spark must not fold the shards into one task by their size.
-    dealt = dealt.repartition(shards, "_shard")
+    dealt = dealt.repartition(min(shards, shuffle_tasks(placed.sparkSession)), "_shard")
     return dealt.groupBy("_shard").applyInArrow(repack_shard, placed.schema)
 
 

@@ -114,7 +114,7 @@ def calibrate(
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
-    """Add ``failed_rules``, those above their cutoff, and ``kept``. A value at its cutoff passes."""
+    """Add ``failed_rules``, those above their cutoff, and ``kept``. A value at it passes."""
     # Wrapped in an array, a null stratum joins like any other.
     key = F.array("stratum").alias("_stratum")
     limit = F.struct("rule", F.round(F.col("cutoff") * _GRID_STEPS).alias("step"))
@@ -172,7 +172,9 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(starts, nothing, extend)["words"]
 
     def in_repeats(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
+        numbered = F.transform(
+            windows, lambda window, at: F.struct(window.alias("window"), at.alias("start"))
+        )
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeat, let(F.sort_array(numbered), covered)).otherwise(0)
 

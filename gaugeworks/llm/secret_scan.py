@@ -120,8 +120,9 @@ class SecretLedger:
         seen = self.entries().groupBy("blob").agg(F.bit_or(sum(bits)).alias("seen"))
         blobs = addresses.groupBy("blob").agg(F.min(F.struct(*keys)).alias("first"))
         due = ((1 << len(rules)) - 1 - F.zeroifnull("seen")).alias("_due")
+        unseen = blobs.join(seen, "blob", "left").select("first.*", due).filter("_due > 0")
         with interim_store(versions.sparkSession) as store:
-            unseen = store(blobs.join(seen, "blob", "left").select("first.*", due).filter("_due > 0"))
+            unseen = store(unseen)
             if not unseen.isEmpty():
                 self._commits.add(_match(lookup(versions, unseen, *keys), rules))
 

@@ -2,7 +2,7 @@
 
 Lexicons and patterns vote on every document. A label model learns from the votes of the whole
 corpus how far to trust each voter, and a logistic regression is trained on its posterior labels.
-Known labels, if there are any, anchor the label model and yield lexicons for the corpus's own slurs.
+Any known labels anchor the label model and yield lexicons for the corpus's own slurs.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -46,7 +46,7 @@ _RIDGE = 0.1
 
 @dataclass(frozen=True)
 class Voters:
-    """One voter per lexicon and pattern, and two that fire on repeated and on dense lexicon hits."""
+    """One voter per lexicon and pattern, and two for repeated and for dense lexicon hits."""
 
     lexicons: Mapping[str, Sequence[str]]
     patterns: Mapping[str, str]
@@ -174,8 +174,8 @@ def _fit_classifier(sample: DataFrame, voters: Voters, terms: Sequence[str]) ->
 
 def _newton(features: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        return documents @ np.logaddexp(0, margins) - toxic @ margins + _RIDGE / 2 * weights @ weights
+        margins, penalty = features @ weights, _RIDGE / 2 * weights @ weights
+        return documents @ np.logaddexp(0, margins) - toxic @ margins + penalty
 
     weights = np.zeros(features.shape[1])
     for _ in range(100):

@@ -103,7 +103,8 @@ def _with_features(urls: DataFrame, store: Store) -> DataFrame:
         )
         facts = store(counts.select("suffix", "fold", statistics.alias("statistics")))
         joined = lookup(described.withColumn("suffix", suffix), facts, "suffix", "fold")
-        described = joined.select(*urls.columns, F.concat("features", "statistics").alias("features"))
+        extended = F.concat("features", "statistics").alias("features")
+        described = joined.select(*urls.columns, extended)
     return described
 
 

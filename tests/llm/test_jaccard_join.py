@@ -37,7 +37,8 @@ def test_chains_copies_and_odd_rows_match_brute_force(spark):
     words = prose("chain", 400).split()
     chain = [" ".join(words[start : start + 200]) for start in range(0, 200, 15)]
     at_the_threshold = [" ".join(map(str, range(length))) for length in (54, 44, 35)]
-    texts = [*chain, *at_the_threshold, chain[3], chain[3].upper(), "too short", "Too  short", "too"]
+    short = ["too short", "Too  short", "too"]
+    texts = [*chain, *at_the_threshold, chain[3], chain[3].upper(), *short]
     texts = dict(enumerate(texts + [prose(n, 80) for n in range(40)]))
     found = ChosenPathJoin().classes(with_odd_rows(documents_frame(spark, texts)))
     assert rows_of(found) == by_brute_force(texts | ODD_TEXTS)

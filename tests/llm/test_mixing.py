@@ -19,7 +19,8 @@ def test_flight_keeps_both_totals_and_every_expectation():
 
 def test_sources_meet_their_targets_however_the_rows_are_split(spark):
     texts = ["w " * (1 + n * 7 % 40) for n in range(900)]
-    docs = documents_frame(spark, texts, lambda n: "tiny" if n < 20 else "mid" if n < 300 else "hot")
+    sources = ["tiny"] * 20 + ["mid"] * 280 + ["hot"] * 600
+    docs = documents_frame(spark, texts, source=sources.__getitem__)
     weight = weights_by_name({"hot": 1, "mid": 2, "tiny": 3})
     mix = mix_sources(docs, weight, shard_documents=16)
     words = F.sum(F.col("copies") * F.col("size"))

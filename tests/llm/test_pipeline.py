@@ -19,15 +19,17 @@ def test_each_stage_takes_effect_even_with_odd_rows_in_its_input(spark, work, to
     docs, ids = documents_frame(spark, texts, source=lambda n: "ab"[n % 2]), {}
     for name, stage in corpus_pipeline.STAGES:
         assert tuple(docs.columns) == DOCUMENT_COLUMNS
-        docs = materialize(stage(spark, with_odd_rows(docs.filter("doc_id >= 0")), work.path("data")))
+        docs = with_odd_rows(docs.filter("doc_id >= 0"))
+        docs = materialize(stage(spark, docs, work.path("data")))
         ids[name] = [doc_id for (doc_id,) in rows_of(docs, "doc_id")]
 
     assert ids["toxicity"] == sorted([*ODD_TEXTS, *clean, 300, 301])
     assert ids["exact_dedup"] == [-6, -4, -3, *range(1, 120), 300, 301]
     assert ids["near_dedup"] == [-6, -4, -3, *range(1, 120), 300]
-    # With the long odd text, source a is due twice its words and source b reaches its ceiling.
+    # Of 72,001 words, source b stops at three times its 6,000, and a gets a quarter of the rest.
     copies = Counter(n for n in ids["mixing"] if n >= 0)
-    assert copies == {n: 2 + n % 2 for n in [*range(1, 120), 300]}
+    by_source = Counter(("ab"[n % 2], count) for n, count in copies.items())
+    assert by_source == {("a", 2): 45, ("a", 3): 15, ("b", 3): 60}
     rows = copies + Counter([*ODD_TEXTS] * 2)
     tokens = {n: count * (len(token_ids((texts | ODD_TEXTS)[n])) + 1) for n, count in rows.items()}
     assert dict(rows_of(docs.groupBy("doc_id").sum("length"))) == tokens

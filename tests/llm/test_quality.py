@@ -55,7 +55,8 @@ def test_false_rejection_is_limited_in_each_stratum_on_unseen_documents(spark):
     measured = literal_frame(spark, rows, ddl)
     cutoffs = calibrate(measured, labels_frame(spark, quality).filter("doc_id % 2 = 0"), rules)
     unseen = judge(measured, cutoffs, rules).filter("doc_id % 2 = 1").groupBy("stratum", "truth")
-    rejected = {row[:2]: row[2] for row in rows_of(unseen.agg(F.avg(1 - F.col("kept").cast("int"))))}
+    shares = rows_of(unseen.agg(F.avg(1 - F.col("kept").cast("int"))))
+    rejected = {(stratum, truth): share for stratum, truth, share in shares}
     chosen = dict(rows_of(cutoffs, "stratum", "cutoff"))
     for stratum, usual in [("en", 0.2), (None, 0.5)]:
         true_risk = 1 - NormalDist(usual, 0.05).cdf(chosen[stratum])

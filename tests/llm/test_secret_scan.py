@@ -27,7 +27,8 @@ def test_spans_are_in_code_points_and_odd_rows_have_none(spark, work):
         "ftp://nobody:made-up@host.example": [("url_password", 3, 21)],
         f"{'x ' * 100_000}passwd:123456": [("assign", 200_000, 200_013)],
     }
-    report = SecretLedger(spark, work.path("l")).scan(with_odd_rows(documents_frame(spark, [*cases])))
+    docs = with_odd_rows(documents_frame(spark, list(cases)))
+    report = SecretLedger(spark, work.path("ledger")).scan(docs)
     expected = dict(enumerate(cases.values())) | dict.fromkeys(ODD_TEXTS, [])
     assert findings(report, "doc_id") == {str(doc_id): spans for doc_id, spans in expected.items()}
 

@@ -15,7 +15,8 @@ from tests.crashes import crash_in
 from tests.llm.samples import ODD_TEXTS, documents_frame, prose, with_odd_rows
 from tests.samples import rows_of
 
-SCRAPS = [*" \n\t\r\v\x1c\x00\x85\xa0 　.,'sa7éß×ª中🦋", "  ", "the", "'ll", "<|endoftext|>"]
+SPACES = " \n\t\r\v\x1c\x85\xa0\u2003\u3000"
+SCRAPS = [*SPACES, *"\x00.,'sa7éß×ª中🦋", "  ", "the", "'ll", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("file", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])

@@ -8,7 +8,14 @@ import pytest
 from gaugeworks.llm import toxicity
 from gaugeworks.llm.label_model import LabelModel
 from gaugeworks.llm.plans import TOXIC_FROM
-from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents_frame, labels_frame, prose, with_odd_rows
+from tests.llm.samples import (
+    ODD_TEXTS,
+    SYLLABLES,
+    documents_frame,
+    labels_frame,
+    prose,
+    with_odd_rows,
+)
 from tests.samples import rows_of
 
 

@@ -31,7 +31,8 @@ def test_longest_rule_wins_and_odd_urls_get_a_verdict(spark):
     pages = pages_frame(spark, [*enumerate(cases), *enumerate(cases), (None, "http://a.org/")])
     clashing = pages.withColumns(dict.fromkeys(["host", "rule", "verdict", "label"], F.lit(1)))
     judged = filter_urls(clashing, rule_table(spark, RULES), trees=2)
-    assert [row[1:] for row in rows_of(judged, "page_id", "host", "path", "rule")] == [*cases.values()]
+    parsed = rows_of(judged, "page_id", "host", "path", "rule")
+    assert [row[1:] for row in parsed] == list(cases.values())
     for rule, verdict in rows_of(judged, "rule", "verdict"):
         assert verdict == RULES[rule] if rule else verdict in ("allow", "block")
 
@@ -44,7 +45,8 @@ def test_trees_judge_unseen_urls(spark):
             name = "".join(rng.choices("aeioulmnrst", k=rng.randint(4, 14)))
             return f"https://{name}.example/{rng.choice(['news', 'blog/2024/notes'])}", "allow"
         query = "&".join(f"p{n}={rng.randrange(999)}" for n in range(rng.randrange(4)))
-        return f"http://{rng.getrandbits(40):x}.{rng.choice(['example', 'test'])}/c?{query}", "block"
+        host = f"{rng.getrandbits(40):x}.{rng.choice(['example', 'test'])}"
+        return f"http://{host}/c?{query}", "block"
 
     labelled = literal_frame(spark, [example() for _ in range(600)], "url string, verdict string")
     urls, truths = zip(*(example() for _ in range(200)))
