@@ -1,7 +1,7 @@
 """Find the hours at which a sensor's measure takes on a new level or trend for good.
 
 The work is done on hourly means, four weeks of one sensor at a time, so no task grows with a
-sensor's rate or history. Such a series is modelled as a line and a daily cycle, plus weather that
+sensor's rate or history. Such a series is modelled as a level and a daily cycle, plus weather that
 wanders and returns, plus noise. Short incidents are set aside. A step and a bend are then tried at
 every hour, and the one that explains most is added to the model, until none explains enough.
 """
@@ -32,7 +32,9 @@ _MARGIN_HOURS = 7 * 24
 _INCIDENT_HOURS = 6
 # What has not lasted this long, or has so little before it, cannot be told from an incident.
 _LASTING_HOURS = 2 * _INCIDENT_HOURS
-# The line and the daily cycle alone take eight coefficients.
+# What a bend must gain over a steady drift, since it is free to pick its best hour.
+_WORTH_OF_A_DATE = 2.0
+# The level and the daily cycle alone take seven coefficients.
 _FEWEST_HOURS = 24
 # The standard deviation of normal noise, in median absolute deviations.
 _MAD_TO_SIGMA = 1.4826
@@ -47,13 +49,13 @@ def hourly_levels(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def find_change_points(
-    hours: DataFrame, measures: Sequence[str] = ("temp",), min_strength: float = 20.0
+    hours: DataFrame, measures: Sequence[str] = ("temp",), min_strength: float = 25.0
 ) -> DataFrame:
     """One row per change in rows of ``sensor``, ``hour_start`` and the measures.
 
-    ``kind`` is ``level`` for a jump of ``level_shift`` at ``changed_at``, or ``trend`` where a drift
-    starts, stops or turns. ``trend_before`` and ``trend_after`` are per day. ``strength`` is the
-    square of the change's size in standard errors, by the sensor's own weather and noise. So
+    ``kind`` is ``level`` for a jump of ``level_shift`` at ``changed_at``, or ``trend`` where a
+    drift starts, stops or turns. ``trend_before`` and ``trend_after`` are per day. ``strength`` is
+    the square of the change's size in standard errors, by the sensor's own weather and noise. So
     neither the measure's unit nor the sensor's rate of reporting matters.
     """
 
@@ -92,17 +94,20 @@ def changes_in(series: pd.Series, min_strength: float) -> list[tuple]:
     covariance = weather * np.exp(-np.abs(days[:, None] - days)) + noise * np.eye(len(days))
     whiten = np.linalg.inv(np.linalg.cholesky(covariance))
     values = whiten @ series.to_numpy()
-    usual = whiten @ np.column_stack([days, np.ones(len(days)), _daily_waves(hours)])
-    shapes = whiten @ np.column_stack([since >= 0, np.maximum(since, 0)])
+    usual = whiten @ np.column_stack([np.ones(len(days)), _daily_waves(hours)])
+    # The first shape is a drift that was under way before the series began, and is no change.
+    shapes = whiten @ np.column_stack([days, since >= 0, np.maximum(since, 0)])
+    meanings = [(hours[0], "trend")] + [(at, kind) for kind in ("level", "trend") for at in tried]
 
     strengths = _choose(values, usual, shapes, min_strength)
-    chosen = sorted(strengths, key=lambda shape: shape % len(tried))
-    fit = np.linalg.lstsq(np.column_stack([usual, shapes[:, chosen]]), values, rcond=None)[0]
-    changes, trend = [], fit[0]
-    for shape, size in zip(chosen, fit[usual.shape[1] :]):
-        is_bend, at = divmod(shape, len(tried))
-        kind, shift, turn = ("trend", 0.0, size) if is_bend else ("level", size, 0.0)
-        changes.append((tried[at], kind, shift, trend, trend + turn, strengths[shape]))
+    chosen = sorted(strengths, key=meanings.__getitem__)
+    fit = np.linalg.lstsq(np.column_stack([shapes[:, chosen], usual]), values, rcond=None)[0]
+    changes, trend = [], 0.0
+    for shape, size in zip(chosen, fit):
+        hour, kind = meanings[shape]
+        shift, turn = (size, 0.0) if kind == "level" else (0.0, size)
+        if shape > 0:
+            changes.append((hour, kind, shift, trend, trend + turn, strengths[shape]))
         trend += turn
     return changes
 
@@ -116,7 +121,8 @@ def _choose(
         basis = np.linalg.qr(np.column_stack([usual, shapes[:, others]]))[0]
         residual, new = values - basis @ (basis.T @ values), shapes - basis @ (basis.T @ shapes)
         gains = (residual @ new) ** 2 / ((new**2).sum(axis=0) + 1e-9 * (shapes**2).sum(axis=0))
-        best = gains.max(initial=0)
+        gains[0] += _WORTH_OF_A_DATE
+        best = gains.max()
         # A series that is rougher than its model gets a stricter test.
         strength = best / max((residual @ residual - best) / len(values), 1)
         return {int(gains.argmax()): strength} if strength >= min_strength else {}
