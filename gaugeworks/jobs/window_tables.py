@@ -38,7 +38,7 @@ def rebuild_hot_table(archive: DataFrame, table: str, threshold: float = HOT_THR
 
 
 def daily_windows(archive: DataFrame) -> DataFrame:
-    """The monitor's minutes from the archive, over all non-null temperatures, with their ``day``."""
+    """The monitor's minutes over the archive's non-null temperatures, with their ``day``."""
     windows = window_averages(archive.filter(F.isnotnull("temp")), "ts")
     return windows.withColumn("day", utc_day("timestamp")).hint("rebalance", "day")
 
@@ -88,7 +88,8 @@ def merge_messages(deliveries: DataFrame, archive: DataFrame, table: str) -> Non
 
 
 def _new_minutes(messages: DataFrame, archive: DataFrame) -> DataFrame:
-    archived = archive.filter(covering_periods(messages, "ts", DAY)).select("sensor", "ts").distinct()
+    nearby = archive.filter(covering_periods(messages, "ts", DAY))
+    archived = nearby.select("sensor", "ts").distinct()
     published = utc_day("publish_time").alias("published")
     return _by_month(
         messages.join(archived, ["sensor", "ts"], "left_anti")

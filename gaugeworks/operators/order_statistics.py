@@ -5,8 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.operators import joins
+from gaugeworks.scratch import materialize
+
 # Lifts the logarithm of the smallest double above zero.
 _OCTAVE_OFFSET = 1100
+_PARTS_PER_BAND = 1024
 
 
 def order_statistics(
@@ -24,33 +28,38 @@ def order_statistics(
     Equal values are counted, and the counts are summed in narrow bands of magnitude. That shows
     which bands hold the wanted positions, and only those are sorted. By default the values in a
     band differ by less than 0.07%; values that range over many doublings do with far fewer bands.
+    A wanted band with too many distinct values is divided again, as often as it takes.
     """
-    band_keys = [*keys, "_band"]
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    counts = counts.withColumn("_band", _band(F.col(value), bands_per_octave))
-
-    group = Window.partitionBy(*keys)
-    bands = (
-        counts.groupBy(*band_keys)
-        .agg(F.sum("_copies").alias("_copies"), F.count("*").alias("_values"))
-        .withColumns(
-            {
-                "_below": F.sum("_copies").over(group.orderBy("_band")) - F.col("_copies"),
-                "n": F.sum("_copies").over(group),
-                "distinct_values": F.sum("_values").over(group),
-            }
-        )
-    )
+    band_keys, facts = [*keys, "_band"], ["_below", "n", "distinct_values"]
     holds = {
         name: position.between(F.col("_below") + 1, F.col("_below") + F.col("_copies"))
         for name, position in positions.items()
     }
-    wanted_bands = bands.filter(F.array_contains(F.array(*holds.values()), True)).drop("_copies")
-
-    through = F.sum("_copies").over(Window.partitionBy(*band_keys).orderBy(value))
+    rows = rows.select(*keys, value, F.array(_band(F.col(value), bands_per_octave)).alias("_band"))
+    group = Window.partitionBy(*keys)
+    bands = _tally(rows, band_keys, value).withColumns(
+        {
+            "_below": _copies_before(keys, "_band"),
+            "n": F.sum("_copies").over(group),
+            "distinct_values": F.sum("_values").over(group),
+        }
+    )
+    while True:
+        wanted = materialize(bands.filter(F.array_contains(F.array(*holds.values()), True)))
+        inside = joins.lookup(rows, wanted, *band_keys)
+        if wanted.filter(F.col("_values") > joins.HOT_KEY_ROWS).isEmpty():
+            break
+        share = F.try_divide(F.col(value) - F.col("_low"), F.col("_high") - F.col("_low"))
+        part = F.floor(F.zeroifnull(share) * _PARTS_PER_BAND)
+        parts = inside.withColumn("_whole", F.col("_band"))
+        parts = parts.withColumn("_band", F.array_append("_whole", part))
+        below = F.col("_below") + _copies_before([*keys, "_whole"], "_band")
+        bands = _tally(parts, [*band_keys, "_whole", *facts], value).withColumn("_below", below)
+        rows = parts.select(*rows.columns)
     return (
-        counts.join(wanted_bands, band_keys)
-        .withColumn("_below", F.col("_below") + through - F.col("_copies"))
+        inside.groupBy(*band_keys, *facts, value)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_below", F.col("_below") + _copies_before(band_keys, value))
         .groupBy(*keys, "n", "distinct_values")
         .agg(*(F.max(F.when(held, F.col(value))).alias(name) for name, held in holds.items()))
     )
@@ -61,6 +70,20 @@ def position_at(percent: int) -> Column:
     return F.expr(f"({percent} * n + 99) div 100")
 
 
+def _tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    return counts.groupBy(*keys).agg(
+        F.sum("_copies").alias("_copies"),
+        F.count("*").alias("_values"),
+        F.min(value).alias("_low"),
+        F.max(value).alias("_high"),
+    )
+
+
+def _copies_before(keys: Sequence[str], order: str) -> Column:
+    return F.sum("_copies").over(Window.partitionBy(*keys).orderBy(order)) - F.col("_copies")
+
+
 def _band(value: Column, per_octave: int) -> Column:
     """A number that never falls as the value rises."""
     magnitude = F.floor((F.log2(F.abs(value)) + _OCTAVE_OFFSET) * per_octave)

@@ -57,7 +57,8 @@ def top_partners(
 
     largest_first = F.sort_array(F.collect_list(F.struct("members", "number")), asc=False)["number"]
     lists = materialize(in_crowds.groupBy("id").agg(largest_first.alias("crowds")))
-    few, many = (lists.filter((F.size("crowds") <= few_crowds) == is_few) for is_few in (True, False))
+    has_few = F.size("crowds") <= few_crowds
+    few, many = lists.filter(has_few), lists.filter(~has_few)
     # One more than wanted, because a member can turn up among its own candidates.
     by_crowds = _subset_candidates(few, places + 1)
     if not many.isEmpty():

@@ -72,7 +72,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
 
 
 def candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """From rows of ``key`` and ordered ``set``, pairs ``a`` and ``b`` that hold all similar ones."""
+    """Pairs ``a`` and ``b`` of rows of ``key`` and ordered ``set``, the similar ones included."""
     # Similar sets have at least this share of the sum of their sizes in common.
     overlap = threshold / (1 + threshold)
     # The smaller set of a pair decides on how many groups the two meet.

@@ -102,6 +102,11 @@ class ParquetTopic(_FolderTopic):
         """Add recorded deliveries under their original ids and publish times."""
         deliveries.write.parquet(self._segment(None).uri)
 
+    def adopt(self, deliveries: Folder) -> None:
+        """Like ``deliver``, by moving a folder of Parquet files into the topic."""
+        Folder(self.spark, self.location).create()
+        deliveries.move_to(self._segment(None))
+
     def _deliveries(self, reader) -> DataFrame:
         return reader.schema(DELIVERY_DDL).parquet(self.location)
 

@@ -81,7 +81,8 @@ class Monitor:
                 totals = self._add_up(state.before(batch), readings)
                 if self.by_reading_time:
                     changed = state.save(batch, totals).filter("changed")
-                    windows.upsert(changed.withColumn("month", utc_month("timestamp")), ["timestamp"])
+                    by_month = changed.withColumn("month", utc_month("timestamp"))
+                    windows.upsert(by_month, ["timestamp"])
                 else:
                     end = F.unix_micros("timestamp") + self.window_seconds * MICROS
                     open_until_now = state.save(batch, totals.filter(end > was))

@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import MICROS, period_number
-from gaugeworks.scratch import Workspace
+from gaugeworks.scratch import Workspace, scratch_folder
 from gaugeworks.session import local_tuning
 from gaugeworks.sources.topics import ParquetTopic
 from gaugeworks.streaming.runtime import StreamJob, StreamRun, await_all
@@ -32,21 +31,19 @@ class Replay:
         those of ``even_cuts``. The job is restarted for each wave and reads it as one micro-batch.
         """
         cuts = even_cuts(deliveries) if cuts is None else cuts
-        for number, wave in enumerate(_waves(deliveries, cuts)):
-            self.topic.deliver(wave)
-            self.run_job(final=number == len(cuts))
+        for wave in self._deliver_waves(deliveries, cuts):
+            self.run_job(final=wave == len(cuts))
 
     def play_with_halts(self, deliveries: DataFrame, halts: Sequence[int]) -> Iterator[int]:
         """Feed the job up to each halt, set the topic's clock there, and yield the halt's number.
 
         The input is not ended, so the job could go on.
         """
-        for number, (halt, wave) in enumerate(zip(halts, _waves(deliveries, halts)), start=1):
-            self.topic.deliver(wave)
+        for halt, wave in zip(halts, self._deliver_waves(deliveries, halts)):
             self.run_job()
             StreamRun(self.checkpoint).tick(deliveries.sparkSession, halt)
             self.run_job()
-            yield number
+            yield wave + 1
 
     def run_job(self, final: bool = False) -> None:
         """Start the job from its checkpoint and wait until it has read what is on the topic."""
@@ -57,11 +54,16 @@ class Replay:
         with local_tuning(stream.sparkSession):
             await_all(self.job(stream, StreamRun(self.checkpoint, final=final)))
 
-
-def _waves(deliveries: DataFrame, cuts: Sequence[int]) -> Iterator[DataFrame]:
-    reached = [F.col("publish_time") >= F.timestamp_micros(F.lit(cut)) for cut in cuts]
-    for begun, over in pairwise([F.lit(True), *reached, F.lit(False)]):
-        yield deliveries.filter(begun & ~over)
+    def _deliver_waves(self, deliveries: DataFrame, cuts: Sequence[int]) -> Iterator[int]:
+        """Split the deliveries in one pass; put each wave on the topic and yield its number."""
+        staging, published = scratch_folder(deliveries.sparkSession), F.unix_micros("publish_time")
+        passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut <= published)
+        numbered = deliveries.withColumn("wave", F.size(passed))
+        numbered.write.partitionBy("wave").parquet(staging.uri, mode="append")
+        for wave in range(len(cuts) + 1):
+            if staging.has(f"wave={wave}"):
+                self.topic.adopt(staging / f"wave={wave}")
+            yield wave
 
 
 def even_cuts(deliveries: DataFrame) -> list[int]:

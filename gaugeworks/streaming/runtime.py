@@ -49,8 +49,8 @@ class MicroBatch:
         self, table: Table, arrivals: DataFrame, keys: list[str]
     ) -> AbstractContextManager[DataFrame]:
         """The keys of the arrivals that are among those rows. The last key must be the time."""
-        earlier = self.earlier_rows(table, arrivals, keys[-1])
-        return join_side(lookup(earlier.select(keys), arrivals.select(keys), *keys, how="left_semi"))
+        earlier = self.earlier_rows(table, arrivals, keys[-1]).select(keys)
+        return join_side(lookup(earlier, arrivals.select(keys), *keys, how="left_semi"))
 
 
 @dataclass(frozen=True)

@@ -82,7 +82,8 @@ def start_heat_alerts(
     itself. So a change is a deciding message that differs from the deciding message before it,
     which can be found without walking through a sensor's messages in one task.
 
-    Messages with one publish time go by id, or by their reading time if ids have no order.
+    Messages with one publish time go by id, or by their reading time if ids have no order. One that
+    was published before its sensor's last change comes too late to alter it, and is passed over.
     """
     alerts = Table(deliveries.sparkSession, table, HEAT_ALERTS).create()
     state = CarriedState(run, _LAST_CHANGE_DDL)
