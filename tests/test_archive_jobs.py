@@ -93,7 +93,9 @@ def test_repaired_messages_reach_the_topic_as_valid_ones(spark, work):
     assert rows_of(work.read(quarantine.table), "payload") == [(b"\xff",)]
 
 
-@pytest.mark.parametrize("step", ["folders.Folder.move_to", "sources.tables.Table.clear_partitions_of"])
+@pytest.mark.parametrize(
+    "step", ["folders.Folder.move_to", "sources.tables.Table.clear_partitions_of"]
+)
 def test_stopped_upkeep_loses_and_doubles_no_reading(spark, work, step):
     upkeep = ArchiveRetention(*map(work.table, ["archive", "summary", "bad"]), retention_days=1)
     stored = [reading(-1, 10.0), reading(-2, math.nan), reading(-3, 20.0)]

@@ -160,7 +160,8 @@ def test_planted_steps_are_dated_within_six_hours(spark, data_dir, days_before_e
     stepped_at = at(-days_before_end * DAY)
     hours = hourly_means(READINGS.read(spark, data_dir))
     regular = hours.groupBy("sensor").count().filter("count > 160").select("sensor")
-    kept = hours.join(regular, "sensor").filter(period_number("hour_start", HOUR) % every_hours == 0)
+    reported = period_number("hour_start", HOUR) % every_hours == 0
+    kept = hours.join(regular, "sensor").filter(reported)
     step = F.when(F.col("hour_start") >= stepped_at, 5.0).otherwise(0.0)
     found = rows_of(find_change_points(kept.withColumn("temp", F.col("temp") + step)), "changed_at")
     hits = sum(abs(changed_at - stepped_at).total_seconds() <= 6 * HOUR for (changed_at,) in found)

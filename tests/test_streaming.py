@@ -211,7 +211,8 @@ def test_clock_closes_windows_on_a_quiet_topic_and_the_monitor_goes_on(spark, wo
     halts = [millis(seconds) * 1000 for seconds in (59, 90, 120)]
     replay = Replay(work, monitor.start).play_with_halts(deliveries, halts)
     first, second = (20.0, at(0), 1), (25.0, at(60), 2)
-    assert [rows_of(work.read(monitor.window_table)) for _ in replay] == [[], [first], [first, second]]
+    at_each_halt = [rows_of(work.read(monitor.window_table)) for _ in replay]
+    assert at_each_halt == [[], [first], [first, second]]
 
 
 def test_running_monitor_closes_the_last_window_when_idle(spark, work):
