@@ -7,8 +7,7 @@ After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
    average, and the sets that share a sampled token form a smaller bucket.
 3. A small bucket is brute-forced on its sets' tokens. So is, in step 4, a large bucket whose sets
    are so alike that splitting would not shrink it. Runs repeat until the target recall is met.
-4. The candidates are compared exactly, in tiles of two bounded blocks. Every pair belongs to one
-   tile, so links are counted where they are found and never become rows.
+4. The candidates are verified on their shingles, and their links counted; see ``links``.
 """
 
 import hashlib
@@ -24,13 +23,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import Batches, small_slices, whole_groups
 from gaugeworks.llm.corpus import texts
-from gaugeworks.llm.shingles import (
-    SIGNATURE_LENGTH,
-    first_connected,
-    shingle_set,
-    signature,
-    similarities,
-)
+from gaugeworks.llm.links import LinkCounter
+from gaugeworks.llm.shingles import SIGNATURE_LENGTH, first_connected, shingle_set, signature
 from gaugeworks.operators.graphs import connected_components
 from gaugeworks.operators.joins import lookup
 from gaugeworks.scratch import Store, interim_store, materialize
@@ -38,8 +32,6 @@ from gaugeworks.session import shuffle_tasks
 
 _SET_DDL = "doc_id bigint, digest binary, size bigint, tokens binary"
 _TOKEN_BYTES = 4
-# A set takes one place in a block for every so many shingles, which bounds a block's bytes too.
-_SHINGLES_PER_PLACE = 2_000
 _PLANNED_DEPTH = 8
 # A bucket is dense if its average similarity reaches this share of the threshold.
 _DENSE = 0.8
@@ -86,8 +78,8 @@ class ChosenPathJoin:
                     *(F.any_value(name).alias(name) for name in ("size", "tokens")),
                 )
             )
-            visits = self._plan_tiles(self._candidates(sets, store), sets, store)
-            compared = store(self._compare(lookup(docs, visits, "doc_id")))
+            counter = LinkCounter(self.words, self.threshold, self.block_sets, store)
+            compared = store(counter.count(self._candidates(sets, store), sets, docs))
             chained = compared.filter("links > 0").selectExpr("doc_id AS id", "first AS `group`")
             components = connected_components(store(chained.distinct())).toDF("doc_id", "class_id")
             links = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -195,30 +187,6 @@ class ChosenPathJoin:
         find_hubs = partial(_find_hubs, self._least_agreement())
         return buckets.mapInArrow(find_hubs, "doc_id bigint, hub bigint")
 
-    def _plan_tiles(self, candidates: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
-        """Each candidate's ``block``, once for every ``other`` block that it must be compared with.
-
-        Any blocks would give the same links. Sets with the same lowest hub are put together, so
-        that a group of ordinary size is one tile and its texts are shuffled once.
-        """
-        homes = candidates.groupBy("doc_id").agg(F.min("hub").alias("home"))
-        homes = store(homes.join(sets.select("doc_id", "copies", "size"), "doc_id"))
-        places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-        loads = homes.groupBy("home").agg(F.ceil(places / self.block_sets).alias("blocks"))
-        homes = lookup(homes, store(loads.filter("blocks > 1")), "home", how="left")
-        block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-        members = store(candidates.join(homes.select("doc_id", "copies", block), "doc_id"))
-        reach = store(members.select("hub", F.col("block").alias("other")).distinct())
-        return store(lookup(members, reach, "hub").drop("hub").distinct())
-
-    def _compare(self, visits: DataFrame) -> DataFrame:
-        """Per set and tile: its ``links`` to documents, and the ``first`` set of its chain."""
-        tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        tiles = visits.withColumns(tile).repartition(shuffle_tasks(visits.sparkSession), *tile)
-        tiles = tiles.sortWithinPartitions(*tile, "doc_id")
-        compare_tiles = partial(_compare_tiles, self.words, self.threshold)
-        return tiles.mapInArrow(compare_tiles, "doc_id bigint, links bigint, first bigint")
-
 
 def _describe(words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in small_slices(batches):
@@ -249,20 +217,5 @@ def _find_hubs(least_agreement: int, batches: Batches) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"doc_id": ids[has_partner], "hub": hubs[has_partner]})
 
 
-def _compare_tiles(words: int, threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch, tiles in whole_groups(batches, "low", "high"):
-        ids, copies, block = (batch[c].to_numpy() for c in ("doc_id", "copies", "block"))
-        links, first = np.zeros_like(ids), ids.copy()
-        within_block = batch["low"].to_numpy() == batch["high"].to_numpy()
-        for rows in tiles:
-            sets = [shingle_set(t, words) for t in batch["text"][rows].to_pylist()]
-            belongs = (block[rows, None] != block[rows]) | within_block[rows]
-            linked = (similarities(sets) >= threshold) & belongs
-            np.fill_diagonal(linked, False)
-            links[rows] = linked @ copies[rows]
-            first[rows] = ids[rows][first_connected(linked)]
-        yield pa.record_batch({"doc_id": ids, "links": links, "first": first})
-
-
 def _token(position: Column) -> Column:
     return F.substring("tokens", position * _TOKEN_BYTES + 1, _TOKEN_BYTES)

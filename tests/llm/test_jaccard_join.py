@@ -3,6 +3,7 @@ import random
 import pytest
 
 from gaugeworks.llm.jaccard_join import ChosenPathJoin
+from gaugeworks.llm.links import LinkCounter
 from gaugeworks.llm.shingles import shingle_set, similarities
 from tests.llm.samples import ODD_TEXTS, documents_frame, prose, with_odd_rows
 from tests.samples import rows_of
@@ -53,6 +54,20 @@ def test_large_groups_and_shared_passages_lose_no_link(spark, configure):
     assert rows_of(found) == by_brute_force(texts)
 
 
+def test_slight_variants_are_linked_without_being_compared(spark, monkeypatch):
+    shipped, compare = [], LinkCounter._compare
+
+    def counting(counter, visits):
+        shipped.append(visits.count())
+        return compare(counter, visits)
+
+    monkeypatch.setattr(LinkCounter, "_compare", counting)
+    texts = [edited(prose("original", 250), n, 2) for n in range(3000)]
+    found = ChosenPathJoin().classes(documents_frame(spark, texts))
+    assert rows_of(found) == [(doc_id, 0, 2999) for doc_id in range(3000)]
+    assert shipped == [0]
+
+
 def test_similarities_are_exact_for_long_texts():
     texts = [edited(prose("long", 9000), n, 40 * n) for n in range(4)] + ["", "other words"]
     expected = [[jaccard(shingles(a), shingles(b)) for b in texts] for a in texts]
