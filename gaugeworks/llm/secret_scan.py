@@ -35,8 +35,8 @@ _MAX_RULES = 63
 class Rule:
     """A kind of secret, as a pattern in the syntax that Python and RE2 share.
 
-    Matches are leftmost and do not overlap. One whose ``group`` is shorter than ``min_length`` is
-    dropped, and its text is not searched again.
+    Matches are leftmost and do not overlap. The secret is the match's ``group``. If that is shorter
+    than ``min_length`` the match is dropped, and its text is not searched again.
     """
 
     kind: str
@@ -50,9 +50,9 @@ class Rule:
         return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        """The start and end of each whole match, in code points."""
-        matches = re.finditer(self.pattern, text, re.ASCII)
-        return [m.span() for m in matches if len(m[self.group] or "") >= self.min_length]
+        """The start and end of each secret, in code points."""
+        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
+        return [(start, end) for start, end in spans if end - start >= self.min_length]
 
 
 BASE_RULES = (
@@ -70,8 +70,8 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s]*(-----END [A-Z ]+-----)?"),
     Rule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]+:[^\s/@]{3,}@"),
-    Rule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
+    Rule("url_password", r"://[^\s:/@]+:([^\s/@]{3,})@", group=1),
+    Rule("bearer", r"\bBearer ([\w.~+/-]{20,}=*)", group=1),
     Rule("service_token", r"\b(gh[pousr]_|glpat-|xox[abprs]-|sk_live_)[\w-]{20,}"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES

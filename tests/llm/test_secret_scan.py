@@ -19,13 +19,13 @@ def findings(report, *keys):
 
 def test_spans_are_in_code_points_and_odd_rows_have_none(spark, work):
     cases = {
-        '🦋 API_KEY" :  \'abcdef\'': [("assign", 2, 21)],
+        '🦋 API_KEY" :  \'abcdef\'': [("assign", 15, 21)],
         "password=short token=token = abcdefg": [],
         "ſecret=abcdefgh": [],
-        f"token={'a1' * 12}": [("assign", 0, 30), ("hex", 6, 30)],
+        f"token={'a1' * 12}": [("assign", 6, 30), ("hex", 6, 30)],
         f"AKIA{'Z' * 15} AKIA{'Z' * 16} {'f' * 23}": [("access", 20, 40)],
-        "ftp://nobody:made-up@host.example": [("url_password", 3, 21)],
-        f"{'x ' * 100_000}passwd:123456": [("assign", 200_000, 200_013)],
+        "ftp://nobody:made-up@host.example": [("url_password", 13, 20)],
+        f"{'x ' * 100_000}passwd:123456": [("assign", 200_007, 200_013)],
     }
     docs = with_odd_rows(documents_frame(spark, list(cases)))
     report = SecretLedger(spark, work.path("ledger")).scan(docs)
