@@ -4,7 +4,6 @@ import struct
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeworks.errors import JobError
@@ -46,7 +45,8 @@ def test_totals_of_a_corpus_with_odd_rows(spark, work, token_ids):
 
 def test_changes_apply_once_despite_repeats_and_crashes(spark, work):
     def counts(*rows):
-        return literal_frame(spark, rows, "source string, lang string, tokenizer string, n_tokens int")
+        ddl = "source string, lang string, tokenizer string, n_tokens int"
+        return literal_frame(spark, rows, ddl)
 
     rollup = TokenRollup(spark, work.path("rollup"))
     first, second, other = ("a", "en", "v1", 10), ("a", "en", "v1", 5), ("b", None, "v1", 7)
