@@ -13,20 +13,20 @@ PLANS = all_plans()
 
 
 @pytest.fixture(scope="module")
-def folders(tmp_path_factory):
-    return {
+def folder_of(tmp_path_factory):
+    made_up = {
         "odd": write_datasets(tmp_path_factory.mktemp("odd")),
         "empty": write_datasets(tmp_path_factory.mktemp("empty"), empty=True),
     }
+    return lambda data: made_up.get(data) or f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
 @pytest.fixture(scope="module")
-def results(spark, folders, request):
+def results(spark, folder_of, request):
     """The selected cases, started ahead of their tests: on so few rows a plan mostly waits."""
 
     def run(name, data):
-        data_dir = folders.get(data) or f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-        return PLANS[name](spark, data_dir).toArrow()
+        return PLANS[name](spark, folder_of(data)).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
@@ -37,10 +37,10 @@ def results(spark, folders, request):
 
 @pytest.mark.parametrize("name", PLANS)
 @pytest.mark.parametrize("data", ["odd", "empty", "recorded"])
-def test_plan_runs_and_matches_its_sql(results, folders, name, data):
+def test_plan_runs_and_matches_its_sql(results, folder_of, name, data):
     actual = results[name, data].result()
     sql = expected_sql(PLANS[name])
     if sql:
-        assert_same_table(actual, run_sql(sql, folders[data]))
+        assert_same_table(actual, run_sql(sql, folder_of(data)))
     elif data == "empty":
         assert actual.num_rows == 0
