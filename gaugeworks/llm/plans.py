@@ -12,7 +12,7 @@ from gaugeworks.llm.mixing import mix_sources, weights_in_turn
 from gaugeworks.llm.secret_scan import BASE_RULES, SecretLedger
 from gaugeworks.llm.token_rollups import TokenRollup, count_tokens, inserts
 from gaugeworks.llm.tokens import Vocabulary
-from gaugeworks.llm.url_filter import filter_urls, rule_table
+from gaugeworks.llm.url_filter import WARNING_WORDS, filter_urls, rule_table
 from gaugeworks.scratch import Workspace, materialize
 
 TOXIC_FROM = 0.7
@@ -100,7 +100,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for the address of every crawled page."""
-    return filter_urls(WEB_PAGES.read(spark, data_dir), rule_table(spark, URL_RULES))
+    pages, rules = WEB_PAGES.read(spark, data_dir), rule_table(spark, URL_RULES)
+    return filter_urls(pages, rules, warning_words=WARNING_WORDS)
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def calibrate(
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
-    """Add ``failed_rules``, those above their cutoff, and ``kept``. A value at it passes."""
+    """Add ``failed_rules``, those strictly above their cutoffs, and ``kept``."""
     # Wrapped in an array, a null stratum joins like any other.
     key = F.array("stratum").alias("_stratum")
     limit = F.struct("rule", F.round(F.col("cutoff") * _GRID_STEPS).alias("step"))

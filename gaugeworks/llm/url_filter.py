@@ -1,6 +1,6 @@
 """Judge URLs by host and path rules, and by gradient-boosted trees where no rule fits."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +13,11 @@ from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.joins import lookup
 from gaugeworks.scratch import Store, interim_store, materialize
 
+# Words that commonly mark the hosts of advertising, adult, gambling, drug and piracy sites.
+WARNING_WORDS = (
+    "ads adserver adult bets betting casino escort pills poker porn spam torrent viagra warez xxx"
+).split()
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A URL's suffix statistics leave out the labels of its own fold, or they would give its label away.
 _FOLDS = 5
@@ -28,6 +33,7 @@ def filter_urls(
     pages: DataFrame,
     rules: DataFrame,
     labelled: DataFrame | None = None,
+    warning_words: Sequence[str] = (),
     training_urls: int = 100_000,
     trees: int = 15,
     depth: int = 4,
@@ -36,9 +42,13 @@ def filter_urls(
 
     ``rules`` holds a ``rule``, which is a host followed by a path, and its ``verdict``. A rule fits
     its host and all subdomains, if the URL's path starts with the rule's. The longest rule wins,
-    and in a tie a block does. The trees judge the other URLs. They learn from the URLs that rules
-    decide and from ``labelled`` (``url``, ``verdict``), about ``training_urls`` of them at most.
-    If those lack either verdict there is nothing to learn, and the other URLs are allowed.
+    and in a tie a block does.
+
+    The trees judge the other URLs. They learn from about ``training_urls`` labelled ones at most:
+    those that rules decide, and those in ``labelled`` (``url``, ``verdict``). Rules alone say
+    little about the rest of the web, so with ``warning_words`` every other URL gets a rough label:
+    block if its host holds one of the words, else allow. The trees never see the words. If the
+    labels lack either verdict there is nothing to learn, and the trees allow everything.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the trees' ``block_score``.
     A URL that is null or has no ``://`` has an empty host and path, and long ones are read whole.
@@ -51,6 +61,9 @@ def filter_urls(
         if labelled is not None:
             urls = urls.unionByName(_parse(labelled.select("url", "verdict")), True)
         label = F.when(F.col("verdict") == "block", 1.0).when(F.col("verdict") == "allow", 0.0)
+        if warning_words:
+            warned = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(warning_words)))
+            label = label.otherwise(warned.cast("double"))
         urls = store(_with_features(store(urls.withColumn("label", label)), store))
 
         examples = urls.dropna(subset="label").select("url", "label", "features").distinct()

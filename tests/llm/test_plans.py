@@ -1,9 +1,13 @@
 """The corpus reports on recorded data, against their SQL where there is one."""
 
+import hashlib
+import re
+
 import duckdb
 import pytest
 
 from gaugeworks.llm import plans, statements
+from gaugeworks.llm.__main__ import main
 from gaugeworks.llm.corpus import DOCUMENTS, LABELS
 from tests.comparing import assert_same_table
 from tests.samples import rows_of
@@ -33,3 +37,15 @@ def test_toxicity_on_held_out_labels(spark, test_data):
     pairs = rows_of(held_out.join(LABELS.read(spark, data_dir), "doc_id"), "toxic", "predicted")
     caught, errors = pairs.count((1, 1)), pairs.count((0, 1)) + pairs.count((1, 0))
     assert 2 * caught / (2 * caught + errors) >= 0.8
+
+
+def test_command_writes_spans_that_hold_the_secrets(spark, work, test_data):
+    data_dir = f"{test_data}/sf0.01"
+    main(["secrets", data_dir, work.path("report")])
+    report = spark.read.parquet(work.path("report")).join(DOCUMENTS.read(spark, data_dir), "doc_id")
+    found = rows_of(report.filter("spans != ''"), "spans", "base_sha256", "text")
+    assert found
+    for spans, digest, text in found:
+        assert digest == hashlib.sha256(spans.encode()).hexdigest()
+        for _, start, end in (span.split(":") for span in spans.split(",")):
+            assert re.fullmatch(r"[\w.]{6,}", text[int(start) : int(end)])

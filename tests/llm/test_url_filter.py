@@ -56,6 +56,15 @@ def test_trees_judge_unseen_urls(spark):
     assert len(verdicts) == 200 and sum(truths[n] == verdict for n, verdict in verdicts) >= 190
 
 
+def test_hosts_shaped_like_those_with_warning_words_are_blocked(spark):
+    hosts = ["news.example", "www.library.example", "shop.example", "best-casino-777.example"] * 40
+    urls = [f"http://{host}/{n}" for n, host in enumerate([*hosts, "best-sonica-777.example"])]
+    pages = pages_frame(spark, list(enumerate(urls)))
+    judged = filter_urls(pages, rule_table(spark, {}), warning_words=["casino"], trees=1, depth=1)
+    blocked = judged.filter("verdict = 'block'").select("host").distinct()
+    assert rows_of(blocked) == [("best-casino-777.example",), ("best-sonica-777.example",)]
+
+
 def test_entropy_of_characters(spark):
     texts = literal_frame(spark, [[""], ["aaaa"], ["abab"], ["abac"], ["xyz"]], "text string")
     bits = [value for _, value in rows_of(texts, "text", entropy(F.col("text")))]
