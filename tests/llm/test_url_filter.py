@@ -57,12 +57,13 @@ def test_trees_judge_unseen_urls(spark):
 
 
 def test_hosts_shaped_like_those_with_warning_words_are_blocked(spark):
-    hosts = ["news.example", "www.library.example", "shop.example", "best-casino-777.example"] * 40
-    urls = [f"http://{host}/{n}" for n, host in enumerate([*hosts, "best-sonica-777.example"])]
+    usual = ["news.example", "www.library.example", "shop.example"] * 40
+    throwaway = [f"best-casino-{700 + n}.example" for n in range(40)] + ["best-sonica-712.example"]
+    urls = [f"http://{host}/" for host in usual + throwaway]
     pages = pages_frame(spark, list(enumerate(urls)))
     judged = filter_urls(pages, rule_table(spark, {}), warning_words=["casino"], trees=1, depth=1)
     blocked = judged.filter("verdict = 'block'").select("host").distinct()
-    assert rows_of(blocked) == [("best-casino-777.example",), ("best-sonica-777.example",)]
+    assert rows_of(blocked) == list(zip(throwaway))
 
 
 def test_entropy_of_characters(spark):
