@@ -66,7 +66,7 @@ class Monitor:
 
         def advance(batch: MicroBatch) -> None:
             with cached(batch.rows) as rows:
-                seen = _survey(rows, run.wait_seconds)
+                seen = _tally(rows, run.wait_seconds)
                 was, now = state.advance_clock(batch, seen.by_messages, seen.by_ticks)
                 if seen.deliveries and was == END_OF_TIME and not self.by_reading_time:
                     raise JobError(INPUT_AFTER_END)
@@ -108,7 +108,7 @@ class Monitor:
         )
 
 
-def _survey(rows: DataFrame, wait_seconds: int) -> Row:
+def _tally(rows: DataFrame, wait_seconds: int) -> Row:
     """What a batch holds, and how far its messages and its ticks move the clock."""
     invalid = F.when(F.col("verdict") != messages.VALID, F.struct("message_id", "verdict"))
     return rows.agg(
