@@ -6,16 +6,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from gaugeworks.sources.datasets import ALL_DATASETS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for dataset in ALL_DATASETS:
-            location = Path(dataset.location(data_dir))
+        for location in Path(data_dir).glob("*.parquet"):
             files = location / "*.parquet" if location.is_dir() else location
-            connection.read_parquet(str(files)).create_view(dataset.name)
+            connection.read_parquet(str(files)).create_view(location.stem)
         return connection.sql(sql).to_arrow_table()
 
 
