@@ -3,13 +3,12 @@
 import hashlib
 import re
 
-import duckdb
 import pytest
 
 from gaugeworks.llm import plans, statements
 from gaugeworks.llm.__main__ import main
 from gaugeworks.llm.corpus import DOCUMENTS, LABELS
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, run_sql
 from tests.samples import rows_of
 
 
@@ -25,9 +24,7 @@ from tests.samples import rows_of
 )
 def test_report_matches_its_sql(spark, test_data, plan, sql):
     data_dir = f"{test_data}/sf0.01"
-    with duckdb.connect() as connection:
-        connection.read_parquet(DOCUMENTS.location(data_dir)).create_view(DOCUMENTS.name)
-        expected = connection.sql(sql).to_arrow_table()
+    expected = run_sql(sql, data_dir)
     assert_same_table(plan(spark, data_dir).select(expected.column_names).toArrow(), expected)
 
 
