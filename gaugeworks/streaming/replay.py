@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.times import MICROS, period_number
+from gaugeworks.operators.frames import spread
 from gaugeworks.scratch import Workspace, scratch_folder
 from gaugeworks.session import local_tuning
 from gaugeworks.sources.topics import ParquetTopic
@@ -58,7 +59,7 @@ class Replay:
         """Split the deliveries in one pass; put each wave on the topic and yield its number."""
         staging, published = scratch_folder(deliveries.sparkSession), F.unix_micros("publish_time")
         passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut <= published)
-        numbered = deliveries.withColumn("wave", F.size(passed))
+        numbered = spread(deliveries).withColumn("wave", F.size(passed))
         numbered.write.partitionBy("wave").parquet(staging.uri, mode="append")
         for wave in range(len(cuts) + 1):
             if staging.has(f"wave={wave}"):
