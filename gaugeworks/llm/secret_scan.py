@@ -36,13 +36,15 @@ class Rule:
     """A kind of secret, as a pattern in the syntax that Python and RE2 share.
 
     Matches are leftmost and do not overlap. The secret is the match's ``group``. If that is shorter
-    than ``min_length`` the match is dropped, and its text is not searched again.
+    than ``min_length`` the match is dropped, and its text is not searched again. A finding spans
+    the secret, or ``with_context`` the whole match, such as an assignment with its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    with_context: bool = False
 
     @property
     def version(self) -> str:
@@ -50,9 +52,12 @@ class Rule:
         return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        """The start and end of each secret, in code points."""
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+        """The start and end of each finding, in code points."""
+        return [
+            match.span(0 if self.with_context else self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(self.group) - match.start(self.group) >= self.min_length
+        ]
 
 
 BASE_RULES = (
@@ -62,6 +67,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        with_context=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),

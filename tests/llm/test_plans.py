@@ -44,5 +44,6 @@ def test_command_writes_spans_that_hold_the_secrets(spark, work, test_data):
     assert found
     for spans, digest, text in found:
         assert digest == hashlib.sha256(spans.encode()).hexdigest()
-        for _, start, end in (span.split(":") for span in spans.split(",")):
-            assert re.fullmatch(r"[\w.]{6,}", text[int(start) : int(end)])
+        for kind, start, end in (span.split(":") for span in spans.split(",")):
+            name = r"[A-Za-z_]+\W+" if kind == "assign" else ""
+            assert re.fullmatch(name + r"[\w.]{6,}", text[int(start) : int(end)])
