@@ -25,11 +25,15 @@ class Commits:
         """Whether a commit of this name was finished."""
         return _digest(name) in (digest for _, digest, _ in self._entries())
 
+    def count(self) -> int:
+        """How many commits were finished."""
+        return len(self._entries())
+
     def add(self, rows: DataFrame, name: str = "") -> None:
         """Store rows as the next commit."""
         attempt = uuid.uuid4().hex
         rows.write.parquet((self.folder / "data" / attempt).uri)
-        (self.folder / "log").put(f"{len(self._entries()):012d}-{_digest(name)}-{attempt}")
+        (self.folder / "log").put(f"{self.count():012d}-{_digest(name)}-{attempt}")
 
     def read_all(self) -> DataFrame:
         """The rows of all commits."""

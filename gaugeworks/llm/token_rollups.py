@@ -1,7 +1,8 @@
 """Token totals that follow a changing corpus without counting it again.
 
 Every change is a signed row, and totals are sums, so a batch costs only its own rows and one row
-per total. A deletion or revision names the counts that it takes back, as a change feed does.
+per total. ``TokenRollup`` takes changes that name the counts they take back, as a change feed does.
+``TokenLedger`` remembers those counts itself, so that a change need only name its document.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from gaugeworks.errors import JobError
 from gaugeworks.folders import Folder
 from gaugeworks.llm.commits import Commits
-from gaugeworks.llm.corpus import texts
+from gaugeworks.llm.corpus import one_per_key, texts
 from gaugeworks.llm.tokens import ID_BYTES, Vocabulary
+from gaugeworks.operators.joins import lookup
 from gaugeworks.scratch import interim_store
 
 _KEYS = ("source", "lang", "tokenizer")
@@ -48,8 +50,9 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     return deletes(before).union(inserts(after))
 
 
-def _signed(counts: DataFrame, sign: int) -> DataFrame:
+def _signed(counts: DataFrame, sign: int, *carried: str) -> DataFrame:
     return counts.select(
+        *carried,
         *(F.col(key).cast("string") for key in _KEYS),
         F.lit(sign).cast("bigint").alias("n_documents"),
         (sign * F.coalesce("n_tokens", F.lit(0))).cast("bigint").alias("n_tokens"),
@@ -77,11 +80,67 @@ class TokenRollup:
         """
         if self._commits.has(str(batch_id)):
             return False
-        sums = [F.sum(name).alias(name) for name in ("n_documents", "n_tokens")]
         with interim_store(deltas.sparkSession) as store:
-            totals = store(deltas.unionByName(self.totals()).groupBy(*_KEYS).agg(*sums))
+            totals = store(_summed(deltas.unionByName(self.totals())))
             overdrawn = "n_documents < 0 OR n_tokens < 0 OR (n_documents = 0 AND n_tokens > 0)"
             if group := totals.filter(overdrawn).first():
                 raise JobError(f"batch {batch_id} takes back counts never added, leaving {group}")
             self._commits.add(totals.filter("n_documents > 0"), str(batch_id))
         return True
+
+
+class TokenLedger:
+    """A rollup with a journal of every document's signed counts, kept in a folder.
+
+    A batch is first entered in the journal and then added to the totals. If a job dies in between,
+    the next call of ``apply`` finishes that batch before it starts on its own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        home = Folder(spark, folder)
+        self._journal = Commits(home / "journal", f"doc_id bigint, {_TOTALS_DDL}")
+        self._rollup = TokenRollup(spark, (home / "totals").uri)
+
+    def totals(self) -> DataFrame:
+        """The totals after the last finished batch, as ``TokenRollup`` gives them."""
+        return self._rollup.totals()
+
+    def apply(
+        self, counts: DataFrame, batch_id: int | str, deleted: DataFrame | None = None
+    ) -> bool:
+        """Apply a batch once. Returns false if its id was entered before.
+
+        Each row of ``counts``, as from ``count_tokens``, adds its document or replaces what was
+        counted for it with the same tokenizer. The ids in ``deleted`` first lose their counts under
+        all tokenizers; unknown ones are passed over. Repeated rows count once, rows without an id
+        or a tokenizer are skipped, and a null or negative count is zero.
+        """
+        self._catch_up()
+        if self._journal.has(str(batch_id)):
+            return False
+        tokens = F.greatest("n_tokens", F.lit(0)).alias("n_tokens")
+        counts = counts.select(F.col("doc_id").cast("bigint"), *_KEYS, tokens)
+        with interim_store(counts.sparkSession) as store:
+            added = one_per_key(store(_signed(counts, 1, "doc_id")), "doc_id", "tokenizer")
+            taken_back = _signed(self._superseded(added, deleted), -1, "doc_id")
+            self._journal.add(added.union(taken_back), str(batch_id))
+        self._catch_up()
+        return True
+
+    def _superseded(self, added: DataFrame, deleted: DataFrame | None) -> DataFrame:
+        """The counts that still stand for the documents that a batch replaces or deletes."""
+        keys, journal = ("doc_id", "tokenizer"), self._journal.read_all()
+        gone = (added.limit(0) if deleted is None else deleted).select("doc_id")
+        others = lookup(journal, gone, "doc_id", how="left_anti")
+        replaced = lookup(others, added.select(*keys), *keys, how="left_semi")
+        entries = lookup(journal, gone, "doc_id", how="left_semi").unionByName(replaced)
+        return _summed(entries, "doc_id").filter("n_documents > 0")
+
+    def _catch_up(self) -> None:
+        if batches := self._journal.count():
+            self._rollup.commit(self._journal.read_last().drop("doc_id"), batches)
+
+
+def _summed(deltas: DataFrame, *keys: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_documents", "n_tokens")]
+    return deltas.groupBy(*keys, *_KEYS).agg(*sums)
