@@ -90,12 +90,26 @@ class ToxicityModel:
 
         def score_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in small_slices(batches):
-                _, features = self.voters.examine(batch["text"], self.terms)
-                score = sigmoid(features @ self.weights)
+                score = self._scores(batch["text"])
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": score})
 
         return texts(docs).mapInArrow(score_batches, "doc_id bigint, score double")
 
+    def keep_below(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows whose ``text`` scores below a threshold, unchanged and with all their columns.
+
+        Each row is judged where it lies, so no text is shuffled. A null text scores as an empty one.
+        """
+
+        def filter_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in small_slices(batches):
+                yield batch.filter(self._scores(batch["text"].fill_null("")) < threshold)
+
+        return docs.mapInArrow(filter_batches, docs.schema)
+
+    def _scores(self, text: pa.Array) -> np.ndarray:
+        return sigmoid(self.voters.examine(text, self.terms)[1] @ self.weights)
+
 
 def train(
     docs: DataFrame,

@@ -1,6 +1,7 @@
 """The abusive texts here are made up for the tests, as is the slur "zorgl"."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -54,6 +55,8 @@ def test_unlisted_slurs_are_learned_from_labels(spark):
     labels = labels_frame(spark, toxic={doc_id: int(doc_id % 5 == 0) for doc_id in range(200)})
     model = toxicity.train(docs, labels, training_documents=300)
     assert flagged(model, docs) == (500 + len(ODD_TEXTS), list(range(0, 500, 5)))
+    clean = docs.filter("doc_id IS NULL OR doc_id < 0 OR doc_id % 5 > 0")
+    assert Counter(model.keep_below(docs, TOXIC_FROM).collect()) == Counter(clean.collect())
 
 
 def test_voters_alone_can_teach_the_classifier(spark):
