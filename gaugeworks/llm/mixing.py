@@ -8,7 +8,7 @@ two documents undecided. Those are pooled and flown again, until a source has tw
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -17,31 +17,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.corpus import WORD, texts
+from gaugeworks.llm.id_sets import repeated
 from gaugeworks.operators.joins import lookup
+from gaugeworks.operators.ordered import Series
 from gaugeworks.scratch import interim_store, materialize
 from gaugeworks.session import shuffle_tasks
 
+# Takes one row per ``source`` and adds its ``weight``, for instance by a join with a table.
+Weighing = Callable[[DataFrame], DataFrame]
+
 _TOLERANCE = 1e-9
 
 
-def weights_by_name(weights: Mapping[str | None, float]) -> Column:
+def weights_by_name(weights: Mapping[str | None, float]) -> Weighing:
     """Weigh sources as listed, and all others zero."""
     cases = [F.when(F.col("source").eqNullSafe(name), w) for name, w in weights.items()]
-    return F.coalesce(*cases, F.lit(0))
+    return lambda sources: sources.withColumn("weight", F.coalesce(*cases, F.lit(0)))
+
+
+def weights_in_turn(weights: Sequence[float]) -> Weighing:
+    """Hand out the weights again and again to the sources, by code point and with null last.
 
+    Sources can be as many as web hosts, so they are ranked in ranges, side by side.
+    """
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        # Stored, because a second sort could cut the ranges elsewhere.
+        placed = materialize(sources.orderBy(F.asc_nulls_last("source")).withColumns(places))
+        ranked = Series([], ["_place"], F.col("_range")).with_running_sum(placed, "_rank", F.lit(1))
+        turn = ((F.col("_rank") - 1) % len(weights)).cast("int")
+        return ranked.select(*sources.columns, F.lit(list(weights))[turn].alias("weight"))
 
-def weights_in_turn(weights: Sequence[float]) -> Column:
-    """Hand out the weights again and again to the sources, by code point and with null last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(weights))[position % len(weights)]
+    return weigh
 
 
 def mix_sources(
-    docs: DataFrame, weight: Column, max_copies: int = 3, seed: int = 0, shard_documents: int = 256
+    docs: DataFrame, weigh: Weighing, max_copies: int = 3, seed: int = 0, shard_documents: int = 256
 ) -> DataFrame:
     """Decide how many copies of each document make a mix as large as the corpus.
 
-    ``weight`` is an expression on one row per ``source``. The sources share all words by weight.
+    The sources share all words by the weights from ``weigh``; a null or negative weight is zero.
     None gives more than ``max_copies`` times its words; the excess goes to the others by weight.
 
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target`` and
@@ -61,7 +77,7 @@ def mix_sources(
             F.sum("size").alias("source_size"),
             F.ceil(F.count("*") / shard_documents).alias("shards"),
         )
-        sources = store(_with_targets(sources.select("*", "stratum.source"), weight, max_copies))
+        sources = _with_targets(store(weigh(sources.select("*", "stratum.source"))), max_copies)
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         undecided = lookup(sizes, sources, "stratum").drop("stratum")
         undecided = undecided.withColumn("copies", F.least(rate, F.lit(max_copies)))
@@ -84,28 +100,30 @@ def mix_sources(
 
 def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as many times as ``mix`` says."""
-    taken = mix.filter("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    joined = lookup(docs, taken, "doc_id")
-    return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
+    return repeated(docs, mix, "copies")
 
 
-def _with_targets(sources: DataFrame, weight: Column, max_copies: int) -> DataFrame:
-    """Share out the words by weight, with a ceiling for each source.
+def _with_targets(sources: DataFrame, max_copies: int) -> DataFrame:
+    """Replace each source's ``weight`` by its ``target``, its share of the words under a ceiling.
 
-    Sources reach their ceilings in the order of words per weight. Whichever of the first ones are
-    taken to be full, the rest get at most their true words per weight, so the most is the truth.
+    Each pass is one sum over the sources. It shares what the full ones leave among the others,
+    which raises the words per weight, until that fills no further source.
     """
-    weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    ceiling = F.when(F.col("weight") > 0, max_copies * F.col("source_size")).otherwise(0)
-    order = Window.orderBy(F.try_divide(ceiling, "weight"), "source")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(everything) - F.sum(ceiling).over(so_far) + ceiling
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    levels = weighted.withColumn("level", F.try_divide(words_left, weight_left))
-    target = F.least(ceiling.cast("double"), F.max("level").over(everything) * F.col("weight"))
-    return levels.select(*sources.columns, target.alias("target"))
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    ceiling = F.when(weight > 0, max_copies * F.col("source_size")).otherwise(0)
+    words_per_weight, full_before = 0.0, None
+    while True:
+        is_full = ceiling <= words_per_weight * weight
+        words_left, weight_left, full = sources.agg(
+            F.sum(F.col("source_size") - F.when(is_full, ceiling).otherwise(0)),
+            F.sum(F.when(~is_full, weight)),
+            F.count_if(is_full),
+        ).first()
+        if full == full_before or not weight_left:
+            break
+        words_per_weight, full_before = max(words_per_weight, words_left / weight_left), full
+    target = F.least(ceiling.cast("double"), words_per_weight * weight)
+    return sources.withColumn("target", target).drop("weight")
 
 
 def _fly_shards(undecided: DataFrame, seed: int, level: int) -> DataFrame:

@@ -48,5 +48,26 @@ def test_weights_go_by_code_point_with_null_last(spark):
     assert rows_of(mix.filter("doc_id < 0"), "doc_id", "size") == sizes
 
 
+def test_many_sources_are_ranked_in_ranges_and_the_excess_is_shared_again(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = np.array([2 ** (n * 7 % 11) for n in range(120)])
+    docs = documents_frame(spark, ["w " * size for size in sizes], source="host{:03d}".format)
+    weights, full = np.resize([1, 2, 3], len(sizes)), np.zeros(len(sizes), bool)
+    while True:
+        shares = weights * (sizes.sum() - 3 * sizes[full].sum()) / weights[~full].sum()
+        targets = np.where(full, 3 * sizes, shares)
+        if (targets <= 3 * sizes).all():
+            break
+        full |= targets > 3 * sizes
+    found = rows_of(mix_sources(docs, weights_in_turn([1, 2, 3])), "source", "target")
+    assert [target for _, target in found] == pytest.approx(targets)
+
+
+def test_weighted_sources_that_cannot_fill_the_mix_stop_at_their_ceiling(spark):
+    docs = documents_frame(spark, ["w", "w " * 99], source=["listed", "other"].__getitem__)
+    mix = mix_sources(docs, weights_by_name({"listed": 1}))
+    assert rows_of(mix, "source", "target", "copies") == [("listed", 3, 3), ("other", 0, 0)]
+
+
 def test_no_documents(no_documents):
     assert mix_sources(no_documents, weights_in_turn([1])).isEmpty()
