@@ -7,8 +7,9 @@ packed. Each stage is stored before the next one reads it.
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.llm import plans
-from gaugeworks.llm.corpus import DOCUMENT_COLUMNS, DOCUMENTS, LABELS, one_per_key, without
+from gaugeworks.llm.corpus import DOCUMENT_COLUMNS, DOCUMENTS, LABELS, one_per_key
 from gaugeworks.llm.exact_dedup import exact_duplicates
+from gaugeworks.llm.id_sets import without
 from gaugeworks.llm.jaccard_join import ChosenPathJoin
 from gaugeworks.llm.mixing import mix_sources, take_copies, weights_in_turn
 from gaugeworks.scratch import interim_store, materialize
@@ -17,8 +18,8 @@ from gaugeworks.scratch import interim_store, materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the toxicity threshold, null and empty texts included."""
     docs = _documents(docs)
-    judged = plans.judge_toxicity(docs, LABELS.read(spark, sf_dir))
-    return without(docs, judged.filter("predicted = 1"))
+    model = plans.toxicity_model(docs, LABELS.read(spark, sf_dir))
+    return model.keep_below(docs, plans.TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,6 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import lookup
-from gaugeworks.scratch import materialize
 from gaugeworks.sources.datasets import Dataset
 
 DOCUMENTS = Dataset(
@@ -51,11 +49,6 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.filter("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the rejected."""
-    return lookup(docs, materialize(rejected.select("doc_id")), "doc_id", how="left_anti")
-
-
 def sample_of(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` rows, or all if there are fewer, chosen by the hash of a unique key."""
     share = size / max(rows.count(), 1)

@@ -10,7 +10,7 @@ from gaugeworks.llm.jaccard_join import ChosenPathJoin
 from gaugeworks.llm.licenses import scan_licenses
 from gaugeworks.llm.mixing import mix_sources, weights_in_turn
 from gaugeworks.llm.secret_scan import BASE_RULES, SecretLedger
-from gaugeworks.llm.token_rollups import TokenRollup, count_tokens, inserts
+from gaugeworks.llm.token_rollups import TokenLedger, count_tokens
 from gaugeworks.llm.tokens import Vocabulary
 from gaugeworks.llm.url_filter import WARNING_WORDS, filter_urls, rule_table
 from gaugeworks.scratch import Workspace, materialize
@@ -44,15 +44,15 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document."""
-    return judge_toxicity(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
+    docs = DOCUMENTS.read(spark, data_dir)
+    scores = toxicity_model(docs, LABELS.read(spark, data_dir)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train and score, holding a third of the labels out so that the scores can be audited."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    scores = toxicity.train(docs, labels.filter(~held_out)).score(docs)
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Train with a third of the labels held out, so that the scores can be audited."""
+    return toxicity.train(docs, labels.filter(~_held_out()))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +105,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source and language, after loading the corpus into a new rollup."""
-    rollup = TokenRollup(spark, Workspace(spark).path("rollup"))
-    rollup.commit(inserts(count_tokens(DOCUMENTS.read(spark, data_dir), Vocabulary())), "load")
-    return rollup.totals()
+    """Documents and tokens by source and language, after loading the corpus into a new ledger."""
+    ledger = TokenLedger(spark, Workspace(spark).path("tokens"))
+    ledger.apply(count_tokens(DOCUMENTS.read(spark, data_dir), Vocabulary()), "load")
+    return ledger.totals()
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,5 +131,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
