@@ -1,14 +1,39 @@
 """Reshape the Arrow batches of a task, so that its memory does not depend on its input."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
 
 _SLICE_BYTES = 4 * 1024 * 1024
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts, sparing with the memory outside an executor's heap.
+
+    A batch is buffered several times on its way to Python, and the allocators on both sides keep
+    what they once needed. So batches are limited to about one slice, and a task hands back what it
+    has freed. The limit is read when a job runs, so it stays set; a session's own is respected.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        # A batch ends with the row that crosses the limit, which should still fit the slice.
+        settings.set(_BATCH_LIMIT, _SLICE_BYTES * 7 // 8)
+
+    def run_and_release(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def small_slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.batches import Batches, small_slices
+from gaugeworks.llm.batches import Batches, map_texts, small_slices
 from gaugeworks.llm.corpus import texts
 from gaugeworks.operators.joins import lookup
 from gaugeworks.scratch import Store, interim_store, materialize
@@ -50,7 +50,7 @@ def exact_duplicates(
         return _merge_neighbors(records, bucket_bytes)
 
     with interim_store(docs.sparkSession) as store:
-        spilled = store(texts(docs).mapInArrow(normalize_and_merge, _RECORD_DDL))
+        spilled = store(map_texts(texts(docs), normalize_and_merge, _RECORD_DDL))
         return materialize(_settle(spilled, bucket_bytes, store))
 
 
@@ -69,13 +69,13 @@ def _settle(spilled: DataFrame, bucket_bytes: int, store: Store, level: int = 0)
         verdicts = _settle_buckets(leaders)
     else:
         lot = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("records") / _MERGE_FAN_IN))
-        merged = (
+        lots = (
             lookup(leaders, overfull, "bucket")
             .repartition("digest", lot)
             .sortWithinPartitions("digest")
             .select(*spilled.columns)
-            .mapInArrow(lambda batches: _merge_neighbors(batches, bucket_bytes), _RECORD_DDL)
         )
+        merged = map_texts(lots, lambda held: _merge_neighbors(held, bucket_bytes), _RECORD_DDL)
         deeper = store(_settle(store(merged), bucket_bytes, store, level + 1).drop("digest"))
         fitting = lookup(leaders, overfull, "bucket", how="left_anti")
         verdicts = _settle_buckets(fitting).union(deeper)

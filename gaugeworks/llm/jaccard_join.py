@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.batches import Batches, small_slices, whole_groups
+from gaugeworks.llm.batches import Batches, map_texts, small_slices, whole_groups
 from gaugeworks.llm.corpus import texts
 from gaugeworks.llm.links import LinkCounter
 from gaugeworks.llm.shingles import SIGNATURE_LENGTH, first_connected, shingle_set, signature
@@ -70,7 +70,7 @@ class ChosenPathJoin:
         """
         docs = texts(docs)
         with interim_store(docs.sparkSession) as store:
-            described = store(docs.mapInArrow(partial(_describe, self.words), _SET_DDL))
+            described = store(map_texts(docs, partial(_describe, self.words), _SET_DDL))
             sets = store(
                 described.groupBy("digest").agg(
                     F.min("doc_id").alias("doc_id"),

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.batches import Batches, small_slices
+from gaugeworks.llm.batches import Batches, map_texts, small_slices
 from gaugeworks.scratch import interim_store
 
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -70,7 +70,7 @@ def mine_terms(examples: DataFrame, min_precision: float, most: int) -> list[str
     number of terms tried.
     """
     with interim_store(examples.sparkSession) as store:
-        uses = examples.select("doc_id", "text", "marked").mapInArrow(_uses, _USE_DDL)
+        uses = map_texts(examples.select("doc_id", "text", "marked"), _uses, _USE_DDL)
         terms = store(
             uses.groupBy("term").agg(
                 F.sum("unmarked").alias("unmarked"),

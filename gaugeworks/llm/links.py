@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.batches import Batches, small_slices, whole_groups
+from gaugeworks.llm.batches import Batches, map_texts, small_slices, whole_groups
 from gaugeworks.llm.shingles import first_connected, shingle_set, similarities
 from gaugeworks.operators.joins import lookup
 from gaugeworks.scratch import Store
@@ -75,7 +75,7 @@ class LinkCounter:
         centers = self.store(_centers(in_large.filter("part = 0"), self.words))
         centered = lookup(in_large, centers, "family")
         mark = partial(_mark_cores, self.words, self.threshold)
-        return centered.mapInArrow(mark, "doc_id bigint, core boolean")
+        return map_texts(centered, mark, "doc_id bigint, core boolean")
 
     def _visits(self, candidates: DataFrame, members: DataFrame) -> DataFrame:
         """Each set's ``block``, once for every ``other`` block that it must be compared with."""
@@ -95,7 +95,7 @@ class LinkCounter:
         tiles = visits.withColumns(tile).repartition(shuffle_tasks(visits.sparkSession), *tile)
         tiles = tiles.sortWithinPartitions(*tile, "doc_id")
         compare_tiles = partial(_compare_tiles, self.words, self.threshold)
-        return tiles.mapInArrow(compare_tiles, "doc_id bigint, links bigint, first bigint")
+        return map_texts(tiles, compare_tiles, "doc_id bigint, links bigint, first bigint")
 
 
 def _centers(blocks: DataFrame, words: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugeworks.folders import Folder
-from gaugeworks.llm.batches import Batches, small_slices
+from gaugeworks.llm.batches import Batches, map_texts, small_slices
 from gaugeworks.llm.commits import Commits
 from gaugeworks.llm.corpus import one_per_key, text_or_empty
 from gaugeworks.operators.joins import lookup
@@ -168,4 +168,4 @@ def _match(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             addresses = [hashlib.sha256(value.as_buffer()).digest() for value in text]
             yield pa.record_batch([addresses, applied, matches], schema)
 
-    return blobs.select("text", "_due").mapInArrow(match_batches, _LEDGER_DDL)
+    return map_texts(blobs.select("text", "_due"), match_batches, _LEDGER_DDL)

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugeworks.llm.batches import Batches, small_slices
+from gaugeworks.llm.batches import Batches, map_texts, small_slices
 from gaugeworks.llm.corpus import text_or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-_REMEMBERED_CHUNKS = 1_000_000
+# About 60 MB in each Python worker.
+_REMEMBERED_CHUNKS = 400_000
 _LONGEST_REMEMBERED = 32
 _ASCII_SPACE = string.whitespace.encode()
 # The bytes with which white space beyond ASCII begins in UTF-8.
@@ -55,7 +56,7 @@ class Vocabulary:
                 yield batch.select(keep).append_column("ids", encoder.encode(batch["text"]))
 
         schema = docs.select(*keep, F.lit(None).cast("binary").alias("ids")).schema
-        return docs.select(*keep, text_or_empty()).mapInArrow(encode_batches, schema)
+        return map_texts(docs.select(*keep, text_or_empty()), encode_batches, schema)
 
 
 class _Encoder:
@@ -101,7 +102,9 @@ class _Encoder:
             ids = self._tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self._remembered) >= _REMEMBERED_CHUNKS:
-            self._remembered.clear()
+            # Common words turn up early, so the latest to arrive are the ones to forget.
+            while len(self._remembered) > _REMEMBERED_CHUNKS * 3 // 4:
+                self._remembered.popitem()
         if len(chunk) <= _LONGEST_REMEMBERED:
             self._remembered[chunk] = packed
         return packed

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.batches import Batches, small_slices
+from gaugeworks.llm.batches import Batches, map_texts, small_slices
 from gaugeworks.llm.corpus import known_labels, sample_of, texts
 from gaugeworks.llm.label_model import LabelModel, sigmoid
 from gaugeworks.llm.lexicons import Words, mine_terms
@@ -93,7 +93,7 @@ class ToxicityModel:
                 score = self._scores(batch["text"])
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": score})
 
-        return texts(docs).mapInArrow(score_batches, "doc_id bigint, score double")
+        return map_texts(texts(docs), score_batches, "doc_id bigint, score double")
 
     def keep_below(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows whose ``text`` scores below a threshold, unchanged and with all their columns.
@@ -105,7 +105,7 @@ class ToxicityModel:
             for batch in small_slices(batches):
                 yield batch.filter(self._scores(batch["text"].fill_null("")) < threshold)
 
-        return docs.mapInArrow(filter_batches, docs.schema)
+        return map_texts(docs, filter_batches, docs.schema)
 
     def _scores(self, text: pa.Array) -> np.ndarray:
         return sigmoid(self.voters.examine(text, self.terms)[1] @ self.weights)
@@ -147,7 +147,7 @@ def _vote(docs: DataFrame, voters: Voters) -> DataFrame:
             packed = np.packbits(voters.examine(batch["text"])[0] > 0, axis=1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "votes": list(map(bytes, packed))})
 
-    return docs.mapInArrow(vote_batches, "doc_id bigint, votes binary")
+    return map_texts(docs, vote_batches, "doc_id bigint, votes binary")
 
 
 def _fit_label_model(voted: DataFrame, voters: Voters) -> LabelModel:
@@ -166,7 +166,7 @@ def _with_posterior(docs: DataFrame, voters: Voters, label_model: LabelModel) ->
             posterior = label_model.posterior(voters.examine(batch["text"])[0])
             yield batch.append_column("posterior", pa.array(posterior))
 
-    return docs.mapInArrow(label_batches, "doc_id bigint, text string, posterior double")
+    return map_texts(docs, label_batches, "doc_id bigint, text string, posterior double")
 
 
 def _fit_classifier(sample: DataFrame, voters: Voters, terms: Sequence[str]) -> np.ndarray:
@@ -177,7 +177,7 @@ def _fit_classifier(sample: DataFrame, voters: Voters, terms: Sequence[str]) ->
             features = [row.tobytes() for row in voters.examine(batch["text"], terms)[1]]
             yield pa.record_batch({"features": features, "posterior": batch["posterior"]})
 
-    described = sample.mapInArrow(describe_batches, "features binary, posterior double")
+    described = map_texts(sample, describe_batches, "features binary, posterior double")
     rows = sorted(described.groupBy("features").agg(F.count("*"), F.sum("posterior")).collect())
     # One empty and harmless text keeps the fit defined whatever the sample holds.
     rows.append((voters.examine(pa.array([""]), terms)[1].tobytes(), 1, 0.0))
