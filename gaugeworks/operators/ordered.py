@@ -39,16 +39,20 @@ class Series:
     def by_volume(cls, rows: DataFrame, key: str, time: str, *tie_breakers: str) -> "Series":
         """Like ``over_time``, but a slice with too many rows is cut finer, again and again.
 
-        This runs one job, and one more per refinement. Rows with one instant stay together.
+        This runs one job, and one more per refinement. Rows with one instant stay together. Only
+        the parts of a slice that was just cut are cut again, so none crumbles into single rows.
         """
         micros = F.unix_micros(time)
-        start = micros - F.pmod(micros, F.lit(HOUR * MICROS))
+        start = finer = micros - F.pmod(micros, F.lit(HOUR * MICROS))
+        is_cut = F.lit(True)
         for length in _FINER_SLICES:
-            crowded = HotKeys.of(rows.select(key, start.alias("start")), key, "start").hashes
+            parts = rows.filter(is_cut).select(key, finer.alias("start"))
+            crowded = HotKeys.of(parts, key, "start").hashes
             if not crowded:
                 break
+            is_cut &= F.xxhash64(key, finer).isin(crowded)
             finer = micros - F.pmod(micros, F.lit(length))
-            start = F.when(F.xxhash64(key, start).isin(crowded), finer).otherwise(start)
+            start = F.when(is_cut, finer).otherwise(start)
         return cls([key], [time, *tie_breakers], start)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:

@@ -233,3 +233,10 @@ def test_distances_along_a_chain_come_from_one_scan(spark, monkeypatch):
     found = graphs.distances(chain, literal_frame(spark, [[0]], "id bigint"))
     assert rows_of(found, "id", "degrees") == [(member, member) for member in range(7)]
     assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_more_crowded_hours_than_can_be_listed_do_not_crumble(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    frame = points_frame(spark, [("a", at(20 * n), 1.0) for n in range(5 * 180)])
+    slices = Series.by_volume(frame, "sensor", "ts").slice
+    assert frame.select(slices).distinct().count() == 60 + 4
