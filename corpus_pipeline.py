@@ -12,8 +12,12 @@ from gaugeworks.llm.exact_dedup import exact_duplicates
 from gaugeworks.llm.id_sets import without
 from gaugeworks.llm.jaccard_join import ChosenPathJoin
 from gaugeworks.llm.mixing import mix_sources, take_copies, weights_in_turn
+from gaugeworks.llm.tokens import Vocabulary
 from gaugeworks.scratch import interim_store, materialize
 
+# By the last stage the executors' heaps have grown to full size, which leaves Python little room.
+_TOKENIZER_MB = 12
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the toxicity threshold, null and empty texts included."""
@@ -42,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row, repeated rows too. A null or empty text is one end token."""
-    return plans.lay_out(docs)
+    return plans.lay_out(docs, Vocabulary(memory_mb=_TOKENIZER_MB))
 
 
 STAGES = [

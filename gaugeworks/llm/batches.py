@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 Batches = Iterable[pa.RecordBatch]
 
 _SLICE_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 1024 * 1024
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -20,13 +21,12 @@ def map_texts(
     """``mapInArrow`` for rows that hold texts, sparing with the memory outside an executor's heap.
 
     A batch is buffered several times on its way to Python, and the allocators on both sides keep
-    what they once needed. So batches are limited to about one slice, and a task hands back what it
+    what they once needed. So batches are limited to a megabyte, and a task hands back what it
     has freed. The limit is read when a job runs, so it stays set; a session's own is respected.
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_LIMIT, None) is None:
-        # A batch ends with the row that crosses the limit, which should still fit the slice.
-        settings.set(_BATCH_LIMIT, _SLICE_BYTES * 7 // 8)
+        settings.set(_BATCH_LIMIT, _BATCH_BYTES)
 
     def run_and_release(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
@@ -44,6 +44,18 @@ def small_slices(batches: Batches, column: str = "text") -> Iterator[pa.RecordBa
             yield batch[rows]
 
 
+def gathered(batches: Batches, least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches joined until they have so many bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= least_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
     """Recut batches that are sorted by integer keys so that no group spans two of them.
 

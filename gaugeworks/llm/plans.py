@@ -77,12 +77,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return lay_out(DOCUMENTS.read(spark, data_dir))
+    return lay_out(DOCUMENTS.read(spark, data_dir), Vocabulary())
 
 
-def lay_out(docs: DataFrame) -> DataFrame:
+def lay_out(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Pack documents, carrying a checksum of each piece in place of its token ids."""
-    pieces = packing.cut_pieces(docs, Vocabulary(), SEQUENCE_TOKENS)
+    pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

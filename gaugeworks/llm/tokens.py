@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugeworks.llm.batches import Batches, map_texts, small_slices
+from gaugeworks.llm.batches import Batches, gathered, map_texts, small_slices
 from gaugeworks.llm.corpus import text_or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-# About 60 MB in each Python worker.
-_REMEMBERED_CHUNKS = 400_000
+# The memory that a remembered word takes, and that a byte of text takes while it is encoded.
+_BYTES_PER_CHUNK = 160
+_BYTES_PER_TEXT_BYTE = 12
 _LONGEST_REMEMBERED = 32
 _ASCII_SPACE = string.whitespace.encode()
 # The bytes with which white space beyond ASCII begins in UTF-8.
@@ -35,9 +36,15 @@ _STAND_INS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 16
 
 
 class Vocabulary:
-    """A file of the ``tokenizers`` library. Only the process that plans the job opens it."""
+    """A file of the ``tokenizers`` library. Only the process that plans the job opens it.
 
-    def __init__(self, path: str | None = None):
+    Each Python worker spends about ``memory_mb`` on going faster: four fifths on remembering words,
+    the rest on encoding many texts at once. The ids do not depend on it.
+    """
+
+    def __init__(self, path: str | None = None, memory_mb: float = 200):
+        self._most_chunks = int(0.8e6 * memory_mb / _BYTES_PER_CHUNK)
+        self._text_bytes = int(0.2e6 * memory_mb / _BYTES_PER_TEXT_BYTE)
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._definition = file.read_text(encoding="utf-8")
         self.version = f"{file.stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:12]}"
@@ -49,10 +56,11 @@ class Vocabulary:
         """
         # A worker keeps a broadcast value between tasks, and with it what it has remembered.
         shared = docs.sparkSession.sparkContext.broadcast((self._definition, {}))
+        most_chunks, text_bytes = self._most_chunks, self._text_bytes
 
         def encode_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
-            encoder = _Encoder(*shared.value)
-            for batch in small_slices(batches):
+            encoder = _Encoder(*shared.value, most_chunks)
+            for batch in gathered(small_slices(batches), text_bytes):
                 yield batch.select(keep).append_column("ids", encoder.encode(batch["text"]))
 
         schema = docs.select(*keep, F.lit(None).cast("binary").alias("ids")).schema
@@ -62,7 +70,8 @@ class Vocabulary:
 class _Encoder:
     """Gives the tokenizer's ids, but asks it only once about a word that comes many times."""
 
-    def __init__(self, definition: str, remembered: dict[bytes, bytes]):
+    def __init__(self, definition: str, remembered: dict[bytes, bytes], most_chunks: int = 10**6):
+        self._most_chunks = most_chunks
         self._definition = definition
         self._remembered = remembered
         settings = json.loads(definition)
@@ -101,9 +110,9 @@ class _Encoder:
         else:
             ids = self._tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self._remembered) >= _REMEMBERED_CHUNKS:
+        if len(self._remembered) >= self._most_chunks:
             # Common words turn up early, so the latest to arrive are the ones to forget.
-            while len(self._remembered) > _REMEMBERED_CHUNKS * 3 // 4:
+            while len(self._remembered) > self._most_chunks * 3 // 4:
                 self._remembered.popitem()
         if len(chunk) <= _LONGEST_REMEMBERED:
             self._remembered[chunk] = packed

@@ -1,7 +1,10 @@
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import map_texts
+from gaugeworks.llm.tokens import Vocabulary
+from tests.llm.samples import documents_frame, prose
 
 
 def test_long_texts_reach_python_whole_and_in_small_batches(spark):
@@ -13,3 +16,10 @@ def test_long_texts_reach_python_whole_and_in_small_batches(spark):
     sizes = [row.bytes for row in map_texts(docs, measure, "bytes bigint").collect()]
     assert sum(sizes) == 200 * 100_000
     assert max(sizes) <= 4 * 1024 * 1024
+
+
+def test_tokenizer_with_hardly_any_memory_gives_the_same_ids(spark, token_ids):
+    texts = [None, "", *(prose(n, 2_000) for n in range(9))]
+    encoded = Vocabulary(memory_mb=0.01).encode(documents_frame(spark, texts), "doc_id")
+    found = [np.frombuffer(ids, "<u4").tolist() for _, ids in sorted(encoded.collect())]
+    assert found == list(map(token_ids, texts))
