@@ -2,6 +2,7 @@
 
 Ids with the very same value are bundled first, so copies cost nothing until their pairs are listed.
 Candidates are found on hashes and then verified on the values, so a collision does no harm.
+Bundles and their counts are never broadcast: their files are far smaller than they are in memory.
 """
 
 import math
@@ -139,7 +140,7 @@ def _bundle(rows: DataFrame, value: Sequence[str]) -> DataFrame:
     members = materialize(rows.select(*value, "id", F.xxhash64(*value).alias("key")).distinct())
     bundle = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / IDS_PER_BUNDLE))
     return materialize(
-        balanced_join(members, members.groupBy("key").count(), "key")
+        balanced_join(members, members.groupBy("key").count().hint("merge"), "key")
         .groupBy("key", *value, bundle.alias("bundle"))
         .agg(F.collect_list("id").alias("ids"))
     )
@@ -155,8 +156,8 @@ def _bundle_pairs(candidates: DataFrame, bundles: DataFrame) -> DataFrame:
     return (
         keys.toDF("key_a", "key_b")
         .distinct()
-        .join(_as_struct(bundles, F.col("key").alias("key_a"), "a"), "key_a")
-        .join(_as_struct(bundles, F.col("key").alias("key_b"), "b"), "key_b")
+        .join(_as_struct(bundles, F.col("key").alias("key_a"), "a").hint("merge"), "key_a")
+        .join(_as_struct(bundles, F.col("key").alias("key_b"), "b").hint("merge"), "key_b")
     )
 
 

@@ -1,17 +1,20 @@
 """Properties of the physical plans that matter only at scale, where no result would show them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks.functions.measures import is_hot
 from gaugeworks.functions.times import DAY
+from gaugeworks.operators import joins, similarity
 from gaugeworks.operators.csv_lines import check_lines, good_lines
 from gaugeworks.operators.messages import decode_readings, encode_messages
 from gaugeworks.operators.pages import check_records, valid_records
 from gaugeworks.operators.pruning import covering_periods
 from gaugeworks.operators.windows import hot_readings
 from gaugeworks.plans.archive import reports, upkeep
+from gaugeworks.scratch import materialize
 from gaugeworks.sources.datasets import CSV_LINES, MESSAGES, PAGES, READINGS
-from tests.samples import reading, readings_frame
+from tests.samples import reading, readings_frame, rows_of
 
 
 @pytest.fixture
@@ -69,3 +72,25 @@ def test_parsing_runs_once_in_the_jvm_without_a_shuffle(
 
 def test_ranking_cuts_each_day_short_before_the_shuffle(spark, data_dir, explain):
     assert "row_number(), 10, Partial" in explain(reports.top_hot_sensors_per_day(spark, data_dir))
+
+
+@pytest.mark.parametrize("rows_per_key", [3, 400], ids=["even", "hot"])
+def test_pairing_broadcasts_no_exploded_rows(spark, explain, rows_per_key):
+    rows = spark.range(rows_per_key).withColumn("key", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    pairs = joins.pairing_join(rows, rows.withColumnRenamed("id", "other_id"), "key")
+    assert "Broadcast" not in explain(pairs)
+    assert pairs.count() == 5 * rows_per_key**2
+
+
+def test_no_step_of_matching_texts_broadcasts(spark, explain, monkeypatch):
+    plans = []
+
+    def explain_and_materialize(rows):
+        plans.append(explain(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(similarity, "materialize", explain_and_materialize)
+    texts = spark.range(1, 4).selectExpr("id", "'x' AS block", "repeat('a', int(id)) AS text")
+    pairs = similarity.within_one_edit(texts, "text", ["block"])
+    assert "Broadcast" not in "".join([*plans, explain(pairs)])
+    assert rows_of(pairs) == [(1, 2, 1), (2, 3, 1)]
