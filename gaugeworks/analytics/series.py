@@ -9,18 +9,36 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.measures import HOT_THRESHOLD, is_finite, is_hot
 from gaugeworks.functions.times import DAY, HOUR, MICROS, MINUTE, micros_between, period_number
+from gaugeworks.operators.joins import HotKeys
 from gaugeworks.operators.ordered import Series, with_next_within
 from gaugeworks.operators.runs import RunRule
 from gaugeworks.operators.smoothing import smooth_exponentially
+from gaugeworks.session import shuffle_tasks
 
 # Points farther apart than this say nothing about the time between them.
 MAX_GAP_SECONDS = 30 * MINUTE
+# Tasks are added beyond the session's shuffle partitions so that each holds about this many.
+READINGS_PER_TASK = 200_000
 
 
 def temperature_points(readings: DataFrame) -> DataFrame:
-    """One point per ``sensor`` and ``ts``, with the highest finite ``temp`` reported for it."""
-    usable = readings.filter(F.isnotnull("sensor") & F.isnotnull("ts") & is_finite("temp"))
-    return usable.groupBy("sensor", "ts").agg(F.max("temp").alias("temp"))
+    """One point per ``sensor`` and ``ts``, with the highest finite ``temp`` reported for it.
+
+    Nearly every reading is a point of its own, so reducing them before the shuffle would hold a
+    whole input split in memory for nothing. They are dealt out by sensor and hour first, where
+    windows over hourly slices need no further shuffle. Only crowded hours are reduced beforehand,
+    so that countless repeats of one instant never reach one task. This runs two jobs.
+    """
+    hour, highest = period_number("ts", HOUR), F.max("temp").alias("temp")
+    is_usable = F.isnotnull("sensor") & F.isnotnull("ts") & is_finite("temp")
+    usable = readings.filter(is_usable).select("sensor", "ts", "temp")
+    if crowded := HotKeys.of(usable.withColumn("hour", hour), "sensor", "hour").hashes:
+        is_crowded = F.xxhash64("sensor", hour).isin(crowded)
+        reduced = usable.filter(is_crowded).groupBy("sensor", "ts").agg(highest)
+        usable = usable.filter(~is_crowded).union(reduced)
+    tasks = max(shuffle_tasks(readings.sparkSession), readings.count() // READINGS_PER_TASK)
+    by_hour = usable.repartition(tasks, "sensor", hour)
+    return by_hour.groupBy("sensor", hour, "ts").agg(highest).select("sensor", "ts", "temp")
 
 
 def hot_spells(

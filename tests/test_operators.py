@@ -8,6 +8,7 @@ from itertools import accumulate, combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeworks.analytics.series import temperature_points
 from gaugeworks.operators import graphs, joins, similarity
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.order_statistics import order_statistics, position_at
@@ -89,6 +90,16 @@ def test_neighbors_and_running_totals_cross_slices(spark, points):
     )
 
 
+def test_crowded_hours_are_reduced_early_to_the_same_points(spark, points, capsys):
+    repeats = [("b", at(0), float(temp)) for temp in range(500)]
+    lower = [(sensor, ts, temp - 1) for sensor, ts, temp in points[::5]]
+    unusable = [(None, at(0), 1.0), ("b", None, 1.0), ("b", at(0), float("inf"))]
+    found = temperature_points(points_frame(spark, repeats + lower + points + unusable))
+    found.explain()
+    assert "partial_max" in capsys.readouterr().out.partition("REPARTITION_BY_NUM")[2]
+    assert rows_of(found) == [*points, ("b", at(0), 499.0)]
+
+
 def test_runs_cross_slices(spark, points):
     gaps = [(b[1] - a[1]).total_seconds() > 900 for a, b in zip(points, points[1:])]
     stretches = zip(accumulate(gaps, initial=0), points)

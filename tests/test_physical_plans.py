@@ -94,3 +94,11 @@ def test_no_step_of_matching_texts_broadcasts(spark, explain, monkeypatch):
     pairs = similarity.within_one_edit(texts, "text", ["block"])
     assert "Broadcast" not in "".join([*plans, explain(pairs)])
     assert rows_of(pairs) == [(1, 2, 1), (2, 3, 1)]
+
+
+@pytest.mark.parametrize("report", [reports.stuck_sensor_runs, reports.hot_spells])
+def test_runs_are_found_after_one_shuffle_into_unmerged_tasks(spark, data_dir, explain, report):
+    stages = explain(report(spark, data_dir)).split("Exchange")
+    assert len(stages) == 3
+    assert "REPARTITION_BY_NUM" in stages[-1]
+    assert "Aggregate" not in stages[-1]
