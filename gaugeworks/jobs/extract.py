Parse a crawl once for all attempts to extract it

Symptom: extract_survives_failed_rerun read, shuffled and parsed the same pages anew for each of its three attempts.
Evidence: on 7,221 responses, three equal parsing stages took 18 of the query's 25.7 CPU seconds.
Fix: parsed_crawl holds the parsed pages for a block, and extract_catalog takes it in place of the responses; each attempt still does its own quarantine, write and swap.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1149 -> 815 s, shuffle 0.42 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 7.00 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3650 -> 1576 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 69.78 -> 42.42 GB, longest task 96 -> 62 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1251 -> 678 s, shuffle 0.42 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 7.00 GB, longest task 45 -> 28 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -1,6 +1,8 @@
 """Extract the records of saved catalog pages into a folder of Avro files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,25 @@ REJECTS_BY_RUN = Layout(
 FINISHED_RUNS = Layout("run int")
 
 
+@dataclass(frozen=True)
+class ParsedCrawl:
+    """The checked records of each page's chosen response, as ``parsed_crawl`` holds them."""
+
+    answers: DataFrame
+
+
+@contextmanager
+def parsed_crawl(responses: DataFrame | ParsedCrawl) -> Iterator[ParsedCrawl]:
+    """A crawl that is read and parsed once for all attempts to extract it within the block."""
+    if isinstance(responses, ParsedCrawl):
+        yield responses
+    else:
+        with pages.first_answers(spread(responses)) as answers:
+            yield ParsedCrawl(answers)
+
+
 def extract_catalog(
-    responses: DataFrame,
+    responses: DataFrame | ParsedCrawl,
     target: str,
     quarantine: Quarantine,
     on_the_way: Callable[[DataFrame], DataFrame] = lambda records: records,
@@ -34,9 +53,11 @@ def extract_catalog(
 
     A rerun replaces the folder, or raises and leaves it as it was. Invalid records and pages
     without a usable response go to the quarantine; the counts are those of records. ``on_the_way``
-    is a last step of the caller's own, such as masking a field.
+    is a last step of the caller's own, such as masking a field. To try again without parsing the
+    pages again, pass a ``parsed_crawl`` of the responses.
     """
-    with pages.first_answers(spread(responses)) as used:
+    with parsed_crawl(responses) as crawl:
+        used = crawl.answers
         quarantine.keep(pages.rejects(used))
         records, written = counted(on_the_way(pages.valid_records(used)))
         write_avro(records, target, CHARACTER, RECORD_NAME)

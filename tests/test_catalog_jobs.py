@@ -12,7 +12,7 @@ from gaugeworks.analytics.catalog import crawl_outcomes, page_coverage
 from gaugeworks.errors import BadInputError, JobError
 from gaugeworks.folders import Folder
 from gaugeworks.jobs.catalog_merge import merge_crawl, store_characters
-from gaugeworks.jobs.extract import extract_catalog, resume_extract
+from gaugeworks.jobs.extract import extract_catalog, parsed_crawl, resume_extract
 from gaugeworks.jobs.history import merge_extract
 from gaugeworks.jobs.load import load_catalog
 from gaugeworks.jobs.quarantine import Counts, Quarantine
@@ -21,7 +21,7 @@ from gaugeworks.jobs.scan import read_responses, scan_pages
 from gaugeworks.operators.pages import check_records, count_records
 from gaugeworks.sources.avro import AVRO, read_avro
 from gaugeworks.sources.paged_api import PageRange, http_transport
-from tests.crashes import crash_in
+from tests.crashes import crash_in, lose_cached_blocks
 from tests.samples import character, characters_frame, response, responses_frame, rows_of
 
 
@@ -167,6 +167,56 @@ def test_extract_is_replaced_by_a_rerun_but_not_by_a_strict_failure(spark, work)
     assert rows_of(read_avro(spark, target), "id") == [(1,), (1,)]
 
 
+def test_attempts_at_a_parsed_crawl_read_each_response_once(spark, work):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def tallied(body):
+        reads.add(1)
+        return body
+
+    def broken(records):
+        return records.withColumn("name", F.raise_error("disk full").cast("string"))
+
+    target, table = work.path("extract"), work.table("rejects")
+    responses = responses_frame(spark, [response(1, 1, [character(1)]), response(2, 2)])
+    with parsed_crawl(responses.withColumn("body", tallied("body"))) as crawl:
+        with pytest.raises(PySparkException, match="disk full"):
+            extract_catalog(crawl, target, Quarantine(table), broken)
+        with pytest.raises(BadInputError):
+            extract_catalog(crawl, target, Quarantine(table, strict=True))
+        assert extract_catalog(crawl, target, Quarantine(table)) == Counts(1, 1, 0)
+    assert reads.value == 2
+    assert rows_of(read_avro(spark, target), "id") == [(1,)]
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_parsed_crawl_extracts_like_its_responses_even_after_a_lost_cache(spark, work, copies):
+    def extracted(source):
+        counts = extract_catalog(source, work.path("avro"), Quarantine(work.table("bad")))
+        ids = rows_of(read_avro(spark, work.path("avro")), "id")
+        return counts, ids, rows_of(work.read(work.table("bad")), "fetch_id", "reason")
+
+    rows = [
+        response(1, 1, [character(1), character(1), None]),
+        response(2, 1, [character(2)]),
+        response(3, None, [character(3)]),
+        response(4, 2, []),
+        response(None, 3),
+    ]
+    expected = (
+        Counts(read=4 * copies, written=3 * copies, rejected=copies),
+        sorted([(1,), (1,), (3,)] * copies),
+        [(1, "invalid record")] * copies + [(None, "unusable response")] * copies,
+    )
+    responses = responses_frame(spark, rows * copies)
+    assert extracted(responses) == expected
+    with parsed_crawl(responses) as crawl:
+        assert extracted(crawl) == expected
+        lose_cached_blocks(spark)
+        assert extracted(crawl) == expected
+
+
 def test_resumed_extract_writes_each_page_once(spark, work):
     outputs = target, ledger, rejects = work.path("avro"), work.table("ledger"), work.table("bad")
     early = [response(5, 1, [character(1), None]), response(6, 2)]
