Take the archive's expired days from the catalog

Symptom: roll_archive_with_retention scanned and shuffled each night's summaries twice more, only to list the days to merge and to clear.
Evidence: over two nights, 3.0 million readings and 841,183 messages, those listings were 8 of 58 stages.
Fix: the new Table.partitions lists the stored days without reading a row, and both steps use that list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1504 -> 1513 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.89 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4264 -> 3043 s, shuffle 17.00 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 21.68 -> 12.70 GB, longest task 60 -> 36 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2081 -> 1014 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.88 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -39,11 +39,13 @@ class ArchiveRetention:
         """Archive the messages published on a UTC day, each once, then roll up the expired days."""
         archive, summary = self._tables(deliveries.sparkSession)
         self._take_in(deliveries, day, archive)
-        oldest_kept = day + timedelta(days=1 - self.retention_days)
-        expired = archive.read().filter(F.col("day") < oldest_kept)
-        with cached(daily_summaries(expired)) as additions:
-            summary.upsert(_added_to(summary, additions, day), ["sensor", "day"])
-            archive.clear_partitions_of(additions)
+        is_expired = F.col("day") < day + timedelta(days=1 - self.retention_days)
+        expired_days = archive.partitions().filter(is_expired).coalesce(1)
+        entries = summary.read_partitions_of(expired_days)
+        # Without the cache, one task would hold the groups of both aggregations at once.
+        with cached(daily_summaries(archive.read().filter(is_expired))) as additions:
+            summary.upsert(_added_to(entries, additions, day), ["sensor", "day"])
+        archive.clear_partitions_of(expired_days)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each sensor's days from both tables, with the ``tier`` that holds them."""
@@ -80,9 +82,9 @@ def daily_summaries(archived: DataFrame) -> DataFrame:
     )
 
 
-def _added_to(summary: Table, additions: DataFrame, run: date) -> DataFrame:
+def _added_to(entries: DataFrame, additions: DataFrame, run: date) -> DataFrame:
     """The entries that change. One that this run added to before it was stopped does not."""
-    both = summary.read_partitions_of(additions).unionByName(additions, allowMissingColumns=True)
+    both = entries.unionByName(additions, allowMissingColumns=True)
     merged = both.groupBy("sensor", "day").agg(
         F.sum("readings").alias("readings"),
         F.sum("temps").alias("temps"),

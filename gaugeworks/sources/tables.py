@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from gaugeworks.errors import JobError
 from gaugeworks.folders import Folder
-from gaugeworks.operators.frames import cached
+from gaugeworks.operators.frames import cached, literal_frame
 from gaugeworks.operators.joins import lookup
 
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
@@ -64,6 +64,15 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def partitions(self) -> DataFrame:
+        """The dates or numbers in the first partition column. Only the catalog is read for them."""
+        column = self.layout.partition_by[0]
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        values = sorted({re.split("[=/]", path)[1] for (path,) in paths})
+        listed = literal_frame(self.spark, [(value,) for value in values], f"{column} string")
+        # The partition of nulls has a placeholder for a name, which the cast turns back into null.
+        return listed.select(F.col(column).try_cast(self.schema[column].dataType))
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share their first partition column with any of ``rows``."""
         # Read first: refreshing the table empties any cache of rows that are derived from it.

@@ -1,5 +1,6 @@
 import math
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from gaugeworks.jobs.retention import ArchiveRetention
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.sources.datasets import CSV_LINES
+from gaugeworks.sources.tables import Table
 from gaugeworks.sources.topics import JsonLinesTopic
 from tests.crashes import crash_in
 from tests.samples import (
@@ -117,6 +119,38 @@ def test_stopped_upkeep_loses_and_doubles_no_reading(spark, work, step):
     assert rows_of(work.read(upkeep.quarantine_table), "message_id") == [(4,)]
 
 
+def test_upkeep_knows_the_expired_days_without_reading_rows(spark, work):
+    upkeep = ArchiveRetention(*map(work.table, ["archive", "summary", "bad"]), retention_days=1)
+    stored = [reading(-DAY - 1), reading(-1), reading(-1, sensor="b"), reading(0)]
+    store_readings(readings_frame(spark, stored), upkeep.archive_table)
+    with patch.object(Table, "clear_partitions_of") as clear:
+        upkeep.run(deliveries_frame(spark, []), date(2025, 3, 31))
+    (days,) = clear.call_args.args
+    assert days.inputFiles() == []
+    assert rows_of(days) == [(date(2025, 3, 29),), (date(2025, 3, 30),)]
+
+
+def test_upkeep_copes_with_nulls_repeats_stuck_clocks_and_empty_days(spark, work):
+    upkeep = ArchiveRetention(*map(work.table, ["archive", "summary", "bad"]), retention_days=1)
+    upkeep.run(deliveries_frame(spark, []), date(2025, 3, 30))
+    assert upkeep.read(spark).isEmpty()
+
+    stored = [reading(-1, None)] * 2 + [reading(-1, sensor=None), reading(None)]
+    store_readings(readings_frame(spark, stored), upkeep.archive_table)
+    broken = [(3, at(5), b"made up")] * 2 + [(4, at(6), b"")]
+    valid = [delivery(1, 0)] * 2 + [delivery(2, 1, timestamp=0), delivery(None, 2)]
+    upkeep.run(deliveries_frame(spark, valid + broken), date(2025, 3, 31))
+    assert rows_of(upkeep.read(spark), "sensor", "day", "tier", "readings", "avg_temp") == [
+        ("a", date(1970, 1, 1), "summary", 1, 20.0),
+        ("a", date(2025, 3, 30), "summary", 2, None),
+        ("a", date(2025, 3, 31), "archive", 2, 20.0),
+        ("a", None, "archive", 1, 20.0),
+        (None, date(2025, 3, 30), "summary", 1, 20.0),
+    ]
+    rejects = work.read(upkeep.quarantine_table)
+    assert rows_of(rejects, "message_id", "publish_time", "payload") == broken
+
+
 def test_stopped_erasure_is_finished_and_then_changes_nothing(spark, work):
     tables = archive, hot, windows = [work.table(name) for name in ("archive", "hot", "windows")]
     unlisted = [reading(0, math.nan, "A"), reading(DAY, 40.0, "A"), reading(None, 40.0, "A")]
