Cache the original bytes of rejected messages only

Symptom: roll_archive_with_retention kept a second copy of each day's raw messages in its cache, although only the quarantine uses those bytes.
Evidence: with 841,183 messages, 12,898 of them rejected, the cache held 103 MB a day.
Fix: the payload of a valid message is dropped once it is parsed, before the day is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1504 -> 1513 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.89 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4264 -> 3043 s, shuffle 17.00 -> 17.00 GB, spill 0.00 -> 0.00 GB, read 21.68 -> 12.70 GB, longest task 60 -> 36 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2081 -> 1014 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 2.88 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -62,7 +62,10 @@ class ArchiveRetention:
         start, published = datetime.combine(day, time(), UTC), F.col("publish_time")
         that_day = deliveries.filter((published >= start) & (published < start + timedelta(days=1)))
         quarantine = Table(archive.spark, self.quarantine_table, REJECTS_BY_DAY).create()
-        with cached(messages.check_messages(spread(that_day))) as checked:
+        parsed = messages.check_messages(spread(that_day))
+        # Only the quarantine needs the original bytes, which would otherwise be most of the cache.
+        rejected_bytes = F.when(F.col("verdict") != messages.VALID, F.col("payload"))
+        with cached(parsed.withColumn("payload", rejected_bytes)) as checked:
             rejects = messages.rejected_messages(checked)
             quarantine.replace_partitions(rejects.withColumn("day", F.lit(day)))
             once_each = messages.as_readings(checked).dropDuplicates(["message_id", "publish_time"])

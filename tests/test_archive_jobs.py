@@ -12,6 +12,7 @@ from gaugeworks.jobs.erasure import Erasure
 from gaugeworks.jobs.quarantine import Quarantine
 from gaugeworks.jobs.reconcile import reconcile
 from gaugeworks.jobs.retention import ArchiveRetention
+from gaugeworks.operators import messages
 from gaugeworks.operators.frames import literal_frame
 from gaugeworks.operators.messages import decode_readings
 from gaugeworks.sources.datasets import CSV_LINES
@@ -130,6 +131,18 @@ def test_upkeep_knows_the_expired_days_without_reading_rows(spark, work):
     assert rows_of(days) == [(date(2025, 3, 29),), (date(2025, 3, 30),)]
 
 
+def test_upkeep_holds_on_to_the_bytes_of_rejected_messages_only(spark, work):
+    upkeep = ArchiveRetention(*map(work.table, ["archive", "summary", "bad"]))
+    # The broken message is made up for the test.
+    deliveries = deliveries_frame(spark, [delivery(1, 0), (2, at(1), b"\xff")])
+    with patch.object(messages, "as_readings", wraps=messages.as_readings) as decode:
+        upkeep.run(deliveries, date(2025, 3, 31))
+    (held,) = decode.call_args.args
+    assert rows_of(held, "message_id", "payload") == [(1, None), (2, b"\xff")]
+    rejects = work.read(upkeep.quarantine_table)
+    assert rows_of(rejects, "payload", "reason") == [(b"\xff", "encoding")]
+
+
 def test_upkeep_copes_with_nulls_repeats_stuck_clocks_and_empty_days(spark, work):
     upkeep = ArchiveRetention(*map(work.table, ["archive", "summary", "bad"]), retention_days=1)
     upkeep.run(deliveries_frame(spark, []), date(2025, 3, 30))
@@ -137,6 +150,7 @@ def test_upkeep_copes_with_nulls_repeats_stuck_clocks_and_empty_days(spark, work
 
     stored = [reading(-1, None)] * 2 + [reading(-1, sensor=None), reading(None)]
     store_readings(readings_frame(spark, stored), upkeep.archive_table)
+    # The broken messages are made up for the test.
     broken = [(3, at(5), b"made up")] * 2 + [(4, at(6), b"")]
     valid = [delivery(1, 0)] * 2 + [delivery(2, 1, timestamp=0), delivery(None, 2)]
     upkeep.run(deliveries_frame(spark, valid + broken), date(2025, 3, 31))
