@@ -49,8 +49,11 @@ class MicroBatch:
         self, table: Table, arrivals: DataFrame, keys: list[str]
     ) -> AbstractContextManager[DataFrame]:
         """The keys of the arrivals that are among those rows. The last key must be the time."""
-        earlier = self.earlier_rows(table, arrivals, keys[-1]).select(keys)
-        return join_side(lookup(earlier, arrivals.select(keys), *keys, how="left_semi"))
+        # Most of a long batch falls into new partitions, where there is nothing to repeat.
+        filled = [value for (value,) in table.partitions().collect()]
+        candidates = arrivals.filter(F.col(table.layout.partition_by[0]).isin(filled))
+        earlier = self.earlier_rows(table, candidates, keys[-1]).select(keys)
+        return join_side(lookup(earlier, candidates.select(keys), *keys, how="left_semi"))
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from gaugeworks.errors import JobError
 from gaugeworks.functions.times import DAY, HOUR, MICROS
 from gaugeworks.jobs.window_tables import rebuild_hot_table
 from gaugeworks.models.outliers import MIX_MODELS
+from gaugeworks.operators import joins
 from gaugeworks.scratch import Workspace
 from gaugeworks.sources.avro import read_avro
 from gaugeworks.sources.tables import Table
@@ -312,3 +313,38 @@ def test_batch_looks_at_no_more_stored_keys_as_the_day_goes_on(spark, work, monk
     deliveries = deliveries_frame(spark, [delivery(n, 20 * n) for n in range(600)])
     Replay(work, job).play(deliveries, [millis(2400 * n + 30) * 1000 for n in range(1, 5)])
     assert looked_at == [0, 2, 2, 2, 2]
+
+
+def test_only_arrivals_in_stored_hours_are_looked_up(spark, work, monkeypatch):
+    looked_up = []
+
+    def recording(rows, facts, *keys, how):
+        looked_up.append(rows_of(facts, "timestamp"))
+        return joins.lookup(rows, facts, *keys, how=how)
+
+    monkeypatch.setattr("gaugeworks.streaming.runtime.lookup", recording)
+    job = partial(intake.start_deduplication, table=work.table("t"), copies_table=work.table("c"))
+    rows = [delivery(1, 0), delivery(2, HOUR), delivery(3, HOUR, taken=0), delivery(4, 2 * HOUR)]
+    Replay(work, job).play(deliveries_frame(spark, rows), [millis(HOUR) * 1000])
+    assert looked_up == [[], [(at(0),)]]
+    assert rows_of(work.read(work.table("t")), "message_id") == [(1,), (2,), (4,)]
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_deduplication_copes_with_nulls_repeats_and_empty_batches(work, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    unique, copies = work.table("unique"), work.table("copies")
+    stuck = delivery(3, 2, timestamp=0)
+    play_with_crashes(
+        work,
+        partial(intake.start_deduplication, table=unique, copies_table=copies),
+        [delivery(1, 0, sensor=None), (2, at(1), None), (2, at(1), b"")],
+        [stuck, stuck, delivery(None, 3, sensor="")],
+        [stuck, delivery(3, DAY), delivery(4, DAY, taken=3, sensor="")],
+    )
+    readings = intake.with_all_copies(work.read(unique), work.read(copies))
+    assert rows_of(readings, "sensor", "timestamp", "message_id", "copies") == [
+        ("", at(3), None, 2),
+        ("a", datetime(1970, 1, 1, tzinfo=UTC), 3, 3),
+        ("a", at(DAY), 3, 1),
+    ]
