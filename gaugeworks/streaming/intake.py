@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeworks.functions.times import HOUR, period_number
 from gaugeworks.operators import messages
 from gaugeworks.operators.frames import cached, conform
+from gaugeworks.operators.joins import fits_broadcast
 from gaugeworks.schemas import ARCHIVED_MESSAGE, VALUES, VALUES_DDL
 from gaugeworks.sources.avro import AVRO, avro_schema
 from gaugeworks.sources.tables import Layout, Table
@@ -82,6 +83,9 @@ def start_deduplication(
 def with_all_copies(unique: DataFrame, later_copies: DataFrame) -> DataFrame:
     """The unique readings, with ``copies`` counting their deliveries in all batches."""
     later = later_copies.groupBy(*_READING_KEY).agg(F.sum("copies").alias("later"))
+    # Spark has no size for a partitioned table, and would shuffle all readings before it found out.
+    if fits_broadcast(later_copies):
+        later = F.broadcast(later)
     copies = F.col("copies") + F.zeroifnull("later")
     joined = unique.join(later, _READING_KEY, "left")
     return joined.select(*_READING_KEY, "message_id", *VALUES, copies.alias("copies"))

@@ -1,5 +1,7 @@
 """Properties of the physical plans that matter only at scale, where no result would show them."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from gaugeworks.operators.windows import hot_readings
 from gaugeworks.plans.archive import reports, upkeep
 from gaugeworks.scratch import materialize
 from gaugeworks.sources.datasets import CSV_LINES, MESSAGES, PAGES, READINGS
-from tests.samples import reading, readings_frame, rows_of
+from gaugeworks.streaming import intake
+from gaugeworks.streaming.replay import Replay
+from tests.samples import deliveries_frame, delivery, reading, readings_frame, rows_of
 
 
 @pytest.fixture
@@ -102,3 +106,16 @@ def test_runs_are_found_after_one_shuffle_into_unmerged_tasks(spark, data_dir, e
     assert len(stages) == 3
     assert "REPARTITION_BY_NUM" in stages[-1]
     assert "Aggregate" not in stages[-1]
+
+
+def test_later_copies_are_added_without_shuffling_the_readings_if_they_fit(
+    spark, work, explain, monkeypatch
+):
+    unique, copies = work.table("unique"), work.table("copies")
+    job = partial(intake.start_deduplication, table=unique, copies_table=copies)
+    Replay(work, job).play(deliveries_frame(spark, [delivery(1, 0), delivery(2, 9, taken=0)]))
+    for limit, shuffles in ((joins.BROADCAST_BYTES, 1), (0, 2)):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+        readings = intake.with_all_copies(work.read(unique), work.read(copies))
+        assert explain(readings).count("Exchange hashpartitioning") == shuffles
+        assert rows_of(readings, "message_id", "copies") == [(1, 2)]
